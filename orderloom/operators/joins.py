@@ -1,6 +1,7 @@
 """Joins for hot keys, and for small inputs that meet a very large table."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or semi join in which null keys match each other, as they do in grouping."""
+    """A join that keeps the left keys, in which null keys match each other, as they do in grouping."""
     aliases = {key: f"right_{key}" for key in keys}
     same = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, null in the columns that theirs lacks; grouping them is a full join."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def narrow_to(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shrink ``stored``, without a shuffle, to a part that holds every key of ``offered``.
 
@@ -35,8 +41,18 @@ def narrow_to(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> Dat
     keys, which must be of fixed width, are also broadcast, so that an everyday load never
     shuffles the stored table. Beyond that the caller's own join does the work.
     """
+    return _narrowed(stored, offered, list(keys))[0]
+
+
+def matching_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the stored rows with an offered key: ``narrow_to``, then a shuffle if need be."""
+    rows, is_exact = _narrowed(stored, offered, list(keys))
+    return rows if is_exact else rows.join(offered.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def _narrowed(stored: DataFrame, offered: DataFrame, keys: list[str]) -> tuple[DataFrame, bool]:
     count, low, high = offered.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
     nearby = stored.where(F.col(keys[0]).between(low, high))
     if count > BROADCAST_KEY_LIMIT:
-        return nearby
-    return nearby.join(F.broadcast(offered.select(*keys)), list(keys), "left_semi")
+        return nearby, False
+    return nearby.join(F.broadcast(offered.select(*keys)), keys, "left_semi"), True

@@ -1,14 +1,12 @@
 """Sales by country, product line, status and time, beyond the standard reports."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_number, sales_month
 from orderloom.functions.money import MONEY, growth_percentage, percentage
 from orderloom.operators.groups import largest_first, previous_value, rank_by, share_of_total, top_k
-from orderloom.operators.joins import join_groups
+from orderloom.operators.joins import join_groups, stack
 from orderloom.operators.running import order_statistics, place_at
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_sales
@@ -44,7 +42,7 @@ def sales_cube(sales: DataFrame) -> DataFrame:
         distinct("customer_name", "unique_customers"),
     ]
     return (
-        _stack(parts)
+        stack(*parts)
         .groupBy(*cell)
         .agg(
             F.sum("total_lines").alias("total_lines"),
@@ -66,10 +64,6 @@ def _roll_up(cells: DataFrame) -> DataFrame:
     )
 
 
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def segment_growth(sales: DataFrame) -> DataFrame:
     """Monthly revenue of each country and product line, against earlier months and to date.
 
@@ -128,7 +122,7 @@ def rolling_sales(sales: DataFrame, days: int = 30) -> DataFrame:
     so_far = Window.partitionBy("country").orderBy("day")
     window_revenue = F.sum("day_revenue").over(so_far.rangeBetween(1 - days, 0))
     return (
-        _stack(parts)
+        stack(*parts)
         .groupBy("country", "day")
         .agg(
             F.max("order_date").alias("order_date"),
@@ -257,6 +251,6 @@ def run_country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_largest_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ten orders with the most revenue; those without any amount lead, as in the reports."""
-    orders = _revenue_by(read_sales(spark, data_dir), "order_number")
+    """The ten orders with the most revenue."""
+    orders = _revenue_by(read_sales(spark, data_dir), "order_number").dropna()
     return top_k(orders, "total_revenue", ["order_number"], k)

@@ -9,7 +9,7 @@ from orderloom.functions.text import is_missing
 from orderloom.operators import cleaning
 from orderloom.operators.cleaning import RECORD_RULES, judge_records, rule_counts, valid_lines
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.joins import lookup, narrow_to
+from orderloom.operators.joins import lookup, matching_rows
 from orderloom.plans.staged_loads import stored_ids
 from orderloom.schema import DETAIL_COLUMNS, KEY
 from orderloom.session import materialize
@@ -98,7 +98,7 @@ def delivery_reject_alerts(records: DataFrame, min_rows: int = 20, factor: int =
 def skipped_corrections(records: DataFrame, sales: DataFrame) -> DataFrame:
     """Valid records that differ from the stored line of their key: a plain load drops them."""
     valid = materialize(valid_lines(judge_records(records), ["row_id"]))
-    resent = narrow_to(sales, valid, KEY).join(valid.select(*KEY).distinct(), KEY, "left_semi")
+    resent = matching_rows(sales, valid, KEY)
     stored = keep_first(
         resent.select(*KEY, "id", F.struct(*DETAIL_COLUMNS).alias("stored")), KEY, ["id"]
     )

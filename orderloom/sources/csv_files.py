@@ -104,7 +104,7 @@ def _file_name(spark: SparkSession, folder: str) -> Column:
 
 
 def _split_off_headers(lines: DataFrame, file_name: Column) -> tuple[DataFrame, DataFrame]:
-    """The layout of each part's file, and the non-blank lines after the headers, with theirs.
+    """The layout of each part's file, and the non-blank lines with theirs, less usable headers.
 
     Places order the lines of one scan, but two scans may split files differently, as when an
     executor is lost in between. Lines that look like a header therefore all come from the first
@@ -120,7 +120,7 @@ def _split_off_headers(lines: DataFrame, file_name: Column) -> tuple[DataFrame,
     layouts = _layouts(openings, file_name)
     header_like = openings.where(F.isnotnull("header_like_place")).select("part", "first.*")
     filled = lines.where(is_filled & ~like_header).unionByName(header_like)
-    is_header = like_header & F.equal_null("place", "header_place")
+    is_header = like_header & F.expr("loadable AND place <=> header_place")
     return layouts, lookup(filled, layouts, ["part"]).where(~is_header)
 
 
@@ -183,7 +183,7 @@ def _record_columns() -> dict[str, Column]:
 
 def _file_report(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
     counts = parsed.groupBy("file_name").agg(
-        F.count("*").alias("records"),
+        F.count("*").alias("lines"),
         F.count_if("is_malformed").alias("malformed"),
         F.count_if("is_short").alias("short"),
     )
@@ -194,7 +194,7 @@ def _file_report(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
             "file_name",
             "loadable",
             "missing_columns",
-            "coalesce(records, 0) AS records",
+            "coalesce(IF(loadable, lines, lines - 1), 0) AS records",
             "IF(loadable, coalesce(malformed, 0), NULL) AS malformed_records",
             "IF(loadable, coalesce(short, 0), NULL) AS short_records",
         )

@@ -17,6 +17,15 @@ STAGED_SCHEMA = """
     product_code string, product_line string, customer_name string, country string,
     quantity bigint, unit_price decimal(18,4), total_amount decimal(18,4), deal_size string
 """
+RECORD_SCHEMA = """
+    row_id bigint, file_name string, received_at timestamp_ntz,
+    ordernumber string, orderlinenumber string, orderdate string, status string,
+    productcode string, productline string, customername string, country string,
+    quantityordered string, priceeach string, sales string, dealsize string,
+    channel string, warehouse string, shipmode string, payterms string, salesrep string,
+    ponumber string, street string, city string, postcode string, contactdesk string,
+    listprice string, promocode string, remarks string
+"""
 CSV_LINES_SCHEMA = "file_name string, line_no bigint, line_bytes binary"
 
 

@@ -58,6 +58,10 @@ class Snapshot:
         chosen = self.folders(name) if folders is None else folders
         return self.spark.read.schema(self.schema(name)).parquet(*map(self.path, chosen))
 
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows of a table; before it exists, none, with the columns of ``like``."""
+        return self.read(name) if name in self else self.spark.read.schema(like.schema).parquet()
+
     def _table(self, name: str) -> dict:
         if name not in self._tables:
             raise FileNotFoundError(f"there is no table {name} at {self.location}")
