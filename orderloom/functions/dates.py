@@ -9,12 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The years that an order date may fall in.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
 MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_YEAR = r"(\d{4})"
+# An order date may fall in the years 1678 to 2261.
+_YEAR = r"(2[01]\d\d|22[0-5]\d|226[01]|1[7-9]\d\d|16[89]\d|167[89])"
 _MONTH = r"(0?[1-9]|1[0-2])"
 _DAY = r"(0?[1-9]|[12]\d|3[01])"
 _MONTH_NAME = rf"((?i:{'|'.join(MONTH_NAMES)}))"
@@ -77,8 +75,7 @@ FREE_FORMS = {
 
 def parse_date(text: Column) -> Column:
     """The date under the first of ``KNOWN_FORMS`` that gives a real one, else null."""
-    date = F.coalesce(*(_read_form(text, form) for form in KNOWN_FORMS))
-    return F.when(_is_plausible(date), date)
+    return F.coalesce(*(_read_form(text, form) for form in KNOWN_FORMS))
 
 
 def guess_date(text: Column) -> Column:
@@ -95,7 +92,7 @@ def guess_date(text: Column) -> Column:
     }
     return F.coalesce(
         *(
-            F.when(_is_plausible(date), F.struct(date.alias("date"), F.lit(name).alias("reading")))
+            F.when(date.isNotNull(), F.struct(date.alias("date"), F.lit(name).alias("reading")))
             for name, date in readings.items()
         )
     )
@@ -129,7 +126,3 @@ def _read_form(text: Column, form: DateForm) -> Column:
 def _leading_digits(text: Column, pattern: str) -> Column:
     pattern = rf"\A *+{pattern} *+\z"
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).cast("int"))
-
-
-def _is_plausible(date: Column) -> Column:
-    return F.year(date).between(FIRST_YEAR, LAST_YEAR)

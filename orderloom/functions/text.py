@@ -34,6 +34,11 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | text.isin(MISSING_TOKENS)
 
 
+def is_longer(text: Column, limit: int) -> Column:
+    """Whether a text has more than ``limit`` code points. Most are ruled out by their bytes."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def replace_missing(text: Column, replacement: str | None) -> Column:
     """The text unchanged, or ``replacement`` if it is missing."""
     return F.when(is_missing(text), F.lit(replacement)).otherwise(text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_date
 from orderloom.functions.numbers import is_negative, parse_amount, parse_integer
-from orderloom.functions.text import is_missing, replace_missing
+from orderloom.functions.text import is_longer, is_missing, replace_missing
 from orderloom.operators.dedup import input_order, keep_first
 from orderloom.operators.joins import lookup
 from orderloom.schema import (
@@ -148,7 +148,7 @@ def _faults() -> Iterator[tuple[str, str, Column]]:
         yield "out_of_range", field, (F.col(FIELD_COLUMNS[field]) <= 0) & is_negative(F.col(field))
     for field, column in FIELD_COLUMNS.items():
         if column in TEXT_LIMITS:
-            yield "too_long", field, F.length(field) > TEXT_LIMITS[column]
+            yield "too_long", field, is_longer(F.col(field), TEXT_LIMITS[column])
 
 
 @cache
