@@ -2,18 +2,20 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import all_jobs
-from orderloom.plans import ingest, layout, publishing, reports, staged_loads
+from orderloom.plans import audits, ingest, layout, publishing, reports, staged_loads
 from orderloom.schema import MissingColumnsError
 from orderloom.session import build_session
 from orderloom.sources.datasets import RECORD_SCHEMA
-from orderloom.sources.sales_table import SalesTable
+from orderloom.sources.sales_table import SALES, SalesTable
 from orderloom.sources.store import ConcurrentChangeError, Store
 from orderloom.streaming.records import start_ingest
 from orderloom.streaming.runner import read_inbox
@@ -36,12 +38,7 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean CSV files, add their new order lines to the table, and show its statistics."""
-    summary = ingest.ingest_csv(spark, args.csv, args.table)
-    snapshot = Store(spark, args.table).snapshot()
-    files = snapshot.read(ingest.FILE_LOG, snapshot.folders(ingest.FILE_LOG)[-1:])
-    if skipped := files.where("NOT loadable").count():
-        print(f"warning: {skipped} file(s) not loaded; see {ingest.FILE_LOG}", file=sys.stderr)
-    return summary
+    return ingest.ingest_csv(spark, args.csv, args.table)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -87,6 +84,33 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.table_profile(SalesTable(spark, args.table).read())
 
 
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the stored order lines of a date range, product lines, countries and statuses."""
+    sales = SalesTable(spark, args.table).read(args.start, args.end)
+    return reports.sales_slice(
+        sales, product_lines=args.product_line, countries=args.country, statuses=args.status
+    )
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query, in which the table is called raw_sales."""
+    SalesTable(spark, args.table).read().createOrReplaceTempView(SALES)
+    return spark.sql(args.query)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the order lines that the last commits inserted, updated or deleted."""
+    store = Store(spark, args.table)
+    latest = store.snapshot()
+    return audits.table_changes(store.snapshot(max(latest.version - args.commits, 1)), latest)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders of dropped tables, replaced data and stopped loads; nothing is removed."""
+    folders = Store(spark, args.location).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a stored report, or a side table such as the rejected records."""
     return Store(spark, args.location).read(args.name)
@@ -126,6 +150,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("partition", _partition, "table")
     add("profile", _profile, "table")
+    lookup = add("lookup", _lookup, "table")
+    for bound in ("--start", "--end"):
+        lookup.add_argument(bound, type=date.fromisoformat, help="an order date, included")
+    for column in ("--product-line", "--country", "--status"):
+        lookup.add_argument(column, action="append", help="may be given several times")
+    add("sql", _sql, "table", "query")
+    add("changes", _changes, "table").add_argument(
+        "--commits", type=int, default=1, help="how many commits to look back"
+    )
+    add("unused", _unused, "location")
     add("show", _show, "location", "name")
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
@@ -141,6 +175,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in sorted(all_jobs().items()):
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = args.command(spark, args)

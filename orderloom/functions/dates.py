@@ -1,7 +1,7 @@
 """Dates from text, and calendar months.
 
-Each form is a pattern for the whole text, so nothing depends on the run date or on the session's
-time zone, and a bare number is never mistaken for a year.
+Each way to write a date is a pattern for the whole text. So nothing depends on the run date or on
+the session's time zone, and a bare number is never mistaken for a year.
 """
 
 from typing import NamedTuple
@@ -21,61 +21,72 @@ _SECONDS = r":[0-5]\d"
 
 
 class DateForm(NamedTuple):
-    """A way to write a date: its pattern, and how its groups make ``year-month-day``."""
+    """A way to write a date.
+
+    ``pattern`` has three groups, and ``groups`` tells which is the year, the month and the day.
+    ``century`` completes a two-digit year.
+    """
 
     pattern: str
-    layout: str
-
-
-# The forms that cleaning accepts, in the order in which they are tried.
-KNOWN_FORMS = [
-    DateForm(rf"{_MONTH}/{_DAY}/{_YEAR}(?:{_CLOCK}(?:{_SECONDS})?)?", "$3-$1-$2"),
-    DateForm(rf"{_YEAR}-{_MONTH}-{_DAY}(?:{_CLOCK}{_SECONDS})?", "$1-$2-$3"),
-    DateForm(rf"{_YEAR}-(\d\d)-(\d\d)T(?s:.*)", "$1-$2-$3"),
-    DateForm(rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
-    DateForm(rf"{_YEAR}/{_MONTH}/{_DAY}", "$1-$2-$3"),
-    DateForm(rf"{_MONTH}/{_DAY}/(\d\d)", "20$3-$1-$2"),
-    DateForm(rf"{_MONTH_NAME} {_DAY}, {_YEAR}", "$3-$1-$2"),
-    DateForm(rf"{_DAY}/{_MONTH}/{_YEAR}", "$3-$2-$1"),
+    groups: str
+    century: str = ""
+
+
+# The forms that cleaning accepts. A date is read day first only if it can't be read month first.
+NUMERIC_FORMS = [
+    DateForm(rf"{_MONTH}/{_DAY}/{_YEAR}(?:{_CLOCK}(?:{_SECONDS})?)?", "mdy"),
+    DateForm(rf"{_YEAR}-{_MONTH}-{_DAY}(?:{_CLOCK}{_SECONDS})?", "ymd"),
+    DateForm(rf"{_YEAR}-(\d\d)-(\d\d)T(?s:.*)", "ymd"),
+    DateForm(rf"{_YEAR}(\d\d)(\d\d)", "ymd"),
+    DateForm(rf"{_YEAR}/{_MONTH}/{_DAY}", "ymd"),
+    DateForm(rf"{_DAY}/{_MONTH}/{_YEAR}", "dmy"),
 ]
+SHORT_YEAR_FORM = DateForm(rf"{_MONTH}/{_DAY}/(\d\d)", "mdy", century="20")
+MONTH_NAME_FORM = DateForm(rf"{_MONTH_NAME} {_DAY}, {_YEAR}", "mdy")
 
 _GAP = r"[\s,./_-]++"
 _ORDINAL_DAY = rf"{_DAY}(?i:st|nd|rd|th)?"
 _SPELLED_MONTH = rf"(?<![A-Za-z]){_MONTH_NAME}(?i:uary|ruary|ch|il|e|y|ust|tember|t|ober|ember)?"
 
 
-def _anywhere(pattern: str, layout: str) -> DateForm:
+def _anywhere(pattern: str, groups: str, century: str = "") -> DateForm:
     """A form that may stand among other text, such as a weekday, a time or a zone."""
-    return DateForm(rf"(?s:.*?)(?<![\d:]){pattern}(?![\d:])(?s:.*)", layout)
+    return DateForm(rf"(?s:.*?)(?<![\d:]){pattern}(?![\d:])(?s:.*)", groups, century)
 
 
 # Looser readings, from the safest to the boldest. The last two know no day and give the first.
 FREE_FORMS = {
-    "year_month_day": _anywhere(rf"{_YEAR}{_GAP}{_MONTH}{_GAP}{_DAY}", "$1-$2-$3"),
+    "year_month_day": _anywhere(rf"{_YEAR}{_GAP}{_MONTH}{_GAP}{_DAY}", "ymd"),
     "day_month_name": _anywhere(
-        rf"{_ORDINAL_DAY}(?: of)?(?:{_GAP})?{_SPELLED_MONTH}(?:{_GAP})?{_YEAR}", "$3-$2-$1"
+        rf"{_ORDINAL_DAY}(?: of)?(?:{_GAP})?{_SPELLED_MONTH}(?:{_GAP})?{_YEAR}", "dmy"
     ),
     "month_name_day": _anywhere(
-        rf"{_SPELLED_MONTH}{_GAP}{_ORDINAL_DAY}(?:{_CLOCK}{_SECONDS}[ A-Z]*?)?{_GAP}{_YEAR}",
-        "$3-$1-$2",
+        rf"{_SPELLED_MONTH}{_GAP}{_ORDINAL_DAY}(?:{_CLOCK}{_SECONDS}[ A-Z]*?)?{_GAP}{_YEAR}", "mdy"
     ),
-    "year_month_name": _anywhere(rf"{_YEAR}{_GAP}{_SPELLED_MONTH}{_GAP}{_DAY}", "$1-$2-$3"),
-    "dotted_day_first": _anywhere(rf"{_DAY}\. ?{_MONTH}\. ?{_YEAR}", "$3-$2-$1"),
-    "month_day_year": _anywhere(rf"{_MONTH}{_GAP}{_DAY}{_GAP}{_YEAR}", "$3-$1-$2"),
-    "day_month_year": _anywhere(rf"{_DAY}{_GAP}{_MONTH}{_GAP}{_YEAR}", "$3-$2-$1"),
-    "year_day_month": _anywhere(rf"{_YEAR}{_GAP}{_DAY}{_GAP}{_MONTH}", "$1-$3-$2"),
-    "compact_timestamp": _anywhere(rf"{_YEAR}(\d\d)(\d\d)(?:\d{{6}})?", "$1-$2-$3"),
-    "month_name_short_year": _anywhere(rf"{_DAY}{_GAP}{_SPELLED_MONTH}{_GAP}(\d\d)", "20$3-$2-$1"),
-    "month_first_short_year": _anywhere(rf"{_MONTH}[/-]{_DAY}[/-](\d\d)", "20$3-$1-$2"),
-    "day_first_short_year": _anywhere(rf"{_DAY}[./-]{_MONTH}[./-](\d\d)", "20$3-$2-$1"),
-    "month_name_only": DateForm(rf"{_SPELLED_MONTH}{_GAP}{_YEAR}", "$2-$1-1"),
-    "month_only": DateForm(rf"{_YEAR}[/-]{_MONTH}", "$1-$2-1"),
+    "year_month_name": _anywhere(rf"{_YEAR}{_GAP}{_SPELLED_MONTH}{_GAP}{_DAY}", "ymd"),
+    "dotted_day_first": _anywhere(rf"{_DAY}\. ?{_MONTH}\. ?{_YEAR}", "dmy"),
+    "month_day_year": _anywhere(rf"{_MONTH}{_GAP}{_DAY}{_GAP}{_YEAR}", "mdy"),
+    "day_month_year": _anywhere(rf"{_DAY}{_GAP}{_MONTH}{_GAP}{_YEAR}", "dmy"),
+    "year_day_month": _anywhere(rf"{_YEAR}{_GAP}{_DAY}{_GAP}{_MONTH}", "ydm"),
+    "compact_timestamp": _anywhere(rf"{_YEAR}(\d\d)(\d\d)(?:\d{{6}})?", "ymd"),
+    "month_name_short_year": _anywhere(rf"{_DAY}{_GAP}{_SPELLED_MONTH}{_GAP}(\d\d)", "dmy", "20"),
+    "month_first_short_year": _anywhere(rf"{_MONTH}[/-]{_DAY}[/-](\d\d)", "mdy", "20"),
+    "day_first_short_year": _anywhere(rf"{_DAY}[./-]{_MONTH}[./-](\d\d)", "dmy", "20"),
+    "month_name_only": DateForm(rf"{_SPELLED_MONTH}{_GAP}{_YEAR}", "my"),
+    "month_only": DateForm(rf"{_YEAR}[/-]{_MONTH}", "ym"),
 }
 
 
 def parse_date(text: Column) -> Column:
-    """The date under the first of ``KNOWN_FORMS`` that gives a real one, else null."""
-    return F.coalesce(*(_read_form(text, form) for form in KNOWN_FORMS))
+    """The date in the text if it is a real one, written in an accepted form; else null."""
+    return F.coalesce(
+        _read(text, *NUMERIC_FORMS), _read(text, SHORT_YEAR_FORM), _read(text, MONTH_NAME_FORM)
+    )
+
+
+def parse_day_first(text: Column) -> Column:
+    """The text read as day/month/year, even where ``parse_date`` would put the month first."""
+    return _read(text, *(form for form in NUMERIC_FORMS if form.groups == "dmy"))
 
 
 def guess_date(text: Column) -> Column:
@@ -86,16 +97,17 @@ def guess_date(text: Column) -> Column:
     """
     serial = _leading_digits(text, r"(\d{5})(?:\.\d*)?")
     seconds = _leading_digits(text, r"(1\d{9})(?:\d{3}|\.\d*)?")
-    readings = {name: _read_form(text, form) for name, form in FREE_FORMS.items()} | {
+    readings = {name: _read(text, form) for name, form in FREE_FORMS.items()} | {
         "day_serial": F.date_add(F.lit("1899-12-30").cast("date"), serial),
         "unix_time": F.date_from_unix_date(F.floor(seconds / 86400).cast("int")),
     }
-    return F.coalesce(
+    attempts = F.array(
         *(
-            F.when(date.isNotNull(), F.struct(date.alias("date"), F.lit(name).alias("reading")))
+            F.struct(date.alias("date"), F.lit(name).alias("reading"))
             for name, date in readings.items()
         )
     )
+    return F.get(F.filter(attempts, lambda attempt: attempt["date"].isNotNull()), 0)
 
 
 def month_of(date: Column | str) -> Column:
@@ -113,14 +125,28 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
-def _read_form(text: Column, form: DateForm) -> Column:
-    pattern = rf"\A *+{form.pattern} *+\z"
-    written = F.regexp_replace(text, pattern, form.layout)
-    if _MONTH_NAME in form.pattern:
+def _read(text: Column, *forms: DateForm) -> Column:
+    """The date under the first form that fits; the forms must write years and months alike.
+
+    One match tries them all and rewrites the text as ``year-month-day``. The groups of the other
+    forms stay empty, and a text that fits none loses all its digits.
+    """
+
+    def groups_of(part: str) -> str:
+        return "".join(
+            f"${3 * index + form.groups.index(part) + 1}"
+            for index, form in enumerate(forms)
+            if part in form.groups
+        )
+
+    choices = "|".join(form.pattern for form in forms)
+    layout = f"{forms[0].century}{groups_of('y')}-{groups_of('m')}-{groups_of('d') or 1}"
+    written = F.regexp_replace(text, rf"\A(?: *+(?:{choices}) *+\z|(?s:.*))", layout)
+    if _MONTH_NAME in choices:
         parts = F.split(written, "-")
-        month = F.find_in_set(F.lower(F.get(parts, 1)), F.lit(",".join(MONTH_NAMES)))
-        written = F.concat_ws("-", F.get(parts, 0), month, F.get(parts, 2))
-    return F.when(text.rlike(pattern), written.try_cast("date"))
+        month = F.find_in_set(F.lower(parts[1]), F.lit(",".join(MONTH_NAMES)))
+        written = F.concat_ws("-", parts[0], month, parts[2])
+    return written.try_cast("date")
 
 
 def _leading_digits(text: Column, pattern: str) -> Column:

@@ -10,12 +10,12 @@ MONEY = "decimal(20,2)"
 
 def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
     """The quotient rounded to ``places``; null for a zero or null denominator."""
-    return _scaled_quotient(numerator, denominator, 1, places)
+    return _rounded_quotient(numerator, denominator, 1, places)
 
 
 def percentage(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """100 times ``part`` over ``whole``, rounded to ``places``; null for a zero or null whole."""
-    return _scaled_quotient(part, whole, 100, places)
+    return _rounded_quotient(part, whole, 100, places)
 
 
 def growth_percentage(current: Column, earlier: Column) -> Column:
@@ -23,26 +23,39 @@ def growth_percentage(current: Column, earlier: Column) -> Column:
     return percentage(current - earlier, earlier)
 
 
-def mean_amount(amount: Column | str) -> Column:
-    """Aggregate: the mean in cents. ``round(avg(...), 2)`` would round twice and can be off."""
-    return ratio(F.sum(amount), F.count(amount))
+def cents(amount: Column | str) -> Column:
+    """An amount as a whole number of cents."""
+    return (_column(amount) * 100).cast("bigint")
+
+
+def sum_amount(amount: Column | str) -> Column:
+    """Aggregate: the sum of amounts, null if there are none.
+
+    Cents are added as 64-bit integers, which Spark keeps and shuffles faster than wide decimals.
+    That is exact up to 92 quadrillion; beyond it the job fails with an overflow.
+    """
+    return (F.sum(cents(amount)) * Decimal("0.01")).cast(MONEY)
 
 
 def sum_or_zero(amount: Column | str) -> Column:
     """Aggregate: the sum of amounts, zero if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    return F.zeroifnull(sum_amount(amount))
 
 
-def _scaled_quotient(
+def mean_amount(amount: Column | str) -> Column:
+    """Aggregate: the mean in cents. ``round(avg(...), 2)`` would round twice and can be off."""
+    return ratio(sum_amount(amount), F.count(cents(amount)))
+
+
+def _rounded_quotient(
     numerator: Column | str, denominator: Column | str, factor: int, places: int
 ) -> Column:
-    # Decimal division rounds its last digit. Integer division truncates, and truncating one
-    # place further than needed never changes which way a half-up rounding goes.
-    numerator = F.col(numerator) if isinstance(numerator, str) else numerator
-    truncated = F.call_function(
-        "div",
-        numerator.cast("decimal(24,2)") * (factor * 10 ** (places + 1)),
-        F.nullifzero(denominator),
-    )
-    unit = Decimal(1).scaleb(-(places + 1))
-    return F.round(truncated * unit, places).cast(f"decimal(20,{places})")
+    # Decimal division rounds its last digit, so the remainder is taken off first. That cuts the
+    # quotient one place further than needed, which never changes which way a half is rounded.
+    scaled = _column(numerator).cast("decimal(30,2)") * (factor * 10 ** (places + 1))
+    cut = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator).cast("decimal(28,0)")
+    return F.round(cut * Decimal(1).scaleb(-places - 1), places).cast(f"decimal(20,{places})")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -3,56 +3,48 @@
 Spark's casts take too much (tabs, non-ASCII digits, ``12d``) and too little (``3.0`` as an
 integer), so a pattern decides what a number is. Values never pass through floating point; a
 double only tells their magnitude, which keeps exponents such as ``1e-20000000`` away from a
-decimal cast that would take minutes or fail.
+decimal cast that would take minutes or fail. Plainly written numbers skip all of that.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _PLAIN_INTEGER = r"\A\d{1,18}\z"
 _PLAIN_AMOUNT = r"\A\d{1,8}\.\d\d\z"
-_INTEGER_BITS = {"int": 32, "bigint": 64}
-_LARGEST_AMOUNT = Decimal("99999999.99")
 
 
 def parse_integer(text: Column, integer_type: str) -> Column:
     """The whole number in the text (``7``, ``+7.0``, ``0.7e1``) if it fits the type, else null."""
     digits_before_point = F.length(F.regexp_extract(text, r"\A *[+-]?(\d*)", 1))
     digits_to_last_nonzero = F.length(F.rtrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
-    exponent = F.coalesce(F.regexp_substr(text, F.lit(r"(?<=[eE])[+-]?\d+")), F.lit("0"))
-    is_whole = digits_to_last_nonzero <= digits_before_point + exponent.cast("double")
-    any_notation = F.when(digits_to_last_nonzero == 0, 0).when(
-        is_whole & (_magnitude(text) < 1e19), text.try_cast("decimal(20,0)").try_cast("bigint")
-    )
-    value = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(
-        text.rlike(_NUMBER), any_notation
+    exponent = F.zeroifnull(F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("double"))
+    is_whole = digits_to_last_nonzero <= digits_before_point + exponent
+    rounded = text.try_cast("decimal(20,0)").try_cast(integer_type)
+    return (
+        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(integer_type))
+        .when(~text.rlike(_NUMBER), None)
+        .when(digits_to_last_nonzero == 0, 0)
+        .when(is_whole & (_magnitude(text) < 1e19), rounded)
     )
-    limit = 2 ** (_INTEGER_BITS[integer_type] - 1)
-    return _within(value, -limit, limit - 1).cast(integer_type)
 
 
 def parse_amount(text: Column) -> Column:
     """The number in the text, rounded once to cents; null if there is none or it is too large."""
     magnitude = _magnitude(text)
-    any_notation = F.when(magnitude < 0.001, "0").when(magnitude < 1e9, text)
-    number = F.when(text.rlike(_PLAIN_AMOUNT), text).when(text.rlike(_NUMBER), any_notation)
-    cents = number.try_cast("decimal(12,2)")
-    return _within(cents, -_LARGEST_AMOUNT, _LARGEST_AMOUNT).cast("decimal(10,2)")
+    return (
+        F.when(text.rlike(_PLAIN_AMOUNT), text)
+        .when(~text.rlike(_NUMBER), None)
+        .when(magnitude < 0.001, "0")
+        .when(magnitude < 1e9, text)
+        .try_cast("decimal(10,2)")
+    )
 
 
 def is_negative(number_text: Column) -> Column:
     """Whether a number is below zero before any rounding: ``-0.001`` is, ``-0.00`` is not."""
-    return number_text.rlike(r"\A *+-[0.]*+[1-9]")
+    return number_text.contains("-") & number_text.rlike(r"\A *+-[0.]*+[1-9]")
 
 
 def _magnitude(number_text: Column) -> Column:
     return F.abs(number_text.try_cast("double"))
-
-
-def _within(value: Column, low: int | Decimal, high: int | Decimal) -> Column:
-    # A value that is used twice gets a generated method of its own. Otherwise the conversions of
-    # a record share one method, too large for the JVM to compile, and run at half the speed.
-    return F.when(value.between(low, high), value)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.schema import DEFAULTS
+from orderloom.schema import DEFAULTS, DETAIL_COLUMNS
 
 # What spreadsheets and export tools write for "no value". Case and spaces matter.
 MISSING_TOKENS = [
@@ -58,3 +58,9 @@ def known(column: str) -> Column:
 def fold_name(name: Column | str) -> Column:
     """The name in lower case, with runs of spaces reduced to one and none at the ends."""
     return F.trim(F.regexp_replace(F.lower(name), " +", " "))
+
+
+def changed_columns(old: Column, new: Column) -> Column:
+    """The detail columns in which two order lines, given as structs, differ, joined by commas."""
+    names = (F.when(~old[name].eqNullSafe(new[name]), name) for name in DETAIL_COLUMNS)
+    return F.concat_ws(",", *names)

@@ -58,7 +58,10 @@ def customer_value_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _current_and_past(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The recently active customers, with features and outcomes: at the cutoff, and for training."""
+    """The recently active customers with features and outcomes: at the cutoff, and for training.
+
+    One pass describes each customer as ``seen_from`` the cutoff and from 6 and 12 months before.
+    """
     day, amount, seen_from = F.col("order_date"), F.col("amount"), F.col("seen_from")
 
     def months_on(months: Column | int) -> Column:
@@ -66,7 +69,8 @@ def _current_and_past(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFr
         return F.date_sub(F.add_months(F.date_add(F.lit(cutoff), 1), months), 1)
 
     def within(first_month: int, last_month: int) -> Column:
-        return (day > months_on(seen_from + first_month)) & (day <= months_on(seen_from + last_month))
+        start, end = months_on(seen_from + first_month), months_on(seen_from + last_month)
+        return (day > start) & (day <= end)
 
     age = F.when(F.col("past"), F.datediff(months_on(seen_from), day))
     views = materialize(
@@ -101,7 +105,7 @@ def _current_and_past(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFr
 
 
 def _fit_churn(examples: DataFrame) -> Column:
-    """The churn probability as a logistic regression; a smoothed rate if an outcome never occurs."""
+    """The churn probability by logistic regression; a smoothed rate if an outcome never occurs."""
     total, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
     if churned in (0, total):
         return F.lit((churned + 1) / (total + 2))

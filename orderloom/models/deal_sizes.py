@@ -57,6 +57,8 @@ def _best_cuts(histogram: np.ndarray) -> tuple[float, float]:
     return float(cuts[np.argmax(first_gain[: second + 1])]), float(cuts[second])
 
 
-def run_deal_size_imputation(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def run_deal_size_imputation(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Predict a deal size for every line that has an amount."""
     return impute_deal_sizes(read_sales(spark, data_dir), cutoff)

@@ -1,7 +1,8 @@
-"""Product suggestions from what other customers order along with a customer's favourites.
+"""Product suggestions from what customers of the same taste buy.
 
-The work is linear in the order lines. No customer is scored against the whole catalogue, and a
-line is related only to the few lines that follow it in its order.
+Customers are grouped by label propagation on the graph of who bought what, and each is offered
+its group's most popular products. Every purchase counts, yet the work is linear in them: no two
+customers or products are ever paired, and no customer is scored against the whole catalogue.
 """
 
 from datetime import date
@@ -10,94 +11,118 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_known
-from orderloom.operators.joins import lookup, stack
-from orderloom.operators.running import running_totals
+from orderloom.operators.joins import union_all
+from orderloom.operators.running import with_places
 from orderloom.session import materialize, run_together
 from orderloom.sources.datasets import CUTOFF, read_sales
 
-# The model: lines this close in an order go together; a product keeps its strongest companions;
-# a customer is described by the products that it ordered most often.
-NEARBY_LINES = 4
-COMPANIONS = 20
-FAVOURITES = 6
-# Added to a product's lines, so that the companions of a rare product count for less.
-SMOOTHING = 10
+_PURCHASE = ["customer_name", "product_code"]
 
-_CHOICE = ["customer_name", "product_code"]
 
-
-def recommend_products(sales: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
+def recommend_products(sales: DataFrame, cutoff: date, k: int = 10, passes: int = 1) -> DataFrame:
     """For each known customer, ``k`` products that it hadn't bought by ``cutoff``, best first.
 
-    Where companions run out, the products with the most buyers fill the list, as far down the
-    catalogue as it takes. A list is shorter only if the customer has bought all the rest.
+    A list is shorter only if the customer has bought all the rest. More ``passes`` of label
+    propagation give fewer, larger groups and slightly better suggestions.
     """
-    history = sales.where(is_known("customer_name") & (F.col("order_date") <= cutoff))
-    bought, companions = run_together(
-        sales.sparkSession,
-        lambda: materialize(history.groupBy(*_CHOICE).agg(F.count("*").alias("score"))),
-        lambda: materialize(_companions(history)),
-    )
-    scored = (
-        _best(bought, "customer_name", FAVOURITES)
-        .withColumnRenamed("product_code", "favourite")
-        .join(companions, "favourite")
-        .groupBy(*_CHOICE)
-        .agg(F.sum(F.ceil(F.sqrt("score") * F.col("strength") * 1e6)).alias("score"))
+    bought = materialize(
+        sales.where(is_known("customer_name") & (F.col("order_date") <= cutoff))
+        .groupBy(*_PURCHASE)
+        .agg(F.count("*").alias("lines"))
     )
-    liked = materialize(_best(scored.join(bought, _CHOICE, "left_anti"), "customer_name", k))
-    choices = stack(liked, _popular_fillers(bought, liked, k))
-    return _best(choices, "customer_name", k).select("customer_name", "row_position", "product_code")
-
-
-def _companions(history: DataFrame) -> DataFrame:
-    """For each ``favourite``, the products most often near it, and how often per line of it."""
-    # Ids are unique, so a range of them bounds the part of a huge order that one task sorts.
-    order = Window.partitionBy("order_number", F.shiftright("id", 20)).orderBy("id")
-    following = (F.lead("product_code", n).over(order) for n in range(1, NEARBY_LINES + 1))
-    nearby = (
-        history.select(F.col("product_code").alias("a"), F.array(*following).alias("following"))
-        .selectExpr("a", "explode(following) AS b")
-        .where("a <> b")
-        .selectExpr("stack(2, a, b, b, a) AS (favourite, product_code)")
-        .groupBy("favourite", "product_code")
-        .agg(F.count("*").alias("score"))
+    customers, catalogue = run_together(
+        sales.sparkSession, lambda: _taste_groups(bought, passes), lambda: _catalogue(bought)
     )
-    lines = history.groupBy(F.col("product_code").alias("favourite")).count()
+    charts = _charts(bought.join(customers.drop("lines"), "customer_name"), catalogue, k)
+    best_first = Window.partitionBy("customer_name").orderBy("place")
     return (
-        _best(nearby, "favourite", COMPANIONS)
-        .join(lines, "favourite")
-        .selectExpr("favourite", "product_code", f"score / (count + {SMOOTHING}) AS strength")
+        _leading_places(customers.select("customer_name", "taste", "links"), "links", k)
+        .join(charts, ["taste", "place"])
+        .join(bought, _PURCHASE, "left_anti")
+        .withColumn("row_position", F.row_number().over(best_first))
+        .where(F.col("row_position") <= k)
+        .select("customer_name", "row_position", "product_code")
     )
 
 
-def _popular_fillers(bought: DataFrame, liked: DataFrame, k: int) -> DataFrame:
-    """Enough popular products, scored below any liked one, for customers with fewer than ``k``."""
-    products = bought.groupBy("product_code").agg(F.count("*").alias("buyers"), F.lit(1).alias("one"))
-    catalogue = running_totals(products, F.struct(-F.col("buyers"), "product_code"), {"rank": "one"})
-    taken = stack(bought.select(*_CHOICE), liked.select(*_CHOICE, "row_position"))
-    # Of the first (bought + k) ranks, at least k aren't bought. They are spread in runs of 1,000.
-    ranks = (
-        taken.groupBy("customer_name")
-        .agg(F.count("row_position").alias("liked"), F.count("*").alias("taken"))
-        .where(F.col("liked") < k)
-        .selectExpr("customer_name", f"taken - liked + {k} AS depth")
-        .selectExpr("*", "explode(sequence(1, depth, 1000)) AS start")
-        .repartition("customer_name", "start")
-        .selectExpr("customer_name", "explode(sequence(start, least(start + 999, depth))) AS rank")
+def _taste_groups(bought: DataFrame, passes: int) -> DataFrame:
+    """Each customer's ``taste``, with its order ``lines`` and its ``links`` to products.
+
+    A taste starts out as the customer's favourite product. In each pass products take theirs from
+    their buyers, and then customers take theirs from their products.
+    """
+    favourites = bought.withColumns({"taste": F.xxhash64("product_code"), "links": F.lit(1)})
+    customers = _strongest_taste(favourites.withColumn("strength", F.col("lines")), "customer_name")
+    for _ in range(passes):
+        products = _propagate(bought, customers, "customer_name", "product_code")
+        customers = _propagate(bought, products, "product_code", "customer_name")
+    return customers
+
+
+def _propagate(bought: DataFrame, labelled: DataFrame, source: str, target: str) -> DataFrame:
+    """Give each ``target`` the taste with which it shares the most lines beyond chance.
+
+    Allowing for chance keeps the largest group from swallowing the rest (Barber and Clark, 2009).
+    """
+    all_lines = labelled.agg(F.sum("lines")).scalar()
+    tastes = labelled.groupBy("taste").agg((F.sum("lines") / all_lines).alias("taste_share"))
+    totals = bought.groupBy(target).agg(F.sum("lines").alias("own_lines"))
+    shared = (
+        bought.join(labelled.select(source, "taste"), source)
+        .groupBy(target, "taste")
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("links"))
+        .join(materialize(tastes), "taste")
+        .join(materialize(totals), target)
     )
-    return (
-        lookup(ranks, catalogue, ["rank"])
-        .join(taken, _CHOICE, "left_anti")
-        .selectExpr(*_CHOICE, "-rank AS score")
+    beyond_chance = F.expr("lines - own_lines * taste_share")
+    return _strongest_taste(shared.withColumn("strength", beyond_chance), target)
+
+
+def _strongest_taste(candidates: DataFrame, owner: str) -> DataFrame:
+    return materialize(
+        candidates.groupBy(owner).agg(
+            F.max(F.struct("strength", "taste"))["taste"].alias("taste"),
+            F.sum("lines").alias("lines"),
+            F.sum("links").alias("links"),
+        )
     )
 
 
-def _best(scored: DataFrame, owner: str, k: int) -> DataFrame:
-    """Each owner's ``k`` best products. Spark trims to ``k`` in every task before the shuffle."""
-    best_first = Window.partitionBy(owner).orderBy(F.desc("score"), "product_code")
-    ranked = scored.withColumn("row_position", F.row_number().over(best_first))
-    return ranked.where(F.col("row_position") <= k)
+def _catalogue(bought: DataFrame) -> DataFrame:
+    """Each product's ``place`` by its number of buyers."""
+    products = bought.groupBy("product_code").agg(F.count("*").alias("buyers"))
+    return materialize(with_places(products, [F.desc("buyers"), "product_code"]).drop("buyers"))
+
+
+def _charts(purchases: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+    """For each taste, the ``place`` of its products by their buyers within the group.
+
+    The catalogue's best follow, until there are ``k`` that nobody in the group has bought.
+    """
+    entry = ["taste", "product_code"]
+    liked = materialize(purchases.groupBy(*entry).agg(F.count("*").alias("buyers")))
+    fillers = _leading_places(liked.groupBy("taste").count(), "count", k).join(catalogue, "place")
+    entries = (
+        union_all(liked.join(catalogue, "product_code"), fillers)
+        .groupBy(*entry, F.col("place").alias("overall"))
+        .agg(F.zeroifnull(F.sum("buyers")).alias("buyers"))
+    )
+    placed = with_places(entries, [F.desc("buyers"), "overall"], keys=["taste"])
+    return materialize(placed.select(*entry, "place"))
+
+
+def _leading_places(owners: DataFrame, taken: str, k: int) -> DataFrame:
+    """Each row with every ``place`` up to ``taken + k``, of which at least ``k`` must be free.
+
+    The places are made in runs of a thousand, so a buyer of everything needs no huge array.
+    """
+    depth, start = F.col(taken) + k, F.col("start")
+    return (
+        owners.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(1000))))
+        .hint("rebalance")
+        .withColumn("place", F.explode(F.sequence(start, F.least(start + 999, depth))))
+        .drop(taken, "start")
+    )
 
 
 def run_product_recommendations(

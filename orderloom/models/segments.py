@@ -26,12 +26,10 @@ def customer_segments(sales: DataFrame, as_of: date, segments: int = 5) -> DataF
     means, deviations = customers.agg(
         F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    if None in means:
+    scales = [1 / spread if spread and spread > 1e-12 else 0.0 for spread in deviations]
+    if not any(scales):
         return customers.withColumn("segment", F.lit(0))
-    point = [
-        (log - mean) * (1 / deviation if deviation > 1e-12 else 0.0)
-        for log, mean, deviation in zip(logs, means, deviations)
-    ]
+    point = [(log - mean) * scale for log, mean, scale in zip(logs, means, scales)]
     cells = customers.groupBy(*(F.floor(x * CELLS_PER_DEVIATION) for x in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )

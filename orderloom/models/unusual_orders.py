@@ -1,10 +1,10 @@
 """Scoring each order by how far it is from its customer's other orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import keep_last
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import union_all
 from orderloom.schema import DEFAULTS
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_sales
@@ -24,71 +24,82 @@ def unusual_order_scores(sales: DataFrame) -> DataFrame:
     share the default one; an order that names several customers gets its highest score.
     """
     orders = materialize(_order_signals(sales))
-    overall = orders.agg(
-        *(F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in SIGNALS)
-    ).first()
-    habits = orders.groupBy("customer_name").agg(
-        *(
-            F.expr(f"struct(count({x}) AS n, sum({x}) AS total, sum({x} * {x}) AS squares) {x}_habit")
-            for x in SIGNALS
-        )
-    )
-    z = {name: _z_score(name, *overall[name]) for name in SIGNALS}
-    sizes = ", ".join(f"struct(abs({name}_z), '{name}' AS name)" for name in SIGNALS)
+    everyone = orders.agg(*(F.struct(F.avg(x), F.var_pop(x)).alias(x) for x in SIGNALS)).first()
+    habits = materialize(orders.groupBy("customer_name").agg(*map(_habit, SIGNALS)))
+    product, quantity, price = (_z_score(signal, *everyone[signal]) for signal in SIGNALS)
+    # In a customer's only order, every product is one that it never ordered otherwise.
+    has_other_orders = F.col("product_habit.orders") > 1
+    distances = {
+        "product_z": F.greatest(F.when(has_other_orders, product), F.lit(0)),
+        "quantity_z": quantity,
+        "price_z": F.greatest(price, F.lit(0)),
+    }
     scored = (
-        lookup(orders, habits, ["customer_name"])
-        .selectExpr(
-            "order_number",
-            "customer_name",
-            "order_date",
-            f"IF(product_habit.n > 1, round(greatest({z['product']}, 0), 4), 0) AS product_z",
-            f"round({z['quantity']}, 4) AS quantity_z",
-            f"round(greatest({z['price']}, 0), 4) AS price_z",
-        )
-        .selectExpr("*", "round(hypot(product_z, hypot(quantity_z, price_z)), 4) AS score")
+        orders.join(habits, "customer_name")
+        .withColumns({name: F.round(distance, 4) for name, distance in distances.items()})
+        .select("order_number", "customer_name", "order_date", *distances)
+        .withColumn("score", F.round(F.hypot("product_z", F.hypot("quantity_z", "price_z")), 4))
     )
-    return keep_last(scored, ["order_number"], ["score", "customer_name"]).selectExpr(
-        "*", f"IF(score > 0, greatest({sizes}).name, NULL) AS main_reason"
+    largest = F.greatest(*(F.struct(F.abs(f"{x}_z"), F.lit(x).alias("name")) for x in SIGNALS))
+    return keep_last(scored, ["order_number"], ["score", "customer_name"]).withColumn(
+        "main_reason", F.when(F.col("score") > 0, largest["name"])
     )
 
 
 def _order_signals(sales: DataFrame) -> DataFrame:
-    lines = sales.fillna({"customer_name": DEFAULTS["customer_name"]}).selectExpr(
+    """The three ``SIGNALS`` of each order and customer."""
+    lines = sales.fillna({"customer_name": DEFAULTS["customer_name"]})
+    log_price = F.log1p("unit_price")
+    typical = materialize(lines.groupBy("product_code").agg(F.avg(log_price).alias("typical")))
+    priced = lines.join(typical, "product_code").select(
         "order_number",
         "customer_name",
-        "product_code",
         "order_date",
-        "ln(quantity) AS log_quantity",
-        "log1p(unit_price) AS log_price",
+        F.ln("quantity").alias("log_quantity"),
+        F.abs(log_price - F.col("typical")).alias("price_gap"),
     )
-    choice = ["customer_name", "product_code"]
     one_offs = (
-        lines.groupBy(*choice)
-        .agg((F.min("order_number") == F.max("order_number")).alias("is_one_off"))
-        .where("is_one_off")
+        lines.groupBy("customer_name", "product_code")
+        .agg(
+            F.min("order_number").alias("order_number"),
+            F.max("order_number").alias("last_order"),
+            F.count("*").alias("one_off_lines"),
+        )
+        .where("order_number = last_order")
     )
-    prices = lines.groupBy("product_code").agg(F.avg("log_price").alias("typical_log_price"))
     return (
-        lookup(lookup(lines, one_offs, choice, "left"), prices, ["product_code"])
+        union_all(priced, one_offs)
         .groupBy("order_number", "customer_name")
         .agg(
             F.min("order_date").alias("order_date"),
-            F.expr("count(is_one_off) / count(*) AS product"),
+            (F.zeroifnull(F.sum("one_off_lines")) / F.count("order_date")).alias("product"),
             F.avg("log_quantity").alias("quantity"),
-            F.expr("max(abs(log_price - typical_log_price)) AS price"),
+            F.max("price_gap").alias("price"),
         )
     )
 
 
-def _z_score(x: str, mean: float | None, variance: float | None) -> str:
-    """SQL for a signal's distance from the customer's other orders; zero where it is unknown."""
-    if not variance or variance < 1e-12:
-        return "0D"
-    weight = f"({x}_habit.n - 1 + {PRIOR_ORDERS})"
-    usual = f"(({x}_habit.total - {x} + {PRIOR_ORDERS * mean}D) / {weight})"
-    squares = f"({x}_habit.squares - {x} * {x} + {PRIOR_ORDERS * (variance + mean**2)}D) / {weight}"
-    spread = f"greatest({squares} - {usual} * {usual}, {variance / 100}D)"
-    return f"zeroifnull(({x} - {usual}) / sqrt({spread}))"
+def _habit(signal: str) -> Column:
+    """Aggregate: the sums from which any one order can be taken out again."""
+    value = F.col(signal)
+    return F.struct(
+        F.count(value).alias("orders"),
+        F.sum(value).alias("total"),
+        F.sum(value * value).alias("squares"),
+    ).alias(f"{signal}_habit")
+
+
+def _z_score(signal: str, overall_mean: float | None, overall_variance: float | None) -> Column:
+    """A signal's distance from the customer's other orders; zero where it is unknown."""
+    if not overall_variance or overall_variance < 1e-12:
+        return F.lit(0.0)
+    value, habit = F.col(signal), F.col(f"{signal}_habit")
+    weight = habit["orders"] - 1 + PRIOR_ORDERS
+    mean = (habit["total"] - value + PRIOR_ORDERS * overall_mean) / weight
+    prior_squares = PRIOR_ORDERS * (overall_variance + overall_mean**2)
+    mean_square = (habit["squares"] - value * value + prior_squares) / weight
+    variance = F.greatest(mean_square - mean * mean, F.lit(overall_variance / 100))
+    return F.zeroifnull((value - mean) / F.sqrt(variance))
 
 
 def run_unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:

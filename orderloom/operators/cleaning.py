@@ -1,7 +1,8 @@
 """Cleaning: from text records to typed, valid order lines, with a reason for every reject.
 
-``judge_records`` is a row-by-row step, so it serves batches and streams alike. The column
-expressions are large and never change, so each is built once.
+A record has the twelve text ``FIELDS`` and a unique ``row_id`` that gives the input order.
+``judge_records`` works row by row, so it serves batches and streams alike. The column expressions
+are large and never change, so each is built once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import parse_date
 from orderloom.functions.numbers import is_negative, parse_amount, parse_integer
 from orderloom.functions.text import is_longer, is_missing, replace_missing
-from orderloom.operators.dedup import input_order, keep_first
-from orderloom.operators.joins import lookup
+from orderloom.operators.dedup import keep_first, later_copies
 from orderloom.schema import (
     BUSINESS_COLUMNS,
     DEFAULTS,
@@ -37,19 +37,20 @@ OPTIONAL_FIELDS = [field for field, column in FIELD_COLUMNS.items() if column in
 @cache
 def date_columns() -> dict[str, Column]:
     """The order date of a record, null if it can't be read."""
-    return {"order_date": parse_date(F.col("orderdate"))}
+    return {"order_date": _compiled_apart(parse_date(F.col("orderdate")))}
 
 
 @cache
 def number_columns() -> dict[str, Column]:
     """The five numbers of a record, each null if it can't be read."""
-    return {
+    numbers = {
         "order_number": parse_integer(F.col("ordernumber"), "bigint"),
         "order_line_number": parse_integer(F.col("orderlinenumber"), "int"),
         "quantity": parse_integer(F.col("quantityordered"), "int"),
         "unit_price": parse_amount(F.col("priceeach")),
         "total_amount": parse_amount(F.col("sales")),
     }
+    return {name: _compiled_apart(number) for name, number in numbers.items()}
 
 
 @cache
@@ -74,8 +75,8 @@ def judge_records(records: DataFrame) -> DataFrame:
     once = F.inline(F.array(F.struct(*converted, _first_fault().alias("fault"))))
     return (
         records.withColumns(converted)
-        .select(*map(_quoted, records.columns), once)
-        .select("*", "fault.reject_reason", "fault.failed_column")
+        .select(records["*"], once)
+        .select("*", "fault.*")
         .drop("fault")
     )
 
@@ -87,47 +88,32 @@ def surviving(judged: DataFrame, rule: str) -> DataFrame:
     return judged.where(reason.isNull() | ~reason.isin(applied))
 
 
-def valid_lines(judged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The valid records, repeats included, as the twelve business columns and ``carry``."""
-    return (
-        judged.where(F.isnull("reject_reason"))
-        .withColumns({**optional_text_columns(), "product_code": F.col("productcode")})
-        .select(*BUSINESS_COLUMNS, *carry)
-    )
+def as_order_lines(judged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Judged records as the twelve business columns, followed by the ``carry`` columns."""
+    texts = {**optional_text_columns(), "product_code": F.col("productcode")}
+    return judged.withColumns(texts).select(*BUSINESS_COLUMNS, *carry)
 
 
-def clean_records(records: DataFrame, order_by: Sequence[str] = ("row_id",)) -> DataFrame:
-    """The first valid record of each business key, as an order line with its ``order_by``."""
-    return keep_first(valid_lines(judge_records(records), order_by), KEY, order_by)
+def valid_lines(records: DataFrame, carry: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The records that break no rule, repeats included, as order lines."""
+    return as_order_lines(judge_records(records).where(F.isnull("reject_reason")), carry)
 
 
-def rejected_records(judged: DataFrame, valid: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """The judged records that cleaning removes, duplicates included, with their original fields.
+def clean_records(records: DataFrame) -> DataFrame:
+    """The first valid record of each business key, as an order line with its ``row_id``."""
+    return keep_first(valid_lines(records), KEY, ["row_id"])
+
+
+def duplicate_lines(valid: DataFrame) -> DataFrame:
+    """The valid lines that ``clean_records`` drops, each with the ``kept_row_id`` of its key."""
+    copies = later_copies(valid, KEY, "row_id", first="kept_row_id")
+    return copies.withColumn("reject_reason", F.lit(DUPLICATE))
 
-    ``valid`` holds the keys and ``order_by`` of the valid records. ``raw_value`` is the field at
-    fault as it was delivered; for a duplicate, ``duplicate_of`` is the place of the kept record.
-    """
-    place = input_order(order_by)
-    repeated = (
-        valid.groupBy(*KEY)
-        .agg(F.min(place).alias("duplicate_of"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    is_valid = F.isnull("reject_reason")
-    delivered = F.create_map(*(part for field in FIELDS for part in (F.lit(field), field)))
-    return (
-        lookup(judged, repeated, KEY, "left")
-        .where(~is_valid | (place != F.col("duplicate_of")))
-        .withColumns(
-            {
-                "reject_reason": F.coalesce("reject_reason", F.lit(DUPLICATE)),
-                "raw_value": F.try_element_at(delivered, "failed_column"),
-                "duplicate_of": F.when(is_valid, F.col("duplicate_of")),
-            }
-        )
-        .drop(*date_columns(), *number_columns())
-    )
+
+def failed_value() -> Column:
+    """A record's ``failed_column`` exactly as it was delivered, named ``raw_value``."""
+    cases = " ".join(f"WHEN '{field}' THEN {field}" for field in FIELDS)
+    return F.expr(f"CASE failed_column {cases} END").alias("raw_value")
 
 
 def rule_counts() -> list[Column]:
@@ -138,14 +124,16 @@ def rule_counts() -> list[Column]:
 
 def _faults() -> Iterator[tuple[str, str, Column]]:
     """Each rule, field and the test for its breach, in order of precedence."""
+    unread = {field: F.isnull(FIELD_COLUMNS[field]) for field in NUMBER_FIELDS}
     yield "invalid_date", "orderdate", F.isnull("order_date")
     for field in CRITICAL_FIELDS:
-        yield "missing_critical", field, is_missing(F.col(field))
+        missing = is_missing(F.col(field))
+        yield "missing_critical", field, unread[field] & missing if field in unread else missing
     for field in NUMBER_FIELDS:
-        yield "bad_number", field, F.isnull(FIELD_COLUMNS[field])
+        yield "bad_number", field, unread[field]
     yield "out_of_range", "quantityordered", F.col("quantity") <= 0
     for field in ("priceeach", "sales"):
-        yield "out_of_range", field, (F.col(FIELD_COLUMNS[field]) <= 0) & is_negative(F.col(field))
+        yield "out_of_range", field, is_negative(F.col(field))
     for field, column in FIELD_COLUMNS.items():
         if column in TEXT_LIMITS:
             yield "too_long", field, is_longer(F.col(field), TEXT_LIMITS[column])
@@ -153,11 +141,17 @@ def _faults() -> Iterator[tuple[str, str, Column]]:
 
 @cache
 def _first_fault() -> Column:
-    def fault(rule: str, field: str) -> Column:
-        return F.struct(F.lit(rule).alias("reject_reason"), F.lit(field).alias("failed_column"))
+    first = F.when(F.lit(False), None)
+    for rule, field, broken in _faults():
+        fault = F.expr(f"struct('{rule}' AS reject_reason, '{field}' AS failed_column)")
+        first = first.when(broken, fault)
+    return first
 
-    return F.coalesce(*(F.when(broken, fault(rule, field)) for rule, field, broken in _faults()))
 
+def _compiled_apart(value: Column) -> Column:
+    """The same value. Used twice, it gets a generated method of its own.
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    Otherwise all conversions of a record share one method, so large that the JVM optimises it
+    badly, and cleaning takes half as long again.
+    """
+    return F.greatest(value, value)

@@ -9,22 +9,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def input_order(order_by: Sequence[str]) -> Column:
-    """One comparable value for a row's place under the ``order_by`` columns."""
-    return F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+from orderloom.operators.joins import lookup
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row of each key that comes first by ``order_by``."""
+    """The row of each key that comes first by the ``order_by`` columns."""
     return _keep(rows, keys, order_by, F.min_by)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row of each key that comes last by ``order_by``."""
+    """The row of each key that comes last by the ``order_by`` columns."""
     return _keep(rows, keys, order_by, F.max_by)
 
 
+def later_copies(rows: DataFrame, keys: Sequence[str], order_by: str, first: str) -> DataFrame:
+    """The rows that ``keep_first`` drops; the column ``first`` has the kept row's ``order_by``."""
+    repeated = (
+        rows.groupBy(*keys)
+        .agg(F.min(order_by).alias(first), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    return lookup(rows, repeated, keys).where(F.col(order_by) > F.col(first))
+
+
 def _keep(
     rows: DataFrame,
     keys: Sequence[str],
@@ -32,9 +40,10 @@ def _keep(
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
     columns = rows.columns
+    place = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
     others = F.struct(*(name for name in columns if name not in keys))
     return (
         rows.groupBy(*keys)
-        .agg(choose(others, input_order(order_by)).alias("kept"))
+        .agg(choose(others, place).alias("kept"))
         .select(*(name if name in keys else f"kept.{name}" for name in columns))
     )

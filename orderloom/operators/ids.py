@@ -1,25 +1,22 @@
 """Surrogate ids without a global row number."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+
+from orderloom.operators.measures import Extent
 
 # A load may use up at most this many ids to save itself a sort.
 WIDEST_SPAN = 2**46
 
 
-def with_ids(rows: DataFrame, order_by: Sequence[str], after: int, source: DataFrame) -> DataFrame:
-    """Add an ``id`` above ``after`` that rises strictly with ``order_by``, with gaps.
+def with_ids(rows: DataFrame, sequence: str, span: Extent, after: int) -> DataFrame:
+    """Add an ``id`` above ``after`` that rises strictly with ``sequence``, with gaps.
 
-    ``order_by`` must be unique and never null. ``source`` is what ``rows`` were selected from,
-    and is cheaper to scan. An integer sequence is simply shifted; any other order is sorted in
+    ``sequence`` is a unique integer column whose values lie within ``span``. As a rule it is
+    simply shifted, which needs no shuffle. One that is spread too widely for that is sorted in
     ranges and numbered within each. Either way a retried task gives the same ids again.
     """
-    if len(order_by) == 1 and isinstance(source.schema[order_by[0]].dataType, IntegralType):
-        sequence = F.col(order_by[0]).cast("bigint")
-        low, high = source.agg(F.min(sequence), F.max(sequence)).first()
-        if low is not None and high - low < WIDEST_SPAN:
-            return rows.withColumn("id", sequence - low + (after + 1))
-    return rows.orderBy(*order_by).withColumn("id", F.monotonically_increasing_id() + (after + 1))
+    low, high = span.low or 0, span.high or 0
+    if high - low < WIDEST_SPAN:
+        return rows.withColumn("id", F.col(sequence).cast("bigint") - low + (after + 1))
+    return rows.orderBy(sequence).withColumn("id", F.monotonically_increasing_id() + (after + 1))

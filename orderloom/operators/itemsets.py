@@ -1,9 +1,10 @@
 """Exact counts of the items that baskets share, however large a basket is.
 
-An ordinary basket is one bounded array, and its pairs are counted before the shuffle. An
-oversized one is never collected, and as a rule never expanded. A pair that is in five baskets is
-also in one that isn't among the four largest of either item. So an item's largest baskets
-propose no pairs; they are only looked up for pairs that others proposed (prefix filtering).
+An ordinary basket is one short array, and its pairs are counted before the shuffle. An oversized
+one is never collected, and as a rule never expanded. A pair that is in five baskets is also in one
+that isn't among the four largest of either item. So an item's largest baskets propose no pairs;
+they are only looked up for the pairs that others proposed. This is prefix filtering (Chaudhuri,
+Ganti and Kaushik, 2006), and it loses no pair.
 """
 
 from functools import reduce
@@ -12,9 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
+from orderloom.operators.skew import split_large_groups
 from orderloom.session import materialize
 
-BASKET_LIMIT = 2048
+# A basket with more lines than this is oversized.
+BASKET_LIMIT = 512
+# How many of its oversized baskets an item leaves to be looked up; in the rest it is paired.
 MOST_DEFERRED = 16
 
 _PAIR = ["a", "b"]
@@ -24,19 +28,17 @@ class Baskets:
     """The distinct items of each basket, from ``lines`` of non-null ``basket`` and ``item``."""
 
     def __init__(self, lines: DataFrame, limit: int = BASKET_LIMIT):
+        ordinary, oversized = split_large_groups(lines, ["basket"], limit)
         self.limit = limit
-        self.oversized: DataFrame | None = None
-        sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-        sizes = materialize(sizes.where(F.col("size") > limit))
-        if not sizes.isEmpty():
-            self.oversized = materialize(lines.join(sizes, "basket").distinct())
-            lines = lines.join(sizes, "basket", "left_anti")
-        self.ordinary = materialize(_as_arrays(lines))
+        self.ordinary = materialize(_as_arrays(ordinary))
+        self.oversized = None if oversized is None else materialize(oversized.distinct())
 
     def members(self) -> DataFrame:
         """Each ``basket`` and ``item`` once."""
         members = self.ordinary.select("basket", F.explode("items").alias("item"))
-        return members if self.oversized is None else members.union(self.oversized.drop("size"))
+        if self.oversized is None:
+            return members
+        return members.union(self.oversized.select(members.columns))
 
     def count(self) -> int:
         """How many baskets there are."""
@@ -92,23 +94,26 @@ class Baskets:
         return reduce(DataFrame.unionByName, found)
 
     def _count_with_oversized(self, proposed: DataFrame, min_baskets: int) -> DataFrame:
+        """The full counts of the pairs that can reach ``min_baskets``."""
         member = ["basket", "item"]
-        largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-        deferred = materialize(
+        largest_first = Window.partitionBy("item").orderBy(F.desc("group_size"), "basket")
+        pending = materialize(
             self.oversized.withColumn("place", F.row_number().over(largest_first))
             .where(F.col("place") <= min(min_baskets - 1, MOST_DEFERRED))
-            .select(*member)
+            .groupBy("item")
+            .agg(F.collect_list("basket").alias("pending"))
         )
+        deferred = pending.select(F.explode("pending").alias("basket"), "item")
         proposed = proposed.union(self._propose(self.oversized.join(deferred, member, "left_anti")))
 
-        pending = deferred.groupBy("item").agg(F.collect_list("basket").alias("pending"))
         candidates = _count_baskets(proposed, _PAIR)
         for end in _PAIR:
-            candidates = lookup(candidates, pending.toDF(end, f"pending_{end}"), [end], "left")
-        most_uncounted = "least(zeroifnull(array_size(pending_a)), zeroifnull(array_size(pending_b)))"
-        candidates = materialize(candidates.where(f"baskets + {most_uncounted} >= {min_baskets}"))
+            candidates = candidates.join(pending.toDF(end, f"pending_{end}"), end, "left")
+        most_uncounted = F.least(*(F.zeroifnull(F.array_size(f"pending_{end}")) for end in _PAIR))
+        candidates = materialize(candidates.where(F.col("baskets") + most_uncounted >= min_baskets))
 
-        shared = candidates.selectExpr(*_PAIR, "explode(array_union(pending_a, pending_b)) AS basket")
+        unchecked = F.explode(F.array_union("pending_a", "pending_b")).alias("basket")
+        shared = candidates.select(*_PAIR, unchecked)
         for end in _PAIR:
             holding = self.oversized.withColumnRenamed("item", end)
             shared = shared.join(holding, ["basket", end], "left_semi")
@@ -120,7 +125,7 @@ class Baskets:
         )
 
     def _propose(self, members: DataFrame) -> DataFrame:
-        """Pairs among the items that very many oversized baskets hold, in slices of bounded size."""
+        """Pairs among the items that many oversized baskets hold, in slices of bounded size."""
         slices = members.groupBy("basket").agg(F.ceil(F.count("*") / self.limit).alias("slices"))
         members = lookup(members, slices, ["basket"])
         firsts = members.selectExpr("basket", "item AS a", "pmod(xxhash64(item), slices) AS slice")

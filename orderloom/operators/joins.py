@@ -1,4 +1,4 @@
-"""Joins for hot keys, and for small inputs that meet a very large table."""
+"""Joins for hot keys, for null keys, and for small inputs that meet a very large table."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -6,6 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.measures import Extent, extents
+
+# The most rows of fixed-width keys that are ever broadcast on purpose: about 30 MB.
 BROADCAST_KEY_LIMIT = 500_000
 
 
@@ -15,7 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot
     partitions of ``rows`` over many tasks. It can split them only if both sides come straight
     from a shuffle, which a table that was just grouped by the same keys doesn't. The rebalance
-    gives the table that shuffle.
+    gives the table that shuffle. A table that is read from files needs no more than a plain join.
     """
     return rows.join(table.hint("rebalance"), list(keys), how)
 
@@ -23,36 +26,41 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A join that keeps the left keys, in which null keys match each other, as they do in grouping."""
+    """A join in which null keys match, as they do in grouping. It keeps the left side's keys."""
     aliases = {key: f"right_{key}" for key in keys}
     same = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def stack(*parts: DataFrame) -> DataFrame:
-    """The rows of all parts, null in the columns that theirs lacks; grouping them is a full join."""
+def union_all(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, matched by column name and null in the columns that theirs lacks.
+
+    Grouping such a union does the work of a full join of the parts, with one combined shuffle.
+    """
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def narrow_to(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shrink ``stored``, without a shuffle, to a part that holds every key of ``offered``.
+def narrow_to(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], extent: Extent | None = None
+) -> DataFrame:
+    """Shrink ``stored``, without a shuffle, to a part that has all its rows with offered keys.
 
-    The range of the first key is pushed down to the scan. Up to ``BROADCAST_KEY_LIMIT`` offered
-    keys, which must be of fixed width, are also broadcast, so that an everyday load never
-    shuffles the stored table. Beyond that the caller's own join does the work.
+    The offered range of the first key is pushed down to the scan. Up to ``BROADCAST_KEY_LIMIT``
+    offered keys, which must be of fixed width, are also broadcast, so that an everyday load never
+    shuffles the stored table. Beyond that the caller's own join does the work. ``extent`` is that
+    of the first key in ``offered``, if the caller knows it already.
     """
-    return _narrowed(stored, offered, list(keys))[0]
+    extent = extent or extents(offered, keys[0])[0]
+    nearby = stored.where(F.col(keys[0]).between(extent.low, extent.high))
+    if extent.rows > BROADCAST_KEY_LIMIT:
+        return nearby
+    return nearby.join(F.broadcast(offered.select(*keys)), list(keys), "left_semi")
 
 
 def matching_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the stored rows with an offered key: ``narrow_to``, then a shuffle if need be."""
-    rows, is_exact = _narrowed(stored, offered, list(keys))
-    return rows if is_exact else rows.join(offered.select(*keys).distinct(), list(keys), "left_semi")
-
-
-def _narrowed(stored: DataFrame, offered: DataFrame, keys: list[str]) -> tuple[DataFrame, bool]:
-    count, low, high = offered.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    nearby = stored.where(F.col(keys[0]).between(low, high))
-    if count > BROADCAST_KEY_LIMIT:
-        return nearby, False
-    return nearby.join(F.broadcast(offered.select(*keys)), keys, "left_semi"), True
+    (extent,) = extents(offered, keys[0])
+    nearby = narrow_to(stored, offered, keys, extent)
+    if extent.rows > BROADCAST_KEY_LIMIT:
+        return nearby.join(offered.select(*keys).distinct(), list(keys), "left_semi")
+    return nearby

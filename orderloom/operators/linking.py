@@ -62,10 +62,9 @@ def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
     def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 
+    best = F.least(drawn("a"), drawn("b"))
     return (
-        links.select(
-            F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("best")
-        )
+        links.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
         .groupBy("node")
         .agg(F.min("best")["node"].alias("component"))
     )

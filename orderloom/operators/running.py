@@ -1,4 +1,4 @@
-"""Running totals and exact order statistics for groups too large for one task.
+"""Running totals, places and exact order statistics for groups too large for one task.
 
 A group is cut into blocks that follow each other in sort order. Windows run inside the blocks,
 and only one total per block goes through the window that spans the group.
@@ -21,21 +21,33 @@ def in_blocks(rows: DataFrame, *order_by: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order_by).withColumn("block", F.spark_partition_id())
 
 
-def running_totals(rows: DataFrame, order_by: Column | str, sums: Mapping[str, str]) -> DataFrame:
-    """Add, for each ``name: column`` of ``sums``, the column's total up to and with each row.
+def running_totals(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    sums: Mapping[str, Column | str],
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Add, for each ``name: value`` of ``sums``, the value's total up to and with each row.
 
-    ``order_by`` must be unique and the summed columns never null.
+    Totals run over the whole table, or within each group of ``keys``. ``order_by`` must be unique
+    there, and keys and values must not be null.
     """
-    blocks = materialize(in_blocks(rows, order_by))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.groupBy("block").agg(
-        *(F.sum(F.sum(column)).over(earlier).alias(name) for name, column in sums.items())
+    blocks = materialize(in_blocks(rows, *keys, *order_by))
+    block = [*keys, "block"]
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.groupBy(*block).agg(
+        *(F.sum(F.sum(value)).over(earlier).alias(name) for name, value in sums.items())
     )
-    within = Window.partitionBy("block").orderBy(order_by)
-    totals = {
-        name: F.zeroifnull(name) + F.sum(column).over(within) for name, column in sums.items()
-    }
-    return blocks.join(offsets, "block").withColumns(totals).drop("block")
+    so_far = Window.partitionBy(*block).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.zeroifnull(name) + F.sum(value).over(so_far) for name, value in sums.items()}
+    return blocks.join(offsets, block).withColumns(totals).drop("block")
+
+
+def with_places(
+    rows: DataFrame, order_by: Sequence[Column | str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's ``place`` from 1: a ``row_number`` that no single task has to compute."""
+    return running_totals(rows, order_by, {"place": F.lit(1)}, keys)
 
 
 def place_at(numerator: int, denominator: int) -> Callable[[Column], Column]:
@@ -53,9 +65,9 @@ def order_statistics(
 ) -> DataFrame:
     """Each group's ``size`` and its exact values at the given places in ascending order.
 
-    ``counts`` has a ``weight`` for each distinct non-null value of a group, and is read twice. Each
-    of ``places`` turns a group's size into a place from 1. A coarse histogram tells which blocks
-    hold a wanted place, and only the values in those blocks are sorted.
+    ``counts`` has a ``weight`` for each distinct non-null value of a group, and is read twice.
+    Each of ``places`` turns a group's size into a place from 1. A coarse histogram tells which
+    blocks hold a wanted place, and only the values in those blocks are sorted.
     """
     blocked = counts.withColumn("block", _value_block(F.col(value)))
     group = Window.partitionBy(*keys)
@@ -92,6 +104,6 @@ def order_statistics(
 
 
 def _value_block(value: Column) -> Column:
-    """Blocks of width 500 plus one percent of the value: a few thousand cover any amount."""
+    """Blocks about a thousandth of their values wide: 20,000 cover every amount of a line."""
     number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number) / 50_000) * 100)
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 1000)

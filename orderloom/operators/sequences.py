@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.running import in_blocks
+from orderloom.operators.skew import LARGE_GROUP, split_large_groups
 from orderloom.session import materialize
 
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -52,17 +53,53 @@ def nearest_donor(
     )
 
 
-def collapse_runs(events: DataFrame, keys: Sequence[str], order_by: str, value: str) -> DataFrame:
+def collapse_runs(
+    events: DataFrame, keys: Sequence[str], order_by: str, value: str, limit: int = LARGE_GROUP
+) -> DataFrame:
     """One row per run of consecutive events of a key that have the same ``value``.
 
     Each has its ``run_no`` from 1, its ``length``, the ``order_by`` of its first event as
     ``start`` and the next run's as ``next_start``. Keys must not be null. ``order_by`` must be
-    unique within a key; a null one comes first.
+    unique within a key; a null one comes first. Only keys with more than ``limit`` events are cut
+    into blocks.
     """
-    pieces = materialize(_runs_within_blocks(events, keys, order_by, value))
-    at_edge = F.expr("piece_no = 1 OR next_start IS NULL")
+    ordinary, large = split_large_groups(events, keys, limit)
+    runs = _runs(ordinary, keys, order_by, value)
+    if large is None:
+        return runs
+    pieces = _runs(in_blocks(large, *keys, order_by), [*keys, "block"], order_by, value)
+    return runs.unionByName(_joined_across_blocks(materialize(pieces), keys, value))
+
+
+def _runs(events: DataFrame, keys: Sequence[str], order_by: str, value: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(order_by)
+    next_position = F.coalesce(F.lead("position").over(in_order), F.col("events") + 1)
+    return (
+        events.withColumns(
+            {
+                "position": F.row_number().over(in_order),
+                "events": F.count("*").over(in_order.rowsBetween(*_ALL)),
+                "repeats": F.equal_null(value, F.lag(value).over(in_order)),
+            }
+        )
+        .where("position = 1 OR NOT repeats")
+        .select(
+            *keys,
+            value,
+            F.row_number().over(in_order).alias("run_no"),
+            F.col(order_by).alias("start"),
+            F.lead(order_by).over(in_order).alias("next_start"),
+            (next_position - F.col("position")).alias("length"),
+        )
+    )
+
 
+def _joined_across_blocks(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Whole runs from those within blocks. Only a block's first and last can go on in another."""
+    pieces = pieces.withColumnRenamed("run_no", "piece_no")
+    at_edge = F.expr("piece_no = 1 OR next_start IS NULL")
     along_key = Window.partitionBy(*keys).orderBy("block", "piece_no")
+    # The struct tells a null value from there being no earlier piece.
     continues = F.equal_null(F.struct(value), F.lag(F.struct(value)).over(along_key))
     runs_begun = F.when(F.col("piece_no") > 1, F.col("piece_no") - 1).otherwise(
         (~continues).cast("int")
@@ -84,30 +121,3 @@ def collapse_runs(events: DataFrame, keys: Sequence[str], order_by: str, value:
         .withColumn("run_no", F.expr("run_no + piece_no - 1"))
     )
     return edge_runs.unionByName(inner_runs.select(edge_runs.columns))
-
-
-def _runs_within_blocks(
-    events: DataFrame, keys: Sequence[str], order_by: str, value: str
-) -> DataFrame:
-    block = Window.partitionBy(*keys, "block").orderBy(order_by)
-    next_position = F.coalesce(F.lead("position").over(block), F.col("events") + 1)
-    return (
-        in_blocks(events, *keys, order_by)
-        .withColumns(
-            {
-                "position": F.row_number().over(block),
-                "events": F.count("*").over(block.rowsBetween(*_ALL)),
-                "repeats": F.equal_null(value, F.lag(value).over(block)),
-            }
-        )
-        .where("position = 1 OR NOT repeats")
-        .select(
-            *keys,
-            "block",
-            value,
-            F.row_number().over(block).alias("piece_no"),
-            F.col(order_by).alias("start"),
-            F.lead(order_by).over(block).alias("next_start"),
-            (next_position - F.col("position")).alias("length"),
-        )
-    )

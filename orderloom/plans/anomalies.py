@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import MONEY, sum_or_zero
-from orderloom.operators.joins import lookup
+from orderloom.functions.money import MONEY, cents
 from orderloom.operators.running import order_statistics
+from orderloom.operators.skew import LARGE_GROUP, split_large_groups
 from orderloom.session import materialize
 from orderloom.sources.datasets import AS_OF, read_sales
 
@@ -25,7 +25,7 @@ def daily_revenue_anomalies(sales: DataFrame, as_of: date, sigmas: int = 3) -> D
     days = (
         sales.where(F.isnotnull("product_line") & (F.col("order_date") <= as_of))
         .groupBy("product_line", "order_date")
-        .agg((sum_or_zero("total_amount") * 100).cast("decimal(18,0)").alias("cents"))
+        .agg(F.zeroifnull(F.sum(cents("total_amount"))).cast("decimal(18,0)").alias("cents"))
     )
     baseline = "FILTER (WHERE weeks_later > 0)"
     return (
@@ -52,44 +52,56 @@ def daily_revenue_anomalies(sales: DataFrame, as_of: date, sigmas: int = 3) -> D
     )
 
 
-def unit_price_outliers(sales: DataFrame, deviations: int = 10, min_lines: int = 10) -> DataFrame:
+def unit_price_outliers(
+    sales: DataFrame, deviations: int = 10, min_lines: int = 10, limit: int = LARGE_GROUP
+) -> DataFrame:
     """Lines priced more than ``deviations`` median deviations from their product's median.
 
-    Both medians are exact. Products with fewer than ``min_lines`` priced lines, or without any
-    spread, are not judged.
+    Products with fewer than ``min_lines`` priced lines, or without any spread, are not judged.
+    Both medians are exact: they are halves and quarters of cents, which doubles hold exactly.
+    Those of a product with more than ``limit`` lines are found without gathering it in one task.
     """
-    priced = sales.where(F.isnotnull("unit_price")).select("id", "product_code", "unit_price")
-    prices = materialize(
-        priced.groupBy("product_code", "unit_price").agg(F.count("*").alias("weight"))
+    priced = sales.dropna(subset="unit_price").select(
+        "id", "product_code", "unit_price", cents("unit_price").alias("cents")
     )
-    medians = _medians(prices, ["product_code"], "unit_price", "median_price", min_lines)
-    distance = F.abs(F.col("unit_price") - F.col("median_price"))
-    distances = lookup(prices, medians, ["product_code"]).withColumn("distance", distance)
-    usual = _medians(distances, medians.columns, "distance", "median_deviation", min_lines)
-    return (
-        priced.join(materialize(usual.where("median_deviation > 0")), "product_code")
-        .where(distance > F.col("median_deviation") * deviations)
-        .selectExpr(
-            "id",
-            "product_code",
-            "unit_price",
-            "median_price",
-            "median_deviation",
-            "IF(unit_price > median_price, 'high', 'low') AS direction",
-        )
+    ordinary, large = split_large_groups(priced, ["product_code"], limit)
+    product = Window.partitionBy("product_code")
+    lines = ordinary.withColumns(
+        {"size": F.count("*").over(product), "median": F.median("cents").over(product)}
+    ).withColumn("deviation", F.median(_distance()).over(product))
+    if large is not None:
+        large = large.join(_usual_prices(large), "product_code")
+        lines = lines.unionByName(large.select(lines.columns))
+    is_judged = (F.col("size") >= min_lines) & (F.col("deviation") > 0)
+    return lines.where(is_judged & (_distance() > F.col("deviation") * deviations)).selectExpr(
+        "id",
+        "product_code",
+        "unit_price",
+        "CAST(median / 100 AS decimal(14,4)) AS median_price",
+        "CAST(deviation / 100 AS decimal(14,4)) AS median_deviation",
+        "IF(cents > median, 'high', 'low') AS direction",
     )
 
 
-def _medians(counts: DataFrame, keys: list[str], value: str, name: str, min_size: int) -> DataFrame:
+def _distance() -> Column:
+    return F.abs(F.col("cents") - F.col("median"))
+
+
+def _usual_prices(priced: DataFrame) -> DataFrame:
+    """Each product's ``size``, ``median`` and ``deviation``, from how often each price occurs."""
+    prices = materialize(priced.groupBy("product_code", "cents").agg(F.count("*").alias("weight")))
+    medians = materialize(_medians(prices, ["product_code"], "cents", "median").drop("size"))
+    distances = prices.join(medians, "product_code").withColumn("distance", _distance())
+    return materialize(_medians(distances, medians.columns, "distance", "deviation"))
+
+
+def _medians(counts: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     middle = {
         "lower": lambda size: F.shiftright(size + 1, 1),
         "upper": lambda size: F.shiftright(size + 2, 1),
     }
-    return (
-        order_statistics(counts, keys, value, middle)
-        .where(F.col("size") >= min_size)
-        .selectExpr(*keys, f"CAST((lower + upper) / 2 AS decimal(14,4)) AS {name}")
-    )
+    found = order_statistics(counts, keys, value, middle)
+    return found.selectExpr(*keys, "size", f"(lower + upper) / 2 AS {name}")
 
 
 def run_daily_revenue_anomalies(

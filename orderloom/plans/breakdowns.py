@@ -1,66 +1,99 @@
 """Sales by country, product line, status and time, beyond the standard reports."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_number, sales_month
-from orderloom.functions.money import MONEY, growth_percentage, percentage
+from orderloom.functions.money import MONEY, growth_percentage, percentage, sum_amount
 from orderloom.operators.groups import largest_first, previous_value, rank_by, share_of_total, top_k
-from orderloom.operators.joins import join_groups, stack
+from orderloom.operators.joins import join_groups, union_all
 from orderloom.operators.running import order_statistics, place_at
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_sales
 
 # The cube's dimensions, and what leaving each out adds to ``rolled_up``.
 CUBE_DIMENSIONS = {"sales_month": 8, "product_line": 4, "country": 2, "status": 1}
+# Six ways to sort the cells, such that each subset of the dimensions leads one of them.
+_CUBE_SORTS = [
+    ["sales_month", "product_line", "country", "status"],
+    ["product_line", "country", "status"],
+    ["country", "status", "sales_month"],
+    ["status", "sales_month", "product_line"],
+    ["sales_month", "country"],
+    ["product_line", "status"],
+]
 PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p90": 90, "p99": 99, "max_value": 100}
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for all sixteen subsets of ``CUBE_DIMENSIONS``.
 
-    A plain ``cube`` with two distinct counts would shuffle 48 copies of each line. Here sums are
-    rolled up from the finest cells, and each order or customer is shuffled with its cells and
-    copied only afterwards, where it lands.
+    A plain ``cube`` with two distinct counts would shuffle 48 copies of each line. Here everything
+    is made to add up from the finest cells, and only those are copied: for each subset, an order
+    or customer counts in just one of the finest cells that the subset merges.
     """
-    cell = ["rolled_up", *CUBE_DIMENSIONS]
     lines = sales.withColumn("sales_month", sales_month())
-    sums = lines.groupBy(*CUBE_DIMENSIONS).agg(
-        F.count("*").alias("total_lines"),
-        F.sum("quantity").alias("total_units"),
-        F.sum("total_amount").alias("total_revenue"),
-    )
-
-    def distinct(column: str, name: str) -> DataFrame:
-        seen = lines.select(column, *CUBE_DIMENSIONS).dropna(subset=column).distinct()
-        everywhere = _roll_up(seen.repartition(column)).distinct()
-        return everywhere.groupBy(*cell).agg(F.count("*").alias(name))
-
-    parts = [
-        _roll_up(sums),
-        distinct("order_number", "total_orders"),
-        distinct("customer_name", "unique_customers"),
-    ]
-    return (
-        stack(*parts)
-        .groupBy(*cell)
+    sums = (
+        lines.groupBy(*CUBE_DIMENSIONS)
         .agg(
-            F.sum("total_lines").alias("total_lines"),
-            F.sum("total_orders").alias("total_orders"),
-            F.zeroifnull(F.sum("unique_customers")).alias("unique_customers"),
-            F.sum("total_units").alias("total_units"),
-            F.sum("total_revenue").cast(MONEY).alias("total_revenue"),
+            F.count("*").alias("total_lines"),
+            F.sum("quantity").alias("total_units"),
+            sum_amount("total_amount").alias("total_revenue"),
         )
+        .withColumn("rolled_up", F.explode(F.lit(list(_cube_subsets()))))
+    )
+    cells = union_all(
+        sums,
+        _first_sightings(lines, "order_number", "total_orders"),
+        _first_sightings(lines, "customer_name", "unique_customers"),
+    )
+    kept = (
+        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in CUBE_DIMENSIONS.items()
     )
+    return cells.groupBy("rolled_up", *kept).agg(
+        F.sum("total_lines").alias("total_lines"),
+        F.sum("total_orders").alias("total_orders"),
+        F.zeroifnull(F.sum("unique_customers")).alias("unique_customers"),
+        F.sum("total_units").alias("total_units"),
+        sum_amount("total_revenue").alias("total_revenue"),
+    )
+
+
+def _cube_subsets() -> dict[int, set[str]]:
+    """For each value of ``rolled_up``, the dimensions that it keeps."""
+    return {
+        rolled_up: {name for name, bit in CUBE_DIMENSIONS.items() if not rolled_up & bit}
+        for rolled_up in range(2 ** len(CUBE_DIMENSIONS))
+    }
+
 
+def _first_sightings(lines: DataFrame, column: str, name: str) -> DataFrame:
+    """By finest cell and ``rolled_up``: the values of ``column`` that come there first.
 
-def _roll_up(cells: DataFrame) -> DataFrame:
-    subsets = F.expr(f"explode(sequence(0, {sum(CUBE_DIMENSIONS.values())}))")
-    return cells.withColumn("rolled_up", subsets).withColumns(
-        {
-            name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)")
-            for name, bit in CUBE_DIMENSIONS.items()
-        }
+    A value's cells are sorted so that those which a subset merges lie together. However many
+    lines it has, it has no more cells than the cube.
+    """
+
+    def comes_first(kept: set[str]) -> Column:
+        sort = next(sort for sort in _CUBE_SORTS if set(sort[: len(kept)]) == kept)
+        cells = Window.partitionBy(column).orderBy(*sort)
+        same = (F.equal_null(part, F.lag(part).over(cells)) for part in (column, *sorted(kept)))
+        return ~reduce(operator.and_, same)
+
+    flags = {f"first_{rolled_up}": comes_first(kept) for rolled_up, kept in _cube_subsets().items()}
+    return (
+        lines.select(column, *CUBE_DIMENSIONS)
+        .dropna(subset=column)
+        .distinct()
+        .withColumns(flags)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(F.array(*map(F.count_if, flags)).alias("counts"))
+        .select(*CUBE_DIMENSIONS, F.posexplode("counts").alias("rolled_up", name))
+        .where(F.col(name) > 0)
     )
 
 
@@ -76,7 +109,7 @@ def segment_growth(sales: DataFrame) -> DataFrame:
     revenue = F.col("revenue")
     return (
         sales.groupBy(*segment, sales_month())
-        .agg(F.sum("total_amount").alias("revenue"))
+        .agg(sum_amount("total_amount").alias("revenue"))
         .withColumns(
             {
                 "previous_revenue": F.lag(revenue).over(months),
@@ -122,11 +155,11 @@ def rolling_sales(sales: DataFrame, days: int = 30) -> DataFrame:
     so_far = Window.partitionBy("country").orderBy("day")
     window_revenue = F.sum("day_revenue").over(so_far.rangeBetween(1 - days, 0))
     return (
-        stack(*parts)
+        union_all(*parts)
         .groupBy("country", "day")
         .agg(
             F.max("order_date").alias("order_date"),
-            F.sum("total_amount").alias("day_revenue"),
+            sum_amount("total_amount").alias("day_revenue"),
             F.sum("orders").alias("orders"),
             F.sum("customers").alias("customers"),
         )
@@ -155,7 +188,7 @@ def top_products_per_country(sales: DataFrame, k: int = 10) -> DataFrame:
     winners = materialize(
         lines.dropna(subset="total_amount")
         .groupBy(*product)
-        .agg(F.sum("total_amount").alias("total_revenue"))
+        .agg(sum_amount("total_amount").alias("total_revenue"))
         .withColumn("row_position", F.row_number().over(best_first))
         .where(F.col("row_position") <= k)
     )
@@ -164,7 +197,7 @@ def top_products_per_country(sales: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(*market, "row_position", "product_code", "total_revenue")
         .agg(F.count_distinct("order_number").alias("times_ordered"))
     )
-    markets = lines.groupBy(*market).agg(F.sum("total_amount").alias("market_revenue"))
+    markets = lines.groupBy(*market).agg(sum_amount("total_amount").alias("market_revenue"))
     return join_groups(counted, markets, market).select(
         *market,
         "row_position",
@@ -180,7 +213,7 @@ def order_value_percentiles(sales: DataFrame) -> DataFrame:
     values = materialize(
         sales.dropna(subset="total_amount")
         .groupBy("country", "order_number")
-        .agg(F.sum("total_amount").alias("order_value"))
+        .agg(sum_amount("total_amount").alias("order_value"))
         .groupBy("country", "order_value")
         .agg(F.count("*").alias("weight"))
     )
@@ -191,7 +224,7 @@ def order_value_percentiles(sales: DataFrame) -> DataFrame:
 
 def _revenue_by(sales: DataFrame, column: str) -> DataFrame:
     return sales.groupBy(column).agg(
-        F.count("*").alias("total_lines"), F.sum("total_amount").alias("total_revenue")
+        F.count("*").alias("total_lines"), sum_amount("total_amount").alias("total_revenue")
     )
 
 

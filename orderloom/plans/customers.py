@@ -37,7 +37,7 @@ def revenue_ranking(sales: DataFrame) -> DataFrame:
     )
     levels = running_totals(
         levels,
-        F.desc("total_revenue"),
+        [F.desc("total_revenue")],
         {"customers_so_far": "tied", "revenue_so_far": "tied_revenue"},
     )
     everything = customers.agg(F.sum("total_revenue")).scalar()
@@ -124,6 +124,33 @@ def _customer_months(sales: DataFrame) -> DataFrame:
     )
 
 
+def reorder_curve(sales: DataFrame, as_of: date) -> DataFrame:
+    """The chance that a known customer orders again within so many days of an order.
+
+    This is the Kaplan-Meier estimate: a wait that hasn't ended by ``as_of`` counts for as long as
+    it has lasted. It shows after how many days of silence a customer is probably lost. Windows
+    see one row per calendar day at most.
+    """
+    next_day = F.lead("order_date").over(Window.partitionBy("customer_name").orderBy("order_date"))
+    as_long_or_longer = Window.orderBy(F.desc("days_waited"))
+    waits_on = F.product(F.expr("1 - reorders / still_waiting")).over(Window.orderBy("days_waited"))
+    return (
+        sales.where(is_known("customer_name") & (F.col("order_date") <= as_of))
+        .select("customer_name", "order_date")
+        .distinct()
+        .withColumn("next_day", next_day)
+        .withColumn("days_waited", F.datediff(F.coalesce("next_day", F.lit(as_of)), "order_date"))
+        .groupBy("days_waited")
+        .agg(
+            F.sum(F.count("*")).over(as_long_or_longer).alias("still_waiting"),
+            F.count("next_day").alias("reorders"),
+        )
+        .where("reorders > 0")
+        .withColumn("reorder_probability", F.round(1 - waits_on, 9))
+        .orderBy("days_waited")
+    )
+
+
 def rfm_measures(sales: DataFrame, as_of: date) -> DataFrame:
     """Recency, order count and revenue of each known customer, from the lines up to ``as_of``."""
     return (
@@ -206,6 +233,11 @@ def run_monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_bridge(read_sales(spark, data_dir))
 
 
+def run_reorder_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Estimate the chance that a customer orders again within any number of days."""
+    return reorder_curve(read_sales(spark, data_dir), as_of)
+
+
 def run_customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Score every customer from one to five on recency, frequency and revenue."""
     return rfm_scores(read_sales(spark, data_dir), as_of)

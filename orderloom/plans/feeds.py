@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import guess_date
+from orderloom.functions.dates import guess_date, parse_day_first
 from orderloom.functions.money import MONEY, percentage
-from orderloom.functions.text import is_missing
+from orderloom.functions.text import changed_columns, is_missing
 from orderloom.operators import cleaning
 from orderloom.operators.cleaning import RECORD_RULES, judge_records, rule_counts, valid_lines
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.joins import lookup, matching_rows
+from orderloom.operators.joins import union_all
 from orderloom.plans.staged_loads import stored_ids
 from orderloom.schema import DETAIL_COLUMNS, KEY
 from orderloom.session import materialize
@@ -43,10 +43,17 @@ def cleaning_summary(records: DataFrame) -> DataFrame:
 
 
 def quarantine(records: DataFrame, output: Store) -> DataFrame:
-    """Store every record that cleaning removes, whole and with its reason, for its sender."""
-    judged = judge_records(records)
-    rejected = cleaning.rejected_records(judged, valid_lines(judged, ["row_id"]), ["row_id"])
-    return output.publish(QUARANTINE, rejected.withColumnRenamed("duplicate_of", "kept_row_id"))
+    """Store every record that cleaning removes, whole and with its reason, for its sender.
+
+    An invalid one has its ``failed_column`` and ``raw_value``, a duplicate the ``kept_row_id``.
+    The verdicts are reached on narrow rows, and only then joined to the wide records.
+    """
+    verdict = ["row_id", "reject_reason", "failed_column"]
+    judged = materialize(judge_records(records).select(*verdict, *KEY))
+    is_valid = F.isnull("reject_reason")
+    removed = union_all(judged.where(~is_valid), cleaning.duplicate_lines(judged.where(is_valid)))
+    rejected = records.join(materialize(removed.select(*verdict, "kept_row_id")), "row_id")
+    return output.publish(QUARANTINE, rejected.select("*", cleaning.failed_value()))
 
 
 def recover_dates(records: DataFrame) -> DataFrame:
@@ -63,6 +70,35 @@ def recover_dates(records: DataFrame) -> DataFrame:
     )
 
 
+def misread_order_dates(records: DataFrame) -> DataFrame:
+    """Records that were probably written day first, but that cleaning reads month first.
+
+    ``01/07/2024`` is a valid date either way, so no rule rejects it, and its revenue lands in the
+    wrong month. It is listed if the unambiguous dates of its order include the day-first reading,
+    ``likely_date``, and not the ``order_date`` that cleaning gives.
+    """
+    dated = materialize(
+        records.select(
+            "row_id",
+            "file_name",
+            cleaning.number_columns()["order_number"].alias("order_number"),
+            "orderdate",
+            cleaning.date_columns()["order_date"].alias("order_date"),
+            parse_day_first(F.col("orderdate")).alias("likely_date"),
+        )
+    )
+    is_ambiguous = F.expr("(likely_date <> order_date) IS TRUE")
+    order_dates = dated.where(~is_ambiguous).select("order_number", "order_date")
+    certain = materialize(order_dates.distinct())
+    confirmed = certain.withColumnRenamed("order_date", "likely_date")
+    return (
+        dated.where(is_ambiguous)
+        .join(confirmed, confirmed.columns, "left_semi")
+        .join(certain, certain.columns, "left_anti")
+        .select(dated.columns)
+    )
+
+
 def delivery_reject_alerts(records: DataFrame, min_rows: int = 20, factor: int = 2) -> DataFrame:
     """Each file's share of invalid records against that of all other files together.
 
@@ -96,21 +132,22 @@ def delivery_reject_alerts(records: DataFrame, min_rows: int = 20, factor: int =
 
 
 def skipped_corrections(records: DataFrame, sales: DataFrame) -> DataFrame:
-    """Valid records that differ from the stored line of their key: a plain load drops them."""
-    valid = materialize(valid_lines(judge_records(records), ["row_id"]))
-    resent = matching_rows(sales, valid, KEY)
-    stored = keep_first(
-        resent.select(*KEY, "id", F.struct(*DETAIL_COLUMNS).alias("stored")), KEY, ["id"]
-    )
-    changes = ", ".join(f"IF({name} <=> stored.{name}, NULL, '{name}')" for name in DETAIL_COLUMNS)
+    """Valid records that differ from the stored line of their key: a plain load drops them.
+
+    Keys are matched first, so that of the stored lines only the resent ones are read whole.
+    """
+    valid = materialize(valid_lines(records))
+    resent_ids = materialize(stored_ids(sales, valid).selectExpr("stored_id AS id"))
+    resent = sales.join(resent_ids, "id", "left_semi")
+    stored = materialize(resent.select(*KEY, "id", F.struct(*DETAIL_COLUMNS).alias("stored")))
     return (
-        lookup(valid, stored, KEY)
-        .selectExpr(
+        valid.join(stored, KEY)
+        .select(
             "row_id",
             *KEY,
-            "id AS stored_id",
-            f"concat_ws(',', {changes}) AS changed_columns",
-            f"CAST(total_amount - stored.total_amount AS {MONEY}) AS amount_difference",
+            F.col("id").alias("stored_id"),
+            changed_columns(F.col("stored"), F.struct(*DETAIL_COLUMNS)).alias("changed_columns"),
+            F.expr("total_amount - stored.total_amount").cast(MONEY).alias("amount_difference"),
         )
         .where("changed_columns <> ''")
     )
@@ -119,19 +156,24 @@ def skipped_corrections(records: DataFrame, sales: DataFrame) -> DataFrame:
 def order_line_lineage(records: DataFrame, sales: DataFrame) -> DataFrame:
     """For each delivered key: is it ``already_stored``, ``inserted`` (from where), or ``lost``?"""
     valid_row = F.when(F.isnull("reject_reason"), F.col("row_id"))
-    by_file = materialize(
+    keyed = materialize(
         judge_records(records)
         .dropna(subset=KEY)
         .select(*KEY, "file_name", valid_row.alias("valid_row"))
     )
+    by_file = keyed.groupBy(*KEY, "file_name").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("valid_row")).alias("invalid"),
+        F.min("valid_row").alias("first_valid_row"),
+    )
     delivered = by_file.groupBy(*KEY).agg(
-        F.count("*").alias("rows_delivered"),
-        F.count_distinct("file_name").alias("files"),
-        F.count_if(F.isnull("valid_row")).alias("rows_invalid"),
-        F.min("valid_row").alias("kept_row"),
-        F.min_by("file_name", "valid_row").alias("kept_file"),
+        F.sum("rows").alias("rows_delivered"),
+        F.count("*").alias("files"),
+        F.sum("invalid").alias("rows_invalid"),
+        F.min("first_valid_row").alias("kept_row"),
+        F.min_by("file_name", "first_valid_row").alias("kept_file"),
     )
-    return delivered.join(stored_ids(sales, by_file), KEY, "left").selectExpr(
+    return delivered.join(stored_ids(sales, keyed), KEY, "left").selectExpr(
         *KEY,
         "rows_delivered",
         "files",
@@ -156,6 +198,11 @@ def run_parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_dates(read_extract(spark, data_dir))
 
 
+def run_misread_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the day-first dates that cleaning silently reads month first."""
+    return misread_order_dates(read_extract(spark, data_dir))
+
+
 def run_coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five numbers of each record, null where the text isn't one that fits."""
     numbers = cleaning.number_columns()
@@ -190,7 +237,7 @@ def run_filter_valid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business key, the row and file of its first valid record."""
-    valid = valid_lines(judge_records(read_extract(spark, data_dir)), ["row_id", "file_name"])
+    valid = valid_lines(read_extract(spark, data_dir), ["row_id", "file_name"])
     return keep_first(valid.select(*KEY, "row_id", "file_name"), KEY, ["row_id"])
 
 

@@ -4,7 +4,7 @@ A load commits its new rows, its rejects and its logs together. If it stops midw
 none of them, and running it again is all the recovery that is needed.
 """
 
-from collections.abc import Sequence
+import logging
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -12,62 +12,72 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of, sales_month
-from orderloom.operators.cleaning import judge_records, rejected_records, valid_lines
-from orderloom.operators.joins import lookup
+from orderloom.functions.money import sum_amount
+from orderloom.operators.cleaning import as_order_lines, duplicate_lines, judge_records
+from orderloom.operators.measures import count_rows
 from orderloom.plans.publishing import publish_reports
 from orderloom.plans.reports import table_profile
-from orderloom.schema import FIELDS, KEY
-from orderloom.session import materialize, run_together, scratch_folder
+from orderloom.schema import KEY
+from orderloom.session import materialize, run_together, scratch_folder, temporary_table
 from orderloom.sources.csv_archive import restore_to_scratch
-from orderloom.sources.csv_files import INPUT_ORDER, CsvDelivery, check_files, read_csv_folder
+from orderloom.sources.csv_files import CsvDelivery, check_files, read_csv_folder
 from orderloom.sources.datasets import read_csv_archive, read_extract
 from orderloom.sources.sales_table import SALES, SalesChange, SalesTable, scratch_copy
 from orderloom.sources.store import Store
 
+# The side tables that loads keep beside the sales.
 REJECTED_RECORDS = "rejected_records"
-REJECTED_CSV_RECORDS = "rejected_csv_records"
+DUPLICATE_LINES = "duplicate_lines"
 MALFORMED_LINES = "malformed_lines"
 FILE_LOG = "file_log"
 LOADED_DELIVERIES = "loaded_deliveries"
 RUN_LOG = "run_log"
+
 RUN_LOG_SCHEMA = """
     run_month date, files_read bigint, rows_read bigint, rows_clean bigint,
     rows_inserted bigint, rows_skipped bigint, total_rows_after bigint
 """
+DELIVERY = ["file_name", "received_at"]
 
+log = logging.getLogger(__name__)
 
-class RecordLoad(NamedTuple):
-    """The records that a load read, and the rows that it wrote for them."""
-
-    records: DataFrame
-    inserted: DataFrame
-    rejected: DataFrame
-
-    def counts(self) -> dict[str, Column]:
-        """``rows_read``, ``rows_clean`` and ``rows_inserted`` as scalar subqueries."""
-        rows_read = _count(self.records)
-        return {
-            "rows_read": rows_read,
-            "rows_clean": rows_read - _count(self.rejected),
-            "rows_inserted": _count(self.inserted),
-        }
-
-
-def load_records(
-    change: SalesChange,
-    records: DataFrame,
-    order_by: Sequence[str] = ("row_id",),
-    rejects: str = REJECTED_RECORDS,
-) -> RecordLoad:
-    """Clean the records, insert the lines that the table lacks, and set the rejects aside."""
-    judged = judge_records(records)
-    valid = materialize(valid_lines(judged, order_by))
-    inserted, rejected = run_together(
-        change.spark,
-        lambda: change.insert_new(valid, order_by),
-        lambda: change.set_aside(rejects, rejected_records(judged, valid, order_by)),
+
+class LoadCounts(NamedTuple):
+    """The records that a load read, those that cleaning left, and those that were new."""
+
+    rows_read: int
+    rows_clean: int
+    rows_inserted: int
+
+    def as_columns(self) -> list[Column]:
+        """The counts as literal columns."""
+        return [F.lit(count).cast("bigint").alias(name) for name, count in self._asdict().items()]
+
+
+def load_records(change: SalesChange, records: DataFrame) -> LoadCounts:
+    """Clean the records, insert the lines that the table lacks, and set the rejects aside.
+
+    Invalid records go to ``rejected_records`` as they were delivered. Later records of a key go
+    to ``duplicate_lines`` as order lines, ready to be merged in if they prove to be corrections.
+    Both carry a ``reject_reason``. The records are read and parsed only once.
+    """
+    original = F.struct(records["*"], "reject_reason", "failed_column")
+    judged = judge_records(records).withColumn(
+        "rejected", F.when(F.isnotnull("reject_reason"), original)
     )
-    return RecordLoad(records, inserted, rejected)
+    with temporary_table(as_order_lines(judged, ["row_id", "rejected"])) as lines:
+        is_valid = F.isnull("rejected.reject_reason")
+        valid = lines.where(is_valid).drop("rejected")
+        inserted, duplicates, _ = run_together(
+            change.spark,
+            lambda: change.insert_new(valid, ["row_id"]),
+            lambda: change.set_aside(DUPLICATE_LINES, duplicate_lines(valid)),
+            lambda: change.set_aside(REJECTED_RECORDS, lines.where(~is_valid).select("rejected.*")),
+        )
+        rows = count_rows(read=lines, valid=valid, duplicate=duplicates, inserted=inserted)
+    counts = LoadCounts(rows["read"], rows["valid"] - rows["duplicate"], rows["inserted"])
+    log.info("%s: %d records read, %d clean, %d new", change.location, *counts)
+    return counts
 
 
 def ingest_csv(
@@ -76,14 +86,14 @@ def ingest_csv(
     """Load a folder of CSV files, and return one row: the load's counts and the table's profile.
 
     Side tables keep what wasn't loaded: ``file_log`` says which files lack which columns,
-    ``malformed_lines`` and ``rejected_csv_records`` hold the rest with reasons.
+    ``malformed_lines`` holds the lines that can't be split, and ``load_records`` keeps the rest.
     """
     table = SalesTable(spark, table_location)
-    delivery = read_csv_folder(spark, csv_folder)
     with table.change(loaded_at) as change:
-        load = _load_delivery(change, delivery)
-    counts = (count.alias(name) for name, count in load.counts().items())
-    return table_profile(table.read()).drop("countries", "covered_months").select(*counts, "*")
+        change.require_table()
+        counts = _load_delivery(change, read_csv_folder(spark, csv_folder))
+    profile = table_profile(change.read(SALES)).drop("countries", "covered_months")
+    return profile.select(*counts.as_columns(), "*")
 
 
 def rebuild_from_csv(
@@ -93,21 +103,22 @@ def rebuild_from_csv(
 
     Readers keep the old table until the new one is complete.
     """
-    delivery = read_csv_folder(spark, csv_folder)
     with SalesTable(spark, table_location).change() as change:
         change.reset()
-        _load_delivery(change, delivery)
+        _load_delivery(change, read_csv_folder(spark, csv_folder))
     return publish_reports(spark, table_location, report_folder)
 
 
-def _load_delivery(change: SalesChange, delivery: CsvDelivery) -> RecordLoad:
-    load, *_ = run_together(
+def _load_delivery(change: SalesChange, delivery: CsvDelivery) -> LoadCounts:
+    counts, _, files_left_out = run_together(
         change.spark,
-        lambda: load_records(change, delivery.records, INPUT_ORDER, REJECTED_CSV_RECORDS),
+        lambda: load_records(change, delivery.records),
         lambda: change.set_aside(MALFORMED_LINES, delivery.malformed),
-        lambda: change.set_aside(FILE_LOG, delivery.files),
+        lambda: change.set_aside(FILE_LOG, delivery.files).where("NOT loadable").count(),
     )
-    return load
+    if files_left_out:
+        log.warning("%d file(s) lack columns and weren't loaded; see %s", files_left_out, FILE_LOG)
+    return counts
 
 
 def load_increments(table: SalesTable, records: DataFrame) -> DataFrame:
@@ -116,41 +127,39 @@ def load_increments(table: SalesTable, records: DataFrame) -> DataFrame:
     A delivery is a ``file_name`` with its ``received_at``. Each run commits the deliveries that
     it took together with their rows, so one that turns up late is still loaded, exactly once.
     """
-    pending = records.select("file_name", "received_at").distinct()
-    snapshot = table.store.snapshot()
-    if LOADED_DELIVERIES in snapshot:
-        pending = pending.join(snapshot.read(LOADED_DELIVERIES), pending.columns, "left_anti")
-    pending = materialize(pending)
+    received = records.select(*DELIVERY).distinct()
+    loaded = table.store.snapshot().read_or_empty(LOADED_DELIVERIES, like=received)
+    pending = materialize(received.join(loaded, DELIVERY, "left_anti"))
     months = pending.select(month_of(F.col("received_at").cast("date"))).distinct().collect()
     for (month,) in sorted(months):
         with table.change() as change:
             _load_month(change, records, pending, month)
-    snapshot = table.store.snapshot()
-    if RUN_LOG not in snapshot:
-        return table.spark.createDataFrame([], RUN_LOG_SCHEMA)
-    return snapshot.read(RUN_LOG).orderBy("total_rows_after", "run_month")
+    no_runs = table.spark.createDataFrame([], RUN_LOG_SCHEMA)
+    runs = table.store.snapshot().read_or_empty(RUN_LOG, like=no_runs)
+    return runs.orderBy("total_rows_after", "run_month")
 
 
 def _load_month(change: SalesChange, records: DataFrame, pending: DataFrame, month: date) -> None:
-    start = F.lit(month)
-    received = F.col("received_at")
+    start, received = F.lit(month), F.col("received_at")
     in_month = (received >= start) & (received < F.add_months(start, 1))
     deliveries = pending.where(in_month)
-    load, _ = run_together(
+    new_records = records.where(in_month).join(deliveries, DELIVERY, "left_semi")
+    counts, rows_before, _ = run_together(
         change.spark,
-        lambda: load_records(
-            change, records.where(in_month).join(deliveries, deliveries.columns, "left_semi")
-        ),
+        lambda: load_records(change, new_records),
+        change.read(SALES).count,
         lambda: change.append(LOADED_DELIVERIES, deliveries),
     )
     run = deliveries.agg(
-        start.alias("run_month"), F.count_distinct("file_name").alias("files_read")
-    ).withColumns(load.counts())
-    outcome = {
-        "rows_skipped": F.expr("rows_clean - rows_inserted"),
-        "total_rows_after": _count(change.read(SALES)),
-    }
-    change.append(RUN_LOG, run.withColumns(outcome))
+        start.alias("run_month"),
+        F.count_distinct("file_name").alias("files_read"),
+        *counts.as_columns(),
+    ).selectExpr(
+        "*",
+        "rows_clean - rows_inserted AS rows_skipped",
+        f"{rows_before} + rows_inserted AS total_rows_after",
+    )
+    change.append(RUN_LOG, run)
 
 
 def load_audit(sales: DataFrame, last_old_id: int) -> DataFrame:
@@ -163,19 +172,15 @@ def load_audit(sales: DataFrame, last_old_id: int) -> DataFrame:
         F.count_if(F.col("id") > last_old_id).alias("new_rows"),
         F.count_distinct(*KEY).alias("distinct_keys"),
         F.count_distinct("id").alias("distinct_ids"),
-        F.sum("total_amount").alias("total_revenue"),
+        sum_amount("total_amount").alias("total_revenue"),
     )
 
 
-def _count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
-
-
 def run_read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered CSV files into the twelve needed text fields, malformed lines aside."""
     delivery = read_csv_folder(spark, restore_to_scratch(spark, data_dir))
     Store.scratch(spark).publish(MALFORMED_LINES, delivery.malformed)
-    return delivery.records.select("file_name", *FIELDS)
+    return delivery.records.drop("row_id", "line_no")
 
 
 def run_check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import sum_or_zero
+from orderloom.functions.money import sum_amount, sum_or_zero
 from orderloom.functions.text import is_known, known
+from orderloom.operators.joins import matching_rows, union_all
 from orderloom.operators.sequences import collapse_runs
 from orderloom.operators.validation import valid_rows
 from orderloom.schema import KEY
+from orderloom.session import materialize
 from orderloom.sources.datasets import read_sales, read_staged
 from orderloom.sources.store import Store
 
@@ -19,19 +21,26 @@ def order_mart(sales: DataFrame) -> DataFrame:
     """
 
     def first_known(column: str) -> Column:
-        place = F.when(is_known(column), F.struct("order_line_number", "id"))
+        place = F.when(is_known(column), F.col("order_line_number"))
         return F.min_by(column, place).alias(column)
 
     lowest, highest = F.min(known("status")), F.max(known("status"))
-    return sales.groupBy("order_number").agg(
+    orders = sales.groupBy("order_number").agg(
         F.min("order_date").alias("order_date"),
         first_known("customer_name"),
         first_known("country"),
         F.when(lowest != highest, "Mixed").otherwise(lowest).alias("status"),
         F.count("*").alias("line_count"),
-        F.count_distinct("product_code").alias("distinct_products"),
         F.sum("quantity").alias("total_units"),
-        F.sum("total_amount").alias("order_revenue"),
+        sum_amount("total_amount").alias("order_revenue"),
+    )
+    # In the same aggregate, the distinct count would shuffle all those texts once per product.
+    products = sales.groupBy("order_number").agg(
+        F.count_distinct("product_code").alias("distinct_products")
+    )
+    sums = ["total_units", "order_revenue"]
+    return orders.join(products, "order_number").select(
+        *orders.drop(*sums).columns, "distinct_products", *sums
     )
 
 
@@ -62,11 +71,11 @@ def customer_mart(sales: DataFrame) -> DataFrame:
             F.min_by("product_line", most_revenue).alias("top_product_line"),
         )
     )
-    gaps = "sort_array(transform(slice(dates, 2, size(dates)), (day, i) -> datediff(day, dates[i])))"
+    gaps = "transform(slice(dates, 2, size(dates)), (day, i) -> datediff(day, dates[i]))"
     return (
         history.join(orders, "customer_name")
         .join(value, "customer_name")
-        .withColumn("gaps", F.expr(gaps))
+        .withColumn("gaps", F.sort_array(F.expr(gaps)))
         .selectExpr(
             "customer_name",
             "array_min(dates) AS first_order_date",
@@ -87,25 +96,22 @@ def status_history(sales: DataFrame, staged: DataFrame) -> DataFrame:
     Sending the current status again adds an observation but no version. Stored lines that were
     never resent, the bulk of the table, bypass the sorting.
     """
-    updates = valid_rows(staged).select(*KEY, "status", "stage_id")
-    resent = updates.select(*KEY).distinct()
-    stored = sales.select(*KEY, "status", F.lit(None).cast("bigint").alias("stage_id"))
-    events = stored.join(resent, KEY, "left_semi").unionByName(updates)
-    never_resent = stored.join(resent, KEY, "left_anti").selectExpr(
-        *KEY, "status", "1 AS run_no", "1 AS length"
+    updates = materialize(valid_rows(staged).select(*KEY, "status", "stage_id"))
+    stored = sales.select(*KEY, "status")
+    resent = materialize(matching_rows(stored, updates, KEY))
+    never_resent = stored.join(resent, KEY, "left_anti")
+    versions = union_all(
+        collapse_runs(union_all(resent, updates), KEY, "stage_id", "status"),
+        never_resent.selectExpr("*", "1 AS run_no", "1 AS length"),
     )
-    return (
-        collapse_runs(events, KEY, "stage_id", "status")
-        .unionByName(never_resent, allowMissingColumns=True)
-        .selectExpr(
-            *KEY,
-            "int(run_no) AS version_no",
-            "status",
-            "start AS from_stage_id",
-            "next_start AS to_stage_id",
-            "length AS observations",
-            "next_start IS NULL AS is_current",
-        )
+    return versions.selectExpr(
+        *KEY,
+        "int(run_no) AS version_no",
+        "status",
+        "start AS from_stage_id",
+        "next_start AS to_stage_id",
+        "length AS observations",
+        "next_start IS NULL AS is_current",
     )
 
 

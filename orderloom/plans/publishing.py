@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import sales_month
@@ -25,6 +25,11 @@ class Report(NamedTuple):
     orders: str = "total_orders"
     revenue: str = "total_revenue"
 
+    def order(self) -> list[Column]:
+        """The order of its rows: months go by the calendar, all other groups by revenue."""
+        by_month = self.keys == ["sales_month"]
+        return [F.col("sales_month")] if by_month else largest_first(self.revenue, self.keys)
+
 
 REPORTS = {
     "q1_monthly_sales_trend": Report(reports.monthly_sales_trend, ["sales_month"]),
@@ -54,8 +59,7 @@ def publish_reports(spark: SparkSession, table_location: str, output_folder: str
 
 def _publish(output: Transaction, name: str, sales: DataFrame) -> DataFrame:
     report = REPORTS[name]
-    by_month = report.keys == ["sales_month"]
-    order = Window.orderBy(*(report.keys if by_month else largest_first(report.revenue, report.keys)))
+    order = Window.orderBy(*report.order())
     rows = report.build(sales).withColumn("row_position", F.row_number().over(order))
     return output.replace(name, rows).selectExpr(
         f"'{name}' AS report",

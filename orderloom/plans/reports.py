@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import sales_month
-from orderloom.functions.money import MONEY, growth_percentage, mean_amount, ratio
+from orderloom.functions.money import MONEY, growth_percentage, mean_amount, ratio, sum_amount
 from orderloom.operators.groups import largest_first, previous_value, rank_by, share_of_total, top_k
 from orderloom.operators.joins import join_groups
 from orderloom.schema import BUSINESS_COLUMNS
@@ -44,7 +44,7 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
         _units(),
         _revenue(),
         mean_amount("unit_price").alias("avg_unit_price"),
-        ratio(F.sum("total_amount"), F.sum("quantity")).alias("effective_price_per_unit"),
+        ratio(_revenue(), _units()).alias("effective_price_per_unit"),
     )
     return top_k(products, "total_revenue", PRODUCT, k)
 
@@ -56,7 +56,7 @@ def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
         _units("total_units_purchased"),
         _revenue(),
         mean_amount("total_amount").alias("avg_order_line_value"),
-        ratio(F.sum("total_amount"), F.count_distinct("order_number")).alias("avg_order_value"),
+        ratio(_revenue(), _orders()).alias("avg_order_value"),
     )
     return top_k(customers, "total_revenue", CUSTOMER, k)
 
@@ -154,7 +154,7 @@ def table_profile(sales: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("lines")).alias("total_records"),
         F.min("earliest").alias("earliest_date"),
         F.max("latest").alias("latest_date"),
-        F.sum("total_revenue").cast(MONEY).alias("total_sales"),
+        sum_amount("total_revenue").alias("total_sales"),
         sales.agg(_customers()).scalar().alias("unique_customers"),
         F.count_distinct("product_line").alias("product_lines"),
         F.count_distinct("country").alias("countries"),
@@ -208,7 +208,7 @@ def _units(name: str = "total_units_sold") -> Column:
 
 
 def _revenue(name: str = "total_revenue") -> Column:
-    return F.sum("total_amount").alias(name)
+    return sum_amount("total_amount").alias(name)
 
 
 def run_monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:

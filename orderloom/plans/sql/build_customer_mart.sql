@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT *,
            sum(ifnull(total_amount, 0)) OVER (PARTITION BY customer_name, product_line) AS in_line,
-           nullif(order_date - lag(order_date) OVER (PARTITION BY customer_name ORDER BY order_date),
+           nullif(order_date
+                  - lag(order_date) OVER (PARTITION BY customer_name ORDER BY order_date),
                   0)::INT AS gap
     FROM raw_sales
     WHERE customer_name <> 'Unknown Customer'

@@ -3,8 +3,9 @@ WITH numbers AS (
     SELECT row_id,
            list_transform(
                [ordernumber, orderlinenumber, quantityordered, priceeach, sales],
-               lambda field: if(regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
-                                try_cast(field AS DECIMAL(38,15)), NULL)) AS n
+               lambda field: if(
+                   regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
+                   try_cast(field AS DECIMAL(38,15)), NULL)) AS n
     FROM extract_rows
 )
 SELECT row_id,

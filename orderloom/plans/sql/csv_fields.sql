@@ -3,7 +3,8 @@ WITH decoded AS (
     SELECT file_name, line_no,
            regexp_replace(
                ifnull(array_to_string(list_transform(regexp_extract_all(hex(line_bytes), '..'),
-                                                     lambda code: chr(('0x' || code)::INT)), ''), ''),
+                                                     lambda code: chr(('0x' || code)::INT)), ''),
+                      ''),
                '\r$', '') AS line
     FROM csv_lines
 ),

@@ -17,7 +17,8 @@ readings AS (
            coalesce(
                try_cast(parts[m] AS INT),
                list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun',
-                              'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], lower(parts[m]))) AS month_no,
+                              'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], lower(parts[m]))
+           ) AS month_no,
            try(make_date(year_no, month_no, parts[d]::INT)) AS found
     FROM (SELECT DISTINCT orderdate FROM extract_rows)
     JOIN forms ON regexp_full_match(trim(orderdate, ' '), pattern)

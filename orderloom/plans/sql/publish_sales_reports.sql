@@ -2,7 +2,8 @@ WITH stacked(report, group_label, second_key, total_orders, total_revenue, ranke
     SELECT 'q1_monthly_sales_trend', sales_month::VARCHAR, NULL, total_orders, total_revenue, NULL
     FROM ${monthly_sales_trend}
     UNION ALL
-    SELECT 'q2_top_products', product_code, product_line, times_ordered, total_revenue, total_revenue
+    SELECT 'q2_top_products', product_code, product_line, times_ordered, total_revenue,
+           total_revenue
     FROM ${top_products}
     UNION ALL
     SELECT 'q3_top_customers', customer_name, country, total_orders, total_revenue, total_revenue

@@ -6,7 +6,8 @@ WITH months AS (
 ),
 compared AS (
     SELECT m.country, m.product_line, m.sales_month, m.revenue,
-           last(o.revenue ORDER BY o.sales_month) FILTER (o.sales_month < m.sales_month) AS previous,
+           last(o.revenue ORDER BY o.sales_month) FILTER (o.sales_month < m.sales_month)
+               AS previous,
            max(o.revenue) FILTER (o.sales_month = m.sales_month - INTERVAL 1 YEAR) AS year_ago,
            sum(o.revenue) FILTER (year(o.sales_month) = year(m.sales_month)) AS this_year
     FROM months AS m

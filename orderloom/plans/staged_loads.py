@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, narrow_to
+from orderloom.operators.joins import matching_rows, union_all
+from orderloom.operators.measures import count_rows
 from orderloom.operators.running import running_totals
 from orderloom.operators.validation import count_repeated_keys, count_violations, split_by_rules
 from orderloom.schema import BUSINESS_COLUMNS, DETAIL_COLUMNS, KEY, SALES_RULES
-from orderloom.session import run_together
+from orderloom.session import materialize, run_together
 from orderloom.sources.datasets import read_sales, read_staged
 from orderloom.sources.sales_table import SALES, SalesChange, SalesTable, scratch_copy
 
@@ -52,11 +53,11 @@ def key_conflicts(staged: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def stored_ids(sales: DataFrame, offered: DataFrame) -> DataFrame:
-    """The ``stored_id`` by business key, for at least the offered keys and in their types."""
+    """The ``stored_id`` of each offered business key that is stored, in the offered key types."""
     offered_types = offered.schema
     keys = [F.col(name).cast(offered_types[name].dataType).alias(name) for name in KEY]
-    nearby = narrow_to(sales.select("id", *keys), offered, KEY)
-    return nearby.groupBy(*KEY).agg(F.min("id").alias("stored_id"))
+    resent = matching_rows(sales.select("id", *keys), offered, KEY)
+    return resent.groupBy(*KEY).agg(F.min("id").alias("stored_id"))
 
 
 def append_ignore_conflicts(
@@ -100,18 +101,20 @@ def load_batches(table: SalesTable, staged: DataFrame) -> DataFrame:
     over batches: a key goes to its first row in the batches that remain.
     """
     with table.change() as change:
-        rows_before = change.read(SALES).agg(F.count("*")).scalar()
         valid, invalid = split_by_rules(staged, change.rules)
-        faults = _per_batch(change.set_aside(INVALID_ROWS, invalid), "rows_invalid")
-        committed = lookup(valid, faults, ["batch_id"], "left_anti")
+        rows_before, invalid = run_together(
+            table.spark, change.read(SALES).count, lambda: change.set_aside(INVALID_ROWS, invalid)
+        )
+        faults = materialize(_per_batch(invalid, "rows_invalid"))
+        committed = valid.join(faults, "batch_id", "left_anti")
         inserted = change.insert_new(committed, ["batch_id", "stage_id"])
-        batches = (
-            _per_batch(staged, "rows_offered")
-            .join(faults, "batch_id", "left")
-            .join(_per_batch(inserted, "rows_inserted"), "batch_id", "left")
-            .fillna(0)
+        counts = union_all(
+            _per_batch(staged, "rows_offered"), faults, _per_batch(inserted, "rows_inserted")
+        )
+        batches = counts.groupBy("batch_id").agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts.drop("batch_id").columns)
         )
-        log = running_totals(batches, "batch_id", {"inserted_so_far": "rows_inserted"}).select(
+        log = running_totals(batches, ["batch_id"], {"inserted_so_far": "rows_inserted"}).select(
             "batch_id",
             F.expr("IF(rows_invalid = 0, 'committed', 'rolled_back') AS outcome"),
             "rows_offered",
@@ -172,13 +175,14 @@ def run_assign_surrogate_id(
 def run_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged rows to a copy of the table and account for them in one row."""
     table, staged = scratch_copy(spark, data_dir), read_staged(spark, data_dir)
-    counted = {
-        "rows_inserted": append_ignore_conflicts(table, staged),
-        "rows_invalid": table.store.read(INVALID_ROWS),
-        "total_rows_after": table.read(),
-    }
-    counts = (rows.agg(F.count("*")).scalar().alias(name) for name, rows in counted.items())
-    return staged.agg(F.count("*").alias("rows_offered"), *counts).selectExpr(
+    counts = count_rows(
+        rows_inserted=append_ignore_conflicts(table, staged),
+        rows_invalid=table.store.read(INVALID_ROWS),
+        rows_offered=staged,
+    )
+    known = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+    after = table.read().agg(F.count("*").alias("total_rows_after"), *known)
+    return after.selectExpr(
         "rows_offered",
         "rows_invalid",
         "rows_offered - rows_invalid - rows_inserted AS rows_skipped",

@@ -74,6 +74,7 @@ class Rule(NamedTuple):
     check: str
 
 
+# Amounts are judged as they will be stored: rounded to cents, halves away from zero.
 SALES_RULES = [
     *(
         Rule("not_null", name, f"{name} IS NOT NULL")
@@ -81,13 +82,13 @@ SALES_RULES = [
         if not SALES_SCHEMA[name].nullable
     ),
     Rule("range", "quantity", "quantity > 0"),
-    Rule("range", "unit_price", "round(unit_price, 2) >= 0"),
-    Rule("range", "total_amount", "round(total_amount, 2) >= 0"),
+    Rule("range", "unit_price", "unit_price > -0.005"),
+    Rule("range", "total_amount", "total_amount > -0.005"),
     *(Rule("length", name, f"length({name}) <= {limit}") for name, limit in TEXT_LIMITS.items()),
     Rule("overflow", "order_line_number", "order_line_number BETWEEN -2147483648 AND 2147483647"),
     Rule("overflow", "quantity", "quantity BETWEEN -2147483648 AND 2147483647"),
-    Rule("overflow", "unit_price", "abs(round(unit_price, 2)) < 100000000"),
-    Rule("overflow", "total_amount", "abs(round(total_amount, 2)) < 100000000"),
+    Rule("overflow", "unit_price", "abs(unit_price) < 99999999.995"),
+    Rule("overflow", "total_amount", "abs(total_amount) < 99999999.995"),
 ]
 
 

@@ -1,9 +1,13 @@
-"""The Spark session, its scratch space, and running independent actions side by side."""
+"""The Spark session, its scratch space, and running independent actions side by side.
+
+Scratch space is the shared folder that ``spark.checkpoint.dir`` names, so what is kept there
+outlives lost executors. Only a local session without that setting uses a temporary folder.
+"""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,33 +38,32 @@ def build_session(
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_checkpoint_root(spark).rstrip('/')}/orderloom-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
-
-
-def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
-    return context.getCheckpointDir()
+    """Make a new folder in scratch space that lasts until the application ends."""
+    return filesystem.application_folder(spark, _scratch_root(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table in scratch space.
+    """Compute ``rows`` once, into a Parquet table in scratch space, which cuts their lineage.
 
     Unlike a cache, the table outlives lost executors. Unlike a checkpoint, later steps read only
     the columns they need, and Spark knows its real size when it decides what to broadcast.
     """
+    return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block: for work that a stream repeats forever."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with filesystem.temporary_folder(spark, _scratch_root(spark)) as folder:
+        yield write_parquet(rows, f"{folder}/rows")
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Write rows to a folder that doesn't exist yet, and return them as read from there."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -68,3 +71,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()

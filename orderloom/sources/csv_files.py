@@ -1,11 +1,16 @@
 """Reading Latin-1 CSV files whose headers differ from file to file.
 
 Spark's CSV source applies one column order to all files and can't tell a short record from one
-with empty fields. So files are read as splittable text, and each line is joined to the layout
-of its own file. No field may hold a line break.
+with empty fields. So the files are read as splittable text, in three steps:
+
+1. Find each file's header, and in it the places of the needed columns: the file's layout.
+2. Join each line to its file's layout and split it into fields.
+3. Number the lines, from how many each file split has, and drop headers and blank lines.
+
+No task needs a whole file, and no line is sorted into place. No field may hold a line break.
 
 A very large file can be delivered in parts, as a subfolder ``file_name=<URL-encoded name>``. Its
-files, in name order, are read as one, with the header only at the start.
+files are read as one, with the header only at the start, ordered by name and shorter names first.
 """
 
 from functools import cache
@@ -13,21 +18,20 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import replace_missing
-from orderloom.operators.joins import lookup
 from orderloom.schema import FIELDS
 from orderloom.session import materialize
 from orderloom.sources import filesystem
 
 HEADER_NAMES = [field.upper() for field in FIELDS]
-INPUT_ORDER = ["file_name", "position"]
 
 _LINE_SCHEMA = "value string"
+_IS_FILLED = r"ltrim(raw) NOT IN ('', '\r')"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
+_COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*)'
 
 
 class CsvReadError(OSError):
@@ -37,9 +41,10 @@ class CsvReadError(OSError):
 class CsvDelivery(NamedTuple):
     """What a folder of CSV files holds.
 
-    ``records``: the twelve text fields of each sound record, with its ``INPUT_ORDER`` columns.
+    ``records``: each sound record's ``file_name``, ``line_no`` and twelve text fields, with a
+    ``row_id`` that follows file name and line number.
     ``malformed``: the lines with an odd number of quotes or more fields than their header.
-    ``files``: one row per file, as ``check_files`` describes.
+    ``files``: one row per file that isn't empty, as ``check_files`` describes.
     """
 
     records: DataFrame
@@ -52,14 +57,17 @@ def read_csv_folder(spark: SparkSession, folder: str) -> CsvDelivery:
     if not filesystem.exists(spark, folder):
         raise CsvReadError(f"there is no CSV file or folder at {folder}")
     try:
-        layouts, body = _split_off_headers(_text_lines(spark, folder), _file_name(spark, folder))
-        parsed = materialize(_parse(body))
+        lines = _text_lines(spark, folder)
+        layouts = materialize(_layouts(lines, _file_name(spark, folder)))
+        parsed = materialize(_parse(lines.join(layouts, "part")))
     except (Py4JJavaError, PySparkException) as error:
         raise CsvReadError(f"the CSV files at {folder} can't be read: {error}") from error
+    body = _number_lines(parsed).where("is_filled AND line_no > header_line_no")
+    origin = ["row_id", "file_name", "line_no"]
     return CsvDelivery(
-        records=parsed.where("NOT is_malformed").select(*INPUT_ORDER, *FIELDS),
-        malformed=parsed.where("is_malformed").select(*INPUT_ORDER, "line", "reason"),
-        files=_file_report(layouts, parsed),
+        records=body.where("loadable AND reason IS NULL").select(*origin, *FIELDS),
+        malformed=body.where("reason IS NOT NULL").select(*origin, "line", "reason"),
+        files=_file_report(layouts, body),
     )
 
 
@@ -69,13 +77,20 @@ def check_files(archive: DataFrame) -> DataFrame:
     ``records`` counts the non-blank lines after the header. ``malformed_records`` and
     ``short_records`` (fewer fields than the header) are null for a file that can't be loaded.
     """
-    lines = archive.selectExpr("file_name AS part", "line_no AS place", "string(line_bytes) AS raw")
-    layouts, body = _split_off_headers(lines, F.col("part"))
+    lines = archive.selectExpr(
+        "file_name AS part", "0 AS split", "line_no AS place", "string(line_bytes) AS raw"
+    )
+    layouts = materialize(_layouts(lines, F.col("part")))
+    body = lines.join(layouts, "part").where(f"{_IS_FILLED} AND place > header_place")
     return _file_report(layouts, _parse(body))
 
 
 def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line's undecoded bytes, its physical file and its place within that."""
+    """Each line's ``raw`` bytes, its physical file (``part``), and its ``split`` and ``place``.
+
+    Places are consecutive within a split. Two scans may split the files differently, as when an
+    executor is lost in between, so the places of one scan are never compared with another's.
+    """
     text = (
         spark.read.schema(_LINE_SCHEMA)
         .options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
@@ -83,7 +98,8 @@ def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     return text.selectExpr(
         "_metadata.file_path AS part",
-        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS n) AS place",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
         "value AS raw",
     )
 
@@ -103,88 +119,106 @@ def _file_name(spark: SparkSession, folder: str) -> Column:
     )
 
 
-def _split_off_headers(lines: DataFrame, file_name: Column) -> tuple[DataFrame, DataFrame]:
-    """The layout of each part's file, and the non-blank lines with theirs, less usable headers.
-
-    Places order the lines of one scan, but two scans may split files differently, as when an
-    executor is lost in between. Lines that look like a header therefore all come from the first
-    scan, where the real header can be told from its repeats.
-    """
-    is_filled = F.expr(r"ltrim(raw) NOT IN ('', '\r')")
-    like_header = F.col("raw").contains("ORDERLINENUMBER")
-    openings = materialize(
-        lines.groupBy("part", F.when(like_header, F.col("place")).alias("header_like_place")).agg(
-            F.min(F.when(is_filled, F.struct("place", "raw"))).alias("first")
-        )
-    )
-    layouts = _layouts(openings, file_name)
-    header_like = openings.where(F.isnotnull("header_like_place")).select("part", "first.*")
-    filled = lines.where(is_filled & ~like_header).unionByName(header_like)
-    is_header = like_header & F.expr("loadable AND place <=> header_place")
-    return layouts, lookup(filled, layouts, ["part"]).where(~is_header)
-
-
-def _layouts(openings: DataFrame, file_name: Column) -> DataFrame:
-    """For each part, the width of its file's header and the needed columns' places in it."""
-    parts = Window.partitionBy("file_name").orderBy("part")
-    all_parts = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opening = F.when(F.isnotnull("first"), F.struct("part", "first.place", "first.raw"))
+def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
+    """For each part, the ``width`` of its file's header and the needed ``columns``' indexes."""
+    first_filled = F.min(F.when(F.expr(_IS_FILLED), F.struct("split", "place", "raw")))
+    parts = Window.partitionBy("file_name").orderBy(F.length("part"), "part")
+    whole_file = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     names = F.transform(_split(_decode(F.coalesce("header.raw", F.lit("")))), _unquote)
     needed = F.lit(HEADER_NAMES)
+    columns = F.transform(needed, lambda name: F.array_position("names", name).cast("int") - 1)
     return (
-        openings.groupBy("part", file_name.alias("file_name"))
-        .agg(F.min("first").alias("first"))
+        lines.groupBy("part")
+        .agg(first_filled.alias("first_filled"))
+        .withColumn("file_name", file_name)
         .withColumns(
-            {"header": F.min(opening).over(all_parts), "part_no": F.row_number().over(parts)}
+            {
+                "part_no": F.row_number().over(parts),
+                "header": F.first("first_filled", ignorenulls=True).over(whole_file),
+            }
         )
         .withColumn("names", names)
         .select(
             "part",
             "part_no",
             "file_name",
-            F.expr("IF(part = header.part, header.place, NULL) AS header_place"),
+            F.col("header.place").alias("header_place"),
             F.size("names").alias("width"),
-            F.transform(needed, lambda name: F.array_position("names", name)).alias("columns"),
+            columns.alias("columns"),
             F.array_join(F.array_except(needed, "names"), ",").alias("missing_columns"),
         )
         .withColumn("loadable", F.col("missing_columns") == "")
     )
 
 
-def _parse(body: DataFrame) -> DataFrame:
-    """One row per line of the body. The flags and fields are null if its file isn't loadable."""
+def _parse(lines: DataFrame) -> DataFrame:
+    """Each line's needed fields and, if it is malformed, its text and the ``reason``.
+
+    All of these are null in a file that can't be loaded.
+    """
+    line = F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    reason = F.when(line.contains('"') & (quotes % 2 == 1), "unbalanced_quotes").when(
+        F.array_size("fields") > F.col("width"), "too_many_fields"
+    )
     return (
-        body.withColumn("line", F.when(F.col("loadable"), _decode(F.col("raw"))))
-        # The generator keeps Spark from splitting the line anew for each field.
-        .withColumn("fields", F.explode(F.array(_split(F.col("line")))))
-        .withColumns(_record_columns())
+        lines.withColumn("line", F.when(F.col("loadable"), _decode(F.col("raw"))))
+        .withColumn("fields", _split(line))
+        .withColumns({"reason": reason, **_needed_fields()})
         .selectExpr(
             "file_name",
-            "struct(part_no, place) AS position",
-            "IF(loadable, reason IS NOT NULL, NULL) AS is_malformed",
-            "IF(loadable, reason IS NULL AND size(fields) < width, NULL) AS is_short",
+            "part_no",
+            "split",
+            "place",
+            "loadable",
+            f"{_IS_FILLED} AS is_filled",
+            "reason IS NULL AND array_size(fields) < width AS is_short",
             "IF(reason IS NOT NULL, line, NULL) AS line",
             "reason",
-            *(f"needed[{index}] AS {field}" for index, field in enumerate(FIELDS)),
+            *FIELDS,
         )
     )
 
 
 @cache
-def _record_columns() -> dict[str, Column]:
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    reason = F.when(quotes % 2 == 1, "unbalanced_quotes").when(
-        F.size("fields") > F.col("width"), "too_many_fields"
+def _needed_fields() -> dict[str, Column]:
+    return {
+        field: replace_missing(_unquote(F.get("fields", F.col("columns")[index])), None)
+        for index, field in enumerate(FIELDS)
+    }
+
+
+def _number_lines(parsed: DataFrame) -> DataFrame:
+    """Add each line's ``row_id`` among all, its ``line_no`` in its file, and the header's.
+
+    The windows see one row per file split, which is as many as Spark's own plan of the scan has.
+    """
+    split = ["file_name", "part_no", "split"]
+    file = Window.partitionBy("file_name")
+
+    def shift(splits: WindowSpec) -> Column:
+        earlier = splits.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")
+
+    shifts = (
+        parsed.groupBy(*split)
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("place").alias("first_place"),
+            F.min(F.when(F.col("is_filled"), F.col("place"))).alias("first_filled"),
+        )
+        .withColumns({"row_shift": shift(Window.partitionBy()), "line_shift": shift(file)})
+        .withColumn("header_line_no", F.min(F.expr("first_filled + line_shift")).over(file))
+    )
+    return parsed.join(materialize(shifts), split).selectExpr(
+        "*", "place + row_shift AS row_id", "place + line_shift AS line_no"
     )
-    picked = F.transform("columns", lambda place: F.get("fields", place.cast("int") - 1))
-    needed = F.transform(F.transform(picked, _unquote), lambda text: replace_missing(text, None))
-    return {"reason": reason, "needed": needed}
 
 
-def _file_report(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
-    counts = parsed.groupBy("file_name").agg(
-        F.count("*").alias("lines"),
-        F.count_if("is_malformed").alias("malformed"),
+def _file_report(layouts: DataFrame, body: DataFrame) -> DataFrame:
+    counts = body.groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        F.count("reason").alias("malformed"),
         F.count_if("is_short").alias("short"),
     )
     return (
@@ -194,9 +228,9 @@ def _file_report(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
             "file_name",
             "loadable",
             "missing_columns",
-            "coalesce(IF(loadable, lines, lines - 1), 0) AS records",
-            "IF(loadable, coalesce(malformed, 0), NULL) AS malformed_records",
-            "IF(loadable, coalesce(short, 0), NULL) AS short_records",
+            "zeroifnull(records) AS records",
+            "IF(loadable, zeroifnull(malformed), NULL) AS malformed_records",
+            "IF(loadable, zeroifnull(short), NULL) AS short_records",
         )
     )
 
@@ -204,18 +238,17 @@ def _file_report(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
 def _decode(raw: Column) -> Column:
     """The line's bytes as Latin-1 text, without a trailing carriage return."""
     content = raw.cast("binary")
-    length = F.length(content) - raw.endswith("\r").cast("int")
+    length = F.octet_length(raw) - raw.endswith("\r").cast("int")
     return F.decode(F.substring(content, 1, length), "ISO-8859-1")
 
 
 def _split(line: Column) -> Column:
     """The fields of a line, still in their quotes. A quote counts only at the start of a field."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, f'^"({_INSIDE_QUOTES})', 1)
-    after = F.regexp_extract(field, f'^"{_INSIDE_QUOTES}"?((?s:.*))', 1)
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    """A field without its enclosing quotes and with doubled ones halved; others are unchanged."""
+    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)

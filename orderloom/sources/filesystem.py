@@ -1,7 +1,13 @@
-"""The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
+"""The few file operations that the DataFrame API lacks, on any file system Spark can reach.
+
+The only folders that are ever removed are the uniquely named ones that this module makes itself.
+"""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,18 +23,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
-def to_uri(spark: SparkSession, path: str) -> str:
-    """The absolute, percent-encoded form of ``path``, as Spark's file metadata spells it."""
-    system, target = _resolve(spark, path)
-    return _hadoop_path(spark, system.makeQualified(target).toString()).toUri().toString()
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it can be stored."""
     system, target = _resolve(spark, path)
     return system.makeQualified(target).toString()
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded form of ``path``, as Spark's file metadata spells it."""
+    return _hadoop_path(spark, absolute(spark, path)).toUri().toString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder``."""
     system, target = _resolve(spark, folder)
@@ -36,16 +41,18 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the names that a glob pattern matches."""
     system, target = _resolve(spark, pattern)
     matches = system.globStatus(target)
-    return matches[-1].getPath().toString() if matches else None
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = _resolve(spark, path)
+    if not system.exists(target):
+        raise FileNotFoundError(f"there is no file {path}")
     stream = system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -54,31 +61,54 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear whole or not at all; ``FileExistsError`` if the name is taken."""
-    system, target = _resolve(spark, path)
-    draft = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    """Make a small file appear together with its folder; ``FileExistsError`` if that is taken.
+
+    The folder is drafted under another name and renamed. Of two racing writers only one succeeds:
+    a renamed file may replace another, but a renamed folder at worst lands inside the other.
+    """
+    folder, _, name = path.rpartition("/")
+    draft_name = f"_draft-{uuid.uuid4().hex}"
+    draft = f"{folder.rpartition('/')[0]}/{draft_name}"
+    system, target = _resolve(spark, folder)
+    stream = system.create(_hadoop_path(spark, f"{draft}/{name}"), False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    renamed = not system.exists(target) and system.rename(_hadoop_path(spark, draft), target)
+    if not renamed or exists(spark, f"{folder}/{draft_name}"):
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that must not exist yet, to be removed when the application ends."""
-    system, target = _resolve(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``, to be removed when the application ends."""
+    system, made = _make_unique_folder(spark, parent)
+    system.deleteOnExit(made)
+    return made.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove it when the block ends."""
+    system, made = _make_unique_folder(spark, parent)
+    try:
+        yield made.toString()
+    finally:
+        system.delete(made, True)
+
+
+def _make_unique_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
+    system, made = _resolve(spark, f"{parent.rstrip('/')}/orderloom-{uuid.uuid4().hex}")
+    if not system.mkdirs(made):
+        raise OSError(f"can't make a folder in {parent}")
+    return system, made
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     target = _hadoop_path(spark, path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_of
 from orderloom.operators.dedup import keep_first, keep_last
 from orderloom.operators.ids import with_ids
-from orderloom.operators.joins import narrow_to
+from orderloom.operators.joins import matching_rows, narrow_to
+from orderloom.operators.measures import Extent, extents
 from orderloom.operators.validation import enforce_rules
 from orderloom.schema import DETAIL_COLUMNS, KEY, SALES_RULES, SALES_SCHEMA, Rule
-from orderloom.session import scratch_folder
+from orderloom.session import scratch_folder, temporary_table
 from orderloom.sources.datasets import table_path
 from orderloom.sources.store import Snapshot, Store, Transaction
 
 SALES = "raw_sales"
 
+# The order of rows within a month, so that Parquet's statistics serve lookups by these columns.
+LOOKUP_COLUMNS = ["product_line", "country", "status", "order_date"]
+
 
 class SalesTable:
     """The sales table at a location. Its ``store`` also holds the rejects and logs of its loads."""
@@ -36,7 +40,7 @@ class SalesTable:
         by_month: bool = False,
         rules: Sequence[Rule] = SALES_RULES,
     ) -> Self:
-        """Drop whatever the location holds and create the table empty.
+        """Drop whatever table the location holds, with its rows, and create it empty.
 
         With ``by_month``, every load is stored in one folder per month of ``order_date``.
         """
@@ -90,7 +94,7 @@ class SalesTable:
 
     def last_id(self) -> int:
         """The id above which the next load begins."""
-        return self.store.snapshot().properties[SALES]["last_id"]
+        return _declaration(self.store.snapshot())["last_id"]
 
     def describe(self) -> DataFrame:
         """The table's columns in order, with their declared types and nullability."""
@@ -104,7 +108,11 @@ class SalesTable:
 
 
 class SalesChange(Transaction):
-    """One load of the sales table, with whatever it sets aside or logs."""
+    """One load of the sales table, with whatever it sets aside or logs.
+
+    Offered rows are ranked by their ``order_by`` columns. The last of these must be a unique
+    integer, such as ``row_id`` or ``stage_id``, and the new ids follow it.
+    """
 
     def __init__(self, store: Store, loaded_at: datetime):
         super().__init__(store.spark, store.location)
@@ -113,7 +121,16 @@ class SalesChange(Transaction):
     @property
     def rules(self) -> list[Rule]:
         """The row-level rules declared when the table was created."""
-        return [Rule(*rule) for rule in self._declaration["rules"]]
+        return [Rule(*rule) for rule in _declaration(self)["rules"]]
+
+    @property
+    def unique_key(self) -> list[str]:
+        """The columns that no two rows may share."""
+        return _declaration(self)["unique_key"]
+
+    def require_table(self) -> None:
+        """Fail before any work is done if the location holds no sales table."""
+        _declaration(self)
 
     def reset(self, by_month: bool = False, rules: Sequence[Rule] = SALES_RULES) -> None:
         """Drop the table with its side tables and declare it anew."""
@@ -129,45 +146,39 @@ class SalesChange(Transaction):
     def insert_new(self, offered: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Add the first offered row of each key that the table lacks; return those, as written.
 
-        A row that breaks a rule fails the load. ``order_by`` gives each row a unique place, and
-        ids follow it. Columns beyond the table's stay in the files as a record of origin.
+        A row that breaks a rule fails the load. Of the stored rows only the keys are read.
+        Offered columns beyond the table's stay in the files as a record of origin.
         """
-        key = self._declaration["unique_key"]
-        taken = narrow_to(self.read(SALES).select(*key), offered, key)
+        key, sequence = self.unique_key, order_by[-1]
+        key_extent, span = extents(offered, key[0], sequence)
+        taken = narrow_to(self.read(SALES).select(*key), offered, key, key_extent)
         firsts = keep_first(enforce_rules(offered, self.rules), key, order_by)
-        return self.write(self._stamped(firsts.join(taken, key, "left_anti"), order_by, offered))
+        return self.write(self._stamped(firsts.join(taken, key, "left_anti"), sequence, span))
 
     def merge(self, offered: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Let the last offered row of each key replace the stored one, or insert it.
 
-        Replaced rows keep their ``id`` and ``created_at``. Only folders that hold an offered key
-        are rewritten. Returns all rows of the merged table, with the ``action`` taken on each.
+        Replaced rows keep their ``id`` and ``created_at``. Returns all rows of the merged table,
+        with the ``action`` taken on each.
+
+        The resent keys are found first, from the key columns alone. Only their folders are
+        rewritten, and unless there are too many keys to broadcast, without a shuffle.
         """
-        key = self._declaration["unique_key"]
-        latest = keep_last(enforce_rules(offered, self.rules), key, order_by)
-        touched = self._folders_holding(offered, key)
-
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            details = F.struct(*DETAIL_COLUMNS).alias("details")
-            return rows.select(*key, F.struct("id", "created_at", details).alias(name))
-
-        merged = (
-            side(self.read(SALES, touched), "old")
-            .join(side(self._stamped(latest, order_by, offered), "new"), key, "full_outer")
-            .selectExpr(
-                *key,
-                "coalesce(old, new).id AS id",
-                "coalesce(old, new).created_at AS created_at",
-                "coalesce(new, old).details AS details",
-                """CASE WHEN old IS NULL THEN 'inserted'
-                        WHEN new IS NULL OR new.details <=> old.details THEN 'unchanged'
-                        ELSE 'updated' END AS action""",
-            )
-            .select("id", *key, "details.*", "created_at", "action")
-        )
-        self.retire(SALES, touched)
-        untouched = self.read(SALES).withColumn("action", F.lit("unchanged"))
-        return untouched.unionByName(self.write(merged))
+        key, sequence = self.unique_key, order_by[-1]
+        stored_keys = self.read(SALES).select(*key)
+        with (
+            temporary_table(keep_last(enforce_rules(offered, self.rules), key, order_by)) as latest,
+            temporary_table(matching_rows(stored_keys, latest, key)) as resent,
+            temporary_table(latest.join(resent, key, "left_semi")) as corrections,
+        ):
+            touched = self._folders_holding(resent)
+            corrected = _corrected(self.read(SALES, touched), corrections, key)
+            (span,) = extents(latest, sequence)
+            added = self._stamped(latest.join(resent, key, "left_anti"), sequence, span)
+            self.retire(SALES, touched)
+            untouched = _with_action(self.read(SALES), "unchanged")
+            written = self.write(corrected.unionByName(_with_action(added, "inserted")))
+        return untouched.unionByName(written)
 
     def store_by_month(self) -> None:
         """Rewrite all rows with one folder per month, and keep later loads that way.
@@ -175,13 +186,16 @@ class SalesChange(Transaction):
         On a table that already has this layout, it merges the small files of many loads.
         """
         rows = self.read(SALES)
-        self._declaration["by_month"] = True
+        _declaration(self)["by_month"] = True
         self.retire(SALES, self.folders(SALES))
-        self.write(rows)
+        self._append_sales(rows)
 
     def replace_month(self, month: date, sales: DataFrame) -> None:
-        """Swap the rows of one month for ``sales``: whole stored rows, all dated in that month."""
-        if not self._declaration["by_month"]:
+        """Swap the rows of one month for ``sales``: whole stored rows, all dated in that month.
+
+        Other months aren't read, so keeping ids and keys unique is up to the caller.
+        """
+        if not _declaration(self)["by_month"]:
             raise ValueError(f"the table at {self.location} is not stored by month")
         month = month.replace(day=1)
         in_month = F.assert_true(month_of("order_date") == month, f"a row is not of {month:%Y-%m}")
@@ -196,41 +210,43 @@ class SalesChange(Transaction):
 
     def write(self, sales: DataFrame) -> DataFrame:
         """Add whole rows as they are, unchecked, and return them as written."""
-        if self._declaration["by_month"]:
-            # Rebalancing gathers small months into few files and spreads large ones over tasks.
-            by_month = sales.withColumn("sales_month", month_of("order_date"))
-            written = self.append(SALES, by_month.hint("rebalance", "sales_month"), "sales_month")
-        else:
-            written = self.append(SALES, sales)
+        written = self._append_sales(sales)
         self.reserve_ids(written)
-        return written.drop("sales_month")
+        return written
 
     def reserve_ids(self, sales: DataFrame) -> None:
         """Move the id sequence past the ids of these rows."""
-        (greatest,) = sales.agg(F.max("id")).first()
-        self._declaration["last_id"] = max(self._declaration["last_id"], greatest or 0)
-
-    @property
-    def _declaration(self) -> dict:
-        self._table(SALES)
-        return self.properties[SALES]
+        (ids,) = extents(sales, "id")
+        declaration = _declaration(self)
+        declaration["last_id"] = max(declaration["last_id"], ids.high or 0)
+
+    def _append_sales(self, sales: DataFrame) -> DataFrame:
+        if not _declaration(self)["by_month"]:
+            return self.append(SALES, sales)
+        # Rebalancing gathers small months into few files and spreads large ones over tasks.
+        by_month = (
+            sales.withColumn("sales_month", month_of("order_date"))
+            .hint("rebalance", "sales_month")
+            .sortWithinPartitions("sales_month", *LOOKUP_COLUMNS)
+        )
+        return self.append(SALES, by_month, partition_by="sales_month").drop("sales_month")
 
-    def _stamped(self, rows: DataFrame, order_by: Sequence[str], offered: DataFrame) -> DataFrame:
-        numbered = with_ids(rows, order_by, self._declaration["last_id"], offered)
+    def _stamped(self, rows: DataFrame, sequence: str, span: Extent) -> DataFrame:
+        numbered = with_ids(rows, sequence, span, after=_declaration(self)["last_id"])
         return numbered.withColumn("created_at", self.loaded_at)
 
-    def _folders_holding(self, offered: DataFrame, key: list[str]) -> list[str]:
-        """The folders with a row of an offered key; attached files count as one folder."""
+    def _folders_holding(self, keys: DataFrame) -> list[str]:
+        """The folders with a row of one of the keys; attached files count as one folder."""
+        stored = self.read(SALES).select(*keys.columns, _own_folder().alias("folder"))
+        holders = stored.join(keys, keys.columns, "left_semi").select("folder").distinct()
+        found = {row.folder for row in holders.collect()}
         folders = self.folders(SALES)
-        if len(folders) < 2:
-            return folders
-        stored = self.read(SALES).select(*key, _own_folder().alias("folder"))
-        matches = narrow_to(stored, offered, key).join(
-            offered.select(*key).distinct(), key, "left_semi"
-        )
-        found = {row.folder for row in matches.select("folder").distinct().collect()}
-        attached_found = not found.issubset(folders)
-        return [f for f in folders if f in found or (attached_found and self.is_attached(f))]
+        found_attached = not found.issubset(folders)
+        return [
+            folder
+            for folder in folders
+            if folder in found or (found_attached and self.is_attached(folder))
+        ]
 
 
 def scratch_copy(spark: SparkSession, data_dir: str) -> SalesTable:
@@ -248,9 +264,38 @@ def read_months(snapshot: Snapshot, months: Sequence[date]) -> DataFrame:
     )
 
 
+def _declaration(snapshot: Snapshot) -> dict:
+    """The table's rules, layout and last id."""
+    if SALES not in snapshot:
+        raise FileNotFoundError(f"there is no sales table at {snapshot.location}")
+    return snapshot.properties[SALES]
+
+
+def _corrected(stored: DataFrame, corrections: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows with the details of their corrections, if any, and their ``action``."""
+    details, correction = F.struct(*DETAIL_COLUMNS), F.col("correction")
+    differs = correction.isNotNull() & ~correction.eqNullSafe(details)
+    return (
+        stored.join(corrections.select(*key, details.alias("correction")), key, "left")
+        .withColumns(
+            {
+                "details": F.coalesce(correction, details),
+                "action": F.when(differs, "updated").otherwise("unchanged"),
+            }
+        )
+        .select("id", *key, "details.*", "created_at", "action")
+    )
+
+
+def _with_action(sales: DataFrame, action: str) -> DataFrame:
+    return sales.select(*SALES_SCHEMA.names, F.lit(action).alias("action"))
+
+
 def _own_folder() -> Column:
     """A row's folder as the manifest lists it, if a load of a store wrote it."""
-    return F.regexp_extract("_metadata.file_path", rf"/({SALES}/\w+(?:/[^/]+=[^/]+)?)/[^/]+$", 1)
+    below_table = F.substring_index("_metadata.file_path", f"/{SALES}/", -1)
+    folder_length = F.length(below_table) - F.length("_metadata.file_name") - 1
+    return F.concat(F.lit(f"{SALES}/"), F.left(below_table, folder_length))
 
 
 def _folder_months(snapshot: Snapshot) -> dict[str, date | None]:

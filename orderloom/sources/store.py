@@ -1,8 +1,9 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new folder. A numbered JSON manifest lists the folders of each table, and
-readers follow the latest one, so a job that stops before it publishes its manifest leaves
-nothing that they can see. Nothing is ever overwritten or deleted.
+Spark writes and reads the data; this module only decides which of it is visible. Every write goes
+to a new folder. A numbered JSON manifest lists the folders of each table, and readers follow the
+latest one, so a job that stops before it publishes its manifest leaves nothing that they can see.
+Nothing is ever overwritten or deleted, so a reader of an earlier version can always finish.
 """
 
 import json
@@ -13,7 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.session import scratch_folder
+from orderloom.session import scratch_folder, write_parquet
 from orderloom.sources import filesystem
 
 
@@ -22,20 +23,26 @@ class ConcurrentChangeError(RuntimeError):
 
 
 class Snapshot:
-    """The tables and properties of a store at one moment."""
+    """The tables and properties of a store in one ``version``, by default the latest."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         self.spark = spark
         self.location = location
-        latest = filesystem.last_match(spark, f"{location}/_manifests/*.json")
-        manifest = json.loads(filesystem.read_text(spark, latest)) if latest else {}
-        self.version: int = manifest.get("version", 0)
+        if version is None:
+            version = int(filesystem.last_name(spark, f"{location}/_versions/[0-9]*") or 0)
+        self.version = version
+        text = filesystem.read_text(spark, self._manifest_path(version)) if version else "{}"
+        manifest = json.loads(text)
         self.properties: dict = manifest.get("properties", {})
         self._tables: dict = manifest.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def names(self) -> list[str]:
+        """The names of the tables."""
+        return sorted(self._tables)
+
     def schema(self, name: str) -> StructType:
         """The declared columns of a table."""
         return StructType.fromJson(self._table(name)["schema"])
@@ -67,11 +74,15 @@ class Snapshot:
             raise FileNotFoundError(f"there is no table {name} at {self.location}")
         return self._tables[name]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.location}/_versions/{version:012d}/manifest.json"
+
 
 class Transaction(Snapshot):
     """Changes to a store. It reads its own writes; nobody else does until ``commit``.
 
-    As a context manager it commits when the block ends without an exception.
+    As a context manager it commits when the block ends without an exception. Several threads may
+    write at once, each to tables of its own.
     """
 
     def create(self, name: str, schema: StructType) -> None:
@@ -93,7 +104,7 @@ class Transaction(Snapshot):
         With ``partition_by``, each value of that column gets a folder of its own.
         """
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.path(folder), partitionBy=partition_by)
+        written = write_parquet(rows, self.path(folder), partition_by)
         if name not in self:
             self.create(name, rows.schema)
         if partition_by:
@@ -101,7 +112,7 @@ class Transaction(Snapshot):
             self._table(name)["folders"].extend(f"{folder}/{part}" for part in parts)
         else:
             self._table(name)["folders"].append(folder)
-        return self.spark.read.schema(rows.schema).parquet(self.path(folder))
+        return written
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read from disk."""
@@ -110,23 +121,24 @@ class Transaction(Snapshot):
 
     def add_columns(self, name: str, schema: StructType) -> None:
         """Make sure that a table exists and has these columns; earlier rows read null in them."""
-        table = self._tables.setdefault(name, {"schema": schema.jsonValue(), "folders": []})
+        if name not in self:
+            self.create(name, schema)
         present = self.schema(name).names
-        table["schema"]["fields"] += [f.jsonValue() for f in schema if f.name not in present]
+        added = [field.jsonValue() for field in schema if field.name not in present]
+        self._table(name)["schema"]["fields"] += added
 
     def retire(self, name: str, folders: Sequence[str]) -> None:
         """Take folders out of a table."""
         retired = set(folders)
-        self._table(name)["folders"] = [f for f in self.folders(name) if f not in retired]
+        kept = [folder for folder in self.folders(name) if folder not in retired]
+        self._table(name)["folders"] = kept
 
     def commit(self) -> None:
         """Publish all changes at once."""
         version = self.version + 1
-        manifest = {"version": version, "properties": self.properties, "tables": self._tables}
+        manifest = {"properties": self.properties, "tables": self._tables}
         try:
-            filesystem.publish_text(
-                self.spark, f"{self.location}/_manifests/{version:012d}.json", json.dumps(manifest)
-            )
+            filesystem.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.location} changed while this job ran") from error
         self.version = version
@@ -151,9 +163,9 @@ class Store:
         """A new store that lasts until the application ends."""
         return cls(spark, scratch_folder(spark))
 
-    def snapshot(self) -> Snapshot:
-        """What has been committed so far; later commits don't affect it."""
-        return Snapshot(self.spark, self.location)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """What has been committed so far, or up to ``version``; later commits don't affect it."""
+        return Snapshot(self.spark, self.location, version)
 
     def begin(self) -> Transaction:
         """Start a set of changes."""
@@ -167,3 +179,23 @@ class Store:
         """Replace one table and return its stored rows."""
         with self.begin() as transaction:
             return transaction.replace(name, rows)
+
+    def unused_folders(self) -> list[str]:
+        """The written folders that the latest version doesn't need: replaced, or never committed.
+
+        They can be archived or removed while no job is running and no earlier version is wanted.
+        """
+        latest = self.snapshot()
+        listed = (folder for name in latest.names() for folder in latest.folders(name))
+        needed = {tuple(folder.split("/")[:2]) for folder in listed}
+        return [
+            latest.path(f"{name}/{write}")
+            for name in filesystem.subfolders(self.spark, self.location)
+            if latest.version and not name.startswith("_")
+            for write in filesystem.subfolders(self.spark, latest.path(name))
+            if _is_write_id(write) and (name, write) not in needed
+        ]
+
+
+def _is_write_id(name: str) -> bool:
+    return len(name) == 32 and set(name) <= set("0123456789abcdef")

@@ -6,15 +6,25 @@ folder beside its job. ``${name}`` stands for another statement, as a subquery.
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from orderloom.jobs import JOB_PACKAGES
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
+    return _find(name) is not None
+
+
 def load_sql(name: str) -> str:
     """The complete statement called ``name``."""
-    for package in JOB_PACKAGES:
-        source = files("orderloom") / package / "sql" / f"{name}.sql"
-        if source.is_file():
-            text = source.read_text(encoding="utf-8")
-            return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{load_sql(other[1])})", text)
-    raise FileNotFoundError(f"there is no SQL statement called {name}")
+    source = _find(name)
+    if source is None:
+        raise FileNotFoundError(f"there is no SQL statement called {name}")
+    text = source.read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{load_sql(other[1])})", text)
+
+
+def _find(name: str) -> Traversable | None:
+    places = (files("orderloom") / package / "sql" / f"{name}.sql" for package in JOB_PACKAGES)
+    return next((source for source in places if source.is_file()), None)

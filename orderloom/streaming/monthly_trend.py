@@ -5,58 +5,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import sales_month
-from orderloom.functions.money import mean_amount
-from orderloom.operators.joins import stack
+from orderloom.functions.money import mean_amount, sum_amount
 from orderloom.sources.datasets import read_sales
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.runner import replay, start_job
+from orderloom.streaming.runner import replay, start_job, state_on_disk
 
 MONTHLY_TREND = "monthly_trend"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _TOTALS = ["total_units_sold", "total_revenue", "avg_order_line_value", "total_order_lines"]
 
 
-def start_monthly_trend(lines: DataFrame, output: Store, every: str | None = None) -> StreamingQuery:
+def start_monthly_trend(
+    lines: DataFrame, output: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``monthly_trend`` equal to the batch report of all lines so far, late ones included.
 
-    Spark's state has one entry per month for the totals, and one per month and order that tells
-    whether the order is new. A trigger touches only the entries of its own lines. Unlike
-    ``dropDuplicates``, an aggregate combines the lines of a huge order before the shuffle.
+    A streaming aggregate can't count distinct orders. So each line updates two entries of Spark's
+    state: its month's totals, under a null order number, and one for its month and order. An
+    order is new to a month if no earlier trigger has touched that entry. Unlike
+    ``dropDuplicates``, this combines the lines of a huge order before the shuffle.
     """
-    amount = F.when(F.isnull("entry"), F.col("total_amount"))
+    amount = F.when(F.isnull("order_number"), F.col("total_amount"))
     entries = (
-        lines.withColumn("entry", F.explode(F.array("order_number", F.lit(None))))
-        .withColumn("trigger", F.current_timestamp())
-        .groupBy(sales_month(), "entry")
+        lines.withColumn("order_number", F.explode(F.array("order_number", F.lit(None))))
+        .withColumn("trigger_time", F.current_timestamp())
+        .groupBy(sales_month(), "order_number")
         .agg(
-            (F.min("trigger") == F.max("trigger")).alias("is_new"),
+            (F.min("trigger_time") == F.max("trigger_time")).alias("is_new"),
             F.sum("quantity").alias("total_units_sold"),
-            F.sum(amount).alias("total_revenue"),
+            sum_amount(amount).alias("total_revenue"),
             mean_amount(amount).alias("avg_order_line_value"),
             F.count("*").alias("total_order_lines"),
         )
     )
-    settings = lines.sparkSession.conf
-    chosen = settings.get(_STATE_STORE_SETTING, None)
-    # The state grows with the orders, so unless told otherwise keep it on disk, not on the heap.
-    settings.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
+    with state_on_disk(lines.sparkSession):
         return start_job(MONTHLY_TREND, entries, output.begin, _update_report, every, "update")
-    finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE_SETTING)
 
 
 def _update_report(change: Transaction, entries: DataFrame) -> None:
+    """Add the new orders to each month, and take its latest totals: those with the most lines."""
     news = entries.selectExpr(
         "sales_month",
-        "bigint(is_new AND entry IS NOT NULL) AS total_orders",
-        *(f"IF(entry IS NULL, {name}, NULL) AS {name}" for name in _TOTALS),
+        "bigint(is_new AND order_number IS NOT NULL) AS total_orders",
+        *(f"IF(order_number IS NULL, {name}, NULL) AS {name}" for name in _TOTALS),
     )
     report = (
-        stack(change.read_or_empty(MONTHLY_TREND, news), news)
+        change.read_or_empty(MONTHLY_TREND, like=news)
+        .unionByName(news)
         .groupBy("sales_month")
         .agg(
             F.sum("total_orders").alias("total_orders"),

@@ -12,7 +12,7 @@ from orderloom.operators.validation import valid_rows
 from orderloom.schema import KEY
 from orderloom.sources.datasets import read_staged
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.runner import replay, start_job
+from orderloom.streaming.runner import remember, replay, start_job
 
 _ARRIVALS = "arrivals"
 _REVISIONS = "delivery_revisions"
@@ -50,22 +50,20 @@ def deliveries(output: Store) -> DataFrame:
 def _reassemble(change: Transaction, rows: DataFrame, gap_micros: int) -> None:
     # No pause fits inside a slot as long as the gap, so only an order's slots are put in order.
     slot = F.call_function("div", _micros("staged_at"), F.lit(gap_micros)).alias("slot")
-    change.append(
-        _ARRIVALS,
-        rows.groupBy(*KEY, slot).agg(
-            F.min("staged_at").alias("started_at"),
-            F.max("staged_at").alias("ended_at"),
-            F.count("*").alias("total_rows"),
-        ),
+    arrived = rows.groupBy(*KEY, slot).agg(
+        F.min("staged_at").alias("started_at"),
+        F.max("staged_at").alias("ended_at"),
+        F.count("*").alias("total_rows"),
     )
-    arrivals = narrow_to(change.read(_ARRIVALS), rows, ["order_number"])
+    arrived = remember(change, _ARRIVALS, arrived)
+    arrivals = narrow_to(change.read(_ARRIVALS), arrived, ["order_number"])
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     in_order = Window.partitionBy("order_number").orderBy("slot")
     pause = _micros("started_at") - F.lag(_micros("ended_at")).over(in_order)
     slots = (
         arrivals.groupBy(*_SLOT)
         .agg(*span)
-        .join(rows.select("order_number").distinct(), "order_number", "left_semi")
+        .join(arrived.select("order_number").distinct(), "order_number", "left_semi")
         .withColumn("opens", pause > gap_micros)
         .select(*_SLOT, F.count_if("opens").over(in_order).alias("delivery"))
     )
@@ -79,7 +77,7 @@ def _reassemble(change: Transaction, rows: DataFrame, gap_micros: int) -> None:
             F.lit(change.version).alias("revision"),
         )
     )
-    change.append(_REVISIONS, revised.drop("delivery"))
+    remember(change, _REVISIONS, revised.drop("delivery"))
 
 
 def _micros(time: str) -> Column:
@@ -87,7 +85,7 @@ def _micros(time: str) -> Column:
 
 
 def run_stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staged rows and gather them into deliveries, to show which orders come in pieces."""
+    """Stream the staged rows into deliveries, to show which orders come in several pieces."""
     output = Store.scratch(spark)
-    replay(read_staged(spark, data_dir), "stage_id", lambda rows: start_order_assembly(rows, output))
+    replay(read_staged(spark, data_dir), "stage_id", partial(start_order_assembly, output=output))
     return deliveries(output)

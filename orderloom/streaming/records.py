@@ -21,10 +21,13 @@ def start_ingest(records: DataFrame, table: SalesTable, every: str | None = None
 
     The table itself is the memory of which keys have come, so the query holds no state.
     """
+    table.change().require_table()
     return start_job("ingest", records, table.change, load_records, every)
 
 
-def start_reject_rates(records: DataFrame, output: Store, every: str | None = None) -> StreamingQuery:
+def start_reject_rates(
+    records: DataFrame, output: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``reject_rates`` current: by day of receipt, the records that break each rule."""
     rates = (
         judge_records(records)

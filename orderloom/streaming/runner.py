@@ -1,17 +1,25 @@
 """Reading an inbox as a stream, committing each micro-batch once, and replaying a table."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderloom.session import scratch_folder
 from orderloom.sources.store import Transaction
 
+# A table that gains a folder with each trigger is rewritten as one when it has this many.
+MOST_FOLDERS = 256
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 Change = TypeVar("Change", bound=Transaction)
 
 
@@ -59,13 +67,33 @@ def start_job(
     )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, unless the session has chosen."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
+def remember(change: Transaction, name: str, rows: DataFrame) -> DataFrame:
+    """Append a trigger's rows to a table, merging its small files now and then."""
+    if name in change and len(change.folders(name)) >= MOST_FOLDERS:
+        change.replace(name, change.read(name))
+    return change.append(name, rows)
+
+
 def replay(
     rows: DataFrame,
     order_by: str,
     start: Callable[[DataFrame], StreamingQuery],
     increments: int = 3,
 ) -> None:
-    """Feed a table to a streaming job in increments of rising ``order_by``, a non-null number.
+    """Backfill a streaming job from a table, in increments of a rising, non-null ``order_by``.
 
     The job stops after each increment and resumes from its checkpoint for the next, as it does
     when a scheduler runs it.
@@ -75,7 +103,7 @@ def replay(
     shares = [step / increments for step in range(1, increments)]
     cuts = sorted({int(cut) for cut in rows.approxQuantile(order_by, shares, 0.02)})
     for low, high in pairwise([None, *cuts, None]):
-        increment = rows if low is None else rows.where(f"{order_by} > {low}")
-        increment = increment if high is None else increment.where(f"{order_by} <= {high}")
+        increment = rows if low is None else rows.where(F.col(order_by) > low)
+        increment = increment if high is None else increment.where(F.col(order_by) <= high)
         increment.write.mode("append").parquet(inbox)
         start(read_inbox(spark, inbox, rows.schema)).awaitTermination()

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.money import sum_or_zero
-from orderloom.operators.joins import matching_rows, stack
+from orderloom.operators.joins import matching_rows, union_all
 from orderloom.operators.validation import valid_rows
 from orderloom.schema import KEY
 from orderloom.sources.datasets import read_sales, read_staged
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.runner import replay, start_job
+from orderloom.streaming.runner import remember, replay, start_job
 
 STATUS_TOTALS = "status_totals"
 _CORRECTIONS = "corrections"
@@ -34,16 +34,17 @@ def start_status_totals(
 
 
 def _apply_corrections(change: Transaction, offered: DataFrame, stored: DataFrame) -> None:
-    history = stored.union(change.read_or_empty(_CORRECTIONS, offered).select(stored.columns))
+    corrections = change.read_or_empty(_CORRECTIONS, like=offered)
+    history = stored.union(corrections.select(stored.columns))
     replaceable = matching_rows(history, offered, KEY).withColumnRenamed("version", "replaced")
     winners = (
-        stack(offered, replaceable)
+        union_all(offered, replaceable)
         .groupBy(*KEY)
         .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
         .where("replaced IS NULL OR version > replaced")
     )
-    winners = change.append(_CORRECTIONS, winners)
-    totals = stack(
+    winners = remember(change, _CORRECTIONS, winners)
+    totals = union_all(
         change.read(STATUS_TOTALS),
         _contributions(winners, "version", 1),
         _contributions(winners.dropna(subset="replaced"), "replaced", -1),

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.money import MONEY, ratio
+from orderloom.functions.money import ratio, sum_amount
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.groups import top_k
-from orderloom.operators.joins import join_groups, narrow_to, stack
+from orderloom.operators.joins import join_groups, narrow_to, union_all
 from orderloom.operators.validation import valid_rows
 from orderloom.plans.reports import CUSTOMER
 from orderloom.schema import KEY
 from orderloom.sources.datasets import read_staged
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.runner import replay, start_job
+from orderloom.streaming.runner import remember, replay, start_job
 
 TOP_CUSTOMERS = "top_customers"
 _COUNTED_LINES = "counted_lines"
-_CUSTOMER_TOTALS = "customer_totals"
+_CUSTOMER_GAINS = "customer_gains"
 
 
 def start_top_customers(
@@ -27,55 +27,63 @@ def start_top_customers(
 ) -> StreamingQuery:
     """Keep ``top_customers`` current, counting each order line once, by its first valid row.
 
-    Totals are kept for all customers, so one that enters the list late has its full figures.
+    What each customer gains in each trigger is kept, so one that enters the list late has its
+    full figures. Revenue never falls, so only the listed and the gaining customers are ranked.
     """
     lines = valid_rows(staged).select(*KEY, *CUSTOMER, "quantity", "total_amount", "stage_id")
     return start_job(TOP_CUSTOMERS, lines, output.begin, partial(_count_lines, k=k), every)
 
 
 def _count_lines(change: Transaction, lines: DataFrame, k: int) -> None:
-    earlier = narrow_to(change.read_or_empty(_COUNTED_LINES, lines), lines, ["order_number"])
-    new_lines = change.append(
-        _COUNTED_LINES, keep_first(lines, KEY, ["stage_id"]).join(earlier, KEY, "left_anti")
-    )
+    earlier = narrow_to(change.read_or_empty(_COUNTED_LINES, like=lines), lines, ["order_number"])
+    new_lines = keep_first(lines, KEY, ["stage_id"]).join(earlier, KEY, "left_anti")
+    new_lines = remember(change, _COUNTED_LINES, new_lines)
+    gains = remember(change, _CUSTOMER_GAINS, _gains(new_lines, earlier))
+
+    contenders = union_all(gains, change.read_or_empty(TOP_CUSTOMERS, like=gains))
+    # A hash only narrows down which customers are totalled, so a collision changes nothing.
+    hashed = {"customer": F.xxhash64(*CUSTOMER)}
+    history = change.read(_CUSTOMER_GAINS).withColumns(hashed)
+    totals = _totals(narrow_to(history, contenders.withColumns(hashed), ["customer"]))
+    change.replace(TOP_CUSTOMERS, top_k(totals, "total_revenue", CUSTOMER, k))
+
+
+def _gains(new_lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What the new lines add to each customer; an order with ``earlier`` lines isn't new."""
     order = [*CUSTOMER, "order_number"]
     new_orders = join_groups(
         new_lines.select(order).distinct(), earlier.select(order).distinct(), order, "left_anti"
     )
-    gains = stack(
-        new_orders.selectExpr(*CUSTOMER, "1L AS orders"),
-        new_lines.selectExpr(
-            *CUSTOMER,
-            "quantity AS units",
-            "total_amount AS revenue",
-            "bigint(total_amount IS NOT NULL) AS amounts",
-        ),
-    )
-    totals = (
-        stack(change.read_or_empty(_CUSTOMER_TOTALS, gains), gains)
+    return (
+        union_all(new_lines, new_orders.withColumn("new_order", F.lit(True)))
         .groupBy(*CUSTOMER)
         .agg(
-            *(F.sum(name).alias(name) for name in ("orders", "units", "amounts")),
-            F.sum("revenue").cast(MONEY).alias("revenue"),
+            F.count("new_order").alias("orders"),
+            F.sum("quantity").alias("units"),
+            sum_amount("total_amount").alias("revenue"),
+            F.count("total_amount").alias("amounts"),
         )
     )
-    customers = (
-        change.replace(_CUSTOMER_TOTALS, totals)
-        .dropna(subset="revenue")
-        .select(
-            *CUSTOMER,
-            F.col("orders").alias("total_orders"),
-            F.col("units").alias("total_units_purchased"),
-            F.col("revenue").alias("total_revenue"),
-            ratio("revenue", "amounts").alias("avg_order_line_value"),
-            ratio("revenue", "orders").alias("avg_order_value"),
+
+
+def _totals(gains: DataFrame) -> DataFrame:
+    revenue = sum_amount("revenue")
+    return (
+        gains.groupBy(*CUSTOMER)
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.sum("units").alias("total_units_purchased"),
+            revenue.alias("total_revenue"),
+            ratio(revenue, F.sum("amounts")).alias("avg_order_line_value"),
+            ratio(revenue, F.sum("orders")).alias("avg_order_value"),
         )
+        .dropna(subset="total_revenue")
     )
-    change.replace(TOP_CUSTOMERS, top_k(customers, "total_revenue", CUSTOMER, k))
 
 
-def run_stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Stream the staged rows and keep a list of the ten best customers."""
     output = Store.scratch(spark)
-    replay(read_staged(spark, data_dir), "stage_id", lambda rows: start_top_customers(rows, output))
-    return top_k(output.read(TOP_CUSTOMERS), "total_revenue", CUSTOMER, 10)
+    start = partial(start_top_customers, output=output, k=k)
+    replay(read_staged(spark, data_dir), "stage_id", start)
+    return top_k(output.read(TOP_CUSTOMERS), "total_revenue", CUSTOMER, k)

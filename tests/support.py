@@ -61,6 +61,11 @@ SCHEMAS = {
         [("file_name", pa.string()), ("line_no", pa.int64()), ("line_bytes", pa.binary())]
     ),
 }
+# Settings under which a few rows take the ways of many: several blocks, and shuffled joins.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 HEADER = ",".join(field.upper() for field in FIELDS)
 
 
@@ -109,6 +114,12 @@ def csv_line(number, **changes):
     return ",".join(record(number, **changes)[field] for field in FIELDS)
 
 
+def write_csv(path, *lines):
+    """Write lines to a Latin-1 file."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode("latin-1"))
+
+
 def archived(file_name, *lines):
     """The archive rows of one file, given as Latin-1 texts or bytes."""
     encoded = (line if isinstance(line, bytes) else line.encode("latin-1") for line in lines)
@@ -141,12 +152,31 @@ def query_sql(data_dir, sql):
     return connection.sql(sql).to_arrow_table()
 
 
+def query_rows(data_dir, sql):
+    """Like ``query_sql``, as tuples in the order that ``tuples`` gives."""
+    return _sorted_rows(_rows(query_sql(data_dir, sql)))
+
+
 def tuples(rows, *columns):
     """Some columns of a DataFrame as tuples, in a fixed order."""
     chosen = rows.select(*columns) if columns else rows
     return _sorted_rows([tuple(row) for row in chosen.collect()])
 
 
+def evaluate(spark, function, values, value_type="string"):
+    """Apply a column function to each of the values, keeping their order."""
+    column = pa.array(values, pa.string())
+    rows = spark.createDataFrame(pa.table({"n": range(len(values)), "value": column}))
+    # The shuffle keeps the optimiser from working the results out without generating code.
+    results = rows.repartition(1).select("n", function(rows.value.cast(value_type)))
+    return [result for _, result in sorted(results.collect(), key=lambda row: row.n)]
+
+
+def table_of(spark, **columns):
+    """A DataFrame from lists of values."""
+    return spark.createDataFrame(pa.table({name: list(v) for name, v in columns.items()}))
+
+
 def assert_matches_sql(result, data_dir, name, ordered=False):
     """Check a DataFrame's columns, types and rows against the SQL statement called ``name``."""
     assert_same_table(result.toArrow(), query_sql(data_dir, load_sql(name)), ordered)
