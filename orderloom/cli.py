@@ -11,11 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import all_jobs
-from orderloom.plans import audits, ingest, layout, publishing, reports, staged_loads
+from orderloom.plans import audits, feeds, ingest, layout, publishing, reports, staged_loads
 from orderloom.schema import MissingColumnsError
 from orderloom.session import build_session
+from orderloom.sources.csv_files import read_csv_folder
 from orderloom.sources.datasets import RECORD_SCHEMA
-from orderloom.sources.sales_table import SALES, SalesTable
+from orderloom.sources.sales_table import LOOKUP_COLUMNS, SALES, SalesTable
 from orderloom.sources.store import ConcurrentChangeError, Store
 from orderloom.streaming.records import start_ingest
 from orderloom.streaming.runner import read_inbox
@@ -36,6 +37,16 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return SalesTable.create(spark, args.table, args.by_month).describe()
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell for each CSV file whether it can be loaded and how many of its lines are damaged."""
+    return read_csv_folder(spark, args.csv).files.orderBy("loadable", "file_name")
+
+
+def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the records of CSV files that each cleaning rule would remove; nothing is loaded."""
+    return feeds.cleaning_summary(read_csv_folder(spark, args.csv).records)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean CSV files, add their new order lines to the table, and show its statistics."""
     return ingest.ingest_csv(spark, args.csv, args.table)
@@ -76,7 +87,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _partition(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the table by order month, merging the small files of earlier loads."""
-    return layout.partition_by_month(SalesTable(spark, args.table))
+    sort_by = LOOKUP_COLUMNS if args.for_lookups else []
+    return layout.partition_by_month(SalesTable(spark, args.table), sort_by)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -137,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     start = add("create", _create, "table").add_mutually_exclusive_group()
     start.add_argument("--by-month", action="store_true", help="store loads by order month")
     start.add_argument("--from-parquet", help="existing sales to start from, shared in place")
+    add("check", _check, "csv")
+    add("preview", _preview, "csv")
     add("ingest", _ingest, "csv", "table")
     add("rebuild", _rebuild, "csv", "table", "reports")
     add("publish", _publish, "table", "reports")
@@ -148,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, "inbox", "table").add_argument(
         "--every", help="a trigger interval such as '5 minutes'; by default, catch up and stop"
     )
-    add("partition", _partition, "table")
+    add("partition", _partition, "table").add_argument(
+        "--for-lookups", action="store_true", help="also sort by line, country, status and date"
+    )
     add("profile", _profile, "table")
     lookup = add("lookup", _lookup, "table")
     for bound in ("--start", "--end"):

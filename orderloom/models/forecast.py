@@ -27,7 +27,8 @@ DAMPING_YEARS = 0.375
 def sales_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     """Six months of revenue after ``cutoff``, the last day of a month, for each active series.
 
-    A series is active if it has a line in the twelve months up to the cutoff.
+    A series is active if it has a line in the twelve months up to the cutoff. Below, a ``month``
+    is counted from the cutoff's, and ``seen`` is the part of its revenue known by the cutoff.
     """
     series = ["country", "product_line"]
     month, ahead = F.col("month"), F.col("ahead")
@@ -48,10 +49,12 @@ def sales_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     projections = _projections(totals)
 
     def weighted(weights: dict[int, float]) -> Column:
+        """Aggregate: a series' past revenues, each times the weight of its month."""
         entries = ", ".join(f"{weights.get(-age, 0)!r}D" for age in range(HISTORY_MONTHS))
         return F.expr(f"sum(seen * get(array({entries}), -month))")
 
     def pooled(column: str, weights: dict[int, float]) -> Column:
+        """A weighted revenue over the whole product line, with a little of all the others."""
         everything = sum(weight * totals[number] for number, weight in weights.items())
         return F.sum(column).over(Window.partitionBy("product_line")) + POOLING * everything
 

@@ -1,10 +1,16 @@
-"""Exact counts of the items that baskets share, however large a basket is.
+"""Exact counts of the items that baskets share, however large or often repeated a basket is.
 
-An ordinary basket is one short array, and its pairs are counted before the shuffle. An oversized
-one is never collected, and as a rule never expanded. A pair that is in five baskets is also in one
-that isn't among the four largest of either item. So an item's largest baskets propose no pairs;
-they are only looked up for the pairs that others proposed. This is prefix filtering (Chaudhuri,
-Ganti and Kaushik, 2006), and it loses no pair.
+Three things keep the number of candidate pairs down, and none of them loses a result:
+
+* Items too rare to be in a frequent pair are removed first.
+* An ordinary basket is one short array, and all copies of it are a single weighted row.
+* An oversized basket is never collected, and as a rule never expanded. A pair that is in five
+  baskets is also in one that isn't among the four largest of either item. So an item's largest
+  baskets propose no pairs; they are only looked up for the pairs that others proposed. This is
+  prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+
+Spark's ``FPGrowth`` has no limit on the size of a set, so ten copies of one long order would make
+it list every subset of that order.
 """
 
 from functools import reduce
@@ -25,119 +31,121 @@ _PAIR = ["a", "b"]
 
 
 class Baskets:
-    """The distinct items of each basket, from ``lines`` of non-null ``basket`` and ``item``."""
-
-    def __init__(self, lines: DataFrame, limit: int = BASKET_LIMIT):
-        ordinary, oversized = split_large_groups(lines, ["basket"], limit)
-        self.limit = limit
-        self.ordinary = materialize(_as_arrays(ordinary))
-        self.oversized = None if oversized is None else materialize(oversized.distinct())
-
-    def members(self) -> DataFrame:
-        """Each ``basket`` and ``item`` once."""
-        members = self.ordinary.select("basket", F.explode("items").alias("item"))
-        if self.oversized is None:
-            return members
-        return members.union(self.oversized.select(members.columns))
-
-    def count(self) -> int:
-        """How many baskets there are."""
-        if self.oversized is None:
-            return self.ordinary.count()
-        return self.ordinary.count() + self.oversized.select("basket").distinct().count()
-
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Items ``a`` before ``b`` with their shared ``baskets``, if at least ``min_baskets``."""
-        proposed = self.ordinary.selectExpr("items", "posexplode(items) AS (place, a)").selectExpr(
-            "a", "explode(slice(items, place + 2, size(items))) AS b"
-        )
-        if self.oversized is None:
-            counts = _count_baskets(proposed, _PAIR)
-        else:
-            counts = self._count_with_oversized(proposed, min_baskets)
-        return counts.where(F.col("baskets") >= min_baskets)
+    """Finds what ``min_baskets`` baskets share, from ``lines`` of a ``basket`` and an ``item``.
 
-    def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
-        """Each sorted ``itemset`` of two to ``max_size`` items that enough ``baskets`` hold.
+    Neither may be null. In all results, the column ``baskets`` counts the baskets that hold a row.
+    """
 
-        Sets grow one item at a time, and only frequent ones grow. The lines should be limited to
-        items that are frequent by themselves; their number is what bounds a basket's array here.
+    def __init__(self, lines: DataFrame, min_baskets: int, limit: int = BASKET_LIMIT):
+        self._min_baskets = min_baskets
+        self._limit = limit
+        common = materialize(lines.groupBy("item").count().where(F.col("count") >= min_baskets))
+        lines = lines.join(common, "item", "left_semi")
+        ordinary, oversized = split_large_groups(lines, ["basket"], limit)
+        self._ordinary = materialize(_as_arrays(ordinary))
+        self._oversized = None if oversized is None else materialize(oversized.distinct())
+
+    def item_counts(self) -> DataFrame:
+        """At least each ``item`` that is in a frequent pair, with its ``baskets``."""
+        members = self._ordinary.select(F.explode("items").alias("item"), "baskets")
+        if self._oversized is not None:
+            members = members.union(self._oversized.select("item", F.lit(1)))
+        return _count_baskets(members, ["item"])
+
+    def frequent_pairs(self) -> DataFrame:
+        """The frequent pairs of items, ``a`` before ``b``."""
+        proposed = _first_items(self._ordinary).select("a", F.explode("rest").alias("b"), "baskets")
+        if self._oversized is None:
+            return self._frequent(proposed, _PAIR)
+        return self._frequent(self._with_oversized(proposed), _PAIR)
+
+    def frequent_sets(self, max_size: int) -> DataFrame:
+        """Each frequent, sorted ``itemset`` of two to ``max_size`` items.
+
+        Sets grow one item at a time, and only frequent ones grow. Here the frequent items of an
+        oversized basket are collected, so ``min_baskets`` should be a share of all baskets: that
+        bounds their number, whatever the size of the data.
         """
-        pairs = materialize(self.frequent_pairs(min_baskets))
-        baskets = self.ordinary
-        if self.oversized is not None:
-            paired = pairs.select(F.explode(F.array(*_PAIR)).alias("item"))
-            baskets = baskets.union(_as_arrays(self.oversized.join(paired, "item", "left_semi")))
-
-        def grown(holders: DataFrame) -> DataFrame:
-            return (
-                holders.selectExpr("*", "posexplode(rest) AS (place, b)")
-                .join(pairs, _PAIR, "left_semi")
-                .selectExpr(
-                    "array_append(itemset, b) AS itemset",
-                    "b AS a",
-                    "slice(rest, place + 2, size(rest)) AS rest",
-                )
-            )
-
+        pairs = materialize(self.frequent_pairs())
+        baskets = self._ordinary
+        if self._oversized is not None:
+            paired = pairs.select(F.explode(F.array(*_PAIR)).alias("item")).distinct()
+            baskets = baskets.union(_as_arrays(self._oversized.join(paired, "item", "left_semi")))
+        singles = _first_items(baskets.where("size(items) > 2")).withColumn("itemset", F.array("a"))
+        holders = _grown(singles, pairs)
         found = [pairs.select(F.array(*_PAIR).alias("itemset"), "baskets")]
-        holders = grown(
-            baskets.where("size(items) > 2")
-            .selectExpr("items", "posexplode(items) AS (place, a)")
-            .selectExpr("array(a) AS itemset", "a", "slice(items, place + 2, size(items)) AS rest")
-        )
         while len(found) + 1 < max_size and not found[-1].isEmpty():
-            holders = grown(holders)
-            counts = _count_baskets(holders, ["itemset"])
-            found.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+            holders = _grown(holders, pairs)
+            found.append(materialize(self._frequent(holders, ["itemset"])))
             holders = holders.join(found[-1], "itemset", "left_semi")
         return reduce(DataFrame.unionByName, found)
 
-    def _count_with_oversized(self, proposed: DataFrame, min_baskets: int) -> DataFrame:
-        """The full counts of the pairs that can reach ``min_baskets``."""
-        member = ["basket", "item"]
+    def _frequent(self, holders: DataFrame, keys: list[str]) -> DataFrame:
+        return _count_baskets(holders, keys).where(F.col("baskets") >= self._min_baskets)
+
+    def _with_oversized(self, proposed: DataFrame) -> DataFrame:
+        """Partial counts that add up to the full ones, for all pairs that can be frequent."""
         largest_first = Window.partitionBy("item").orderBy(F.desc("group_size"), "basket")
-        pending = materialize(
-            self.oversized.withColumn("place", F.row_number().over(largest_first))
-            .where(F.col("place") <= min(min_baskets - 1, MOST_DEFERRED))
+        deferred = materialize(
+            self._oversized.withColumn("place", F.row_number().over(largest_first))
+            .where(F.col("place") <= min(self._min_baskets - 1, MOST_DEFERRED))
             .groupBy("item")
-            .agg(F.collect_list("basket").alias("pending"))
+            .agg(F.collect_list("basket").alias("deferred"))
         )
-        deferred = pending.select(F.explode("pending").alias("basket"), "item")
-        proposed = proposed.union(self._propose(self.oversized.join(deferred, member, "left_anti")))
+        left_out = deferred.select(F.explode("deferred").alias("basket"), "item")
+        others = self._oversized.join(left_out, left_out.columns, "left_anti")
 
-        candidates = _count_baskets(proposed, _PAIR)
+        candidates = _count_baskets(proposed.union(self._pairs_in_slices(others)), _PAIR)
         for end in _PAIR:
-            candidates = candidates.join(pending.toDF(end, f"pending_{end}"), end, "left")
-        most_uncounted = F.least(*(F.zeroifnull(F.array_size(f"pending_{end}")) for end in _PAIR))
-        candidates = materialize(candidates.where(F.col("baskets") + most_uncounted >= min_baskets))
+            candidates = candidates.join(deferred.toDF(end, f"deferred_{end}"), end, "left")
+        most_uncounted = F.least(*(F.zeroifnull(F.array_size(f"deferred_{end}")) for end in _PAIR))
+        can_be_frequent = F.col("baskets") + most_uncounted >= self._min_baskets
+        candidates = materialize(candidates.where(can_be_frequent))
 
-        unchecked = F.explode(F.array_union("pending_a", "pending_b")).alias("basket")
-        shared = candidates.select(*_PAIR, unchecked)
+        unchecked = F.explode(F.array_union("deferred_a", "deferred_b")).alias("basket")
+        confirmed = candidates.select(*_PAIR, unchecked)
         for end in _PAIR:
-            holding = self.oversized.withColumnRenamed("item", end)
-            shared = shared.join(holding, ["basket", end], "left_semi")
-        return (
-            candidates.select(*_PAIR, "baskets")
-            .union(shared.select(*_PAIR, F.lit(1)))
-            .groupBy(*_PAIR)
-            .agg(F.sum("baskets").alias("baskets"))
-        )
+            holding = self._oversized.withColumnRenamed("item", end)
+            confirmed = confirmed.join(holding, ["basket", end], "left_semi")
+        return candidates.select(*_PAIR, "baskets").union(confirmed.select(*_PAIR, F.lit(1)))
 
-    def _propose(self, members: DataFrame) -> DataFrame:
-        """Pairs among the items that many oversized baskets hold, in slices of bounded size."""
-        slices = members.groupBy("basket").agg(F.ceil(F.count("*") / self.limit).alias("slices"))
+    def _pairs_in_slices(self, members: DataFrame) -> DataFrame:
+        """Pairs among the items that many oversized baskets hold, spread over tasks."""
+        slices = members.groupBy("basket").agg(F.ceil(F.count("*") / self._limit).alias("slices"))
         members = lookup(members, slices, ["basket"])
         firsts = members.selectExpr("basket", "item AS a", "pmod(xxhash64(item), slices) AS slice")
         seconds = members.selectExpr(
             "basket", "item AS b", "explode(sequence(0, slices - 1)) AS slice"
         )
-        return firsts.join(seconds, ["basket", "slice"]).where("a < b").select(*_PAIR)
+        return firsts.join(seconds, ["basket", "slice"]).where("a < b").select(*_PAIR, F.lit(1))
 
 
 def _as_arrays(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    """Each different sorted array of ``items``, and how many ``baskets`` have exactly those."""
+    arrays = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return arrays.groupBy("items").agg(F.count("*").alias("baskets"))
+
+
+def _first_items(baskets: DataFrame) -> DataFrame:
+    """Each item ``a`` of each basket, with the ``rest`` that follows it."""
+    return baskets.selectExpr("*", "posexplode(items) AS (place, a)").selectExpr(
+        "a", "slice(items, place + 2, size(items)) AS rest", "baskets"
+    )
+
+
+def _grown(holders: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``itemset`` with each item of its ``rest`` that often goes with its last one, ``a``."""
+    return (
+        holders.selectExpr("*", "posexplode(rest) AS (place, b)")
+        .join(pairs.select(*_PAIR), _PAIR, "left_semi")
+        .selectExpr(
+            "array_append(itemset, b) AS itemset",
+            "b AS a",
+            "slice(rest, place + 2, size(rest)) AS rest",
+            "baskets",
+        )
+    )
 
 
 def _count_baskets(holders: DataFrame, keys: list[str]) -> DataFrame:
-    return holders.groupBy(*keys).agg(F.count("*").alias("baskets"))
+    return holders.groupBy(*keys).agg(F.sum("baskets").alias("baskets"))

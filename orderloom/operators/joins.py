@@ -61,6 +61,6 @@ def matching_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) ->
     """Exactly the stored rows with an offered key: ``narrow_to``, then a shuffle if need be."""
     (extent,) = extents(offered, keys[0])
     nearby = narrow_to(stored, offered, keys, extent)
-    if extent.rows > BROADCAST_KEY_LIMIT:
-        return nearby.join(offered.select(*keys).distinct(), list(keys), "left_semi")
-    return nearby
+    if extent.rows <= BROADCAST_KEY_LIMIT:
+        return nearby
+    return nearby.join(offered.select(*keys).distinct().hint("merge"), list(keys), "left_semi")

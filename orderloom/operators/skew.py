@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.session import materialize
 
 # The most rows of one group that a plain window is given.
-LARGE_GROUP = 100_000
+LARGE_GROUP = 20_000
 
 
 def split_large_groups(

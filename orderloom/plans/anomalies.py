@@ -27,6 +27,8 @@ def daily_revenue_anomalies(sales: DataFrame, as_of: date, sigmas: int = 3) -> D
         .groupBy("product_line", "order_date")
         .agg(F.zeroifnull(F.sum(cents("total_amount"))).cast("decimal(18,0)").alias("cents"))
     )
+    # Each day is copied to the days whose baseline it is in, which also makes the empty ones.
+    # excess is n times the distance from the mean, and spread n (n - 1) times the variance.
     baseline = "FILTER (WHERE weeks_later > 0)"
     return (
         days.selectExpr("*", f"explode(sequence(0, {n})) AS weeks_later")

@@ -4,21 +4,24 @@ from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.operators.itemsets import Baskets
-from orderloom.operators.joins import lookup
-from orderloom.session import materialize
+from orderloom.session import materialize, run_together
 from orderloom.sources.datasets import read_sales
 
 
 def products_bought_together(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
-    baskets = Baskets(_basket_lines(sales))
-    product_orders = baskets.members().groupBy("item").count()
-    pairs = baskets.frequent_pairs(min_orders)
+    lines = _basket_lines(sales)
+    baskets = Baskets(lines, min_orders)
+    pairs, product_orders, all_orders = run_together(
+        sales.sparkSession,
+        baskets.frequent_pairs,
+        lambda: materialize(baskets.item_counts()),
+        lines.select("basket").distinct().count,
+    )
     for end in ("a", "b"):
-        pairs = lookup(pairs, product_orders.toDF(end, f"orders_{end}"), [end])
+        pairs = pairs.join(product_orders.toDF(end, f"orders_{end}"), end)
     return pairs.selectExpr(
         "a AS product_a",
         "b AS product_b",
@@ -27,7 +30,7 @@ def products_bought_together(sales: DataFrame, min_orders: int = 5) -> DataFrame
         "orders_b",
         "baskets / orders_a AS confidence_a_to_b",
         "baskets / orders_b AS confidence_b_to_a",
-        f"double(baskets) * {baskets.count()} / (double(orders_a) * orders_b) AS lift",
+        f"double(baskets) * {all_orders} / (double(orders_a) * orders_b) AS lift",
     )
 
 
@@ -41,8 +44,7 @@ def frequent_product_sets(
     lines = _basket_lines(sales)
     all_orders = lines.select("basket").distinct().count()
     needed = max(min_orders, ceil(all_orders * min_support))
-    common = materialize(lines.groupBy("item").count().where(F.col("count") >= needed))
-    sets = Baskets(lines.join(common, "item", "left_semi")).frequent_sets(needed, max_size)
+    sets = Baskets(lines, needed).frequent_sets(max_size)
     return sets.selectExpr(
         "itemset AS products",
         "size(itemset) AS set_size",

@@ -1,6 +1,5 @@
 """Sales by country, product line, status and time, beyond the standard reports."""
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,85 +15,88 @@ from orderloom.sources.datasets import read_sales
 
 # The cube's dimensions, and what leaving each out adds to ``rolled_up``.
 CUBE_DIMENSIONS = {"sales_month": 8, "product_line": 4, "country": 2, "status": 1}
-# Six ways to sort the cells, such that each subset of the dimensions leads one of them.
-_CUBE_SORTS = [
-    ["sales_month", "product_line", "country", "status"],
-    ["product_line", "country", "status"],
-    ["country", "status", "sales_month"],
-    ["status", "sales_month", "product_line"],
-    ["sales_month", "country"],
-    ["product_line", "status"],
-]
 PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p90": 90, "p99": 99, "max_value": 100}
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for all sixteen subsets of ``CUBE_DIMENSIONS``.
 
-    A plain ``cube`` with two distinct counts would shuffle 48 copies of each line. Here everything
-    is made to add up from the finest cells, and only those are copied: for each subset, an order
-    or customer counts in just one of the finest cells that the subset merges.
+    A plain ``cube`` with two distinct counts would shuffle 48 copies of each line. Here sums are
+    rolled up from the finest cells. Each order and customer is shuffled once, with the set of its
+    finest cells, which the size of the cube bounds. Where it lands, that set becomes the distinct
+    ids of all cells that it counts in.
     """
+    finest = F.struct(*CUBE_DIMENSIONS)
     lines = sales.withColumn("sales_month", sales_month())
-    sums = (
-        lines.groupBy(*CUBE_DIMENSIONS)
-        .agg(
-            F.count("*").alias("total_lines"),
-            F.sum("quantity").alias("total_units"),
-            sum_amount("total_amount").alias("total_revenue"),
+
+    def distinct_counts(column: str, name: str) -> DataFrame:
+        return (
+            lines.dropna(subset=column)
+            .groupBy(column)
+            .agg(F.collect_set(finest).alias("finest"))
+            .select(F.explode(F.array_distinct(_cell_ids(F.col("finest")))).alias("cell_id"))
+            .groupBy("cell_id")
+            .agg(F.count("*").alias(name))
         )
-        .withColumn("rolled_up", F.explode(F.lit(list(_cube_subsets()))))
-    )
-    cells = union_all(
-        sums,
-        _first_sightings(lines, "order_number", "total_orders"),
-        _first_sightings(lines, "customer_name", "unique_customers"),
-    )
+
     kept = (
         F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
         for name, bit in CUBE_DIMENSIONS.items()
     )
-    return cells.groupBy("rolled_up", *kept).agg(
-        F.sum("total_lines").alias("total_lines"),
-        F.sum("total_orders").alias("total_orders"),
-        F.zeroifnull(F.sum("unique_customers")).alias("unique_customers"),
-        F.sum("total_units").alias("total_units"),
-        sum_amount("total_revenue").alias("total_revenue"),
+    cells = (
+        lines.groupBy(*CUBE_DIMENSIONS)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            sum_amount("total_amount").alias("revenue"),
+        )
+        .select("*", F.posexplode(_cell_ids(F.array(finest))).alias("rolled_up", "cell_id"))
+        .groupBy("cell_id", "rolled_up", *kept)
+        .agg(
+            F.sum("lines").alias("total_lines"),
+            F.sum("units").alias("total_units"),
+            sum_amount("revenue").alias("total_revenue"),
+        )
+        .withColumn("namesakes", F.count("*").over(Window.partitionBy("cell_id")))
+        .where("assert_true(namesakes = 1, 'two cells of the cube have the same id') IS NULL")
+    )
+    return (
+        cells.join(distinct_counts("order_number", "total_orders"), "cell_id")
+        .join(distinct_counts("customer_name", "customers"), "cell_id", "left")
+        .select(
+            "rolled_up",
+            *CUBE_DIMENSIONS,
+            "total_lines",
+            "total_orders",
+            F.zeroifnull("customers").alias("unique_customers"),
+            "total_units",
+            "total_revenue",
+        )
     )
 
 
-def _cube_subsets() -> dict[int, set[str]]:
-    """For each value of ``rolled_up``, the dimensions that it keeps."""
-    return {
-        rolled_up: {name for name, bit in CUBE_DIMENSIONS.items() if not rolled_up & bit}
-        for rolled_up in range(2 ** len(CUBE_DIMENSIONS))
-    }
+def _cell_ids(finest_cells: Column) -> Column:
+    """For each finest cell of an array, the ids of its sixteen cells in order of ``rolled_up``.
 
+    An id is the XOR of 64-bit hashes of the values that the cell keeps.
+    """
 
-def _first_sightings(lines: DataFrame, column: str, name: str) -> DataFrame:
-    """By finest cell and ``rolled_up``: the values of ``column`` that come there first.
+    def hashed(cell: Column) -> Column:
+        return F.struct(
+            *(
+                F.xxhash64(F.lit(name), F.isnull(cell[name]), cell[name]).alias(name)
+                for name in CUBE_DIMENSIONS
+            )
+        )
 
-    A value's cells are sorted so that those which a subset merges lie together. However many
-    lines it has, it has no more cells than the cube.
-    """
+    def cell_id(hashes: Column, rolled_up: int) -> Column:
+        kept = (hashes[name] for name, bit in CUBE_DIMENSIONS.items() if not rolled_up & bit)
+        return reduce(lambda total, part: total.bitwiseXOR(part), kept, F.lit(0).cast("bigint"))
 
-    def comes_first(kept: set[str]) -> Column:
-        sort = next(sort for sort in _CUBE_SORTS if set(sort[: len(kept)]) == kept)
-        cells = Window.partitionBy(column).orderBy(*sort)
-        same = (F.equal_null(part, F.lag(part).over(cells)) for part in (column, *sorted(kept)))
-        return ~reduce(operator.and_, same)
+    def all_ids(hashes: Column) -> Column:
+        return F.array(*(cell_id(hashes, subset) for subset in range(2 ** len(CUBE_DIMENSIONS))))
 
-    flags = {f"first_{rolled_up}": comes_first(kept) for rolled_up, kept in _cube_subsets().items()}
-    return (
-        lines.select(column, *CUBE_DIMENSIONS)
-        .dropna(subset=column)
-        .distinct()
-        .withColumns(flags)
-        .groupBy(*CUBE_DIMENSIONS)
-        .agg(F.array(*map(F.count_if, flags)).alias("counts"))
-        .select(*CUBE_DIMENSIONS, F.posexplode("counts").alias("rolled_up", name))
-        .where(F.col(name) > 0)
-    )
+    return F.flatten(F.transform(F.transform(finest_cells, hashed), all_ids))
 
 
 def segment_growth(sales: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Creating the sales table and laying it out by month."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from orderloom.functions.dates import sales_month
 from orderloom.sources.sales_table import SalesTable, scratch_copy
 
 
-def partition_by_month(table: SalesTable) -> DataFrame:
+def partition_by_month(table: SalesTable, sort_by: Sequence[str] = ()) -> DataFrame:
     """Store the table by order month, and describe each month as it was written."""
     with table.change() as change:
-        change.store_by_month()
+        change.store_by_month(sort_by)
     return (
         table.read()
         .groupBy(sales_month())

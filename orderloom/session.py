@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One load generates more than the default 100 classes, and a stream repeats them each trigger.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,6 +20,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderloom.functions.text import replace_missing
 from orderloom.schema import FIELDS
@@ -27,6 +28,15 @@ from orderloom.session import materialize
 from orderloom.sources import filesystem
 
 HEADER_NAMES = [field.upper() for field in FIELDS]
+# Nothing is inferred: every field is text until cleaning has judged it.
+CSV_RECORD_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        *(StructField(field, StringType()) for field in FIELDS),
+    ]
+)
 
 _LINE_SCHEMA = "value string"
 _IS_FILLED = r"ltrim(raw) NOT IN ('', '\r')"
@@ -41,8 +51,7 @@ class CsvReadError(OSError):
 class CsvDelivery(NamedTuple):
     """What a folder of CSV files holds.
 
-    ``records``: each sound record's ``file_name``, ``line_no`` and twelve text fields, with a
-    ``row_id`` that follows file name and line number.
+    ``records``: the sound records in ``CSV_RECORD_SCHEMA``; ``row_id`` follows file and line.
     ``malformed``: the lines with an odd number of quotes or more fields than their header.
     ``files``: one row per file that isn't empty, as ``check_files`` describes.
     """
@@ -63,10 +72,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> CsvDelivery:
     except (Py4JJavaError, PySparkException) as error:
         raise CsvReadError(f"the CSV files at {folder} can't be read: {error}") from error
     body = _number_lines(parsed).where("is_filled AND line_no > header_line_no")
-    origin = ["row_id", "file_name", "line_no"]
     return CsvDelivery(
-        records=body.where("loadable AND reason IS NULL").select(*origin, *FIELDS),
-        malformed=body.where("reason IS NOT NULL").select(*origin, "line", "reason"),
+        records=body.where("loadable AND reason IS NULL").to(CSV_RECORD_SCHEMA),
+        malformed=body.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"),
         files=_file_report(layouts, body),
     )
 

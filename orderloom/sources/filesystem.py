@@ -80,6 +80,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def reveal(spark: SparkSession, hidden_folder: str) -> None:
+    """Take the leading underscore off a folder's name, so that Spark sees its files at once."""
+    system, hidden = _resolve(spark, hidden_folder)
+    parent, _, name = hidden_folder.rpartition("/")
+    if not system.rename(hidden, _hadoop_path(spark, f"{parent}/{name.removeprefix('_')}")):
+        raise OSError(f"can't rename {hidden_folder}")
+
+
 def application_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent``, to be removed when the application ends."""
     system, made = _make_unique_folder(spark, parent)

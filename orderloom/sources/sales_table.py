@@ -21,7 +21,7 @@ from orderloom.sources.store import Snapshot, Store, Transaction
 
 SALES = "raw_sales"
 
-# The order of rows within a month, so that Parquet's statistics serve lookups by these columns.
+# Sorting a month's rows by these lets Parquet's statistics serve lookups, as indexes would.
 LOOKUP_COLUMNS = ["product_line", "country", "status", "order_date"]
 
 
@@ -153,7 +153,9 @@ class SalesChange(Transaction):
         key_extent, span = extents(offered, key[0], sequence)
         taken = narrow_to(self.read(SALES).select(*key), offered, key, key_extent)
         firsts = keep_first(enforce_rules(offered, self.rules), key, order_by)
-        return self.write(self._stamped(firsts.join(taken, key, "left_anti"), sequence, span))
+        # The first rows are sorted by key already, and key columns look deceptively small on disk.
+        new = firsts.join(taken.hint("merge"), key, "left_anti")
+        return self.write(self._stamped(new, sequence, span))
 
     def merge(self, offered: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Let the last offered row of each key replace the stored one, or insert it.
@@ -180,15 +182,16 @@ class SalesChange(Transaction):
             written = self.write(corrected.unionByName(_with_action(added, "inserted")))
         return untouched.unionByName(written)
 
-    def store_by_month(self) -> None:
+    def store_by_month(self, sort_by: Sequence[str] = ()) -> None:
         """Rewrite all rows with one folder per month, and keep later loads that way.
 
-        On a table that already has this layout, it merges the small files of many loads.
+        On a table that already has this layout, it merges the small files of many loads. Within
+        each file, rows are sorted by ``sort_by``, such as the ``LOOKUP_COLUMNS``.
         """
         rows = self.read(SALES)
         _declaration(self)["by_month"] = True
         self.retire(SALES, self.folders(SALES))
-        self._append_sales(rows)
+        self._append_sales(rows, sort_by)
 
     def replace_month(self, month: date, sales: DataFrame) -> None:
         """Swap the rows of one month for ``sales``: whole stored rows, all dated in that month.
@@ -220,14 +223,14 @@ class SalesChange(Transaction):
         declaration = _declaration(self)
         declaration["last_id"] = max(declaration["last_id"], ids.high or 0)
 
-    def _append_sales(self, sales: DataFrame) -> DataFrame:
+    def _append_sales(self, sales: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         if not _declaration(self)["by_month"]:
             return self.append(SALES, sales)
         # Rebalancing gathers small months into few files and spreads large ones over tasks.
         by_month = (
             sales.withColumn("sales_month", month_of("order_date"))
             .hint("rebalance", "sales_month")
-            .sortWithinPartitions("sales_month", *LOOKUP_COLUMNS)
+            .sortWithinPartitions("sales_month", *sort_by)
         )
         return self.append(SALES, by_month, partition_by="sales_month").drop("sales_month")
 

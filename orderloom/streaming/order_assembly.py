@@ -32,7 +32,8 @@ def start_order_assembly(
     everything each time, and would gather a delivery's line numbers in one task.
     """
     rows = valid_rows(staged).dropna(subset="staged_at").select(*KEY, "staged_at")
-    apply = partial(_reassemble, gap_micros=gap // timedelta(microseconds=1))
+    interval = F.expr(f"INTERVAL {gap.total_seconds():f} SECONDS")
+    apply = partial(_reassemble, gap=interval)
     return start_job("order_assembly", rows, output.begin, apply, every)
 
 
@@ -47,9 +48,11 @@ def deliveries(output: Store) -> DataFrame:
     )
 
 
-def _reassemble(change: Transaction, rows: DataFrame, gap_micros: int) -> None:
+def _reassemble(change: Transaction, rows: DataFrame, gap: Column) -> None:
+    """Record the rows, and append a new revision of the deliveries of their orders."""
     # No pause fits inside a slot as long as the gap, so only an order's slots are put in order.
-    slot = F.call_function("div", _micros("staged_at"), F.lit(gap_micros)).alias("slot")
+    elapsed = F.expr("staged_at - TIMESTAMP_NTZ '0001-01-01'")
+    slot = F.call_function("div", elapsed, gap).alias("slot")
     arrived = rows.groupBy(*KEY, slot).agg(
         F.min("staged_at").alias("started_at"),
         F.max("staged_at").alias("ended_at"),
@@ -59,12 +62,12 @@ def _reassemble(change: Transaction, rows: DataFrame, gap_micros: int) -> None:
     arrivals = narrow_to(change.read(_ARRIVALS), arrived, ["order_number"])
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     in_order = Window.partitionBy("order_number").orderBy("slot")
-    pause = _micros("started_at") - F.lag(_micros("ended_at")).over(in_order)
+    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
     slots = (
         arrivals.groupBy(*_SLOT)
         .agg(*span)
         .join(arrived.select("order_number").distinct(), "order_number", "left_semi")
-        .withColumn("opens", pause > gap_micros)
+        .withColumn("opens", pause > gap)
         .select(*_SLOT, F.count_if("opens").over(in_order).alias("delivery"))
     )
     revised = (
@@ -80,10 +83,6 @@ def _reassemble(change: Transaction, rows: DataFrame, gap_micros: int) -> None:
     remember(change, _REVISIONS, revised.drop("delivery"))
 
 
-def _micros(time: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', {time})")
-
-
 def run_stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows into deliveries, to show which orders come in several pieces."""
     output = Store.scratch(spark)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import pairwise
 from typing import TypeVar
 
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.session import scratch_folder
+from orderloom.session import run_together, scratch_folder
+from orderloom.sources import filesystem
 from orderloom.sources.store import Transaction
 
 # A table that gains a folder with each trigger is rewritten as one when it has this many.
 MOST_FOLDERS = 256
+# Short row groups let many tasks share an increment that only a few tasks wrote.
+_ROW_GROUP = 50_000
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,8 +28,9 @@ Change = TypeVar("Change", bound=Transaction)
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream. No file is too old to be read."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
+    """The Parquet files that arrive under a folder, as a stream. No file is too old to be read."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def start_job(
@@ -102,8 +107,15 @@ def replay(
     inbox = scratch_folder(spark)
     shares = [step / increments for step in range(1, increments)]
     cuts = sorted({int(cut) for cut in rows.approxQuantile(order_by, shares, 0.02)})
-    for low, high in pairwise([None, *cuts, None]):
+    ranges = list(pairwise([None, *cuts, None]))
+    folders = [f"{inbox}/_increment-{number}" for number in range(len(ranges))]
+
+    def write(folder: str, low: int | None, high: int | None) -> None:
         increment = rows if low is None else rows.where(F.col(order_by) > low)
         increment = increment if high is None else increment.where(F.col(order_by) <= high)
-        increment.write.mode("append").parquet(inbox)
+        increment.write.option("parquet.block.row.count.limit", _ROW_GROUP).parquet(folder)
+
+    run_together(spark, *(partial(write, folder, *ends) for folder, ends in zip(folders, ranges)))
+    for folder in folders:
+        filesystem.reveal(spark, folder)
         start(read_inbox(spark, inbox, rows.schema)).awaitTermination()

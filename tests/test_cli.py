@@ -23,6 +23,8 @@ def run(spark, capsys):
 def test_from_csv_files_to_reports(run, tmp_path):
     table, reports = tmp_path / "table", tmp_path / "reports"
     write_csv(tmp_path / "sales.csv", HEADER, csv_line(1), csv_line(2, country="Côte"))
+    assert run("check", tmp_path / "sales.csv")[0]["loadable"] == "true"
+    assert run("preview", tmp_path / "sales.csv")[0]["final_rows"] == "2"
     assert len(run("create", table, "--by-month")) == 14
     assert run("ingest", tmp_path / "sales.csv", table)[0]["rows_inserted"] == "2"
     run("publish", table, reports)

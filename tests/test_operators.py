@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, groupby, product
+from math import comb
 from random import Random
 
 import duckdb
@@ -133,17 +134,26 @@ def test_frequent_sets_whatever_counts_as_oversized(spark, limit, needed):
         for size in (2, 3, 4)
         for itemset in combinations(sorted(set(basket)), size)
     )
-    found = Baskets(table_of(spark, basket=numbers, item=items), limit)
-    assert found.count() == len(baskets)
-    assert tuples(found.frequent_sets(needed, max_size=4)) == sorted(
+    found = Baskets(table_of(spark, basket=numbers, item=items), needed, limit)
+    for item, count in tuples(found.item_counts()):
+        assert count == sum(item in basket for basket in baskets)
+    assert tuples(found.frequent_sets(max_size=4)) == sorted(
         (list(itemset), count) for itemset, count in counts.items() if count >= needed
     )
 
 
 def test_a_basket_with_everything_is_counted_without_being_paired(spark):
-    everything = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
+    everything = spark.range(500_000).selectExpr("0L AS basket", "id div 5 AS item")
     small = spark.range(8).selectExpr("1 + id % 4 AS basket", "id div 4 AS item")
-    assert tuples(Baskets(everything.union(small)).frequent_pairs(5)) == [(0, 1, 5)]
+    assert tuples(Baskets(everything.union(small), 5).frequent_pairs()) == [(0, 1, 5)]
+
+
+def test_copies_of_a_basket_are_expanded_only_once(spark):
+    copies = spark.range(20 * 20_000).selectExpr("id div 20 AS basket", "id % 20 AS item")
+    found = Baskets(copies, 10).frequent_sets(max_size=5)
+    assert tuples(found.groupBy(F.size("itemset"), "baskets").count()) == [
+        (size, 20_000, comb(20, size)) for size in range(2, 6)
+    ]
 
 
 def components_of(links):

@@ -235,8 +235,10 @@ def test_increments_take_each_delivery_once_however_late(spark, monthly):
 def test_storing_by_month_changes_no_row(spark, data_dirs, tmp_path):
     table = SalesTable.from_parquet(spark, tmp_path, f"{data_dirs['odd']}/raw_sales.parquet")
     partition_by_month(table)
-    partition_by_month(table)
+    partition_by_month(table, sort_by=["product_code"])
     assert tuples(table.read()) == tuples(read_sales(spark, data_dirs["odd"]))
+    codes = [row.product_code for row in table.read(JANUARY, date(2023, 1, 31)).collect()]
+    assert len(set(codes)) > 1 and codes == sorted(codes)
 
 
 def test_a_date_range_touches_only_its_months(monthly):

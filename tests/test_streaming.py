@@ -15,7 +15,7 @@ from orderloom.streaming.order_assembly import deliveries, start_order_assembly
 from orderloom.streaming.records import REJECT_RATES, start_ingest, start_reject_rates
 from orderloom.streaming.status_totals import STATUS_TOTALS, start_status_totals
 from orderloom.streaming.top_customers import TOP_CUSTOMERS, start_top_customers
-from tests.support import frame, record, sale, staged, tuples
+from tests.support import frame, record, sale, settings, staged, tuples
 
 
 @pytest.fixture
@@ -124,3 +124,11 @@ def test_a_late_row_joins_two_deliveries(output, deliver):
         (1, datetime(2024, 7, 1, 0, 10), datetime(2024, 7, 1, 1, 10), 3, 2)
     ]
     assert deliveries(output).count() == 2
+
+
+def test_pauses_do_not_depend_on_the_time_zone(spark, output, deliver):
+    times = [datetime(2024, 3, 31, 1, 50), datetime(2024, 3, 31, 2, 10)]
+    rows = [staged(n, order_number=1, staged_at=time) for n, time in enumerate(times)]
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        deliver(partial(start_order_assembly, output=output), "staged_sales", rows)
+    assert tuples(deliveries(output)) == [(1, *times, 2, 1)]
