@@ -11,12 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import all_jobs
-from orderloom.plans import audits, feeds, ingest, layout, publishing, reports, staged_loads
-from orderloom.schema import MissingColumnsError
+from orderloom.plans import audits, feeds, ingest, layout, marts, publishing, reports, staged_loads
+from orderloom.schema import SALES, MissingColumnsError
 from orderloom.session import build_session
 from orderloom.sources.csv_files import read_csv_folder
 from orderloom.sources.datasets import RECORD_SCHEMA
-from orderloom.sources.sales_table import LOOKUP_COLUMNS, SALES, SalesTable
+from orderloom.sources.sales_table import LOOKUP_COLUMNS, SalesTable
 from orderloom.sources.store import ConcurrentChangeError, Store
 from orderloom.streaming.records import start_ingest
 from orderloom.streaming.runner import read_inbox
@@ -26,6 +26,7 @@ STAGED_LOADS = {
     "upsert": staged_loads.upsert_corrections,
     "batches": staged_loads.load_batches,
 }
+MARTS = {marts.ORDERS: marts.build_order_mart, marts.CUSTOMERS: marts.build_customer_mart}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -68,6 +69,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publishing.refresh_monthly_trend(table, Store(spark, args.reports))
 
 
+def _mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a table with one row per order or per customer."""
+    return MARTS[args.name](SalesTable(spark, args.table).read(), Store(spark, args.reports))
+
+
 def _load_staged(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load typed rows from Parquet files."""
     return STAGED_LOADS[args.mode](SalesTable(spark, args.table), spark.read.parquet(args.staged))
@@ -86,11 +92,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _partition(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store the table by order month, merging the small files of earlier loads."""
+    """Store the table by order month."""
     sort_by = LOOKUP_COLUMNS if args.for_lookups else []
     return layout.partition_by_month(SalesTable(spark, args.table), sort_by)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that many loads have left."""
+    with SalesTable(spark, args.table).change() as change:
+        change.compact()
+    return _profile(spark, args)
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the table's statistics."""
     return reports.table_profile(SalesTable(spark, args.table).read())
@@ -129,7 +142,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one of the ready-made jobs on a data folder."""
+    """Run one of the ready-made jobs on a data folder or a sales table."""
     return all_jobs()[args.job](spark, args.data_dir)
 
 
@@ -155,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, "csv", "table", "reports")
     add("publish", _publish, "table", "reports")
     add("refresh", _refresh, "table", "reports")
+    add("mart", _mart, "table", "reports").add_argument("name", choices=MARTS)
     add("load-staged", _load_staged, "staged", "table").add_argument(
         "--mode", choices=STAGED_LOADS, default="append"
     )
@@ -165,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     add("partition", _partition, "table").add_argument(
         "--for-lookups", action="store_true", help="also sort by line, country, status and date"
     )
+    add("compact", _compact, "table")
     add("profile", _profile, "table")
     lookup = add("lookup", _lookup, "table")
     for bound in ("--start", "--end"):

@@ -3,7 +3,7 @@
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,8 @@ def count_rows(**tables: DataFrame) -> dict[str, int]:
     marks = (rows.select(F.lit(index).alias("table")) for index, rows in enumerate(tables.values()))
     counts = (F.count_if(F.col("table") == index).alias(name) for index, name in enumerate(tables))
     return reduce(DataFrame.union, marks).agg(*counts).first().asDict()
+
+
+def as_columns(**counts: int) -> list[Column]:
+    """Counts that are known already, as columns for a result row."""
+    return [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]

@@ -11,10 +11,10 @@ from orderloom.operators.dedup import keep_first, keep_last
 from orderloom.operators.joins import matching_rows, union_all
 from orderloom.operators.validation import valid_rows
 from orderloom.plans.staged_loads import stored_ids, upsert_corrections
-from orderloom.schema import DETAIL_COLUMNS, KEY
+from orderloom.schema import DETAIL_COLUMNS, KEY, SALES
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_extract, read_sales, read_staged
-from orderloom.sources.sales_table import SALES, scratch_copy
+from orderloom.sources.sales_table import SalesTable, scratch_copy
 from orderloom.sources.store import Snapshot
 
 # What becomes of a valid record in a load.
@@ -102,6 +102,13 @@ def table_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def upsert_change_feed(table: SalesTable, staged: DataFrame) -> DataFrame:
+    """Merge in the staged rows and return only what changed, for the tables downstream."""
+    before = table.store.snapshot()
+    upsert_corrections(table, staged)
+    return table_changes(before, table.store.snapshot())
+
+
 def run_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the records and the money of each delivered file."""
     return delivery_reconciliation(read_extract(spark, data_dir), read_sales(spark, data_dir))
@@ -112,9 +119,6 @@ def run_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return correction_impact(read_staged(spark, data_dir), read_sales(spark, data_dir))
 
 
-def run_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged rows into a copy of the table and list what changed between its versions."""
-    table = scratch_copy(spark, data_dir)
-    before = table.store.snapshot()
-    upsert_corrections(table, read_staged(spark, data_dir))
-    return table_changes(before, table.store.snapshot())
+def run_upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged rows into a copy of the table and list the lines and columns changed."""
+    return upsert_change_feed(scratch_copy(spark, data_dir), read_staged(spark, data_dir))

@@ -8,21 +8,21 @@ import logging
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of, sales_month
 from orderloom.functions.money import sum_amount
 from orderloom.operators.cleaning import as_order_lines, duplicate_lines, judge_records
-from orderloom.operators.measures import count_rows
+from orderloom.operators.measures import as_columns, count_rows
 from orderloom.plans.publishing import publish_reports
 from orderloom.plans.reports import table_profile
-from orderloom.schema import KEY
+from orderloom.schema import KEY, SALES
 from orderloom.session import materialize, run_together, scratch_folder, temporary_table
 from orderloom.sources.csv_archive import restore_to_scratch
 from orderloom.sources.csv_files import CsvDelivery, check_files, read_csv_folder
 from orderloom.sources.datasets import read_csv_archive, read_extract
-from orderloom.sources.sales_table import SALES, SalesChange, SalesTable, scratch_copy
+from orderloom.sources.sales_table import SalesChange, SalesTable, scratch_copy
 from orderloom.sources.store import Store
 
 # The side tables that loads keep beside the sales.
@@ -49,10 +49,6 @@ class LoadCounts(NamedTuple):
     rows_clean: int
     rows_inserted: int
 
-    def as_columns(self) -> list[Column]:
-        """The counts as literal columns."""
-        return [F.lit(count).cast("bigint").alias(name) for name, count in self._asdict().items()]
-
 
 def load_records(change: SalesChange, records: DataFrame) -> LoadCounts:
     """Clean the records, insert the lines that the table lacks, and set the rejects aside.
@@ -91,9 +87,9 @@ def ingest_csv(
     table = SalesTable(spark, table_location)
     with table.change(loaded_at) as change:
         change.require_table()
-        counts = _load_delivery(change, read_csv_folder(spark, csv_folder))
+        counts = _load_csv(change, read_csv_folder(spark, csv_folder))
     profile = table_profile(change.read(SALES)).drop("countries", "covered_months")
-    return profile.select(*counts.as_columns(), "*")
+    return profile.select(*as_columns(**counts._asdict()), "*")
 
 
 def rebuild_from_csv(
@@ -105,11 +101,11 @@ def rebuild_from_csv(
     """
     with SalesTable(spark, table_location).change() as change:
         change.reset()
-        _load_delivery(change, read_csv_folder(spark, csv_folder))
+        _load_csv(change, read_csv_folder(spark, csv_folder))
     return publish_reports(spark, table_location, report_folder)
 
 
-def _load_delivery(change: SalesChange, delivery: CsvDelivery) -> LoadCounts:
+def _load_csv(change: SalesChange, delivery: CsvDelivery) -> LoadCounts:
     counts, _, files_left_out = run_together(
         change.spark,
         lambda: load_records(change, delivery.records),
@@ -130,34 +126,36 @@ def load_increments(table: SalesTable, records: DataFrame) -> DataFrame:
     received = records.select(*DELIVERY).distinct()
     loaded = table.store.snapshot().read_or_empty(LOADED_DELIVERIES, like=received)
     pending = materialize(received.join(loaded, DELIVERY, "left_anti"))
-    months = pending.select(month_of(F.col("received_at").cast("date"))).distinct().collect()
-    for (month,) in sorted(months):
+    months = pending.groupBy(month_of(F.col("received_at").cast("date")))
+    for month, files in sorted(months.agg(F.count_distinct("file_name")).collect()):
+        received = F.col("received_at")
+        in_month = (received >= month) & (received < F.add_months(F.lit(month), 1))
         with table.change() as change:
-            _load_month(change, records, pending, month)
+            counts = _load_deliveries(change, records.where(in_month), pending.where(in_month))
+            _log_run(change, month, files, counts)
     no_runs = table.spark.createDataFrame([], RUN_LOG_SCHEMA)
     runs = table.store.snapshot().read_or_empty(RUN_LOG, like=no_runs)
     return runs.orderBy("total_rows_after", "run_month")
 
 
-def _load_month(change: SalesChange, records: DataFrame, pending: DataFrame, month: date) -> None:
-    start, received = F.lit(month), F.col("received_at")
-    in_month = (received >= start) & (received < F.add_months(start, 1))
-    deliveries = pending.where(in_month)
-    new_records = records.where(in_month).join(deliveries, DELIVERY, "left_semi")
-    counts, rows_before, _ = run_together(
+def _load_deliveries(change: SalesChange, records: DataFrame, deliveries: DataFrame) -> LoadCounts:
+    counts, _ = run_together(
         change.spark,
-        lambda: load_records(change, new_records),
-        change.read(SALES).count,
+        lambda: load_records(change, records.join(deliveries, DELIVERY, "left_semi")),
         lambda: change.append(LOADED_DELIVERIES, deliveries),
     )
-    run = deliveries.agg(
-        start.alias("run_month"),
-        F.count_distinct("file_name").alias("files_read"),
-        *counts.as_columns(),
-    ).selectExpr(
-        "*",
-        "rows_clean - rows_inserted AS rows_skipped",
-        f"{rows_before} + rows_inserted AS total_rows_after",
+    return counts
+
+
+def _log_run(change: SalesChange, month: date, files: int, counts: LoadCounts) -> None:
+    run = change.read(SALES).agg(
+        F.lit(month).alias("run_month"),
+        *as_columns(
+            files_read=files,
+            **counts._asdict(),
+            rows_skipped=counts.rows_clean - counts.rows_inserted,
+        ),
+        F.count("*").alias("total_rows_after"),
     )
     change.append(RUN_LOG, run)
 

@@ -13,6 +13,10 @@ from orderloom.session import materialize
 from orderloom.sources.datasets import read_sales, read_staged
 from orderloom.sources.store import Store
 
+ORDERS = "orders"
+CUSTOMERS = "customers"
+STATUS_HISTORY = "status_history"
+
 
 def order_mart(sales: DataFrame) -> DataFrame:
     """One row per order. Customer and country come from the first line that knows them.
@@ -115,17 +119,32 @@ def status_history(sales: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def build_order_mart(sales: DataFrame, output: Store) -> DataFrame:
+    """Store the ``order_mart`` in place of an earlier one, and return the stored rows."""
+    return output.publish(ORDERS, order_mart(sales))
+
+
+def build_customer_mart(sales: DataFrame, output: Store) -> DataFrame:
+    """Store the ``customer_mart`` in place of an earlier one, and return the stored rows."""
+    return output.publish(CUSTOMERS, customer_mart(sales))
+
+
+def build_status_history(sales: DataFrame, staged: DataFrame, output: Store) -> DataFrame:
+    """Store the ``status_history`` in place of an earlier one, and return the stored rows."""
+    return output.publish(STATUS_HISTORY, status_history(sales, staged))
+
+
 def run_build_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per order."""
-    return Store.scratch(spark).publish("orders", order_mart(read_sales(spark, data_dir)))
+    return build_order_mart(read_sales(spark, data_dir), Store.scratch(spark))
 
 
 def run_build_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per customer."""
-    return Store.scratch(spark).publish("customers", customer_mart(read_sales(spark, data_dir)))
+    return build_customer_mart(read_sales(spark, data_dir), Store.scratch(spark))
 
 
 def run_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of status changes that resent order lines carry."""
-    history = status_history(read_sales(spark, data_dir), read_staged(spark, data_dir))
-    return Store.scratch(spark).publish("status_history", history)
+    sales, staged = read_sales(spark, data_dir), read_staged(spark, data_dir)
+    return build_status_history(sales, staged, Store.scratch(spark))

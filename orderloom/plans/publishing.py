@@ -1,6 +1,7 @@
 """Storing the standard reports, and keeping the monthly one current."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -11,10 +12,12 @@ from orderloom.functions.dates import sales_month
 from orderloom.operators.groups import largest_first
 from orderloom.plans import reports
 from orderloom.plans.staged_loads import append_ignore_conflicts
+from orderloom.schema import SALES
 from orderloom.session import run_together, scratch_folder
+from orderloom.sources import filesystem
 from orderloom.sources.datasets import read_staged
-from orderloom.sources.sales_table import SALES, SalesTable, read_months, scratch_copy
-from orderloom.sources.store import Store, Transaction
+from orderloom.sources.sales_table import SalesTable, read_months, scratch_copy
+from orderloom.sources.store import Snapshot, Store, Transaction
 
 
 class Report(NamedTuple):
@@ -78,20 +81,32 @@ def refresh_monthly_trend(table: SalesTable, output: Store) -> DataFrame:
     """
     sales = table.store.snapshot()
     with output.begin() as change:
-        if MONTHLY_TREND in change:
-            differing = set(change.properties[MONTHLY_TREND]) ^ set(sales.folders(SALES))
-            changed = sales.read(SALES, sorted(differing)).select(sales_month()).distinct()
-            months = [row.sales_month for row in changed.collect()]
+        months = _changed_months(sales, covered=change.properties.get(MONTHLY_TREND))
+        if months is None:
+            trend = _fresh_trend(sales.read(SALES))
+        else:
             kept = change.read(MONTHLY_TREND).where(~F.col("sales_month").isin(months))
             trend = _fresh_trend(read_months(sales, months)).unionByName(
                 kept.withColumn("refreshed", F.lit(False))
             )
-        else:
-            trend = _fresh_trend(sales.read(SALES))
         change.properties[MONTHLY_TREND] = sales.folders(SALES)
         return change.replace(MONTHLY_TREND, trend).orderBy("sales_month")
 
 
+def _changed_months(sales: Snapshot, covered: list[str] | None) -> list[date] | None:
+    """The months in the folders that were added or retired since the ``covered`` ones.
+
+    None if that can't be told: there is no earlier report, or retired folders have been removed.
+    """
+    if covered is None:
+        return None
+    differing = sorted(set(covered) ^ set(sales.folders(SALES)))
+    if not all(filesystem.exists(sales.spark, sales.path(folder)) for folder in differing):
+        return None
+    months = sales.read(SALES, differing).select(sales_month()).distinct()
+    return [row.sales_month for row in months.collect()]
+
+
 def _fresh_trend(sales: DataFrame) -> DataFrame:
     return reports.monthly_sales_trend(sales).withColumn("refreshed", F.lit(True))
 

@@ -1,15 +1,16 @@
 """What is wrong in the stored table that its declared rules can't catch, and one repair."""
 
+import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from orderloom.functions.dates import sales_month
-from orderloom.functions.money import percentage, sum_or_zero
+from orderloom.functions.money import percentage, sum_amount, sum_or_zero
 from orderloom.functions.text import is_known, known
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.sequences import nearest_donor
 from orderloom.schema import DEFAULTS
 from orderloom.session import materialize
@@ -32,39 +33,59 @@ LINE_CONTENT = ["order_date", "customer_name", "product_code", "quantity", "tota
 def column_catalog(table: DataFrame) -> DataFrame:
     """For each column: nulls, distinct values, extremes, the most common value, the longest text.
 
-    Each column is counted from its own scan. In a columnar file that reads no more than one scan
-    of all, and no row is copied once per column.
+    One scan and one aggregate count the values of all columns. So that they keep their own order,
+    each type has a slot of its own, and values become text only at the end.
     """
-    return reduce(DataFrame.union, (_describe_column(table, field) for field in table.schema))
+    types = dict.fromkeys(field.dataType for field in table.schema)
+    slots = {data_type: f"slot_{index}" for index, data_type in enumerate(types)}
+    is_filled = reduce(operator.or_, map(F.isnotnull, slots.values()))
+    value, rows = F.when(is_filled, F.struct(*slots.values())), F.col("count")
+    most_common = F.min_by(value, F.when(is_filled, F.struct(-rows, value)))
+    text = F.col(slots[StringType()]) if StringType() in slots else F.lit(None)
 
+    def as_text(found: Column) -> Column:
+        return F.coalesce(*(_as_text(found[slot], data_type) for data_type, slot in slots.items()))
 
-def _describe_column(table: DataFrame, field: StructField) -> DataFrame:
-    def as_text(value: str) -> str:
-        if isinstance(field.dataType, TimestampNTZType):
-            # date_format would pass through the session's time zone, which skips hours in spring.
-            seconds = f"lpad(string(extract(SECOND FROM {value})), 9, '0')"
-            return f"substring_index(string({value}), ':', 2) || ':' || {seconds}"
-        return f"string({value})"
-
-    length = "length(value)" if isinstance(field.dataType, StringType) else "int(NULL)"
-    filled = "FILTER (WHERE value IS NOT NULL)"
-    most_common = f"(min(struct(-count, value)) {filled}).value"
     return (
-        table.groupBy(F.col(field.name).alias("value"))
-        .count()
-        .selectExpr(
-            f"'{field.name}' AS column_name",
-            "zeroifnull(sum(count) FILTER (WHERE value IS NULL)) AS null_count",
-            "count(value) AS distinct_count",
-            f"{as_text('min(value)')} AS min_value",
-            f"{as_text('max(value)')} AS max_value",
-            f"{as_text(most_common)} AS top_value",
-            f"zeroifnull(max(count) {filled}) AS top_count",
-            f"max({length}) AS max_length",
+        _value_counts(table, slots)
+        .groupBy("column_no")
+        .agg(
+            F.get(F.lit(table.columns), "column_no").alias("column_name"),
+            F.sum(F.when(~is_filled, rows)).alias("null_count"),
+            F.count_if(is_filled).alias("distinct_count"),
+            as_text(F.min(value)).alias("min_value"),
+            as_text(F.max(value)).alias("max_value"),
+            as_text(most_common).alias("top_value"),
+            F.zeroifnull(F.max(F.when(is_filled, rows))).alias("top_count"),
+            F.max(F.length(text)).alias("max_length"),
         )
+        .drop("column_no")
+    )
+
+
+def _value_counts(table: DataFrame, slots: dict[DataType, str]) -> DataFrame:
+    """How often each value comes in each ``column_no``. Null is listed even if it never does."""
+    cells = (
+        f"{number}, " + ", ".join(field.name if field.dataType == t else "NULL" for t in slots)
+        for number, field in enumerate(table.schema)
+    )
+    stacked = table.selectExpr(f"stack({len(table.columns)}, {', '.join(cells)})")
+    names = ["column_no", *slots.values()]
+    columns = table.sparkSession.range(len(table.columns), numPartitions=1)
+    return union_all(
+        stacked.toDF(*names).groupBy(*names).count(),
+        columns.selectExpr("int(id) AS column_no", "0L AS count"),
     )
 
 
+def _as_text(value: Column, data_type: DataType) -> Column:
+    if not isinstance(data_type, TimestampNTZType):
+        return value.cast("string")
+    # date_format would pass through the session's time zone, which skips hours in spring.
+    seconds = F.lpad(F.extract(F.lit("SECOND"), value).cast("string"), 9, "0")
+    return F.concat(F.substring_index(value.cast("string"), ":", 2), F.lit(":"), seconds)
+
+
 def quality_suite(sales: DataFrame, expectations: dict[str, str] = EXPECTATIONS) -> DataFrame:
     """Test all expectations in one scan. One passes if at most 1% of its rows fail it."""
     results = ", ".join(
@@ -135,7 +156,7 @@ def double_entered_orders(sales: DataFrame) -> DataFrame:
                 for name in ("first_hash", "second_hash")
             ),
             F.count("*").alias("line_count"),
-            F.sum("total_amount").alias("order_revenue"),
+            sum_amount("total_amount").alias("order_revenue"),
         )
     )
     fingerprint = ["first_hash", "second_hash", "line_count"]

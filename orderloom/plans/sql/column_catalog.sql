@@ -1,5 +1,7 @@
+-- An extra row of nulls, which isn't counted, lists the columns even of an empty table.
 WITH cells AS (
-    SELECT unnest(['id', 'order_number', 'order_line_number', 'quantity', 'unit_price',
+    SELECT id,
+           unnest(['id', 'order_number', 'order_line_number', 'quantity', 'unit_price',
                    'total_amount', 'order_date', 'created_at', 'status', 'product_code',
                    'product_line', 'customer_name', 'country', 'deal_size']) AS column_name,
            unnest([id::VARCHAR, order_number::VARCHAR, order_line_number::VARCHAR,
@@ -8,9 +10,9 @@ WITH cells AS (
                    product_code, product_line, customer_name, country, deal_size]) AS shown,
            unnest([id, order_number, order_line_number, quantity, unit_price, total_amount,
                    epoch_us(order_date), epoch_us(created_at)]) AS number
-    FROM raw_sales
+    FROM (FROM raw_sales UNION ALL BY NAME SELECT NULL AS id)
 ),
-counts AS (SELECT column_name, shown, number, count(*) AS n FROM cells GROUP BY ALL)
+counts AS (SELECT column_name, shown, number, count(id) AS n FROM cells GROUP BY ALL)
 SELECT column_name,
        ifnull(sum(n) FILTER (shown IS NULL), 0)::BIGINT AS null_count,
        count(shown) AS distinct_count,

@@ -1,16 +1,18 @@
-WITH checks(expectation, id, failed) AS (
-    SELECT 'amounts_present', id, quantity + unit_price + total_amount IS NULL FROM raw_sales
-    UNION ALL
-    SELECT 'amount_matches', id, abs(quantity::DECIMAL(20,0) * unit_price - total_amount) > 0.01
+-- An extra row of nulls, which isn't checked, lists the expectations even for an empty table.
+WITH failures AS (
+    SELECT id,
+           quantity + unit_price + total_amount IS NULL AS amounts_present,
+           abs(quantity::DECIMAL(20,0) * unit_price - total_amount) > 0.01 AS amount_matches,
+           nullif(customer_name, 'Unknown Customer') IS NULL AS customer_known,
+           nullif(product_line, 'Uncategorized') IS NULL AS product_line_known,
+           customer_name LIKE ' %' OR customer_name LIKE '% ' AS customer_trimmed,
+           order_date > created_at::DATE AS dated_before_load
     FROM raw_sales
-    UNION ALL
-    SELECT 'customer_known', id, nullif(customer_name, 'Unknown Customer') IS NULL FROM raw_sales
-    UNION ALL
-    SELECT 'product_line_known', id, nullif(product_line, 'Uncategorized') IS NULL FROM raw_sales
-    UNION ALL
-    SELECT 'customer_trimmed', id, customer_name LIKE ' %' OR customer_name LIKE '% ' FROM raw_sales
-    UNION ALL
-    SELECT 'dated_before_load', id, order_date > created_at::DATE FROM raw_sales
+    UNION ALL BY NAME
+    SELECT NULL AS id
+),
+checks AS (
+    FROM failures UNPIVOT INCLUDE NULLS (failed FOR expectation IN (COLUMNS(* EXCLUDE (id))))
 )
 SELECT expectation,
        count(failed) AS rows_checked,

@@ -1,4 +1,7 @@
-SELECT rule, column_name, count(*) FILTER (broken) AS n_rows
+-- An extra row of nulls, which isn't counted, lists the rules even for an empty table.
+WITH offered AS (FROM staged_sales UNION ALL BY NAME SELECT NULL AS stage_id),
+staged_sales AS (FROM offered)
+SELECT rule, column_name, count(stage_id) FILTER (broken) AS n_rows
 FROM ${staged_checks}
 GROUP BY rule, column_name
 UNION ALL

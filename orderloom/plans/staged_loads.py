@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import matching_rows, union_all
-from orderloom.operators.measures import count_rows
+from orderloom.operators.measures import as_columns, count_rows
 from orderloom.operators.running import running_totals
 from orderloom.operators.validation import count_repeated_keys, count_violations, split_by_rules
-from orderloom.schema import BUSINESS_COLUMNS, DETAIL_COLUMNS, KEY, SALES_RULES
+from orderloom.schema import BUSINESS_COLUMNS, DETAIL_COLUMNS, KEY, SALES, SALES_RULES
 from orderloom.session import materialize, run_together
 from orderloom.sources.datasets import read_sales, read_staged
-from orderloom.sources.sales_table import SALES, SalesChange, SalesTable, scratch_copy
+from orderloom.sources.sales_table import SalesChange, SalesTable, scratch_copy
 
 INVALID_ROWS = "invalid_rows"
 BATCH_LOG = "batch_log"
@@ -175,13 +175,10 @@ def run_assign_surrogate_id(
 def run_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged rows to a copy of the table and account for them in one row."""
     table, staged = scratch_copy(spark, data_dir), read_staged(spark, data_dir)
-    counts = count_rows(
-        rows_inserted=append_ignore_conflicts(table, staged),
-        rows_invalid=table.store.read(INVALID_ROWS),
-        rows_offered=staged,
-    )
-    known = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
-    after = table.read().agg(F.count("*").alias("total_rows_after"), *known)
+    inserted = append_ignore_conflicts(table, staged)
+    invalid = table.store.read(INVALID_ROWS)
+    counts = count_rows(rows_offered=staged, rows_invalid=invalid, rows_inserted=inserted)
+    after = table.read().agg(F.count("*").alias("total_rows_after"), *as_columns(**counts))
     return after.selectExpr(
         "rows_offered",
         "rows_invalid",

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+SALES = "raw_sales"
 SALES_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType(), nullable=False),

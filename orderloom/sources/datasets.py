@@ -1,10 +1,14 @@
-"""The four Parquet tables of a data folder: the stored sales and three feeds."""
+"""The four Parquet tables of a data folder: the stored sales and three feeds.
+
+The location of a sales table also serves as a data folder, for the jobs that read no feed.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.schema import SALES_SCHEMA
+from orderloom.schema import SALES, SALES_SCHEMA
+from orderloom.sources.store import Store
 
 # Defaults of the run_* jobs: the last day that the sales cover in full, and the last day that
 # models learn from, which leaves half a year to check their predictions against.
@@ -34,9 +38,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def sales_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    """Where the stored order lines lie."""
+    snapshot = Store(spark, data_dir).snapshot()
+    if SALES in snapshot:
+        return [snapshot.path(folder) for folder in snapshot.folders(SALES)]
+    return [table_path(data_dir, SALES)]
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order lines."""
-    return spark.read.schema(SALES_SCHEMA).parquet(table_path(data_dir, "raw_sales"))
+    return spark.read.schema(SALES_SCHEMA).parquet(*sales_paths(spark, data_dir))
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,11 @@ from orderloom.operators.ids import with_ids
 from orderloom.operators.joins import matching_rows, narrow_to
 from orderloom.operators.measures import Extent, extents
 from orderloom.operators.validation import enforce_rules
-from orderloom.schema import DETAIL_COLUMNS, KEY, SALES_RULES, SALES_SCHEMA, Rule
+from orderloom.schema import DETAIL_COLUMNS, KEY, SALES, SALES_RULES, SALES_SCHEMA, Rule
 from orderloom.session import scratch_folder, temporary_table
-from orderloom.sources.datasets import table_path
+from orderloom.sources.datasets import sales_paths
 from orderloom.sources.store import Snapshot, Store, Transaction
 
-SALES = "raw_sales"
-
 # Sorting a month's rows by these lets Parquet's statistics serve lookups, as indexes would.
 LOOKUP_COLUMNS = ["product_line", "country", "status", "order_date"]
 
@@ -59,15 +57,16 @@ class SalesTable:
         return table
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, location: str, path: str) -> Self:
-        """Like ``from_rows``, but share the Parquet files at ``path`` instead of rewriting them.
+    def from_parquet(cls, spark: SparkSession, location: str, *paths: str) -> Self:
+        """Like ``from_rows``, but share the Parquet files at ``paths`` instead of rewriting them.
 
         They are never changed: a load adds files of its own, and a merge writes new ones.
         """
         table = cls(spark, location)
         with table.change() as change:
             change.reset()
-            change.attach(SALES, path)
+            for path in paths:
+                change.attach(SALES, path)
             change.reserve_ids(change.read(SALES))
         return table
 
@@ -185,13 +184,17 @@ class SalesChange(Transaction):
     def store_by_month(self, sort_by: Sequence[str] = ()) -> None:
         """Rewrite all rows with one folder per month, and keep later loads that way.
 
-        On a table that already has this layout, it merges the small files of many loads. Within
-        each file, rows are sorted by ``sort_by``, such as the ``LOOKUP_COLUMNS``.
+        Within each file, rows are sorted by ``sort_by``, such as the ``LOOKUP_COLUMNS``.
         """
-        rows = self.read(SALES)
         _declaration(self)["by_month"] = True
-        self.retire(SALES, self.folders(SALES))
-        self._append_sales(rows, sort_by)
+        self._append_sales(self.take_out(SALES), sort_by)
+
+    def compact(self) -> None:
+        """Merge the small files that many loads have left, in the side tables too."""
+        self._append_sales(self.take_out(SALES))
+        for name in self.names():
+            if name != SALES and len(self.folders(name)) > 1:
+                self.append(name, self.take_out(name))
 
     def replace_month(self, month: date, sales: DataFrame) -> None:
         """Swap the rows of one month for ``sales``: whole stored rows, all dated in that month.
@@ -254,7 +257,7 @@ class SalesChange(Transaction):
 
 def scratch_copy(spark: SparkSession, data_dir: str) -> SalesTable:
     """A private copy of a data folder's sales table, for jobs that must not change the original."""
-    return SalesTable.from_parquet(spark, scratch_folder(spark), table_path(data_dir, SALES))
+    return SalesTable.from_parquet(spark, scratch_folder(spark), *sales_paths(spark, data_dir))
 
 
 def read_months(snapshot: Snapshot, months: Sequence[date]) -> DataFrame:

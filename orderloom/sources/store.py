@@ -133,6 +133,12 @@ class Transaction(Snapshot):
         kept = [folder for folder in self.folders(name) if folder not in retired]
         self._table(name)["folders"] = kept
 
+    def take_out(self, name: str) -> DataFrame:
+        """Empty a table and return the rows that it had, so that they can be written anew."""
+        rows = self.read(name)
+        self.retire(name, self.folders(name))
+        return rows
+
     def commit(self) -> None:
         """Publish all changes at once."""
         version = self.version + 1

@@ -88,7 +88,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 def remember(change: Transaction, name: str, rows: DataFrame) -> DataFrame:
     """Append a trigger's rows to a table, merging its small files now and then."""
     if name in change and len(change.folders(name)) >= MOST_FOLDERS:
-        change.replace(name, change.read(name))
+        change.append(name, change.take_out(name))
     return change.append(name, rows)
 
 

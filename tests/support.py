@@ -144,17 +144,17 @@ def write_data_dir(folder, **tables):
     return str(folder)
 
 
-def query_sql(data_dir, sql):
-    """Run DuckDB SQL over the tables of a data folder."""
+def query_sql(data_dir, name):
+    """Run the SQL statement called ``name`` in DuckDB, over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection.sql(sql).to_arrow_table()
+    for table in SCHEMAS:
+        connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return connection.sql(load_sql(name)).to_arrow_table()
 
 
-def query_rows(data_dir, sql):
+def query_rows(data_dir, name):
     """Like ``query_sql``, as tuples in the order that ``tuples`` gives."""
-    return _sorted_rows(_rows(query_sql(data_dir, sql)))
+    return _sorted_rows(_rows(query_sql(data_dir, name)))
 
 
 def tuples(rows, *columns):
@@ -179,7 +179,7 @@ def table_of(spark, **columns):
 
 def assert_matches_sql(result, data_dir, name, ordered=False):
     """Check a DataFrame's columns, types and rows against the SQL statement called ``name``."""
-    assert_same_table(result.toArrow(), query_sql(data_dir, load_sql(name)), ordered)
+    assert_same_table(result.toArrow(), query_sql(data_dir, name), ordered)
 
 
 def assert_same_table(actual, expected, ordered=False):

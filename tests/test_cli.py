@@ -33,6 +33,8 @@ def test_from_csv_files_to_reports(run, tmp_path):
     found = run("lookup", table, "--start", "2023-03-15", "--country", "Côte")
     assert [row["order_number"] for row in found] == ["2"]
     assert run("sql", table, "SELECT sum(quantity) AS units FROM raw_sales") == [{"units": "4"}]
+    assert run("run", "cohort_retention", table)[0]["cohort_size"] == "1"
+    assert len(run("mart", table, reports, "orders")) == 2
     assert run("unused", table) == []
 
 

@@ -20,36 +20,19 @@ def assert_close_counts(estimated, exact, exact_columns):
 
 
 def test_product_line_counts(spark, data_dirs, data):
-    exact = query_rows(
-        data_dirs[data],
-        """SELECT product_line, count(*), sum(total_amount), count(DISTINCT order_number),
-                  count(DISTINCT customer_name), count(DISTINCT product_code)
-           FROM raw_sales GROUP BY ALL""",
-    )
+    exact = query_rows(data_dirs[data], "exact_product_line_counts")
     estimated = estimates.run_approx_product_line_counts(spark, data_dirs[data])
     assert_close_counts(tuples(estimated), exact, exact_columns=3)
 
 
 def test_customer_reach(spark, data_dirs, data):
-    exact = query_rows(
-        data_dirs[data],
-        """SELECT country, grain, date_trunc(grain, order_date)::DATE, count(*),
-                  count(DISTINCT customer_name)
-           FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM raw_sales)
-           GROUP BY ALL""",
-    )
+    exact = query_rows(data_dirs[data], "exact_customer_reach")
     estimated = estimates.run_approx_customer_reach(spark, data_dirs[data])
     assert_close_counts(tuples(estimated), exact, exact_columns=4)
 
 
 def test_line_value_quantiles(spark, data_dirs, data):
-    amounts = dict(
-        query_rows(
-            data_dirs[data],
-            """SELECT deal_size, list(total_amount ORDER BY total_amount)
-               FROM raw_sales WHERE total_amount IS NOT NULL GROUP BY ALL""",
-        )
-    )
+    amounts = dict(query_rows(data_dirs[data], "sorted_line_values"))
     found = tuples(estimates.run_approx_line_value_quantiles(spark, data_dirs[data]))
     assert [row[:2] for row in found] == [(d, p) for d in amounts for p in estimates.PERCENTILES]
     for deal_size, percentile, lines, amount in found:
@@ -62,9 +45,7 @@ def test_line_value_quantiles(spark, data_dirs, data):
 
 
 def test_best_sellers(spark, data_dirs, data):
-    counts = dict(
-        query_rows(data_dirs[data], "SELECT product_code, count(*) FROM raw_sales GROUP BY ALL")
-    )
+    counts = dict(query_rows(data_dirs[data], "lines_per_product"))
     lines = sum(counts.values())
     found = tuples(estimates.run_approx_best_sellers(spark, data_dirs[data]))
     assert {row[0] for row in found} >= {code for code, n in counts.items() if n >= lines / 200}

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from orderloom.jobs import all_jobs
-from orderloom.sql import has_sql, load_sql
+from orderloom.sql import has_sql
 from tests.support import assert_same_table, query_sql
 
 JOBS = all_jobs()
@@ -43,6 +43,6 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 @pytest.mark.parametrize("data", ["odd", "sf0.01", "empty"])
 def test_job_matches_its_sql(results, data_dirs, name, data):
-    expected = query_sql(data_dirs[data], load_sql(name))
+    expected = query_sql(data_dirs[data], name)
     assert_same_table(results[name, data].result(), expected, ordered=name in ORDERED)
     assert expected.num_rows > 0 or data == "empty"

@@ -19,30 +19,6 @@ from orderloom.sources.datasets import AS_OF, CUTOFF, read_sales
 from tests.support import assert_same_table, frame, query_rows, query_sql, sale, tuples
 
 JANUARY = date(2021, 1, 1)
-OUTLOOK_FACTS = """
-    SELECT customer_name,
-           DATE '2023-12-31' - max(order_date) FILTER (year(order_date) = 2023) AS recency_days,
-           NOT bool_or(is_ahead) AS churned,
-           sum(if(year(order_date) = 2023, ifnull(total_amount, 0), 0)) AS last_year_revenue,
-           sum(if(is_ahead, ifnull(total_amount, 0), 0)) AS actual_revenue
-    FROM (SELECT *, order_date BETWEEN '2024-01-01' AND '2024-06-30' AS is_ahead FROM raw_sales)
-    WHERE customer_name <> 'Unknown Customer'
-    GROUP BY customer_name HAVING recency_days IS NOT NULL
-"""
-SERIES_FACTS = """
-    WITH series AS (
-        SELECT DISTINCT country, product_line, make_date(2024, unnest(range(1, 7)), 1) AS m
-        FROM raw_sales WHERE year(order_date) = 2023
-    )
-    SELECT country, product_line, m,
-           sum(if(date_diff('month', order_date, m) = 0, ifnull(total_amount, 0), 0)),
-           sum(if(date_diff('month', order_date, m) = 12, ifnull(total_amount, 0), 0))
-    FROM series JOIN raw_sales USING (country, product_line) GROUP BY ALL
-"""
-PURCHASES = """
-    SELECT DISTINCT customer_name, product_code, order_date <= '2023-12-31' AS is_history
-    FROM raw_sales WHERE customer_name <> 'Unknown Customer'
-"""
 
 
 @pytest.fixture
@@ -80,7 +56,7 @@ def test_outlooks_state_the_facts_and_stay_in_range(odd, data_dirs):
     churn, value = churn_prediction(odd, CUTOFF), customer_value_forecast(odd, CUTOFF)
     both = churn.join(value, "customer_name")
     facts = both.drop("churn_probability", "predicted_revenue")
-    assert tuples(facts) == query_rows(data_dirs["odd"], OUTLOOK_FACTS)
+    assert tuples(facts) == query_rows(data_dirs["odd"], "customer_outcomes")
     for row in both.collect():
         assert 0 <= row.churn_probability <= 1 and 0 <= row.predicted_revenue < np.inf
 
@@ -100,7 +76,7 @@ def test_the_forecast_holds_up_against_last_year(spark, data_dirs, data, cutoff,
 
 def test_the_forecast_states_the_facts_and_stays_in_range(odd, data_dirs):
     found = sales_forecast(odd, CUTOFF)
-    assert tuples(found.drop("forecast_revenue")) == query_rows(data_dirs["odd"], SERIES_FACTS)
+    assert tuples(found.drop("forecast_revenue")) == query_rows(data_dirs["odd"], "series_revenues")
     assert all(0 <= row.forecast_revenue < np.inf for row in found.collect())
 
 
@@ -183,7 +159,7 @@ def test_segments_are_tighter_than_revenue_bands(spark, data_dirs, data):
 
 def purchases(data_dir):
     """Each customer's products in the history, all products by popularity, and later purchases."""
-    rows = query_sql(data_dir, PURCHASES).to_pandas()
+    rows = query_sql(data_dir, "customer_purchases").to_pandas()
     history, later = rows[rows.is_history], rows[~rows.is_history]
     buyers = history.product_code.value_counts()
     return (
@@ -268,7 +244,7 @@ def test_planted_orders_score_highest_for_the_right_reason(spark):
 
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_every_order_gets_one_finite_score(spark, data_dirs, data):
-    scores = unusual_order_scores(read_sales(spark, data_dirs[data]))
-    orders = query_rows(data_dirs[data], "SELECT DISTINCT order_number FROM raw_sales")
-    assert tuples(scores, "order_number") == orders
+    sales = read_sales(spark, data_dirs[data])
+    scores = unusual_order_scores(sales)
+    assert tuples(scores, "order_number") == tuples(sales.select("order_number").distinct())
     assert all(0 <= row.score < np.inf for row in scores.collect())

@@ -12,15 +12,16 @@ from orderloom.plans import ingest, publishing, reports, staged_loads
 from orderloom.plans.audits import table_changes
 from orderloom.plans.layout import partition_by_month, run_create_sales_table, run_describe_table
 from orderloom.schema import SALES_RULES, SALES_SCHEMA, Rule
+from orderloom.sources import filesystem
 from orderloom.sources.datasets import read_sales
 from orderloom.sources.sales_table import SalesTable
 from orderloom.sources.store import Store
+from tests.odd_tables import odd_tables
 from tests.support import (
     AS_IF_LARGE,
     HEADER,
     csv_line,
     frame,
-    query_sql,
     record,
     sale,
     settings,
@@ -62,16 +63,16 @@ def test_the_schema_is_listed_in_order(spark, data_dirs):
     assert [(c.ordinal_position, c.column_name) for c in columns] == list(
         enumerate(SALES_SCHEMA.names, start=1)
     )
-    assert [c.column_name for c in columns if c.is_nullable == "NO"] == [
-        *["id", "order_number", "order_line_number", "order_date", "product_code"]
-    ]
+    required = [c.column_name for c in columns if c.is_nullable == "NO"]
+    assert required == ["id", "order_number", "order_line_number", "order_date", "product_code"]
     assert columns[10] == ("raw_sales", 11, "unit_price", "decimal(10,2)", "YES")
 
 
 def test_describing_counts_the_nulls(spark, data_dirs):
-    nulls = query_sql(data_dirs["odd"], "SELECT count(*) - count(COLUMNS(*)) FROM raw_sales")
+    rows = odd_tables()["raw_sales"]
+    nulls = [sum(row[name] is None for row in rows) for name in SALES_SCHEMA.names]
     described = run_describe_table(spark, data_dirs["odd"]).collect()
-    assert [column.null_rows for column in described] == [n[0].as_py() for n in nulls.columns]
+    assert [column.null_rows for column in described] == nulls
 
 
 def test_appending_skips_conflicts_and_can_be_repeated(spark, table):
@@ -241,6 +242,19 @@ def test_storing_by_month_changes_no_row(spark, data_dirs, tmp_path):
     assert len(set(codes)) > 1 and codes == sorted(codes)
 
 
+def test_compacting_merges_the_folders_of_all_tables(spark, table):
+    for number in (7, 8):
+        offered = offer(spark, staged(number), staged(-number, quantity=0))
+        staged_loads.append_ignore_conflicts(table, offered)
+    before = table.store.snapshot()
+    with table.change() as change:
+        change.compact()
+    for name in before.names():
+        assert change.schema(name) == before.schema(name)
+        assert tuples(change.read(name)) == tuples(before.read(name))
+        assert len(change.folders(name)) < len(before.folders(name))
+
+
 def test_a_date_range_touches_only_its_months(monthly):
     rows = monthly.read(date(2023, 2, 1), date(2023, 2, 20))
     assert ["2023-02-01" in file for file in rows.inputFiles()] == [True]
@@ -269,7 +283,7 @@ def test_publishing_again_replaces_the_reports(spark, monthly, tmp_path):
         assert stored.collect() == report.build(monthly.read()).collect()
 
 
-def test_refreshing_redoes_only_the_months_that_changed(spark, monthly, tmp_path):
+def test_refreshing_redoes_only_the_months_that_changed(spark, monthly, tmp_path, monkeypatch):
     output = Store(spark, tmp_path / "reports")
 
     def refreshed_months():
@@ -285,3 +299,10 @@ def test_refreshing_redoes_only_the_months_that_changed(spark, monthly, tmp_path
     assert refreshed_months() == [JANUARY]
     staged_loads.upsert_corrections(monthly, offer(spark, staged(2, order_date=MARCH)))
     assert refreshed_months() == [MARCH]
+
+    staged_loads.upsert_corrections(monthly, offer(spark, staged(2, total_amount=1)))
+    exists, gone = filesystem.exists, tuple(monthly.store.unused_folders())
+    monkeypatch.setattr(
+        filesystem, "exists", lambda spark, path: exists(spark, path) and not path.startswith(gone)
+    )
+    assert refreshed_months() == [JANUARY, MARCH]
