@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import sum_or_zero
+from orderloom.functions.money import sum_amount, sum_or_zero
 from orderloom.functions.text import is_known
 from orderloom.session import materialize
 from orderloom.sources.datasets import CUTOFF, read_sales
@@ -77,7 +77,7 @@ def _current_and_past(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFr
         sales.where(is_known("customer_name"))
         .where((day > months_on(-12 - HISTORY_MONTHS)) & (day <= months_on(HORIZON_MONTHS)))
         .groupBy("customer_name", day)
-        .agg(F.sum("total_amount").alias("amount"))
+        .agg(sum_amount("total_amount").alias("amount"))
         .withColumn("seen_from", F.explode(F.lit([0, -HORIZON_MONTHS, -12])))
         .withColumns(
             {

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_number
+from orderloom.functions.money import sum_amount
 from orderloom.session import materialize
 from orderloom.sources.datasets import CUTOFF, read_sales
 
@@ -37,8 +38,8 @@ def sales_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
         sales.dropna(subset=series)
         .groupBy(*series, from_cutoff.alias("month"))
         .agg(
-            F.sum("total_amount").alias("revenue"),
-            F.sum(F.when(F.col("order_date") <= cutoff, F.col("total_amount"))).alias("seen"),
+            sum_amount("total_amount").alias("revenue"),
+            sum_amount(F.when(F.col("order_date") <= cutoff, F.col("total_amount"))).alias("seen"),
         )
         .where(month.between(1 - HISTORY_MONTHS, HORIZON_MONTHS))
         .withColumn("seen", F.greatest("seen", F.lit(0)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.session import materialize
+from orderloom.session import materialize, shuffle_partitions
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -14,8 +14,10 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     two. Texts under the same pattern are all within one edit, so linking each to the least of
     them connects as much as all pairs would. A pattern has at most one text per code point.
     """
+    # The texts look small to Spark, but each becomes dozens of rows.
     blanks = (
-        texts.select("text", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("at"))
+        texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+        .select("text", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("at"))
         .select("text", "at", F.explode(F.lit([0, 1])).alias("replaced"))
         .where("at + replaced <= length(text)")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.running import in_blocks
 from orderloom.operators.skew import LARGE_GROUP, split_large_groups
-from orderloom.session import materialize
+from orderloom.session import materialize, shuffle_partitions
 
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -27,7 +27,7 @@ def nearest_donor(
     block = Window.partitionBy(*keys, "block").orderBy(*order_by)
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gaps_and_ends = materialize(
-        in_blocks(rows, *keys, *order_by)
+        _block_per_task(rows, *keys, *order_by)
         .withColumns(
             {
                 "latest": F.last(donor, ignorenulls=True).over(so_far),
@@ -67,10 +67,16 @@ def collapse_runs(
     runs = _runs(ordinary, keys, order_by, value)
     if large is None:
         return runs
-    pieces = _runs(in_blocks(large, *keys, order_by), [*keys, "block"], order_by, value)
+    pieces = _runs(_block_per_task(large, *keys, order_by), [*keys, "block"], order_by, value)
     return runs.unionByName(_joined_across_blocks(materialize(pieces), keys, value))
 
 
+def _block_per_task(rows: DataFrame, *order_by: str) -> DataFrame:
+    """``in_blocks``, placed for a window; its own hashing would pile several into one task."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return in_blocks(rows, *order_by).repartitionById(tasks, "block")
+
+
 def _runs(events: DataFrame, keys: Sequence[str], order_by: str, value: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(order_by)
     next_position = F.coalesce(F.lead("position").over(in_order), F.col("events") + 1)

@@ -81,17 +81,31 @@ def table_changes(before: Snapshot, after: Snapshot) -> DataFrame:
 
     Only the folders that the versions don't share are read.
     """
+    old_folders, new_folders = set(before.folders(SALES)), set(after.folders(SALES))
+    return _differences(
+        before.read(SALES, sorted(old_folders - new_folders)),
+        after.read(SALES, sorted(new_folders - old_folders)),
+    )
+
 
-    def side(snapshot: Snapshot, other: Snapshot, name: str) -> DataFrame:
-        own = sorted(set(snapshot.folders(SALES)) - set(other.folders(SALES)))
-        return snapshot.read(SALES, own).select(*KEY, F.struct(*DETAIL_COLUMNS).alias(name))
+def upsert_change_feed(table: SalesTable, staged: DataFrame) -> DataFrame:
+    """Merge in the staged rows and return only the ``table_changes``, for tables downstream.
+
+    The merge tells which lines it changed, so the others needn't be compared.
+    """
+    before = table.read()
+    changed = upsert_corrections(table, staged).where("action <> 'unchanged'")
+    updated_ids = materialize(changed.where("action = 'updated'").select("id"))
+    return _differences(before.join(updated_ids, "id", "left_semi"), changed)
 
-    old, new = F.col("old"), F.col("new")
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    details, old, new = F.struct(*DETAIL_COLUMNS), F.col("old"), F.col("new")
     change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     difference = F.zeroifnull(new["total_amount"]) - F.zeroifnull(old["total_amount"])
     return (
-        side(before, after, "old")
-        .join(side(after, before, "new"), KEY, "full_outer")
+        before.select(*KEY, details.alias("old"))
+        .join(after.select(*KEY, details.alias("new")), KEY, "full_outer")
         .where(~old.eqNullSafe(new))
         .select(
             *KEY,
@@ -102,13 +116,6 @@ def table_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
-def upsert_change_feed(table: SalesTable, staged: DataFrame) -> DataFrame:
-    """Merge in the staged rows and return only what changed, for the tables downstream."""
-    before = table.store.snapshot()
-    upsert_corrections(table, staged)
-    return table_changes(before, table.store.snapshot())
-
-
 def run_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the records and the money of each delivered file."""
     return delivery_reconciliation(read_extract(spark, data_dir), read_sales(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_number, sales_month
-from orderloom.functions.money import percentage, sum_or_zero
+from orderloom.functions.money import percentage, sum_amount, sum_or_zero
 from orderloom.functions.text import fold_name, is_known
 from orderloom.operators.joins import lookup
 from orderloom.operators.linking import connected_components, one_edit_links
@@ -30,7 +30,7 @@ def revenue_ranking(sales: DataFrame) -> DataFrame:
     customers = materialize(
         sales.dropna(subset="total_amount")
         .groupBy("customer_name", "country")
-        .agg(F.sum("total_amount").alias("total_revenue"))
+        .agg(sum_amount("total_amount").alias("total_revenue"))
     )
     levels = customers.groupBy("total_revenue").agg(
         F.count("*").alias("tied"), F.sum("total_revenue").alias("tied_revenue")
@@ -198,7 +198,7 @@ def name_clusters(sales: DataFrame) -> DataFrame:
     names = materialize(
         sales.where(is_known("customer_name"))
         .groupBy("customer_name")
-        .agg(F.count("*").alias("name_lines"), F.sum("total_amount").alias("revenue"))
+        .agg(F.count("*").alias("name_lines"), sum_amount("total_amount").alias("revenue"))
         .withColumn("node", fold_name("customer_name"))
     ).where("node <> ''")
     components = connected_components(one_edit_links(names.selectExpr("node AS text").distinct()))

@@ -13,9 +13,10 @@ split AS (
            trim(line, ' ') <> '' AS filled,
            len(regexp_extract_all(line, '"')) % 2 = 1 AS unbalanced,
            list_transform(
-               regexp_extract_all(',' || line, ',((?:"[^"]*")+[^,]*|"[^"]*$|[^,]*)', 1),
+               regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*)?[^,]*)', 1),
                lambda field: if(starts_with(field, '"'),
-                   replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'),
+                   replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                       || regexp_replace(field, '^"(?:[^"]|"")*"?', ''),
                    field)) AS fields
     FROM decoded
 ),

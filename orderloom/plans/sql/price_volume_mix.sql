@@ -1,4 +1,4 @@
--- Amounts are in whole cents until the end; (2a + b) // 2b is a / b, rounded half up.
+-- Amounts are in whole cents until the end; 2a // b - a // b is a / b, halves away from zero.
 WITH yearly AS (
     SELECT product_line, product_code, year(order_date)::INT AS sales_year,
            sum(quantity) AS units, (sum(total_amount) * 100)::HUGEINT AS cents
@@ -15,8 +15,10 @@ lines AS (
            ifnull(sum(n.cents) FILTER (o.units > 0), 0) AS kept_new,
            sum(o.units) FILTER (n.units > 0) AS old_units,
            sum(n.units) FILTER (o.units > 0) AS new_units,
-           ifnull((2 * kept_old * new_units + old_units) // (2 * old_units), 0) AS at_old_mix,
-           ifnull(sum((2 * o.cents * n.units + o.units) // (2 * o.units)), 0) AS at_old_prices
+           ifnull(2 * kept_old * new_units // old_units - kept_old * new_units // old_units, 0)
+               AS at_old_mix,
+           ifnull(sum(2 * o.cents * n.units // o.units - o.cents * n.units // o.units), 0)
+               AS at_old_prices
     FROM yearly AS n
     FULL JOIN yearly AS o
            ON n.product_line IS NOT DISTINCT FROM o.product_line

@@ -39,6 +39,11 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a full-size shuffle has, for the few that Spark must not merge."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in scratch space that lasts until the application ends."""
     return filesystem.application_folder(spark, _scratch_root(spark))

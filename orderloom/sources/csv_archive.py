@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import scratch_folder
+from orderloom.sources.csv_files import escape_name
 from orderloom.sources.datasets import read_csv_archive
 
 
@@ -19,7 +20,7 @@ def restore_csv_files(archive: DataFrame, folder: str) -> None:
     starts_with_mark = F.substring(line, 1, 3) == F.lit(codecs.BOM_UTF8)
     shielded = F.when(starts_with_mark, F.concat(F.lit(b"\n"), line)).otherwise(line)
     (
-        archive.withColumn("file_name", F.url_encode("file_name"))
+        archive.withColumn("file_name", escape_name(F.col("file_name")))
         .orderBy("file_name", "line_no")
         .select("file_name", shielded.cast("string").alias("value"))
         .write.partitionBy("file_name")

@@ -9,8 +9,8 @@ with empty fields. So the files are read as splittable text, in three steps:
 
 No task needs a whole file, and no line is sorted into place. No field may hold a line break.
 
-A very large file can be delivered in parts, as a subfolder ``file_name=<URL-encoded name>``. Its
-files are read as one, with the header only at the start, ordered by name and shorter names first.
+A very large file can be delivered in parts, as a subfolder ``file_name=<its escaped name>``. The
+parts are read as one, with the header only at the start, ordered by name and shorter names first.
 """
 
 from functools import cache
@@ -39,6 +39,7 @@ CSV_RECORD_SCHEMA = StructType(
 )
 
 _LINE_SCHEMA = "value string"
+_FOLDER_OF_PARTS = "^file_name=([^/]*?)~?/"
 _IS_FILLED = r"ltrim(raw) NOT IN ('', '\r')"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*)'
@@ -93,6 +94,15 @@ def check_files(archive: DataFrame) -> DataFrame:
     return _file_report(layouts, _parse(body))
 
 
+def escape_name(file_name: Column) -> Column:
+    """A file's name for its folder of parts: URL-encoded, with ``~`` for ``%``.
+
+    Spark would escape each ``%`` once more. An empty name, which it would take for null, is ``~``.
+    """
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    return F.when(file_name == "", "~").otherwise(F.translate(encoded, "%", "~"))
+
+
 def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's ``raw`` bytes, its physical file (``part``), and its ``split`` and ``place``.
 
@@ -118,13 +128,9 @@ def _file_name(spark: SparkSession, folder: str) -> Column:
     if filesystem.is_file(spark, folder):
         root = root.rpartition("/")[0]
     below = F.url_decode(F.regexp_replace(F.substr("part", F.lit(len(root) + 2)), r"\+", "%2B"))
-    # Spark escapes a partition folder's name once more than the sender did.
-    in_parts = F.url_decode(F.url_decode(F.regexp_extract(below, "^file_name=([^/]*)/", 1)))
-    return (
-        F.when(below.startswith("file_name=__HIVE_DEFAULT_PARTITION__/"), "")
-        .when(below.rlike("^file_name=[^/]*/"), in_parts)
-        .otherwise(below)
-    )
+    escaped = F.regexp_extract(below, _FOLDER_OF_PARTS, 1)
+    unescaped = F.url_decode(F.translate(escaped, "~", "%"))
+    return F.when(below.rlike(_FOLDER_OF_PARTS), unescaped).otherwise(below)
 
 
 def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
@@ -258,5 +264,7 @@ def _split(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """A field without its enclosing quotes and with doubled ones halved; others are unchanged."""
-    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1)
+    after = F.regexp_replace(field, rf'\A"{_INSIDE_QUOTES}"?', "")
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -52,9 +52,9 @@ FAULTY_COLUMNS = {
 }
 
 
-def odd_tables():
-    """The rows of each of the four tables, the same on every call."""
-    random = Random(7)
+def odd_tables(seed=7):
+    """The rows of each of the four tables, always the same for a seed."""
+    random = Random(seed)
     return {
         "raw_sales": _sales(random),
         "extract_rows": _records(random),
@@ -161,5 +161,6 @@ def _csv_lines():
         *archived("partial.csv", HEADER.replace("STATUS", "STATUS "), csv_line(512)),
         *archived("header only.csv", HEADER),
         *archived("blank.csv", "", " "),
+        *archived(f"~*[{'é' * 30}]?.csv", HEADER, csv_line(514)),
         *archived("", HEADER, csv_line(513)),
     ]

@@ -42,6 +42,18 @@ def test_written_files_are_read_back_in_order_however_they_are_split(spark, tmp_
         assert records.select("row_id").distinct().count() == len(expected)
 
 
+def test_any_mix_of_quotes_is_split_as_the_standard_library_does(spark, tmp_path):
+    random = Random(4)
+    lines = ["".join(random.choices('"",,,a \\', k=random.randint(4, 30))) for _ in range(2000)]
+    write_csv(tmp_path / "a.csv", HEADER, *lines)
+    expected = []
+    for line_no, line in enumerate(lines, start=2):
+        fields = [field or None for field in next(csv.reader([line]))]
+        if line.strip() and line.count('"') % 2 == 0 and len(fields) <= 12:
+            expected.append((line_no, *fields, *[None] * (12 - len(fields))))
+    assert tuples(read_csv_folder(spark, str(tmp_path)).records, "line_no", *FIELDS) == expected
+
+
 def test_damage_is_kept_aside_and_counted(spark, tmp_path):
     broken, too_long = csv_line(2, country='"Vel'), csv_line(3) + ",x"
     write_csv(tmp_path / "good.csv", "", HEADER, csv_line(1), broken, " ", too_long, "4,1", HEADER)
