@@ -27,6 +27,16 @@ STAGED_LOADS = {
     "batches": staged_loads.load_batches,
 }
 MARTS = {marts.ORDERS: marts.build_order_mart, marts.CUSTOMERS: marts.build_customer_mart}
+OUTPUT_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+    "json": {"ignoreNullFields": False},
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -156,7 +166,8 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             sub.add_argument(path)
         sub.add_argument("--rows", type=int, default=50, help="how many result rows to print")
-        sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        sub.add_argument("--output", help="a new folder for the whole result")
+        sub.add_argument("--format", choices=OUTPUT_OPTIONS, default="parquet")
         return sub
 
     start = add("create", _create, "table").add_mutually_exclusive_group()
@@ -212,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.command(spark, args)
         if args.output:
-            result.write.parquet(args.output)
+            result.write.save(args.output, args.format, **OUTPUT_OPTIONS[args.format])
         else:
             result.show(args.rows, truncate=False)
     except (OSError, MissingColumnsError, ConcurrentChangeError, AnalysisException) as error:

@@ -67,7 +67,6 @@ FREE_FORMS = {
     "dotted_day_first": _anywhere(rf"{_DAY}\. ?{_MONTH}\. ?{_YEAR}", "dmy"),
     "month_day_year": _anywhere(rf"{_MONTH}{_GAP}{_DAY}{_GAP}{_YEAR}", "mdy"),
     "day_month_year": _anywhere(rf"{_DAY}{_GAP}{_MONTH}{_GAP}{_YEAR}", "dmy"),
-    "year_day_month": _anywhere(rf"{_YEAR}{_GAP}{_DAY}{_GAP}{_MONTH}", "ydm"),
     "compact_timestamp": _anywhere(rf"{_YEAR}(\d\d)(\d\d)(?:\d{{6}})?", "ymd"),
     "month_name_short_year": _anywhere(rf"{_DAY}{_GAP}{_SPELLED_MONTH}{_GAP}(\d\d)", "dmy", "20"),
     "month_first_short_year": _anywhere(rf"{_MONTH}[/-]{_DAY}[/-](\d\d)", "mdy", "20"),

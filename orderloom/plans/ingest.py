@@ -17,7 +17,7 @@ from orderloom.operators.cleaning import as_order_lines, duplicate_lines, judge_
 from orderloom.operators.measures import as_columns, count_rows
 from orderloom.plans.publishing import publish_reports
 from orderloom.plans.reports import table_profile
-from orderloom.schema import KEY, SALES
+from orderloom.schema import BUSINESS_COLUMNS, KEY, SALES
 from orderloom.session import materialize, run_together, scratch_folder, temporary_table
 from orderloom.sources.csv_archive import restore_to_scratch
 from orderloom.sources.csv_files import CsvDelivery, check_files, read_csv_folder
@@ -61,12 +61,13 @@ def load_records(change: SalesChange, records: DataFrame) -> LoadCounts:
     judged = judge_records(records).withColumn(
         "rejected", F.when(F.isnotnull("reject_reason"), original)
     )
-    with temporary_table(as_order_lines(judged, ["row_id", "rejected"])) as lines:
+    origin = [name for name in ("file_name", "line_no") if name in records.columns]
+    with temporary_table(as_order_lines(judged, ["row_id", *origin, "rejected"])) as lines:
         is_valid = F.isnull("rejected.reject_reason")
         valid = lines.where(is_valid).drop("rejected")
         inserted, duplicates, _ = run_together(
             change.spark,
-            lambda: change.insert_new(valid, ["row_id"]),
+            lambda: change.insert_new(valid.select(*BUSINESS_COLUMNS, "row_id"), ["row_id"]),
             lambda: change.set_aside(DUPLICATE_LINES, duplicate_lines(valid)),
             lambda: change.set_aside(REJECTED_RECORDS, lines.where(~is_valid).select("rejected.*")),
         )
@@ -123,12 +124,12 @@ def load_increments(table: SalesTable, records: DataFrame) -> DataFrame:
     A delivery is a ``file_name`` with its ``received_at``. Each run commits the deliveries that
     it took together with their rows, so one that turns up late is still loaded, exactly once.
     """
-    received = records.select(*DELIVERY).distinct()
-    loaded = table.store.snapshot().read_or_empty(LOADED_DELIVERIES, like=received)
-    pending = materialize(received.join(loaded, DELIVERY, "left_anti"))
-    months = pending.groupBy(month_of(F.col("received_at").cast("date")))
-    for month, files in sorted(months.agg(F.count_distinct("file_name")).collect()):
-        received = F.col("received_at")
+    deliveries = records.select(*DELIVERY).distinct()
+    loaded = table.store.snapshot().read_or_empty(LOADED_DELIVERIES, like=deliveries)
+    pending = materialize(deliveries.join(loaded, DELIVERY, "left_anti"))
+    received = F.col("received_at")
+    months = pending.groupBy(month_of(received.cast("date"))).agg(F.count_distinct("file_name"))
+    for month, files in sorted(months.collect()):
         in_month = (received >= month) & (received < F.add_months(F.lit(month), 1))
         with table.change() as change:
             counts = _load_deliveries(change, records.where(in_month), pending.where(in_month))

@@ -1,5 +1,7 @@
 """Product analytics: importance, returns, filing history, and what moves a line's revenue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from orderloom.functions.money import MONEY, percentage, ratio, sum_amount, sum_
 from orderloom.functions.text import is_known
 from orderloom.operators.running import running_totals
 from orderloom.session import materialize
-from orderloom.sources.datasets import read_sales
+from orderloom.sources.datasets import AS_OF, read_sales
 
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -87,34 +89,40 @@ def product_line_history(sales: DataFrame) -> DataFrame:
     )
 
 
-def price_volume_mix(sales: DataFrame) -> DataFrame:
+def price_volume_mix(sales: DataFrame, as_of: date) -> DataFrame:
     """Split each product line's change in revenue since the year before by its causes.
 
     For the products sold in both years, ``volume_effect`` is what more or fewer units would have
     brought at the old prices and mix, ``mix_effect`` comes from the shift between products, and
     ``price_effect`` from new prices. ``range_effect`` is the revenue of products gained less that
     of products lost. The four add up to the change. Only lines with units and an amount count.
+    The year of ``as_of`` is compared with the same part of the year before.
     """
+    year = F.year("order_date")
+    comparable = F.col("order_date") <= F.add_months(F.lit(as_of), -12)
     yearly = (
         sales.where("quantity > 0 AND total_amount IS NOT NULL")
-        .groupBy("product_line", "product_code", F.year("order_date").alias("year"))
+        .where(F.col("order_date") <= as_of)
+        .groupBy("product_line", "product_code", year.alias("year"), comparable.alias("comparable"))
         .agg(F.sum("quantity").alias("units"), sum_amount("total_amount").alias("revenue"))
     )
     side_by_side = (
         yearly.withColumn("years_on", F.explode(F.lit([0, 1])))
+        .where("years_on = 0 OR comparable")
         .groupBy("product_line", "product_code", F.expr("year + years_on AS sales_year"))
         .agg(
-            F.expr("max(units) FILTER (WHERE years_on = 0) AS units"),
-            F.expr("max(units) FILTER (WHERE years_on = 1) AS old_units"),
-            F.expr("max(revenue) FILTER (WHERE years_on = 0) AS revenue"),
-            F.expr("max(revenue) FILTER (WHERE years_on = 1) AS old_revenue"),
+            F.expr("sum(units) FILTER (WHERE years_on = 0) AS units"),
+            F.expr("sum(units) FILTER (WHERE years_on = 1) AS old_units"),
+            F.expr("sum(revenue) FILTER (WHERE years_on = 0) AS revenue"),
+            F.expr("sum(revenue) FILTER (WHERE years_on = 1) AS old_revenue"),
         )
     )
     in_both = F.isnotnull("units") & F.isnotnull("old_units")
     units, old_units = (F.sum(F.when(in_both, F.col(name))) for name in ("units", "old_units"))
     new, old = (sum_or_zero(F.when(in_both, F.col(name))) for name in ("revenue", "old_revenue"))
     at_old_mix = F.zeroifnull(ratio(old * units, old_units))
-    at_old_prices = sum_or_zero(ratio(F.col("old_revenue") * F.col("units"), "old_units"))
+    # A slipped price times many units can outgrow 64-bit cents, so this sum stays decimal.
+    at_old_prices = F.zeroifnull(F.sum(ratio(F.col("old_revenue") * F.col("units"), "old_units")))
     columns = {
         "previous_revenue": sum_or_zero("old_revenue"),
         "volume_effect": at_old_mix - old,
@@ -143,6 +151,6 @@ def run_product_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_line_history(read_sales(spark, data_dir))
 
 
-def run_price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_volume_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Explain each product line's yearly revenue change by volume, mix, price and range."""
-    return price_volume_mix(read_sales(spark, data_dir))
+    return price_volume_mix(read_sales(spark, data_dir), as_of)

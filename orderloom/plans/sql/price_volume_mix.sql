@@ -1,9 +1,17 @@
 -- Amounts are in whole cents until the end; 2a // b - a // b is a / b, halves away from zero.
-WITH yearly AS (
+WITH sold AS (FROM raw_sales WHERE quantity > 0 AND total_amount IS NOT NULL),
+yearly AS (
     SELECT product_line, product_code, year(order_date)::INT AS sales_year,
            sum(quantity) AS units, (sum(total_amount) * 100)::HUGEINT AS cents
-    FROM raw_sales
-    WHERE quantity > 0 AND total_amount IS NOT NULL
+    FROM sold
+    WHERE order_date <= DATE '2024-06-30'
+    GROUP BY ALL
+),
+earlier AS (
+    SELECT product_line, product_code, year(order_date)::INT AS sales_year,
+           sum(quantity) AS units, (sum(total_amount) * 100)::HUGEINT AS cents
+    FROM sold
+    WHERE order_date <= DATE '2023-06-30'
     GROUP BY ALL
 ),
 lines AS (
@@ -20,7 +28,7 @@ lines AS (
            ifnull(sum(2 * o.cents * n.units // o.units - o.cents * n.units // o.units), 0)
                AS at_old_prices
     FROM yearly AS n
-    FULL JOIN yearly AS o
+    FULL JOIN earlier AS o
            ON n.product_line IS NOT DISTINCT FROM o.product_line
           AND n.product_code = o.product_code AND n.sales_year = o.sales_year + 1
     GROUP BY 1, 2

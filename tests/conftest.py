@@ -30,8 +30,6 @@ def spark(tmp_path_factory):
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,7 @@
 """The command line, from CSV files to stored reports."""
 
+import csv
+
 import pytest
 
 from orderloom.cli import main
@@ -58,9 +60,14 @@ def test_streaming_an_inbox(spark, run, tmp_path):
     assert run("stream", tmp_path / "inbox", tmp_path / "table")[0]["total_records"] == "2"
 
 
-def test_a_job_can_write_its_whole_result(spark, data_dirs, tmp_path):
-    assert main(["run", "top_products", data_dirs["odd"], "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+def test_a_result_can_be_written_as_csv(spark, tmp_path):
+    name = ' O"Hara, Sons '
+    data = write_data_dir(tmp_path / "data", raw_sales=[sale(1, customer_name=name)])
+    output = tmp_path / "out"
+    assert main(["run", "top_customers", data, "--output", str(output), "--format", "csv"]) == 0
+    (written,) = output.glob("*.csv")
+    rows = csv.DictReader(written.read_text().splitlines())
+    assert [row["customer_name"] for row in rows] == [name]
 
 
 def test_mistakes_end_with_a_message(run, tmp_path, capsys):

@@ -50,7 +50,6 @@ GUESSED = {
     "2003.02.24 10:30": "year_month_day",
     "2-24-2003 1:30 PM": "month_day_year",
     "24/2/2003 0:00": "day_month_year",
-    "2003-24-02": "year_day_month",
     "20030224103000": "compact_timestamp",
     "24/2/03": "day_first_short_year",
     "37676": "day_serial",
@@ -87,7 +86,7 @@ def test_free_forms_are_guessed_with_their_reading(spark):
 
 
 def test_texts_without_a_real_day_are_not_guessed(spark):
-    texts = [None, "now", "11:45", "2024", "2/30/2024", "13/13/2024"]
+    texts = [None, "now", "11:45", "2024", "2/30/2024", "13/13/2024", "2024-13-01"]
     assert evaluate(spark, guess_date, texts) == [None] * len(texts)
 
 

@@ -94,8 +94,12 @@ def test_a_revenue_change_is_split_by_its_causes(spark):
 
     before = [sold(2022, "cheap", 10, 1), sold(2022, "dear", 10, 3), sold(2022, "old", 1, 7)]
     after = [sold(2023, "cheap", 10, 2), sold(2023, "dear", 30, 3), sold(2023, "new", 1, 5)]
-    split = price_volume_mix(sales(spark, *before, *after)).where("sales_year = 2023")
-    assert tuples(split) == [("Lighting", 2023, 47, 40, 20, 10, -2, 115)]
+    too_late = [{"order_date": "2022-07-01"}, {"order_date": "2023-07-01"}]
+    split = price_volume_mix(sales(spark, *before, *after, *too_late), as_of=date(2023, 6, 30))
+    assert tuples(split) == [
+        ("Lighting", 2022, 0, 0, 0, 0, 57, 57),
+        ("Lighting", 2023, 47, 40, 20, 10, -2, 115),
+    ]
 
 
 def test_unfinished_waits_count_for_as_long_as_they_lasted(spark):

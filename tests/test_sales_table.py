@@ -208,8 +208,9 @@ def test_ingest_keeps_everything_that_it_does_not_load(spark, monthly, tmp_path,
     assert tuples(side(ingest.REJECTED_RECORDS), "line_no", "sales", "reject_reason") == [
         (4, "-1", "out_of_range")
     ]
-    assert tuples(side(ingest.DUPLICATE_LINES), "status", "reject_reason", "kept_row_id") == [
-        ("Returned", "duplicate", 3)
+    duplicates = side(ingest.DUPLICATE_LINES)
+    assert tuples(duplicates, "file_name", "line_no", "status", "reject_reason", "kept_row_id") == [
+        ("b.csv", 2, "Returned", "duplicate", 3)
     ]
     assert tuples(side(ingest.MALFORMED_LINES), "file_name", "line") == [("a.csv", '"')]
     assert tuples(side(ingest.FILE_LOG).where("NOT loadable"), "file_name") == [("c.csv",)]
