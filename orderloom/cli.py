@@ -158,6 +158,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Sales analytics on Spark.")
+    parser.add_argument("--spark-log-level", default="ERROR", help="such as WARN or INFO")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:
@@ -219,7 +220,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    settings = {"spark.log.level": args.spark_log_level}
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     try:
         result = args.command(spark, args)
         if args.output:

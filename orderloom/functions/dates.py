@@ -4,6 +4,7 @@ Each way to write a date is a pattern for the whole text. So nothing depends on
 the session's time zone, and a bare number is never mistaken for a year.
 """
 
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -143,7 +144,9 @@ def _read(text: Column, *forms: DateForm) -> Column:
     written = F.regexp_replace(text, rf"\A(?: *+(?:{choices}) *+\z|(?s:.*))", layout)
     if _MONTH_NAME in choices:
         parts = F.split(written, "-")
-        month = F.find_in_set(F.lower(parts[1]), F.lit(",".join(MONTH_NAMES)))
+        # lower() would make each executor load Unicode tables first, which takes seconds.
+        name = F.translate(parts[1], ascii_uppercase, ascii_lowercase)
+        month = F.find_in_set(name, F.lit(",".join(MONTH_NAMES)))
         written = F.concat_ws("-", parts[0], month, parts[2])
     return written.try_cast("date")
 

@@ -32,7 +32,11 @@ def monthly_price_index(sales: DataFrame, base_month: date) -> DataFrame:
 
 
 def _month_equations(priced: DataFrame) -> pa.Table:
-    """The normal equations: the ``weight`` of month ``other`` in that of ``month``, and targets."""
+    """The normal equations: the ``weight`` of month ``other`` in that of ``month``, and targets.
+
+    The calendar bounds both a product's list of months and the result, however many lines there
+    are. Each task turns its products into their share of the equations with one matrix product.
+    """
 
     # Defined here so that it travels to the executors by value.
     def add_up(products: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     """
     # The texts look small to Spark, but each becomes dozens of rows.
     blanks = (
-        texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+        texts.repartition(shuffle_partitions(texts.sparkSession))
         .select("text", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("at"))
         .select("text", "at", F.explode(F.lit([0, 1])).alias("replaced"))
         .where("at + replaced <= length(text)")

@@ -1,14 +1,18 @@
-"""Telling the groups that fit in a task from the few that don't."""
+"""Keeping tasks even: when a group is too large for one, or an input too small for many."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.session import materialize
 
 # The most rows of one group that a plain window is given.
 LARGE_GROUP = 20_000
+# With more rows per core than this, file splits keep all cores busy by themselves.
+FEW_ROWS_PER_CORE = 500_000
+# Fewer rows than this aren't worth a task of their own.
+FEWEST_ROWS_PER_TASK = 10_000
 
 
 def split_large_groups(
@@ -25,3 +29,16 @@ def split_large_groups(
         return rows, None
     columns = rows.columns
     return rows.join(large, list(keys), "left_anti").select(columns), rows.join(large, list(keys))
+
+
+def spread_if_few(rows: DataFrame, row_count: int, *together: Column | str) -> DataFrame:
+    """Deal rows out to the cores before costly row-by-row work, unless there are very many.
+
+    A modest input lies in a few file splits of uneven size, and most cores would wait for the
+    largest. A large one is never shuffled. Rows that agree in ``together`` stay in one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, row_count // FEWEST_ROWS_PER_TASK)
+    if tasks < 2 or row_count > cores * FEW_ROWS_PER_CORE:
+        return rows
+    return rows.repartition(tasks, *together)

@@ -6,6 +6,7 @@ none of them, and running it again is all the recovery that is needed.
 
 import logging
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from orderloom.functions.dates import month_of, sales_month
 from orderloom.functions.money import sum_amount
 from orderloom.operators.cleaning import as_order_lines, duplicate_lines, judge_records
 from orderloom.operators.measures import as_columns, count_rows
+from orderloom.operators.skew import spread_if_few
 from orderloom.plans.publishing import publish_reports
 from orderloom.plans.reports import table_profile
 from orderloom.schema import BUSINESS_COLUMNS, KEY, SALES
@@ -124,30 +126,30 @@ def load_increments(table: SalesTable, records: DataFrame) -> DataFrame:
     A delivery is a ``file_name`` with its ``received_at``. Each run commits the deliveries that
     it took together with their rows, so one that turns up late is still loaded, exactly once.
     """
-    deliveries = records.select(*DELIVERY).distinct()
+    deliveries = records.groupBy(*DELIVERY).agg(F.count("*").alias("records"))
     loaded = table.store.snapshot().read_or_empty(LOADED_DELIVERIES, like=deliveries)
     pending = materialize(deliveries.join(loaded, DELIVERY, "left_anti"))
     received = F.col("received_at")
-    months = pending.groupBy(month_of(received.cast("date"))).agg(F.count_distinct("file_name"))
-    for month, files in sorted(months.collect()):
+    months = pending.groupBy(month_of(received.cast("date"))).agg(
+        F.count_distinct("file_name"), F.sum("records")
+    )
+    for month, files, record_count in sorted(months.collect()):
         in_month = (received >= month) & (received < F.add_months(F.lit(month), 1))
+        taken = pending.where(in_month)
+        new_records = records.where(in_month).join(taken, DELIVERY, "left_semi")
+        new_records = spread_if_few(new_records, record_count, F.shiftright("row_id", 10))
         with table.change() as change:
-            counts = _load_deliveries(change, records.where(in_month), pending.where(in_month))
+            counts, _ = run_together(
+                table.spark,
+                partial(load_records, change, new_records),
+                partial(change.append, LOADED_DELIVERIES, taken),
+            )
             _log_run(change, month, files, counts)
     no_runs = table.spark.createDataFrame([], RUN_LOG_SCHEMA)
     runs = table.store.snapshot().read_or_empty(RUN_LOG, like=no_runs)
     return runs.orderBy("total_rows_after", "run_month")
 
 
-def _load_deliveries(change: SalesChange, records: DataFrame, deliveries: DataFrame) -> LoadCounts:
-    counts, _ = run_together(
-        change.spark,
-        lambda: load_records(change, records.join(deliveries, DELIVERY, "left_semi")),
-        lambda: change.append(LOADED_DELIVERIES, deliveries),
-    )
-    return counts
-
-
 def _log_run(change: SalesChange, month: date, files: int, counts: LoadCounts) -> None:
     run = change.read(SALES).agg(
         F.lit(month).alias("run_month"),

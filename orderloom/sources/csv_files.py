@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderloom.functions.text import replace_missing
+from orderloom.operators.skew import spread_if_few
 from orderloom.schema import FIELDS
 from orderloom.session import materialize
 from orderloom.sources import filesystem
@@ -69,6 +70,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> CsvDelivery:
     try:
         lines = _text_lines(spark, folder)
         layouts = materialize(_layouts(lines, _file_name(spark, folder)))
+        (line_count,) = layouts.agg(F.zeroifnull(F.sum("part_lines"))).first()
+        lines = spread_if_few(lines, line_count, F.shiftright("place", 8))
         parsed = materialize(_parse(lines.join(layouts, "part")))
     except (Py4JJavaError, PySparkException) as error:
         raise CsvReadError(f"the CSV files at {folder} can't be read: {error}") from error
@@ -143,7 +146,7 @@ def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
     columns = F.transform(needed, lambda name: F.array_position("names", name).cast("int") - 1)
     return (
         lines.groupBy("part")
-        .agg(first_filled.alias("first_filled"))
+        .agg(first_filled.alias("first_filled"), F.count("*").alias("part_lines"))
         .withColumn("file_name", file_name)
         .withColumns(
             {
@@ -155,6 +158,7 @@ def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
         .select(
             "part",
             "part_no",
+            "part_lines",
             "file_name",
             F.col("header.place").alias("header_place"),
             F.size("names").alias("width"),

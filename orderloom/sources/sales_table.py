@@ -243,10 +243,12 @@ class SalesChange(Transaction):
 
     def _folders_holding(self, keys: DataFrame) -> list[str]:
         """The folders with a row of one of the keys; attached files count as one folder."""
+        folders = self.folders(SALES)
+        if len(folders) == 1:
+            return [] if keys.isEmpty() else folders
         stored = self.read(SALES).select(*keys.columns, _own_folder().alias("folder"))
         holders = stored.join(keys, keys.columns, "left_semi").select("folder").distinct()
         found = {row.folder for row in holders.collect()}
-        folders = self.folders(SALES)
         found_attached = not found.issubset(folders)
         return [
             folder

@@ -15,7 +15,7 @@ from orderloom.operators.itemsets import Baskets
 from orderloom.operators.linking import connected_components, one_edit_links
 from orderloom.operators.running import order_statistics, place_at, running_totals, with_places
 from orderloom.operators.sequences import collapse_runs, nearest_donor
-from orderloom.operators.skew import split_large_groups
+from orderloom.operators.skew import split_large_groups, spread_if_few
 from orderloom.plans.anomalies import unit_price_outliers
 from orderloom.sources.datasets import read_sales
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings, table_of, tuples
@@ -54,6 +54,14 @@ def test_large_groups_are_split_off(spark):
     assert split_large_groups(rows, ["key"], limit=300)[1] is None
 
 
+def test_only_modest_inputs_are_spread(spark):
+    rows = spark.range(100, numPartitions=1)
+    tasks = min(4, spark.sparkContext.defaultParallelism)
+    assert spread_if_few(rows, 40_000, "id").rdd.getNumPartitions() == tasks
+    assert spread_if_few(rows, 100, "id") is rows
+    assert spread_if_few(rows, 10**12, "id") is rows
+
+
 def test_running_totals_and_places(spark):
     values = Random(2).choices(range(-5, 9), k=300)
     rows, groups = events(spark, values)
