@@ -6,7 +6,6 @@ are large and never change, so each is built once.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from orderloom.schema import (
     TEXT_LIMITS,
     require_columns,
 )
+from orderloom.session import built_once
 
 # The rules that a single record can break, in the order in which they are applied.
 RECORD_RULES = ["invalid_date", "missing_critical", "bad_number", "out_of_range", "too_long"]
@@ -34,13 +34,13 @@ CRITICAL_FIELDS = [field for field in FIELDS if field in (*NUMBER_FIELDS, "produ
 OPTIONAL_FIELDS = [field for field, column in FIELD_COLUMNS.items() if column in DEFAULTS]
 
 
-@cache
+@built_once
 def date_columns() -> dict[str, Column]:
     """The order date of a record, null if it can't be read."""
     return {"order_date": _compiled_apart(parse_date(F.col("orderdate")))}
 
 
-@cache
+@built_once
 def number_columns() -> dict[str, Column]:
     """The five numbers of a record, each null if it can't be read."""
     numbers = {
@@ -53,7 +53,7 @@ def number_columns() -> dict[str, Column]:
     return {name: _compiled_apart(number) for name, number in numbers.items()}
 
 
-@cache
+@built_once
 def optional_text_columns() -> dict[str, Column]:
     """The five optional texts of a record, with defaults in place of missing ones."""
     return {
@@ -127,8 +127,8 @@ def _faults() -> Iterator[tuple[str, str, Column]]:
     unread = {field: F.isnull(FIELD_COLUMNS[field]) for field in NUMBER_FIELDS}
     yield "invalid_date", "orderdate", F.isnull("order_date")
     for field in CRITICAL_FIELDS:
-        missing = is_missing(F.col(field))
-        yield "missing_critical", field, unread[field] & missing if field in unread else missing
+        # A number that could be read isn't missing, which spares looking it up among the tokens.
+        yield "missing_critical", field, unread.get(field, F.lit(True)) & is_missing(F.col(field))
     for field in NUMBER_FIELDS:
         yield "bad_number", field, unread[field]
     yield "out_of_range", "quantityordered", F.col("quantity") <= 0
@@ -139,7 +139,7 @@ def _faults() -> Iterator[tuple[str, str, Column]]:
             yield "too_long", field, is_longer(F.col(field), TEXT_LIMITS[column])
 
 
-@cache
+@built_once
 def _first_fault() -> Column:
     first = F.when(F.lit(False), None)
     for rule, field, broken in _faults():

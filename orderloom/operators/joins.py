@@ -8,8 +8,19 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.measures import Extent, extents
 
-# The most rows of fixed-width keys that are ever broadcast on purpose: about 30 MB.
+# The most offered keys that are broadcast to spare the stored ones a shuffle: about 30 MB.
 BROADCAST_KEY_LIMIT = 500_000
+# The most short rows that are broadcast to spare a whole input a shuffle: at most about 400 MB.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has at most ``BROADCAST_ROW_LIMIT`` of them.
+
+    Spark gives up at 10 MB by itself, which is too early where the other side is enormous. A
+    larger table is joined by a shuffle.
+    """
+    return F.broadcast(table) if row_count <= BROADCAST_ROW_LIMIT else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

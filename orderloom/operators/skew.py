@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import broadcast_if_few
 from orderloom.session import materialize
 
 # The most rows of one group that a plain window is given.
@@ -25,9 +26,10 @@ def split_large_groups(
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
     large = materialize(sizes.where(F.col("group_size") > limit))
-    if large.isEmpty():
+    group_count = large.count()
+    if not group_count:
         return rows, None
-    columns = rows.columns
+    large, columns = broadcast_if_few(large, group_count), rows.columns
     return rows.join(large, list(keys), "left_anti").select(columns), rows.join(large, list(keys))
 
 

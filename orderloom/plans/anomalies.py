@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import MONEY, cents
+from orderloom.operators.joins import broadcast_if_few
 from orderloom.operators.running import order_statistics
 from orderloom.operators.skew import LARGE_GROUP, split_large_groups
 from orderloom.session import materialize
@@ -72,7 +73,8 @@ def unit_price_outliers(
         {"size": F.count("*").over(product), "median": F.median("cents").over(product)}
     ).withColumn("deviation", F.median(_distance()).over(product))
     if large is not None:
-        large = large.join(_usual_prices(large), "product_code")
+        usual = _usual_prices(large)
+        large = large.join(broadcast_if_few(usual, usual.count()), "product_code")
         lines = lines.unionByName(large.select(lines.columns))
     is_judged = (F.col("size") >= min_lines) & (F.col("deviation") > 0)
     return lines.where(is_judged & (_distance() > F.col("deviation") * deviations)).selectExpr(

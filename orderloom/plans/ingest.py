@@ -5,6 +5,7 @@ none of them, and running it again is all the recovery that is needed.
 """
 
 import logging
+from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -212,8 +213,9 @@ def run_resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFra
     """A recovery drill: stop a load once it has written, run it twice more, and audit the table."""
     table, records = scratch_copy(spark, data_dir), read_extract(spark, data_dir)
     last_old_id = table.last_id()
-    never_committed = table.change()
-    load_records(never_committed, records)
+    with suppress(InterruptedError), table.change() as change:
+        load_records(change, records)
+        raise InterruptedError("the rows are written, but the load stops before its commit")
     for _ in range(2):
         with table.change() as change:
             load_records(change, records)

@@ -8,8 +8,10 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources import filesystem
@@ -28,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Built = TypeVar("Built")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -80,6 +84,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Cache large column expressions, which live in the JVM, for as long as Spark runs."""
+    cached = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: cached(SparkContext.getOrCreate()))
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -13,7 +13,6 @@ A very large file can be delivered in parts, as a subfolder ``file_name=<its esc
 parts are read as one, with the header only at the start, ordered by name and shorter names first.
 """
 
-from functools import cache
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -23,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderloom.functions.text import replace_missing
+from orderloom.operators.joins import broadcast_if_few
 from orderloom.operators.skew import spread_if_few
 from orderloom.schema import FIELDS
-from orderloom.session import materialize
+from orderloom.session import built_once, materialize
 from orderloom.sources import filesystem
 
 HEADER_NAMES = [field.upper() for field in FIELDS]
@@ -70,9 +70,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> CsvDelivery:
     try:
         lines = _text_lines(spark, folder)
         layouts = materialize(_layouts(lines, _file_name(spark, folder)))
-        (line_count,) = layouts.agg(F.zeroifnull(F.sum("part_lines"))).first()
-        lines = spread_if_few(lines, line_count, F.shiftright("place", 8))
-        parsed = materialize(_parse(lines.join(layouts, "part")))
+        parsed = materialize(_parse(_with_layouts(lines, layouts)))
     except (Py4JJavaError, PySparkException) as error:
         raise CsvReadError(f"the CSV files at {folder} can't be read: {error}") from error
     body = _number_lines(parsed).where("is_filled AND line_no > header_line_no")
@@ -93,7 +91,7 @@ def check_files(archive: DataFrame) -> DataFrame:
         "file_name AS part", "0 AS split", "line_no AS place", "string(line_bytes) AS raw"
     )
     layouts = materialize(_layouts(lines, F.col("part")))
-    body = lines.join(layouts, "part").where(f"{_IS_FILLED} AND place > header_place")
+    body = _with_layouts(lines, layouts).where(f"{_IS_FILLED} AND place > header_place")
     return _file_report(layouts, _parse(body))
 
 
@@ -169,6 +167,12 @@ def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
     )
 
 
+def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    parts, line_count = layouts.agg(F.count("*"), F.zeroifnull(F.sum("part_lines"))).first()
+    lines = spread_if_few(lines, line_count, "part", F.shiftright("place", 8))
+    return lines.join(broadcast_if_few(layouts, parts), "part")
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     """Each line's needed fields and, if it is malformed, its text and the ``reason``.
 
@@ -198,7 +202,7 @@ def _parse(lines: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _needed_fields() -> dict[str, Column]:
     return {
         field: replace_missing(_unquote(F.get("fields", F.col("columns")[index])), None)
@@ -218,7 +222,7 @@ def _number_lines(parsed: DataFrame) -> DataFrame:
         earlier = splits.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")
 
-    shifts = (
+    shifts = materialize(
         parsed.groupBy(*split)
         .agg(
             F.count("*").alias("lines"),
@@ -228,7 +232,7 @@ def _number_lines(parsed: DataFrame) -> DataFrame:
         .withColumns({"row_shift": shift(Window.partitionBy()), "line_shift": shift(file)})
         .withColumn("header_line_no", F.min(F.expr("first_filled + line_shift")).over(file))
     )
-    return parsed.join(materialize(shifts), split).selectExpr(
+    return parsed.join(broadcast_if_few(shifts, shifts.count()), split).selectExpr(
         "*", "place + row_shift AS row_id", "place + line_shift AS line_no"
     )
 

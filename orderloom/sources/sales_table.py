@@ -266,10 +266,10 @@ def read_months(snapshot: Snapshot, months: Sequence[date]) -> DataFrame:
     """The sales of some calendar months, each given by its first day."""
     wanted = {None, *months}
     folders = [folder for folder, month in _folder_months(snapshot).items() if month in wanted]
-    return snapshot.read(SALES, folders).where(
-        (F.col("order_date") >= min(months, default=date.max))
-        & month_of("order_date").isin(list(months))
-    )
+    first, last = min(months, default=None), max(months, default=None)
+    # Unlike the list of months, their span is pushed down to the scan.
+    in_span = F.col("order_date").between(first, F.last_day(F.lit(last)))
+    return snapshot.read(SALES, folders).where(in_span & month_of("order_date").isin(list(months)))
 
 
 def _declaration(snapshot: Snapshot) -> dict:

@@ -192,12 +192,14 @@ class Store:
         They can be archived or removed while no job is running and no earlier version is wanted.
         """
         latest = self.snapshot()
+        if not latest.version:
+            raise FileNotFoundError(f"there are no tables at {self.location}")
         listed = (folder for name in latest.names() for folder in latest.folders(name))
         needed = {tuple(folder.split("/")[:2]) for folder in listed}
         return [
             latest.path(f"{name}/{write}")
             for name in filesystem.subfolders(self.spark, self.location)
-            if latest.version and not name.startswith("_")
+            if not name.startswith("_")
             for write in filesystem.subfolders(self.spark, latest.path(name))
             if _is_write_id(write) and (name, write) not in needed
         ]

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from orderloom.functions.text import MISSING_TOKENS
-from orderloom.operators import skew
+from orderloom.operators import joins, skew
 from orderloom.schema import FIELDS
 from orderloom.sources.csv_archive import restore_csv_files
 from orderloom.sources.csv_files import HEADER_NAMES, CsvReadError, read_csv_folder
@@ -24,11 +24,13 @@ from tests.support import (
 )
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 10_000], ids=["shuffled", "in_place"])
+@pytest.mark.parametrize("shuffled", [False, True])
 def test_written_files_are_read_back_in_order_however_they_are_split(
-    spark, tmp_path, monkeypatch, rows_per_task
+    spark, tmp_path, monkeypatch, shuffled
 ):
-    monkeypatch.setattr(skew, "FEWEST_ROWS_PER_TASK", rows_per_task)
+    if shuffled:
+        monkeypatch.setattr(skew, "FEWEST_ROWS_PER_TASK", 10)
+        monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
     random, expected = Random(3), []
     for name, quoting in [("B.csv", csv.QUOTE_ALL), ("a.csv", csv.QUOTE_MINIMAL)]:
         header = random.sample([*HEADER_NAMES, "REMARKS"], 13)
