@@ -1,10 +1,13 @@
 """Grouping near-equal texts without comparing them pair by pair."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.session import materialize, shuffle_partitions
+from orderloom.session import materialize, shuffle_partitions, temporary_table
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -32,28 +35,38 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return shared.select(least.alias("a"), F.col("text").alias("b")).where("a <> b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame,
+    few_links: int = 0,
+    finish: Callable[[DataFrame], DataFrame] = lambda none: none.toDF("node", "component"),
+) -> DataFrame:
     """Each ``node`` of the links ``(a, b)`` with its ``component``, named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the least hash. Each step shrinks every component by a constant factor on
-    average, so even a long chain takes a logarithmic number of steps.
+    average, so even a long chain takes a logarithmic number of steps. A caller can save the last
+    steps with a function that will ``finish`` a graph of at most ``few_links``.
     """
-    merges = []
-    while not (links := materialize(_simplified(links))).isEmpty():
-        merge = _least_neighbours(links, seed=len(merges))
-        merges.append(merge)
-        for end, other_end in (("a", "b"), ("b", "a")):
-            links = lookup(links, merge.withColumnRenamed("node", end), [end]).select(
-                F.col("component").alias(end), other_end
+    with ExitStack() as steps:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return steps.enter_context(temporary_table(rows))
+
+        merges = []
+        while (links := keep(_simplified(links))).count() > few_links:
+            merge = _least_neighbours(links, seed=len(merges))
+            merges.append(merge)
+            for end, other_end in (("a", "b"), ("b", "a")):
+                links = lookup(links, merge.withColumnRenamed("node", end), [end]).select(
+                    F.col("component").alias(end), other_end
+                )
+        components = finish(links)
+        for merge in reversed(merges):
+            later = components.selectExpr("node AS component", "component AS merged_into")
+            components = lookup(merge, later, ["component"], "left").selectExpr(
+                "node", "coalesce(merged_into, component) AS component"
             )
-    components = links.selectExpr("a AS node", "b AS component") if not merges else merges.pop()
-    for merge in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS merged_into")
-        components = lookup(merge, later, ["component"], "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
-    return components
+        return materialize(components)
 
 
 def _simplified(links: DataFrame) -> DataFrame:
