@@ -60,6 +60,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that doesn't exist yet."""
+    system, target = _resolve(spark, path)
+    stream = system.create(target, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear together with its folder; ``FileExistsError`` if that is taken.
 
@@ -70,11 +80,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     draft_name = f"_draft-{uuid.uuid4().hex}"
     draft = f"{folder.rpartition('/')[0]}/{draft_name}"
     system, target = _resolve(spark, folder)
-    stream = system.create(_hadoop_path(spark, f"{draft}/{name}"), False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    write_bytes(spark, f"{draft}/{name}", text.encode())
     renamed = not system.exists(target) and system.rename(_hadoop_path(spark, draft), target)
     if not renamed or exists(spark, f"{folder}/{draft_name}"):
         raise FileExistsError(path)
