@@ -1,8 +1,8 @@
 """Which recently active customers will stop ordering, and what each is still worth.
 
-A customer is recently active if it has a line in the year up to the cutoff. Both models learn
-from how such customers went on a year earlier, which puts training and prediction in the same
-season. With too little history for that, they use the last half year before the cutoff.
+A customer is recently active if it has a line in the year up to the cutoff. Both models learn from
+how such customers went on at every earlier half year. Recent half years, and those in the same
+season as the cutoff, weigh most. A customer's own lines fade with age, but all of them count.
 """
 
 from datetime import date
@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import sum_amount, sum_or_zero
 from orderloom.functions.text import is_known
+from orderloom.models.seasons import HORIZON_MONTHS, projection_weights
 from orderloom.session import materialize
 from orderloom.sources.datasets import CUTOFF, read_sales
 
-HORIZON_MONTHS = 6
-HISTORY_MONTHS = 36
+# The age at which a line's weight has fallen to 1/e.
+MEMORY_DAYS = 730
+# The weight of an example against one that is half a year later, and that of the other season.
+EXAMPLE_DECAY = 0.6
+OTHER_SEASON = 0.1
 
 CHURN_FEATURES = [
     "log1p(recency_days)",
@@ -26,15 +30,15 @@ CHURN_FEATURES = [
     "ln(order_days)",
     "log1p(last_year_order_days)",
     # The orders that it would have placed since the last one, at its own pace.
-    "log1p(recency_days * order_days / (tenure_days - recency_days + 120))",
+    "log1p(recency_days * order_days / (greatest(tenure_days - recency_days, 0) + 120))",
 ]
 # The extra days keep a new customer's first order from passing for its daily rate.
-DAILY_REVENUE = "greatest(double(revenue), 0) / (tenure_days + 90)"
+DAILY_REVENUE = "greatest(revenue, 0) / (tenure_days + 90)"
 
 
 def churn_prediction(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each recently active customer's chance of ordering nothing in the six months that follow."""
-    current, examples = _current_and_past(sales, cutoff)
+    current, examples = _current_and_past(_order_days(sales, cutoff), cutoff)
     probability = _fit_churn(examples).alias("churn_probability")
     return current.select("customer_name", "recency_days", probability, "churned")
 
@@ -42,66 +46,91 @@ def churn_prediction(sales: DataFrame, cutoff: date) -> DataFrame:
 def customer_value_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each recently active customer's expected revenue in the six months that follow.
 
-    It is its daily revenue so far, times its chance of staying, times the number of days that
-    made this add up to the real revenue in training. That number carries season and growth.
+    The revenue of all customers is projected first, with its season and growth. The part of it
+    that recently active ones have earned in the past is then shared out among them, by their daily
+    revenue so far times their chance of staying.
     """
-    current, examples = _current_and_past(sales, cutoff)
-    expected_daily = F.expr(DAILY_REVENUE) * (1 - _fit_churn(examples))
-    earned, expected = examples.agg(F.sum("actual_revenue"), F.sum(expected_daily)).first()
-    days = max(float(earned), 0) / expected if expected else 365.25 * HORIZON_MONTHS / 12
+    days = materialize(_order_days(sales, cutoff))
+    current, examples = _current_and_past(days, cutoff)
+    by_month = days.where("month <= 0").groupBy("month").agg(sum_or_zero("amount")).collect()
+    totals = {month: max(float(revenue), 0) for month, revenue in sorted(by_month)}
+    projected = sum(totals[month] * sum(own) for month, own in projection_weights(totals).items())
+
+    claim = F.expr(DAILY_REVENUE) * (1 - _fit_churn(examples))
+    (all_claims,) = current.agg(F.sum(claim)).first()
+    rate = projected * _returning_share(examples, totals) / all_claims if all_claims else 0.0
     return current.select(
         "customer_name",
         "last_year_revenue",
-        (expected_daily * days).alias("predicted_revenue"),
+        (claim * rate).alias("predicted_revenue"),
         "actual_revenue",
     )
 
 
-def _current_and_past(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The recently active customers with features and outcomes: at the cutoff, and for training.
+def _order_days(sales: DataFrame, cutoff: date) -> DataFrame:
+    """Each known customer's ``amount`` by day, with the ``month``: 0 ends at the cutoff."""
+    day, next_day = F.col("order_date"), F.date_add(F.lit(cutoff), 1)
+    months = F.months_between(F.trunc(day, "month"), F.trunc(next_day, "month")).cast("int")
+    return (
+        sales.where(is_known("customer_name"))
+        .groupBy("customer_name", day)
+        .agg(sum_amount("total_amount").alias("amount"))
+        .withColumn("month", months + (day >= F.add_months(next_day, months)).cast("int"))
+    )
 
-    One pass describes each customer as ``seen_from`` the cutoff and from 6 and 12 months before.
+
+def _current_and_past(days: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The recently active customers with features and outcomes: at the cutoff, and before it.
+
+    Half year 0 ends at the cutoff. A customer is described as ``seen_from`` the end of each half
+    year in which it ordered, and of the one after.
     """
-    day, amount, seen_from = F.col("order_date"), F.col("amount"), F.col("seen_from")
+    day, half, seen_from = F.col("order_date"), F.col("half"), F.col("seen_from")
 
-    def months_on(months: Column | int) -> Column:
-        """The cutoff, moved by whole months; the end of a month stays one."""
-        return F.date_sub(F.add_months(F.date_add(F.lit(cutoff), 1), months), 1)
+    def end_of(number: Column) -> Column:
+        return F.date_sub(F.add_months(F.date_add(F.lit(cutoff), 1), number * HORIZON_MONTHS), 1)
 
-    def within(first_month: int, last_month: int) -> Column:
-        start, end = months_on(seen_from + first_month), months_on(seen_from + last_month)
-        return (day > start) & (day <= end)
+    def faded(since: Column, until: Column) -> Column:
+        return F.exp(F.datediff(since, end_of(until)) / MEMORY_DAYS)
 
-    age = F.when(F.col("past"), F.datediff(months_on(seen_from), day))
+    halves = (
+        days.withColumn("half", F.ceil(F.col("month") / HORIZON_MONTHS).cast("int"))
+        .groupBy("customer_name", half)
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count("*").alias("days"),
+            sum_or_zero("amount").alias("amount"),
+            F.sum(faded(day, half)).alias("faded_days"),
+            F.zeroifnull(F.sum(faded(day, half) * F.col("amount"))).alias("faded_amount"),
+        )
+    )
+    past, last_year = half <= seen_from, half.between(seen_from - 1, seen_from)
+    ahead, fading = half == seen_from + 1, F.when(past, faded(end_of(half), seen_from))
+    recency = F.datediff(end_of(seen_from), F.max(F.when(past, F.col("last_day"))))
     views = materialize(
-        sales.where(is_known("customer_name"))
-        .where((day > months_on(-12 - HISTORY_MONTHS)) & (day <= months_on(HORIZON_MONTHS)))
-        .groupBy("customer_name", day)
-        .agg(sum_amount("total_amount").alias("amount"))
-        .withColumn("seen_from", F.explode(F.lit([0, -HORIZON_MONTHS, -12])))
-        .withColumns(
-            {
-                "past": within(-HISTORY_MONTHS, 0),
-                "last_year": within(-12, 0),
-                "ahead": within(0, HORIZON_MONTHS),
-            }
+        halves.groupBy("customer_name")
+        .agg(F.collect_list(F.struct(*halves.columns[1:])).alias("halves"))
+        .selectExpr(
+            "*", "explode(array_union(halves.half, transform(halves, h -> h.half + 1))) seen_from"
         )
+        .where(seen_from <= 0)
+        .select("customer_name", seen_from, F.inline("halves"))
         .groupBy("customer_name", seen_from)
         .agg(
-            F.min(age).alias("recency_days"),
-            F.max(age).alias("tenure_days"),
-            F.count_if("past").alias("order_days"),
-            F.count_if("last_year").alias("last_year_order_days"),
-            sum_or_zero(F.when(F.col("past"), amount)).alias("revenue"),
-            sum_or_zero(F.when(F.col("last_year"), amount)).alias("last_year_revenue"),
-            sum_or_zero(F.when(F.col("ahead"), amount)).alias("actual_revenue"),
-            (F.count_if("ahead") == 0).alias("churned"),
+            recency.alias("recency_days"),
+            (MEMORY_DAYS * (1 - faded(F.min("first_day"), seen_from))).alias("tenure_days"),
+            F.sum(fading * F.col("faded_days")).alias("order_days"),
+            F.sum(fading * F.col("faded_amount")).alias("revenue"),
+            F.sum(F.when(last_year, F.col("days"))).alias("last_year_order_days"),
+            sum_or_zero(F.when(last_year, F.col("amount"))).alias("last_year_revenue"),
+            sum_or_zero(F.when(ahead, F.col("amount"))).alias("actual_revenue"),
+            (F.count_if(ahead) == 0).alias("churned"),
         )
-        .where("last_year_order_days > 0")
     )
-    year_ago = views.where(seen_from == -12)
-    examples = views.where(seen_from == -HORIZON_MONTHS) if year_ago.isEmpty() else year_ago
-    return views.where(seen_from == 0), examples
+    season = F.when(seen_from % 2 == 0, 1).otherwise(OTHER_SEASON)
+    weight = season * F.pow(F.lit(EXAMPLE_DECAY), -1 - seen_from) / OTHER_SEASON
+    return views.where(seen_from == 0), views.where(seen_from < 0).withColumn("weight", weight)
 
 
 def _fit_churn(examples: DataFrame) -> Column:
@@ -113,12 +142,26 @@ def _fit_churn(examples: DataFrame) -> Column:
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col("churned").cast("double").alias("label"),
+        "weight",
     )
-    model = LogisticRegression(regParam=0.002, tol=1e-5).fit(training)
+    model = LogisticRegression(regParam=0.002, tol=1e-5, weightCol="weight").fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
+def _returning_share(examples: DataFrame, totals: dict[int, float]) -> float:
+    """The part of a half year's revenue that comes from customers who were active before it."""
+    views = examples.groupBy("seen_from", "weight").agg(F.sum("actual_revenue")).collect()
+    returning = everyone = 0.0
+    for seen_from, weight, earned in sorted(views):
+        months = range(seen_from * HORIZON_MONTHS + 1, (seen_from + 1) * HORIZON_MONTHS + 1)
+        # A view tells little if hardly anything had been sold before it.
+        weight *= sum(totals.get(month, 0) for month in range(months.start - 12, months.start))
+        returning += weight * max(float(earned), 0)
+        everyone += weight * sum(totals.get(month, 0) for month in months)
+    return returning / everyone if everyone else 1.0
+
+
 def run_churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Predict which recently active customers order nothing in the next six months."""
     return churn_prediction(read_sales(spark, data_dir), cutoff)

@@ -12,24 +12,22 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_number
 from orderloom.functions.money import sum_amount
+from orderloom.models.seasons import HORIZON_MONTHS, projection_weights
 from orderloom.session import materialize
 from orderloom.sources.datasets import CUTOFF, read_sales
 
-HORIZON_MONTHS = 6
-HISTORY_MONTHS = 36
 # The weight of a month, against the next, in a country's share.
 SHARE_DECAY = 0.95
 # How much of the whole business is mixed into each line, to steady the season of small ones.
 POOLING = 0.02
-# The years of growth left out of each forecast, since a trend rarely goes on in full.
-DAMPING_YEARS = 0.375
 
 
 def sales_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     """Six months of revenue after ``cutoff``, the last day of a month, for each active series.
 
-    A series is active if it has a line in the twelve months up to the cutoff. Below, a ``month``
-    is counted from the cutoff's, and ``seen`` is the part of its revenue known by the cutoff.
+    A series is active if it has a line in the twelve months up to the cutoff. All of the history
+    is used. Below, a ``month`` is counted from the cutoff's, and ``seen`` is the part of its
+    revenue known by the cutoff.
     """
     series = ["country", "product_line"]
     month, ahead = F.col("month"), F.col("ahead")
@@ -41,68 +39,46 @@ def sales_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
             sum_amount("total_amount").alias("revenue"),
             sum_amount(F.when(F.col("order_date") <= cutoff, F.col("total_amount"))).alias("seen"),
         )
-        .where(month.between(1 - HISTORY_MONTHS, HORIZON_MONTHS))
         .withColumn("seen", F.greatest("seen", F.lit(0)))
     )
     business = monthly.where(month <= 0).groupBy(month).agg(F.sum("seen")).collect()
     totals = {number: float(revenue) for number, revenue in sorted(business)}
-    recency = {number: SHARE_DECAY**-number for number in totals}
-    projections = _projections(totals)
+    # Each month's weight in a country's share (step 0) and in each month ahead.
+    weights = {
+        number: [SHARE_DECAY**-number, *own] for number, own in projection_weights(totals).items()
+    }
+    calendar = sales.sparkSession.createDataFrame(weights.items(), "month int, w array<double>")
+    steps = range(HORIZON_MONTHS + 1)
 
-    def weighted(weights: dict[int, float]) -> Column:
-        """Aggregate: a series' past revenues, each times the weight of its month."""
-        entries = ", ".join(f"{weights.get(-age, 0)!r}D" for age in range(HISTORY_MONTHS))
-        return F.expr(f"sum(seen * get(array({entries}), -month))")
-
-    def pooled(column: str, weights: dict[int, float]) -> Column:
+    def pooled(step: int) -> Column:
         """A weighted revenue over the whole product line, with a little of all the others."""
-        everything = sum(weight * totals[number] for number, weight in weights.items())
-        return F.sum(column).over(Window.partitionBy("product_line")) + POOLING * everything
+        everything = sum(own[step] * totals[number] for number, own in weights.items())
+        return F.sum(f"step_{step}").over(Window.partitionBy("product_line")) + POOLING * everything
 
-    steps = range(1, HORIZON_MONTHS + 1)
-    line_forecasts = F.array(*(pooled(f"step_{step}", projections[step]) for step in steps))
+    shown = F.when(month.between(-11, HORIZON_MONTHS), F.struct(month, "revenue"))
     return (
-        monthly.groupBy(*series)
+        monthly.join(F.broadcast(calendar), "month", "left")
+        .groupBy(*series)
         .agg(
             F.bool_or(month.between(-11, 0)).alias("is_active"),
-            F.map_from_entries(F.collect_list(F.struct(month, "revenue"))).alias("revenues"),
-            weighted(recency).alias("recent"),
-            *(weighted(projections[step]).alias(f"step_{step}") for step in steps),
+            F.map_from_entries(F.collect_list(shown)).alias("revenues"),
+            *(F.expr(f"sum(seen * w[{step}]) AS step_{step}") for step in steps),
         )
         .withColumns(
-            {"share": F.try_divide("recent", pooled("recent", recency)), "line": line_forecasts}
+            {"share": F.try_divide("step_0", pooled(0)), "line": F.array(*map(pooled, steps))}
         )
         .where("is_active")
-        .withColumn("ahead", F.explode(F.lit(list(steps))))
+        .withColumn("ahead", F.explode(F.lit(list(steps[1:]))))
         .select(
             *series,
             F.add_months(F.lit(cutoff.replace(day=1)), ahead).alias("sales_month"),
-            F.expr("zeroifnull(share * line[ahead - 1]) AS forecast_revenue"),
+            F.expr("zeroifnull(share * line[ahead]) AS forecast_revenue"),
             F.expr("zeroifnull(try_element_at(revenues, ahead)) AS actual_revenue"),
             F.expr("zeroifnull(try_element_at(revenues, ahead - 12)) AS year_ago_revenue"),
         )
     )
 
 
-def _projections(totals: dict[int, float]) -> dict[int, dict[int, float]]:
-    """For each month ahead, the weights that turn past monthly revenues into its forecast."""
-    # Months with next to no revenue hold stray dates from before the business began.
-    floor = 0.02 * sum(revenue for month, revenue in totals.items() if month > -12) / 12
-    traded = [month for month, revenue in totals.items() if revenue > floor]
-    comparable = [month for month in traded if month > -12 and month - 12 in traded]
-    growth = 1.0
-    if comparable:
-        growth = sum(totals[m] for m in comparable) / sum(totals[m - 12] for m in comparable)
-        growth = min(max(growth, 0.5), 2.0)
-    projections = {}
-    for ahead in range(1, HORIZON_MONTHS + 1):
-        basis = [month for month in traded if (ahead - month) % 12 == 0] or traded
-        projections[ahead] = {
-            month: growth ** ((ahead - month) / 12 - DAMPING_YEARS) / len(basis) for month in basis
-        }
-    return projections
-
-
 def run_sales_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Forecast six months of revenue for every country and product line."""
     return sales_forecast(read_sales(spark, data_dir), cutoff)
