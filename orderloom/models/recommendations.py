@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_known
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.running import with_places
 from orderloom.session import materialize, run_together
 from orderloom.sources.datasets import CUTOFF, read_sales
@@ -19,11 +19,13 @@ from orderloom.sources.datasets import CUTOFF, read_sales
 _PURCHASE = ["customer_name", "product_code"]
 
 
-def recommend_products(sales: DataFrame, cutoff: date, k: int = 10, passes: int = 1) -> DataFrame:
+def recommend_products(
+    sales: DataFrame, cutoff: date, k: int = 10, min_gain: float = 0.005
+) -> DataFrame:
     """For each known customer, ``k`` products that it hadn't bought by ``cutoff``, best first.
 
-    A list is shorter only if the customer has bought all the rest. More ``passes`` of label
-    propagation give fewer, larger groups and slightly better suggestions.
+    A list is shorter only if the customer has bought all the rest. Label propagation goes on
+    until a pass raises the modularity of the groups, which is at most 1, by less than ``min_gain``.
     """
     bought = materialize(
         sales.where(is_known("customer_name") & (F.col("order_date") <= cutoff))
@@ -31,7 +33,7 @@ def recommend_products(sales: DataFrame, cutoff: date, k: int = 10, passes: int
         .agg(F.count("*").alias("lines"))
     )
     customers, catalogue = run_together(
-        sales.sparkSession, lambda: _taste_groups(bought, passes), lambda: _catalogue(bought)
+        sales.sparkSession, lambda: taste_groups(bought, min_gain), lambda: _catalogue(bought)
     )
     charts = _charts(bought.join(customers.drop("lines"), "customer_name"), catalogue, k)
     best_first = Window.partitionBy("customer_name").orderBy("place")
@@ -45,18 +47,29 @@ def recommend_products(sales: DataFrame, cutoff: date, k: int = 10, passes: int
     )
 
 
-def _taste_groups(bought: DataFrame, passes: int) -> DataFrame:
+def taste_groups(bought: DataFrame, min_gain: float) -> DataFrame:
     """Each customer's ``taste``, with its order ``lines`` and its ``links`` to products.
 
     A taste starts out as the customer's favourite product. In each pass products take theirs from
-    their buyers, and then customers take theirs from their products.
+    their buyers, and then customers take theirs from their products. A customer's ``strength`` is
+    its part in the modularity. No pass can lower that, so the gains die away.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     favourites = bought.withColumns({"taste": F.xxhash64("product_code"), "links": F.lit(1)})
     customers = _strongest_taste(favourites.withColumn("strength", F.col("lines")), "customer_name")
-    for _ in range(passes):
+    reached = 0.0
+    while True:
         products = _propagate(bought, customers, "customer_name", "product_code")
         customers = _propagate(bought, products, "product_code", "customer_name")
-    return customers
+        before, reached = reached, modularity(customers)
+        if reached - before < min_gain:
+            return customers
+
+
+def modularity(customers: DataFrame) -> float:
+    """The share of all lines that stay within one of the ``taste_groups``, beyond chance."""
+    return customers.agg(F.sum("strength") / F.sum("lines")).first()[0] or 0.0
 
 
 def _propagate(bought: DataFrame, labelled: DataFrame, source: str, target: str) -> DataFrame:
@@ -71,9 +84,8 @@ def _propagate(bought: DataFrame, labelled: DataFrame, source: str, target: str)
         bought.join(labelled.select(source, "taste"), source)
         .groupBy(target, "taste")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("links"))
-        .join(materialize(tastes), "taste")
-        .join(materialize(totals), target)
     )
+    shared = lookup(lookup(shared, tastes, ["taste"]), totals, [target])
     beyond_chance = F.expr("lines - own_lines * taste_share")
     return _strongest_taste(shared.withColumn("strength", beyond_chance), target)
 
@@ -82,6 +94,7 @@ def _strongest_taste(candidates: DataFrame, owner: str) -> DataFrame:
     return materialize(
         candidates.groupBy(owner).agg(
             F.max(F.struct("strength", "taste"))["taste"].alias("taste"),
+            F.max("strength").alias("strength"),
             F.sum("lines").alias("lines"),
             F.sum("links").alias("links"),
         )

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans.customers import rfm_measures
-from orderloom.session import materialize
+from orderloom.session import materialize, temporary_table
 from orderloom.sources.datasets import AS_OF, read_sales
 
 MEASURES = ["recency_days", "total_orders", "total_revenue"]
-CELLS_PER_DEVIATION = 20
 
 
 def customer_segments(sales: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
     """Each known customer's measures and its ``segment``, numbered from 0.
 
-    The measures are logarithms, standardised. Customers are first pooled in a fine grid, so the
-    iterations run over weighted cells, whose number hardly grows with the data.
+    The measures are logarithms, standardised. The iterations run over the distinct points, each
+    weighted by its customers. With no more points than segments, each gets its own.
     """
     customers = materialize(rfm_measures(sales, as_of))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
@@ -27,17 +26,17 @@ def customer_segments(sales: DataFrame, as_of: date, segments: int = 5) -> DataF
         F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
     scales = [1 / spread if spread and spread > 1e-12 else 0.0 for spread in deviations]
-    if not any(scales):
-        return customers.withColumn("segment", F.lit(0))
-    point = [(log - mean) * scale for log, mean, scale in zip(logs, means, scales)]
-    cells = customers.groupBy(*(F.floor(x * CELLS_PER_DEVIATION) for x in point)).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
-    )
-    model = KMeans(
-        k=segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.005, seed=1
-    ).fit(materialize(cells.select("features", "weight")))
-    points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    return model.transform(points).drop("features")
+    point = F.array(*((log - (mean or 0)) * scale for log, mean, scale in zip(logs, means, scales)))
+    located = customers.withColumn("point", point).withColumn("features", array_to_vector(point))
+    with temporary_table(located.groupBy("point").agg(F.count("*").alias("weight"))) as points:
+        few = sorted(row.point for row in points.take(segments + 1))
+        if len(few) <= segments:
+            place = sum(((point > F.lit(other)).cast("int") for other in few), F.lit(0))
+            return customers.withColumn("segment", place)
+        model = KMeans(
+            k=segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0, seed=1
+        ).fit(points.withColumn("features", array_to_vector("point")))
+    return model.transform(located).drop("point", "features")
 
 
 def run_customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

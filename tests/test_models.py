@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.models import recommendations
 from orderloom.models.customer_outlook import churn_prediction, customer_value_forecast
 from orderloom.models.deal_sizes import DEAL_SIZES, impute_deal_sizes
 from orderloom.models.forecast import sales_forecast
@@ -26,6 +27,19 @@ def large(spark, data_dirs):
     return read_sales(spark, data_dirs["sf0.1"])
 
 
+@pytest.fixture(params=["whole", "earlier_cutoff", "one_year", "one_year_and_a_stray"])
+def history(request, spark, large):
+    """Sales and a cutoff."""
+    one_year = large.where("order_date >= '2023-01-01'")
+    stray = frame(spark, "raw_sales", [sale(1, order_date="2022-05-01")])
+    return {
+        "whole": (large, CUTOFF),
+        "earlier_cutoff": (large, date(2023, 6, 30)),
+        "one_year": (one_year, CUTOFF),
+        "one_year_and_a_stray": (one_year.unionByName(stray), CUTOFF),
+    }[request.param]
+
+
 @pytest.fixture
 def odd(spark, data_dirs):
     return read_sales(spark, data_dirs["odd"])
@@ -36,17 +50,15 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
-@pytest.mark.parametrize("cutoff", [CUTOFF, date(2023, 6, 30)])
-def test_churn_beats_recency_and_a_constant(large, cutoff):
-    found = churn_prediction(large, cutoff).toPandas()
+def test_churn_beats_recency_and_a_constant(history):
+    found = churn_prediction(*history).toPandas()
     by_recency = area_under_curve(found.recency_days, found.churned)
     assert area_under_curve(found.churn_probability, found.churned) >= by_recency
     assert ((found.churn_probability - found.churned) ** 2).mean() < found.churned.var(ddof=0)
 
 
-@pytest.mark.parametrize("cutoff", [CUTOFF, date(2023, 6, 30)])
-def test_customer_value_beats_half_of_last_year(large, cutoff):
-    found = customer_value_forecast(large, cutoff).drop("customer_name").toPandas().astype(float)
+def test_customer_value_beats_half_of_last_year(history):
+    found = customer_value_forecast(*history).drop("customer_name").toPandas().astype(float)
     error = (found.predicted_revenue - found.actual_revenue).abs().mean()
     assert error < (found.last_year_revenue / 2 - found.actual_revenue).abs().mean()
     assert found.predicted_revenue.sum() == pytest.approx(found.actual_revenue.sum(), rel=0.25)
@@ -61,17 +73,47 @@ def test_outlooks_state_the_facts_and_stay_in_range(odd, data_dirs):
         assert 0 <= row.churn_probability <= 1 and 0 <= row.predicted_revenue < np.inf
 
 
-@pytest.mark.parametrize(
-    ("data", "cutoff", "factor"),
-    [("sf0.01", CUTOFF, 1.1), ("sf0.1", CUTOFF, 1), ("sf0.1", date(2023, 6, 30), 1)],
-)
-def test_the_forecast_holds_up_against_last_year(spark, data_dirs, data, cutoff, factor):
-    found = sales_forecast(read_sales(spark, data_dirs[data]), cutoff)
-    error, baseline = found.selectExpr(
-        "sum(abs(forecast_revenue - actual_revenue))",
-        "double(sum(abs(year_ago_revenue - actual_revenue)))",
-    ).first()
-    assert error < factor * baseline
+def against_last_year(forecast):
+    return forecast.selectExpr(
+        "sum(abs(forecast_revenue - actual_revenue)) / sum(abs(year_ago_revenue - actual_revenue))"
+    ).first()[0]
+
+
+def test_the_forecast_beats_last_year(history):
+    assert against_last_year(sales_forecast(*history)) < 1
+
+
+def test_the_forecast_holds_up_on_few_lines(spark, data_dirs):
+    assert against_last_year(sales_forecast(read_sales(spark, data_dirs["sf0.01"]), CUTOFF)) < 1.1
+
+
+def monthly_lines(years, amount):
+    return [
+        sale(12 * year + month, order_date=date(year, month, 9), total_amount=amount(year, month))
+        for year in years
+        for month in range(1, 13)
+    ]
+
+
+def forecast_of(spark, lines):
+    found = sales_forecast(frame(spark, "raw_sales", lines), CUTOFF).sort("sales_month")
+    return [row.forecast_revenue for row in found.collect()]
+
+
+def test_an_off_season_is_forecast_low_and_fast_growth_goes_on(spark):
+    seasonal = monthly_lines([2022, 2023], lambda year, month: 5 if month == 2 else 1000)
+    assert forecast_of(spark, seasonal) == pytest.approx([1000, 5, *[1000] * 4], abs=10)
+    growing = monthly_lines([2022, 2023], lambda year, month: 1000 * 5 ** (year - 2022))
+    assert min(forecast_of(spark, growing)) > 2 * 5000
+
+
+def test_lines_older_than_three_years_count(spark):
+    recent = monthly_lines([2021, 2022, 2023], lambda year, month: 100)
+    older = monthly_lines([2018, 2019], lambda year, month: 300)
+    assert forecast_of(spark, recent) == pytest.approx([100] * 6)
+    assert min(forecast_of(spark, older + recent)) > 110
+    value = customer_value_forecast(frame(spark, "raw_sales", older + recent), CUTOFF).first()
+    assert value.predicted_revenue > 6 * 110
 
 
 def test_the_forecast_states_the_facts_and_stays_in_range(odd, data_dirs):
@@ -157,6 +199,31 @@ def test_segments_are_tighter_than_revenue_bands(spark, data_dirs, data):
     assert cost(customers.segment) <= 0.8 * cost(np.arange(len(points)) * 5 // len(points))
 
 
+@pytest.mark.parametrize(
+    ("amounts", "used"),
+    [
+        *((2 * list(range(1, count + 1)), count) for count in (1, 2, 3, 4, 5)),
+        ([*(1000 + step / 10 for step in range(60)), 5_000_000], 5),
+    ],
+)
+def test_few_or_close_points_fill_as_many_segments_as_they_can(spark, amounts, used):
+    lines = [sale(n, customer_name=str(n), total_amount=own) for n, own in enumerate(amounts)]
+    found = customer_segments(frame(spark, "raw_sales", lines), AS_OF)
+    pairs = set(tuples(found, "total_revenue", "segment"))
+    assert {segment for _, segment in pairs} == set(range(used))
+    assert len(pairs) == len(set(amounts))
+
+
+def test_tastes_spread_until_the_groups_stop_improving(spark, data_dirs, monkeypatch):
+    measure, reached = recommendations.modularity, []
+    monkeypatch.setattr(
+        recommendations, "modularity", lambda groups: reached.append(measure(groups)) or reached[-1]
+    )
+    recommend_products(read_sales(spark, data_dirs["sf0.01"]), CUTOFF, min_gain=0.005)
+    *gains, last_gain = np.diff([0, *reached])
+    assert len(gains) > 1 and min(gains) >= 0.005 > last_gain >= 0
+
+
 def purchases(data_dir):
     """Each customer's products in the history, all products by popularity, and later purchases."""
     rows = query_sql(data_dir, "customer_purchases").to_pandas()
