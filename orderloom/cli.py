@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import all_jobs
+from orderloom.operators.cleaning import with_guessed_dates
 from orderloom.plans import audits, feeds, ingest, layout, marts, publishing, reports, staged_loads
 from orderloom.schema import SALES, MissingColumnsError
 from orderloom.session import build_session
@@ -50,22 +51,27 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tell for each CSV file whether it can be loaded and how many of its lines are damaged."""
-    return read_csv_folder(spark, args.csv).files.orderBy("loadable", "file_name")
+    return read_csv_folder(spark, args.csv, args.multi_line).files.orderBy("loadable", "file_name")
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the records of CSV files that each cleaning rule would remove; nothing is loaded."""
-    return feeds.cleaning_summary(read_csv_folder(spark, args.csv).records)
+    records = read_csv_folder(spark, args.csv, args.multi_line).records
+    return feeds.cleaning_summary(with_guessed_dates(records) if args.lenient_dates else records)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean CSV files, add their new order lines to the table, and show its statistics."""
-    return ingest.ingest_csv(spark, args.csv, args.table)
+    return ingest.ingest_csv(
+        spark, args.csv, args.table, lenient_dates=args.lenient_dates, multi_line=args.multi_line
+    )
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Recreate the table, load CSV files into it, and publish the reports."""
-    return ingest.rebuild_from_csv(spark, args.csv, args.table, args.reports)
+    return ingest.rebuild_from_csv(
+        spark, args.csv, args.table, args.reports, args.lenient_dates, args.multi_line
+    )
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -174,10 +180,16 @@ def _parser() -> argparse.ArgumentParser:
     start = add("create", _create, "table").add_mutually_exclusive_group()
     start.add_argument("--by-month", action="store_true", help="store loads by order month")
     start.add_argument("--from-parquet", help="existing sales to start from, shared in place")
-    add("check", _check, "csv")
-    add("preview", _preview, "csv")
-    add("ingest", _ingest, "csv", "table")
-    add("rebuild", _rebuild, "csv", "table", "reports")
+    check = add("check", _check, "csv")
+    cleaning = [
+        add("preview", _preview, "csv"),
+        add("ingest", _ingest, "csv", "table"),
+        add("rebuild", _rebuild, "csv", "table", "reports"),
+    ]
+    for sub in (check, *cleaning):
+        sub.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes")
+    for sub in cleaning:
+        sub.add_argument("--lenient-dates", action="store_true", help="guess dates in other forms")
     add("publish", _publish, "table", "reports")
     add("refresh", _refresh, "table", "reports")
     add("mart", _mart, "table", "reports").add_argument("name", choices=MARTS)

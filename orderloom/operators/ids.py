@@ -1,22 +1,39 @@
-"""Surrogate ids without a global row number."""
+"""Surrogate ids without sorting the rows and without a global row number."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import broadcast_if_few
 from orderloom.operators.measures import Extent
+from orderloom.operators.running import running_totals
 
-# A load may use up at most this many ids to save itself a sort.
-WIDEST_SPAN = 2**46
+# Sequence values that agree in all but this many last bits form one stretch.
+STRETCH_BITS = 24
 
 
-def with_ids(rows: DataFrame, sequence: str, span: Extent, after: int) -> DataFrame:
+def with_ids(
+    rows: DataFrame, offered: DataFrame, sequence: str, span: Extent, after: int
+) -> DataFrame:
     """Add an ``id`` above ``after`` that rises strictly with ``sequence``, with gaps.
 
-    ``sequence`` is a unique integer column whose values lie within ``span``. As a rule it is
-    simply shifted, which needs no shuffle. One that is spread too widely for that is sorted in
-    ranges and numbered within each. Either way a retried task gives the same ids again.
+    ``sequence`` is a unique integer column. ``rows`` are some of those ``offered``, in which it has
+    the extent ``span``. The stretches of offered values are laid end to end, and each is shifted as
+    a whole. So however far the values are spread, few ids are used up, a far-off value changes no
+    id before it, and a retried task gives the same ids again.
     """
+    value = F.col(sequence).cast("bigint")
     low, high = span.low or 0, span.high or 0
-    if high - low < WIDEST_SPAN:
-        return rows.withColumn("id", F.col(sequence).cast("bigint") - low + (after + 1))
-    return rows.orderBy(sequence).withColumn("id", F.monotonically_increasing_id() + (after + 1))
+    most_stretches = min((high >> STRETCH_BITS) - (low >> STRETCH_BITS) + 1, span.rows)
+    if most_stretches <= 1:
+        # The table below would have one row, which is known already.
+        return rows.withColumn("id", value - low + (after + 1))
+    stretch = F.shiftright(value, STRETCH_BITS)
+    stretches = offered.groupBy(stretch.alias("stretch")).agg(
+        F.max(value).alias("last_value"), (F.max(value) - F.min(value) + 1).alias("width")
+    )
+    ends = running_totals(stretches, ["stretch"], {"last_place": "width"}).drop("width")
+    return (
+        rows.join(broadcast_if_few(ends, most_stretches), stretch == F.col("stretch"))
+        .withColumn("id", value - F.col("last_value") + F.col("last_place") + after)
+        .drop(*ends.columns)
+    )

@@ -1,13 +1,12 @@
 """Grouping near-equal texts without comparing them pair by pair."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.session import materialize, shuffle_partitions, temporary_table
+from orderloom.session import materialize, shuffle_partitions, temporary_tables
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -47,11 +46,7 @@ def connected_components(
     average, so even a long chain takes a logarithmic number of steps. A caller can save the last
     steps with a function that will ``finish`` a graph of at most ``few_links``.
     """
-    with ExitStack() as steps:
-
-        def keep(rows: DataFrame) -> DataFrame:
-            return steps.enter_context(temporary_table(rows))
-
+    with temporary_tables() as keep:
         merges = []
         while (links := keep(_simplified(links))).count() > few_links:
             merge = _least_neighbours(links, seed=len(merges))

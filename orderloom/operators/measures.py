@@ -15,10 +15,14 @@ class Extent(NamedTuple):
     high: Any
 
 
+def extent_of(column: str) -> Column:
+    """Aggregate: the fields of a column's ``Extent``."""
+    return F.expr(f"struct(count(*), min({column}), max({column}))")
+
+
 def extents(rows: DataFrame, *columns: str) -> list[Extent]:
     """The extent of each of the columns."""
-    figures = rows.selectExpr(*(f"struct(count(*), min({name}), max({name}))" for name in columns))
-    return [Extent(*column) for column in figures.first()]
+    return [Extent(*column) for column in rows.select(*map(extent_of, columns)).first()]
 
 
 def count_rows(**tables: DataFrame) -> dict[str, int]:

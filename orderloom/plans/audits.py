@@ -14,7 +14,7 @@ from orderloom.plans.staged_loads import stored_ids, upsert_corrections
 from orderloom.schema import DETAIL_COLUMNS, KEY, SALES
 from orderloom.session import materialize
 from orderloom.sources.datasets import read_extract, read_sales, read_staged
-from orderloom.sources.sales_table import SalesTable, scratch_copy
+from orderloom.sources.sales_table import SalesTable, partitioned_copy
 from orderloom.sources.store import Snapshot
 
 # What becomes of a valid record in a load.
@@ -128,4 +128,4 @@ def run_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged rows into a copy of the table and list the lines and columns changed."""
-    return upsert_change_feed(scratch_copy(spark, data_dir), read_staged(spark, data_dir))
+    return upsert_change_feed(partitioned_copy(spark, data_dir), read_staged(spark, data_dir))

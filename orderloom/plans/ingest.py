@@ -15,15 +15,26 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of, sales_month
 from orderloom.functions.money import sum_amount
-from orderloom.operators.cleaning import as_order_lines, duplicate_lines, judge_records
-from orderloom.operators.measures import as_columns, count_rows
+from orderloom.operators.cleaning import (
+    as_order_lines,
+    duplicate_lines,
+    judge_records,
+    with_guessed_dates,
+)
+from orderloom.operators.measures import as_columns
 from orderloom.operators.skew import spread_if_few
 from orderloom.plans.publishing import publish_reports
 from orderloom.plans.reports import table_profile
-from orderloom.schema import BUSINESS_COLUMNS, KEY, SALES
-from orderloom.session import materialize, run_together, scratch_folder, temporary_table
+from orderloom.schema import BUSINESS_COLUMNS, FIELDS, KEY, SALES, require_columns
+from orderloom.session import (
+    materialize,
+    run_together,
+    scratch_folder,
+    temporary_table,
+    temporary_tables,
+)
 from orderloom.sources.csv_archive import restore_to_scratch
-from orderloom.sources.csv_files import CsvDelivery, check_files, read_csv_folder
+from orderloom.sources.csv_files import check_files, read_csv_folder
 from orderloom.sources.datasets import read_csv_archive, read_extract
 from orderloom.sources.sales_table import SalesChange, SalesTable, scratch_copy
 from orderloom.sources.store import Store
@@ -33,6 +44,7 @@ REJECTED_RECORDS = "rejected_records"
 DUPLICATE_LINES = "duplicate_lines"
 MALFORMED_LINES = "malformed_lines"
 FILE_LOG = "file_log"
+GUESSED_DATES = "guessed_dates"
 LOADED_DELIVERIES = "loaded_deliveries"
 RUN_LOG = "run_log"
 
@@ -41,6 +53,7 @@ RUN_LOG_SCHEMA = """
     rows_inserted bigint, rows_skipped bigint, total_rows_after bigint
 """
 DELIVERY = ["file_name", "received_at"]
+_ORIGIN = ["row_id", "file_name", "line_no"]
 
 log = logging.getLogger(__name__)
 
@@ -53,71 +66,111 @@ class LoadCounts(NamedTuple):
     rows_inserted: int
 
 
-def load_records(change: SalesChange, records: DataFrame) -> LoadCounts:
+def load_records(
+    change: SalesChange, records: DataFrame, lenient_dates: bool = False
+) -> LoadCounts:
     """Clean the records, insert the lines that the table lacks, and set the rejects aside.
 
     Invalid records go to ``rejected_records`` as they were delivered. Later records of a key go
     to ``duplicate_lines`` as order lines, ready to be merged in if they prove to be corrections.
     Both carry a ``reject_reason``. The records are read and parsed only once.
+
+    With ``lenient_dates``, a date in no accepted form is guessed where possible, and
+    ``guessed_dates`` records how each such text of a valid record was read.
     """
-    original = F.struct(records["*"], "reject_reason", "failed_column")
-    judged = judge_records(records).withColumn(
-        "rejected", F.when(F.isnotnull("reject_reason"), original)
-    )
-    origin = [name for name in ("file_name", "line_no") if name in records.columns]
-    with temporary_table(as_order_lines(judged, ["row_id", *origin, "rejected"])) as lines:
-        is_valid = F.isnull("rejected.reject_reason")
-        valid = lines.where(is_valid).drop("rejected")
-        inserted, duplicates, _ = run_together(
-            change.spark,
-            lambda: change.insert_new(valid.select(*BUSINESS_COLUMNS, "row_id"), ["row_id"]),
-            lambda: change.set_aside(DUPLICATE_LINES, duplicate_lines(valid)),
-            lambda: change.set_aside(REJECTED_RECORDS, lines.where(~is_valid).select("rejected.*")),
-        )
-        rows = count_rows(read=lines, valid=valid, duplicate=duplicates, inserted=inserted)
-    counts = LoadCounts(rows["read"], rows["valid"] - rows["duplicate"], rows["inserted"])
-    log.info("%s: %d records read, %d clean, %d new", change.location, *counts)
-    return counts
+    origin = [name for name in _ORIGIN if name in records.columns]
+    with temporary_table(_judged_lines(records, origin, lenient_dates)) as lines:
+        return _load_lines(change, lines)
 
 
 def ingest_csv(
-    spark: SparkSession, csv_folder: str, table_location: str, loaded_at: datetime | None = None
+    spark: SparkSession,
+    csv_folder: str,
+    table_location: str,
+    loaded_at: datetime | None = None,
+    lenient_dates: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load a folder of CSV files, and return one row: the load's counts and the table's profile.
 
-    Side tables keep what wasn't loaded: ``file_log`` says which files lack which columns,
-    ``malformed_lines`` holds the lines that can't be split, and ``load_records`` keeps the rest.
+    Side tables keep what wasn't loaded: ``file_log`` lists every file, with the reason if it was
+    left out, ``malformed_lines`` holds the lines that can't be split, and ``load_records`` keeps
+    the rest. The two options are those of ``load_records`` and ``read_csv_folder``.
     """
     table = SalesTable(spark, table_location)
     with table.change(loaded_at) as change:
         change.require_table()
-        counts = _load_csv(change, read_csv_folder(spark, csv_folder))
+        counts = _load_csv(change, csv_folder, lenient_dates, multi_line)
     profile = table_profile(change.read(SALES)).drop("countries", "covered_months")
     return profile.select(*as_columns(**counts._asdict()), "*")
 
 
 def rebuild_from_csv(
-    spark: SparkSession, csv_folder: str, table_location: str, report_folder: str
+    spark: SparkSession,
+    csv_folder: str,
+    table_location: str,
+    report_folder: str,
+    lenient_dates: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Drop and recreate the table, load the CSV files, and publish the standard reports.
 
-    Readers keep the old table until the new one is complete.
+    The new table has the layout and rules of the old one, which readers keep until it is complete.
     """
     with SalesTable(spark, table_location).change() as change:
-        change.reset()
-        _load_csv(change, read_csv_folder(spark, csv_folder))
+        change.clear()
+        _load_csv(change, csv_folder, lenient_dates, multi_line)
     return publish_reports(spark, table_location, report_folder)
 
 
-def _load_csv(change: SalesChange, delivery: CsvDelivery) -> LoadCounts:
-    counts, _, files_left_out = run_together(
+def _load_csv(
+    change: SalesChange, folder: str, lenient_dates: bool, multi_line: bool
+) -> LoadCounts:
+    """Lines are split and judged in one pass, into the only intermediate copy of the delivery."""
+    judge = partial(_judged_lines, lenient_dates=lenient_dates)
+    with temporary_tables() as keep:
+        delivery = read_csv_folder(change.spark, folder, multi_line, judge, keep)
+        counts, _, files_left_out = run_together(
+            change.spark,
+            lambda: _load_lines(change, delivery.records),
+            lambda: change.set_aside(MALFORMED_LINES, delivery.malformed),
+            lambda: change.set_aside(FILE_LOG, delivery.files).where("NOT loadable").count(),
+        )
+    if files_left_out:
+        log.warning("%d file(s) weren't loaded; see %s", files_left_out, FILE_LOG)
+    return counts
+
+
+def _judged_lines(records: DataFrame, carry: list[str], lenient_dates: bool) -> DataFrame:
+    """Records as order lines with the columns ``carry``; an invalid one is kept in ``rejected``."""
+    require_columns(records, FIELDS)
+    delivered = (f"`{name}`" for name in records.drop(*carry).columns)
+    original = F.struct(*delivered, "reject_reason", "failed_column")
+    if lenient_dates:
+        records, carry = with_guessed_dates(records), [*carry, "guessed"]
+        original = original.withField("orderdate", F.coalesce("guessed.orderdate", "orderdate"))
+    rejected = F.when(F.isnotnull("reject_reason"), original)
+    judged = judge_records(records).withColumn("rejected", rejected)
+    return as_order_lines(judged, [*carry, "rejected"])
+
+
+def _load_lines(change: SalesChange, lines: DataFrame) -> LoadCounts:
+    origin = [name for name in _ORIGIN if name in lines.columns]
+    is_valid = F.isnull("rejected.reject_reason")
+    valid = lines.where(is_valid).select(*BUSINESS_COLUMNS, *origin)
+    rejected = lines.where(~is_valid).select(*origin, "rejected.*")
+    inserted, duplicates, invalid, read = run_together(
         change.spark,
-        lambda: load_records(change, delivery.records),
-        lambda: change.set_aside(MALFORMED_LINES, delivery.malformed),
-        lambda: change.set_aside(FILE_LOG, delivery.files).where("NOT loadable").count(),
+        lambda: change.insert_new(valid.select(*BUSINESS_COLUMNS, "row_id"), ["row_id"]).count(),
+        lambda: change.set_aside(DUPLICATE_LINES, duplicate_lines(valid)).count(),
+        lambda: change.set_aside(REJECTED_RECORDS, rejected).count(),
+        lambda: lines.count(),
     )
-    if files_left_out:
-        log.warning("%d file(s) lack columns and weren't loaded; see %s", files_left_out, FILE_LOG)
+    if "guessed" in lines.columns:
+        guessed = lines.where(is_valid & F.isnotnull("guessed"))
+        change.set_aside(GUESSED_DATES, guessed.select(*origin, *KEY, "guessed.*", "order_date"))
+    counts = LoadCounts(read, read - invalid - duplicates, inserted)
+    log.info("%s: %d records read, %d clean, %d new", change.location, *counts)
     return counts
 
 
@@ -139,7 +192,7 @@ def load_increments(table: SalesTable, records: DataFrame) -> DataFrame:
         taken = pending.where(in_month)
         new_records = records.where(in_month).join(taken, DELIVERY, "left_semi")
         new_records = spread_if_few(new_records, record_count, F.shiftright("row_id", 10))
-        with table.change() as change:
+        with table.change(fresh=True) as change:
             counts, _ = run_together(
                 table.spark,
                 partial(load_records, change, new_records),

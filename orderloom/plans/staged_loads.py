@@ -13,7 +13,7 @@ from orderloom.operators.validation import count_repeated_keys, count_violations
 from orderloom.schema import BUSINESS_COLUMNS, DETAIL_COLUMNS, KEY, SALES, SALES_RULES
 from orderloom.session import materialize, run_together
 from orderloom.sources.datasets import read_sales, read_staged
-from orderloom.sources.sales_table import SalesChange, SalesTable, scratch_copy
+from orderloom.sources.sales_table import SalesChange, SalesTable, partitioned_copy, scratch_copy
 
 INVALID_ROWS = "invalid_rows"
 BATCH_LOG = "batch_log"
@@ -195,5 +195,5 @@ def run_load_batches_atomically(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged rows into a copy of the table and return it, with the action per row."""
-    merged = upsert_corrections(scratch_copy(spark, data_dir), read_staged(spark, data_dir))
+    merged = upsert_corrections(partitioned_copy(spark, data_dir), read_staged(spark, data_dir))
     return merged.select(*BUSINESS_COLUMNS, "action")

@@ -4,12 +4,17 @@ Scratch space is the shared folder that ``spark.checkpoint.dir`` names, so what
 outlives lost executors. Only a local session without that setting uses a temporary folder.
 """
 
+import io
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import lru_cache, wraps
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +36,10 @@ SESSION_SETTINGS = {
 }
 
 Built = TypeVar("Built")
+Keep = Callable[[DataFrame], DataFrame]
+
+_SHIPPING = Lock()
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(
@@ -70,13 +79,37 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_parquet(rows, f"{folder}/rows")
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+@contextmanager
+def temporary_tables() -> Iterator[Keep]:
+    """Give a function like ``materialize``, whose tables are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(temporary_table(rows))
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a folder that doesn't exist yet, and return them as read from there."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder, partitionBy=partition_by)
+    writer.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library's sources to the executors, once, for tasks that run its Python code."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHIPPING:
+        # A library that was imported from an archive has been distributed by spark-submit.
+        if context in _SHIPPED_TO or not package.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as sources:
+            for source in package.rglob("*.py"):
+                sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{scratch_folder(spark)}/{package.name}-sources.zip"
+        filesystem.write_bytes(spark, path, archive.getvalue())
+        context.addPyFile(path)
+        _SHIPPED_TO.add(context)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

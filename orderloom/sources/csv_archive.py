@@ -16,14 +16,15 @@ def restore_csv_files(archive: DataFrame, folder: str) -> None:
     Files are written in parts, so that many tasks share a very large one.
     """
     line = F.col("line_bytes")
-    # Spark's text reader drops a byte order mark that opens a part; a blank line shields it.
+    # Any line may come to open a part, where Spark's reader would drop a byte order mark.
     starts_with_mark = F.substring(line, 1, 3) == F.lit(codecs.BOM_UTF8)
     shielded = F.when(starts_with_mark, F.concat(F.lit(b"\n"), line)).otherwise(line)
     (
         archive.withColumn("file_name", escape_name(F.col("file_name")))
         .orderBy("file_name", "line_no")
         .select("file_name", shielded.cast("string").alias("value"))
-        .write.partitionBy("file_name")
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        .partitionBy("file_name")
         .text(folder)
     )
 

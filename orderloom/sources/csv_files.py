@@ -7,43 +7,39 @@ with empty fields. So the files are read as splittable text, in three steps:
 2. Join each line to its file's layout and split it into fields.
 3. Number the lines, from how many each file split has, and drop headers and blank lines.
 
-No task needs a whole file, and no line is sorted into place. No field may hold a line break.
+No task needs a whole file, and no line is sorted into place, unless fields may hold line breaks.
 
 A very large file can be delivered in parts, as a subfolder ``file_name=<its escaped name>``. The
 parts are read as one, with the header only at the start, ordered by name and shorter names first.
 """
 
+import codecs
+from collections.abc import Callable
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderloom.functions.text import replace_missing
-from orderloom.operators.joins import broadcast_if_few
+from orderloom.operators.joins import broadcast_if_few, union_all
+from orderloom.operators.running import running_totals
 from orderloom.operators.skew import spread_if_few
 from orderloom.schema import FIELDS
-from orderloom.session import built_once, materialize
+from orderloom.session import Keep, built_once, materialize, run_together
 from orderloom.sources import filesystem
 
 HEADER_NAMES = [field.upper() for field in FIELDS]
-# Nothing is inferred: every field is text until cleaning has judged it.
-CSV_RECORD_SCHEMA = StructType(
-    [
-        StructField("row_id", LongType()),
-        StructField("file_name", StringType()),
-        StructField("line_no", LongType()),
-        *(StructField(field, StringType()) for field in FIELDS),
-    ]
-)
 
+# Nothing is inferred: every line is text, and so is every field until cleaning has judged it.
 _LINE_SCHEMA = "value string"
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _FOLDER_OF_PARTS = "^file_name=([^/]*?)~?/"
 _IS_FILLED = r"ltrim(raw) NOT IN ('', '\r')"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*)'
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 class CsvReadError(OSError):
@@ -53,9 +49,10 @@ class CsvReadError(OSError):
 class CsvDelivery(NamedTuple):
     """What a folder of CSV files holds.
 
-    ``records``: the sound records in ``CSV_RECORD_SCHEMA``; ``row_id`` follows file and line.
+    ``records``: the sound ones: ``row_id`` (by file and line), ``file_name``, ``line_no``, fields.
     ``malformed``: the lines with an odd number of quotes or more fields than their header.
-    ``files``: one row per file that isn't empty, as ``check_files`` describes.
+    ``files``: one row for every file, as ``check_files`` describes, and the ``reason`` if it isn't
+    loaded: ``missing_columns``, ``empty_file``, or ``hidden_name`` (Spark skips ``_*`` and ``.*``).
     """
 
     records: DataFrame
@@ -63,21 +60,44 @@ class CsvDelivery(NamedTuple):
     files: DataFrame
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> CsvDelivery:
-    """Read a CSV file, or all under a folder. Files that lack a needed column give no records."""
+def read_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    multi_line: bool = False,
+    convert: Callable[[DataFrame, list[str]], DataFrame] = lambda lines, others: lines,
+    keep: Keep = materialize,
+) -> CsvDelivery:
+    """Read a CSV file, or all under a folder. Files that lack a needed column give no records.
+
+    With ``multi_line``, a quoted field of a record may hold line breaks. One task then sorts each
+    file, and a quote that is never closed takes the following lines with it.
+
+    The lines are stored once, by ``keep``. Before that, ``convert(lines, others)`` may turn their
+    twelve fields into other columns, row by row, as long as it keeps the columns ``others``.
+    """
     if not filesystem.exists(spark, folder):
         raise CsvReadError(f"there is no CSV file or folder at {folder}")
     try:
-        lines = _text_lines(spark, folder)
-        layouts = materialize(_layouts(lines, _file_name(spark, folder)))
-        parsed = materialize(_parse(_with_layouts(lines, layouts)))
+        lines, path = _text_lines(spark, folder), _path_below(spark, folder)
+        layouts = keep(_layouts(lines, _file_name(path), _lost_mark()))
+        lines, parts = _with_layouts(lines, layouts)
+        parsed = _parse(_joined_at_breaks(lines) if multi_line else lines)
+        others = parsed.drop(*FIELDS).columns
+        parsed, starts, unread = run_together(
+            spark,
+            lambda: keep(convert(parsed, others)),
+            lambda: keep(_file_starts(layouts)),
+            lambda: _unread_files(spark, folder, path, layouts, parts),
+        )
     except (Py4JJavaError, PySparkException) as error:
         raise CsvReadError(f"the CSV files at {folder} can't be read: {error}") from error
-    body = _number_lines(parsed).where("is_filled AND line_no > header_line_no")
+    body = _number_lines(parsed, starts, keep).where("is_filled AND line_no > header_line_no")
+    record = ["row_id", "file_name", "line_no", *parsed.drop(*others).columns]
+    reason = F.when(~F.col("loadable"), "missing_columns")
     return CsvDelivery(
-        records=body.where("loadable AND reason IS NULL").to(CSV_RECORD_SCHEMA),
+        records=body.where("loadable AND reason IS NULL").select(record),
         malformed=body.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"),
-        files=_file_report(layouts, body),
+        files=union_all(_file_report(layouts, body).withColumn("reason", reason), *unread),
     )
 
 
@@ -90,9 +110,9 @@ def check_files(archive: DataFrame) -> DataFrame:
     lines = archive.selectExpr(
         "file_name AS part", "0 AS split", "line_no AS place", "string(line_bytes) AS raw"
     )
-    layouts = materialize(_layouts(lines, F.col("part")))
-    body = _with_layouts(lines, layouts).where(f"{_IS_FILLED} AND place > header_place")
-    return _file_report(layouts, _parse(body))
+    layouts = materialize(_layouts(lines, F.col("part"), lost_mark=F.lit(False)))
+    lines, _ = _with_layouts(lines, layouts)
+    return _file_report(layouts, _parse(lines.where(f"{_IS_FILLED} AND place > header_place")))
 
 
 def escape_name(file_name: Column) -> Column:
@@ -117,26 +137,59 @@ def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     return text.selectExpr(
         "_metadata.file_path AS part",
+        "_metadata.file_size AS part_size",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         "value AS raw",
     )
 
 
-def _file_name(spark: SparkSession, folder: str) -> Column:
-    """From a ``part``'s URI, the name of its file below the folder."""
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """From a ``part``'s URI, its path below the folder."""
     root = filesystem.to_uri(spark, folder)
     if filesystem.is_file(spark, folder):
         root = root.rpartition("/")[0]
-    below = F.url_decode(F.regexp_replace(F.substr("part", F.lit(len(root) + 2)), r"\+", "%2B"))
-    escaped = F.regexp_extract(below, _FOLDER_OF_PARTS, 1)
+    return F.url_decode(F.regexp_replace(F.substr("part", F.lit(len(root) + 2)), r"\+", "%2B"))
+
+
+def _file_name(path: Column) -> Column:
+    escaped = F.regexp_extract(path, _FOLDER_OF_PARTS, 1)
     unescaped = F.url_decode(F.translate(escaped, "~", "%"))
-    return F.when(below.rlike(_FOLDER_OF_PARTS), unescaped).otherwise(below)
+    return F.when(path.rlike(_FOLDER_OF_PARTS), unescaped).otherwise(path)
+
 
+def _lost_mark() -> Column:
+    """Aggregate: whether Spark's reader dropped a byte order mark from the start of a part.
 
-def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
+    Its three bytes are then missing from the lines. In Latin-1 they are part of the header. The
+    size of a compressed file tells nothing, so there a mark goes unnoticed.
+    """
+    unseen = F.max("part_size") - F.sum(F.octet_length("raw") + 1)
+    return unseen.between(2, 3) & ~F.col("part").rlike(_COMPRESSED)
+
+
+def _unread_files(
+    spark: SparkSession, folder: str, path: Column, layouts: DataFrame, parts: int
+) -> list[DataFrame]:
+    """A report of the files that gave no line, if there are any."""
+    if filesystem.usage(spark, folder)[0] == parts:
+        return []
+    listing = spark.createDataFrame(filesystem.files_under(spark, folder), "part string, size long")
+    report = listing.join(layouts, "part", "left_anti").select(
+        path.alias("file_name"),
+        F.lit(False).alias("loadable"),
+        F.expr("IF(size = 0, 'empty_file', 'hidden_name') AS reason"),
+    )
+    return [report]
+
+
+def _layouts(lines: DataFrame, file_name: Column, lost_mark: Column) -> DataFrame:
     """For each part, the ``width`` of its file's header and the needed ``columns``' indexes."""
-    first_filled = F.min(F.when(F.expr(_IS_FILLED), F.struct("split", "place", "raw")))
+    line = F.struct("split", "place", "raw")
+    marked = F.concat(F.lit(codecs.BOM_UTF8).cast("string"), F.min(line)["raw"])
+    first_filled = F.when(lost_mark, F.min(line).withField("raw", marked)).otherwise(
+        F.min(F.when(F.expr(_IS_FILLED), line))
+    )
     parts = Window.partitionBy("file_name").orderBy(F.length("part"), "part")
     whole_file = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     names = F.transform(_split(_decode(F.coalesce("header.raw", F.lit("")))), _unquote)
@@ -144,7 +197,11 @@ def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
     columns = F.transform(needed, lambda name: F.array_position("names", name).cast("int") - 1)
     return (
         lines.groupBy("part")
-        .agg(first_filled.alias("first_filled"), F.count("*").alias("part_lines"))
+        .agg(
+            first_filled.alias("first_filled"),
+            F.count("*").alias("part_lines"),
+            lost_mark.alias("lost_mark"),
+        )
         .withColumn("file_name", file_name)
         .withColumns(
             {
@@ -157,6 +214,7 @@ def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
             "part",
             "part_no",
             "part_lines",
+            "lost_mark",
             "file_name",
             F.col("header.place").alias("header_place"),
             F.size("names").alias("width"),
@@ -167,10 +225,35 @@ def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
     )
 
 
-def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def _with_layouts(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, int]:
+    """The lines with the layouts of their parts, and the number of parts."""
     parts, line_count = layouts.agg(F.count("*"), F.zeroifnull(F.sum("part_lines"))).first()
     lines = spread_if_few(lines, line_count, "part", F.shiftright("place", 8))
-    return lines.join(broadcast_if_few(layouts, parts), "part")
+    return lines.join(broadcast_if_few(layouts, parts), "part"), parts
+
+
+def _joined_at_breaks(lines: DataFrame) -> DataFrame:
+    """Move each line that begins inside quotes up to its record's first, and leave it blank.
+
+    A line either settles whether it ends inside quotes, or keeps the state before it, or flips
+    that. So the state is the last settled one, flipped as often as there were flips since.
+    """
+    order = ["part_no", "split", "place"]
+    file = Window.partitionBy("file_name").orderBy(*order)
+    record = Window.partitionBy("file_name", "record").orderBy(*order)
+    whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
+    settled = F.last(F.when(opens == stays, opens.cast("int") + flips), ignorenulls=True).over(file)
+    joined = F.array_join(F.collect_list("raw").over(whole_record), "\n")
+    return (
+        lines.withColumn("opens", F.col("raw").rlike(_ENDS_IN_QUOTES))
+        .withColumn("stays", F.concat(F.lit('"'), "raw").rlike(_ENDS_IN_QUOTES))
+        .withColumn("flips", F.count_if(opens & ~stays).over(file))
+        .withColumn("closed", (F.zeroifnull(settled) + flips) % 2 == 0)
+        .withColumn("begins", F.lag("closed", default=True).over(file))
+        .withColumn("record", F.count_if("begins").over(file))
+        .withColumn("raw", F.when(F.col("begins"), joined).otherwise(""))
+    )
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -210,30 +293,38 @@ def _needed_fields() -> dict[str, Column]:
     }
 
 
-def _number_lines(parsed: DataFrame) -> DataFrame:
+def _file_starts(layouts: DataFrame) -> DataFrame:
+    """For each file, the ``lines_before`` it in files with lesser names, and its ``lost_mark``."""
+    sizes = layouts.groupBy("file_name").agg(
+        F.sum("part_lines").alias("lines"), F.min_by("lost_mark", "part_no").alias("lost_mark")
+    )
+    through = running_totals(sizes, ["file_name"], {"lines_through": "lines"})
+    return through.selectExpr("file_name", "lost_mark", "lines_through - lines AS lines_before")
+
+
+def _number_lines(parsed: DataFrame, starts: DataFrame, keep: Keep) -> DataFrame:
     """Add each line's ``row_id`` among all, its ``line_no`` in its file, and the header's.
 
-    The windows see one row per file split, which is as many as Spark's own plan of the scan has.
+    The windows see one row for each split of one file.
     """
     split = ["file_name", "part_no", "split"]
     file = Window.partitionBy("file_name")
-
-    def shift(splits: WindowSpec) -> Column:
-        earlier = splits.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")
-
-    shifts = materialize(
+    earlier = file.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    line_shift = F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")
+    first_line_no = F.expr("IF(lost_mark, 1, first_filled + line_shift)")
+    shifts = keep(
         parsed.groupBy(*split)
         .agg(
             F.count("*").alias("lines"),
             F.min("place").alias("first_place"),
             F.min(F.when(F.col("is_filled"), F.col("place"))).alias("first_filled"),
         )
-        .withColumns({"row_shift": shift(Window.partitionBy()), "line_shift": shift(file)})
-        .withColumn("header_line_no", F.min(F.expr("first_filled + line_shift")).over(file))
+        .withColumn("line_shift", line_shift)
+        .join(starts, "file_name")
+        .withColumn("header_line_no", F.min(first_line_no).over(file))
     )
     return parsed.join(broadcast_if_few(shifts, shifts.count()), split).selectExpr(
-        "*", "place + row_shift AS row_id", "place + line_shift AS line_no"
+        "*", "place + line_shift + lines_before AS row_id", "place + line_shift AS line_no"
     )
 
 

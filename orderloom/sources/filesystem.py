@@ -1,6 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach.
 
-The only folders that are ever removed are the uniquely named ones that this module makes itself.
+The only folders that are ever removed are new ones whose names this module drew itself.
 """
 
 import uuid
@@ -41,6 +41,24 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of every file at or below ``path``, also of those that Spark passes over."""
+    system, target = _resolve(spark, path)
+    for entry in system.listStatus(target):
+        own = entry.getPath().toString()
+        if entry.isDirectory():
+            yield from files_under(spark, own)
+        else:
+            yield _hadoop_path(spark, own).toUri().toString(), entry.getLen()
+
+
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files there are at or below ``path``, and how many bytes."""
+    system, target = _resolve(spark, path)
+    summary = system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The last of the names that a glob pattern matches."""
     system, target = _resolve(spark, pattern)
@@ -111,6 +129,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(made, True)
 
 
+@contextmanager
+def folder_unless_empty(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Draw the name of a new folder inside ``parent``, and remove it if it is left empty."""
+    name = uuid.uuid4().hex
+    yield name
+    system, made = _resolve(spark, f"{parent}/{name}")
+    if not len(system.listStatus(made)):
+        system.delete(made, False)
+
+
 def _make_unique_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
     system, made = _resolve(spark, f"{parent.rstrip('/')}/orderloom-{uuid.uuid4().hex}")
     if not system.mkdirs(made):

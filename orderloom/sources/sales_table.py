@@ -1,6 +1,11 @@
-"""The stored sales table: its rules, its id sequence, and loads that apply wholly or not at all."""
+"""The stored sales table: its rules, its id sequence, and loads that apply wholly or not at all.
+
+Rows are partitioned by blocks of consecutive order numbers, and optionally by month first. A load
+reads only the blocks of its keys, and a merge rewrites only the partitions in which a row changes.
+"""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import Self
@@ -12,15 +17,18 @@ from orderloom.functions.dates import month_of
 from orderloom.operators.dedup import keep_first, keep_last
 from orderloom.operators.ids import with_ids
 from orderloom.operators.joins import matching_rows, narrow_to
-from orderloom.operators.measures import Extent, extents
+from orderloom.operators.measures import Extent, extent_of, extents
 from orderloom.operators.validation import enforce_rules
 from orderloom.schema import DETAIL_COLUMNS, KEY, SALES, SALES_RULES, SALES_SCHEMA, Rule
-from orderloom.session import scratch_folder, temporary_table
-from orderloom.sources.datasets import sales_paths
+from orderloom.session import materialize, scratch_folder, temporary_tables
+from orderloom.sources.datasets import read_sales, sales_paths
 from orderloom.sources.store import Snapshot, Store, Transaction
 
 # Sorting a month's rows by these lets Parquet's statistics serve lookups, as indexes would.
 LOOKUP_COLUMNS = ["product_line", "country", "status", "order_date"]
+# A block spans 2^20 order numbers. Block numbers wrap around, which bounds the folders of a load.
+ORDER_BLOCK_BITS = 20
+ORDER_BLOCKS = 4096
 
 
 class SalesTable:
@@ -40,7 +48,7 @@ class SalesTable:
     ) -> Self:
         """Drop whatever table the location holds, with its rows, and create it empty.
 
-        With ``by_month``, every load is stored in one folder per month of ``order_date``.
+        With ``by_month``, every load is also partitioned by the month of ``order_date``.
         """
         table = cls(spark, location)
         with table.change() as change:
@@ -70,9 +78,13 @@ class SalesTable:
             change.reserve_ids(change.read(SALES))
         return table
 
-    def change(self, loaded_at: datetime | None = None) -> "SalesChange":
-        """Begin a load. Its rows get ``loaded_at``, by default the current UTC time."""
-        return SalesChange(self.store, loaded_at or datetime.now(UTC).replace(tzinfo=None))
+    def change(self, loaded_at: datetime | None = None, fresh: bool = False) -> "SalesChange":
+        """Begin a load. Its rows get ``loaded_at``, by default the current UTC time.
+
+        A caller that never offers the same input twice says ``fresh``, which spares ``set_aside``
+        its search of the side tables.
+        """
+        return SalesChange(self.store, loaded_at or datetime.now(UTC).replace(tzinfo=None), fresh)
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored rows, or those dated from ``start`` through ``end``.
@@ -113,8 +125,9 @@ class SalesChange(Transaction):
     integer, such as ``row_id`` or ``stage_id``, and the new ids follow it.
     """
 
-    def __init__(self, store: Store, loaded_at: datetime):
+    def __init__(self, store: Store, loaded_at: datetime, fresh: bool):
         super().__init__(store.spark, store.location)
+        self._fresh = fresh
         self.loaded_at = F.lit(loaded_at.isoformat()).cast("timestamp_ntz")
 
     @property
@@ -142,6 +155,13 @@ class SalesChange(Transaction):
             "last_id": 0,
         }
 
+    def clear(self) -> None:
+        """Like ``reset``, but keep the layout and rules of the table, if there is one."""
+        if SALES in self:
+            self.reset(_declaration(self)["by_month"], self.rules)
+        else:
+            self.reset()
+
     def insert_new(self, offered: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Add the first offered row of each key that the table lacks; return those, as written.
 
@@ -149,12 +169,12 @@ class SalesChange(Transaction):
         Offered columns beyond the table's stay in the files as a record of origin.
         """
         key, sequence = self.unique_key, order_by[-1]
-        key_extent, span = extents(offered, key[0], sequence)
-        taken = narrow_to(self.read(SALES).select(*key), offered, key, key_extent)
+        nearby, key_extent, span = self._locate(offered, sequence)
+        taken = narrow_to(self.read(SALES, nearby).select(*key), offered, key, key_extent)
         firsts = keep_first(enforce_rules(offered, self.rules), key, order_by)
         # The first rows are sorted by key already, and key columns look deceptively small on disk.
         new = firsts.join(taken.hint("merge"), key, "left_anti")
-        return self.write(self._stamped(new, sequence, span))
+        return self.write(self._stamped(new, offered, sequence, span))
 
     def merge(self, offered: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Let the last offered row of each key replace the stored one, or insert it.
@@ -162,27 +182,44 @@ class SalesChange(Transaction):
         Replaced rows keep their ``id`` and ``created_at``. Returns all rows of the merged table,
         with the ``action`` taken on each.
 
-        The resent keys are found first, from the key columns alone. Only their folders are
-        rewritten, and unless there are too many keys to broadcast, without a shuffle.
+        Only the folders in which a row really changes are rewritten, and unless there are too
+        many corrections to broadcast, without shuffling them for the join.
         """
-        key, sequence = self.unique_key, order_by[-1]
-        stored_keys = self.read(SALES).select(*key)
-        with (
-            temporary_table(keep_last(enforce_rules(offered, self.rules), key, order_by)) as latest,
-            temporary_table(matching_rows(stored_keys, latest, key)) as resent,
-            temporary_table(latest.join(resent, key, "left_semi")) as corrections,
-        ):
-            touched = self._folders_holding(resent)
-            corrected = _corrected(self.read(SALES, touched), corrections, key)
-            (span,) = extents(latest, sequence)
-            added = self._stamped(latest.join(resent, key, "left_anti"), sequence, span)
+        key, sequence, details = self.unique_key, order_by[-1], F.struct(*DETAIL_COLUMNS)
+        with temporary_tables() as keep:
+            latest = keep(keep_last(enforce_rules(offered, self.rules), key, order_by))
+            nearby, _, span = self._locate(latest, sequence)
+            stored = self.read(SALES, nearby).select(*key, details.alias("stored"), _own_folder())
+            resent = keep(
+                matching_rows(stored, latest, key)
+                .join(latest, key)
+                .select(*key, "folder", F.nullif(details, F.col("stored")).alias("correction"))
+            )
+            corrections = resent.where(F.isnotnull("correction"))
+            touched = self._folders_named(corrections)
+            corrected = _corrected(self.read(SALES, touched), corrections.drop("folder"), key)
+            added = self._stamped(latest.join(resent, key, "left_anti"), latest, sequence, span)
             self.retire(SALES, touched)
             untouched = _with_action(self.read(SALES), "unchanged")
             written = self.write(corrected.unionByName(_with_action(added, "inserted")))
         return untouched.unionByName(written)
 
+    def partitions(self) -> list[list[str]]:
+        """The folders that loads have written, grouped by the partition that they belong to."""
+        groups = defaultdict(list)
+        for folder in self.folders(SALES):
+            if not self.is_attached(folder):
+                groups[tuple(folder.split("/")[2:])].append(folder)
+        return list(groups.values())
+
+    def rewrite(self, folders: Sequence[str]) -> None:
+        """Write the rows of these folders anew, which leaves one folder for each partition."""
+        if folders:
+            self._append_sales(self.read(SALES, folders))
+            self.retire(SALES, folders)
+
     def store_by_month(self, sort_by: Sequence[str] = ()) -> None:
-        """Rewrite all rows with one folder per month, and keep later loads that way.
+        """Rewrite all rows partitioned by month, and keep later loads that way.
 
         Within each file, rows are sorted by ``sort_by``, such as the ``LOOKUP_COLUMNS``.
         """
@@ -191,7 +228,7 @@ class SalesChange(Transaction):
 
     def compact(self) -> None:
         """Merge the small files that many loads have left, in the side tables too."""
-        self._append_sales(self.take_out(SALES))
+        self.rewrite(self.folders(SALES))
         for name in self.names():
             if name != SALES and len(self.folders(name)) > 1:
                 self.append(name, self.take_out(name))
@@ -209,10 +246,26 @@ class SalesChange(Transaction):
         self.write(enforce_rules(sales, self.rules).where(F.isnull(in_month)))
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a side table, with this load's time, and return them as written."""
-        stamped = rows.withColumn("loaded_at", self.loaded_at)
+        """Add to a side table, with this load's time, the rows that no earlier load put there.
+
+        Returns all of ``rows``, from disk. A line of a file is the same line under any ``row_id``,
+        since that depends on the other files in its folder.
+        """
+        content = rows.drop("row_id", "kept_row_id") if "line_no" in rows.columns else rows
+        digest = F.md5(F.to_json(F.struct(*(rows[f"`{column}`"] for column in content.columns))))
+        stamped = rows.withColumns({"loaded_at": self.loaded_at, "row_digest": digest})
         self.add_columns(name, stamped.schema)
-        return self.append(name, stamped)
+
+        def append(new: DataFrame) -> DataFrame:
+            # A partitioned write leaves no folder if there are no rows.
+            dated = new.withColumn("loaded_on", self.loaded_at.cast("date"))
+            return self.append(name, dated, ["loaded_on"]).drop("loaded_on")
+
+        if self._fresh or not self.folders(name):
+            return append(stamped)
+        stamped = materialize(stamped)
+        append(stamped.join(self.read(name).select("row_digest"), "row_digest", "left_anti"))
+        return stamped
 
     def write(self, sales: DataFrame) -> DataFrame:
         """Add whole rows as they are, unchecked, and return them as written."""
@@ -227,28 +280,35 @@ class SalesChange(Transaction):
         declaration["last_id"] = max(declaration["last_id"], ids.high or 0)
 
     def _append_sales(self, sales: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
-        if not _declaration(self)["by_month"]:
-            return self.append(SALES, sales)
-        # Rebalancing gathers small months into few files and spreads large ones over tasks.
-        by_month = (
-            sales.withColumn("sales_month", month_of("order_date"))
-            .hint("rebalance", "sales_month")
-            .sortWithinPartitions("sales_month", *sort_by)
+        month = {"sales_month": month_of("order_date")} if _declaration(self)["by_month"] else {}
+        partition = {**month, "order_block": _order_block()}
+        # Rebalancing gathers small partitions into few files and spreads large ones over tasks.
+        gathered = (
+            sales.withColumns(partition)
+            .hint("rebalance", *partition)
+            .sortWithinPartitions(*partition, *(sort_by or KEY))
         )
-        return self.append(SALES, by_month, partition_by="sales_month").drop("sales_month")
+        return self.append(SALES, gathered, list(partition)).drop(*partition)
 
-    def _stamped(self, rows: DataFrame, sequence: str, span: Extent) -> DataFrame:
-        numbered = with_ids(rows, sequence, span, after=_declaration(self)["last_id"])
+    def _stamped(
+        self, rows: DataFrame, offered: DataFrame, sequence: str, span: Extent
+    ) -> DataFrame:
+        numbered = with_ids(rows, offered, sequence, span, after=_declaration(self)["last_id"])
         return numbered.withColumn("created_at", self.loaded_at)
 
-    def _folders_holding(self, keys: DataFrame) -> list[str]:
-        """The folders with a row of one of the keys; attached files count as one folder."""
+    def _locate(self, offered: DataFrame, sequence: str) -> tuple[list[str], Extent, Extent]:
+        """The folders that may hold an offered key, and the extents of the key and ``sequence``."""
+        blocks, *figures = offered.select(
+            F.collect_set(_order_block()), extent_of("order_number"), extent_of(sequence)
+        ).first()
+        wanted = {"", *map(str, blocks)}
+        nearby = [own for own in self.folders(SALES) if _folder_block(own) in wanted]
+        return nearby, *(Extent(*column) for column in figures)
+
+    def _folders_named(self, rows: DataFrame) -> list[str]:
+        """The folders that the rows' ``folder`` names; attached files count as one folder."""
         folders = self.folders(SALES)
-        if len(folders) == 1:
-            return [] if keys.isEmpty() else folders
-        stored = self.read(SALES).select(*keys.columns, _own_folder().alias("folder"))
-        holders = stored.join(keys, keys.columns, "left_semi").select("folder").distinct()
-        found = {row.folder for row in holders.collect()}
+        found = {row.folder for row in rows.select("folder").distinct().collect()}
         found_attached = not found.issubset(folders)
         return [
             folder
@@ -262,6 +322,11 @@ def scratch_copy(spark: SparkSession, data_dir: str) -> SalesTable:
     return SalesTable.from_parquet(spark, scratch_folder(spark), *sales_paths(spark, data_dir))
 
 
+def partitioned_copy(spark: SparkSession, data_dir: str) -> SalesTable:
+    """Like ``scratch_copy``, but written out in the table's own layout, for jobs that merge."""
+    return SalesTable.from_rows(read_sales(spark, data_dir), scratch_folder(spark))
+
+
 def read_months(snapshot: Snapshot, months: Sequence[date]) -> DataFrame:
     """The sales of some calendar months, each given by its first day."""
     wanted = {None, *months}
@@ -282,13 +347,12 @@ def _declaration(snapshot: Snapshot) -> dict:
 def _corrected(stored: DataFrame, corrections: DataFrame, key: list[str]) -> DataFrame:
     """The stored rows with the details of their corrections, if any, and their ``action``."""
     details, correction = F.struct(*DETAIL_COLUMNS), F.col("correction")
-    differs = correction.isNotNull() & ~correction.eqNullSafe(details)
     return (
-        stored.join(corrections.select(*key, details.alias("correction")), key, "left")
+        stored.join(corrections, key, "left")
         .withColumns(
             {
                 "details": F.coalesce(correction, details),
-                "action": F.when(differs, "updated").otherwise("unchanged"),
+                "action": F.when(correction.isNotNull(), "updated").otherwise("unchanged"),
             }
         )
         .select("id", *key, "details.*", "created_at", "action")
@@ -303,13 +367,23 @@ def _own_folder() -> Column:
     """A row's folder as the manifest lists it, if a load of a store wrote it."""
     below_table = F.substring_index("_metadata.file_path", f"/{SALES}/", -1)
     folder_length = F.length(below_table) - F.length("_metadata.file_name") - 1
-    return F.concat(F.lit(f"{SALES}/"), F.left(below_table, folder_length))
+    return F.concat(F.lit(f"{SALES}/"), F.left(below_table, folder_length)).alias("folder")
+
+
+def _order_block() -> Column:
+    return F.pmod(F.shiftright("order_number", ORDER_BLOCK_BITS), F.lit(ORDER_BLOCKS))
+
+
+def _folder_block(folder: str) -> str:
+    """The number of a folder's block, or nothing if it may hold any."""
+    match = re.search(r"/order_block=(\d+)$", folder)
+    return match[1] if match else ""
 
 
 def _folder_months(snapshot: Snapshot) -> dict[str, date | None]:
     """Each folder's month, or None if it may hold any."""
     matches = {
-        folder: re.search(r"/sales_month=((?!0000)\d{4}-\d\d-01)$", folder)
+        folder: re.search(r"/sales_month=((?!0000)\d{4}-\d\d-01)(/order_block=\d+)?$", folder)
         for folder in snapshot.folders(SALES)
     }
     return {folder: match and date.fromisoformat(match[1]) for folder, match in matches.items()}

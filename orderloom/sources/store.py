@@ -7,7 +7,6 @@ Nothing is ever overwritten or deleted, so a reader of an earlier version can al
 """
 
 import json
-import uuid
 from collections.abc import Sequence
 from typing import Self
 
@@ -98,20 +97,23 @@ class Transaction(Snapshot):
         """Count existing Parquet files among a table's rows, without copying or changing them."""
         self._table(name)["folders"].append(filesystem.absolute(self.spark, path))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, making it if need be, and return them as read from disk.
 
-        With ``partition_by``, each value of that column gets a folder of its own.
+        With ``partition_by``, each combination of those columns gets a folder of its own.
         """
-        folder = f"{name}/{uuid.uuid4().hex}"
-        written = write_parquet(rows, self.path(folder), partition_by)
+        with filesystem.folder_unless_empty(self.spark, self.path(name)) as write:
+            folders = [f"{name}/{write}"]
+            written = write_parquet(rows, self.path(folders[0]), partition_by)
         if name not in self:
             self.create(name, rows.schema)
-        if partition_by:
-            parts = filesystem.subfolders(self.spark, self.path(folder))
-            self._table(name)["folders"].extend(f"{folder}/{part}" for part in parts)
-        else:
-            self._table(name)["folders"].append(folder)
+        for _ in partition_by:
+            folders = [
+                f"{folder}/{part}"
+                for folder in folders
+                for part in filesystem.subfolders(self.spark, self.path(folder))
+            ]
+        self._table(name)["folders"].extend(folders)
         return written
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

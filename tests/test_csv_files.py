@@ -11,7 +11,7 @@ from orderloom.functions.text import MISSING_TOKENS
 from orderloom.operators import joins, skew
 from orderloom.schema import FIELDS
 from orderloom.sources.csv_archive import restore_csv_files
-from orderloom.sources.csv_files import HEADER_NAMES, CsvReadError, read_csv_folder
+from orderloom.sources.csv_files import HEADER_NAMES, CsvReadError, check_files, read_csv_folder
 from tests.support import (
     AS_IF_LARGE,
     HEADER,
@@ -76,8 +76,8 @@ def test_damage_is_kept_aside_and_counted(spark, tmp_path):
         (6, too_long, "too_many_fields"),
     ]
     assert tuples(delivery.files) == [
-        ("good.csv", True, "", 5, 2, 1),
-        ("old/bad.csv", False, "PRICEEACH,SALES", 1, None, None),
+        ("good.csv", True, "", 5, 2, 1, None),
+        ("old/bad.csv", False, "PRICEEACH,SALES", 1, None, None, "missing_columns"),
     ]
 
 
@@ -104,6 +104,37 @@ def test_a_file_restored_in_parts_is_read_as_one(spark, tmp_path):
     ]
 
 
+def test_folders_and_archives_agree_on_byte_order_marks(spark, tmp_path):
+    mark = "\xef\xbb\xbf"
+    files = {
+        "first": [mark + HEADER, csv_line(1)],
+        "harmless": [f"{mark}NOTE,{HEADER}\r", f"x,{csv_line(1)}\r", ""],
+        "alone": [mark, HEADER, csv_line(1), ""],
+        "later": [HEADER, mark + csv_line(1)],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode("latin-1"))
+    archive = [row for name, lines in files.items() for row in archived(name, *lines)]
+    report = read_csv_folder(spark, str(tmp_path)).files.drop("reason")
+    assert tuples(report) == tuples(check_files(frame(spark, "csv_lines", archive)))
+    assert tuples(report.where("loadable"), "file_name") == [("harmless",), ("later",)]
+
+
+def test_line_breaks_in_quotes_are_read_on_request(spark, tmp_path):
+    random, text, expected = Random(5), io.StringIO(), []
+    stray_quote = csv_line(1, country='5" wide')
+    text.write(f"{HEADER}\n{stray_quote}\n")
+    for _ in range(300):
+        row = ["x" + "".join(random.choices('\n\n",é \r', k=random.randint(0, 3))) for _ in FIELDS]
+        expected.append((text.getvalue().count("\n") + 1, *row))
+        csv.writer(text).writerow(row)
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode("latin-1"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", **AS_IF_LARGE}):
+        delivery = read_csv_folder(spark, str(tmp_path), multi_line=True)
+    assert tuples(delivery.records, "line_no", *FIELDS) == expected
+    assert tuples(delivery.malformed, "line_no") == [(2,)]
+
+
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
     assert tuples(read_csv_folder(spark, str(tmp_path)).records, *FIELDS) == []
 

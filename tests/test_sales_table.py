@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -14,7 +15,7 @@ from orderloom.plans.layout import partition_by_month, run_create_sales_table, r
 from orderloom.schema import SALES_RULES, SALES_SCHEMA, Rule
 from orderloom.sources import filesystem
 from orderloom.sources.datasets import read_sales
-from orderloom.sources.sales_table import SalesTable
+from orderloom.sources.sales_table import ORDER_BLOCK_BITS, SalesTable
 from orderloom.sources.store import Store
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -95,7 +96,7 @@ def test_appending_skips_conflicts_and_can_be_repeated(spark, table):
     assert tuples(table.read()) == [*before, *tuples(added, *SALES_SCHEMA.names)]
 
 
-@pytest.mark.parametrize("step", [3, 2**57], ids=["shifted", "sorted"])
+@pytest.mark.parametrize("step", [3, 2**57], ids=["close", "spread"])
 def test_ids_continue_the_stored_ones_in_input_order(spark, monthly, step):
     rows = [staged(n * step, order_number=200 - n) for n in range(-50, 50)]
     with settings(spark, AS_IF_LARGE):
@@ -106,6 +107,16 @@ def test_ids_continue_the_stored_ones_in_input_order(spark, monthly, step):
     assert list(orders) == [1, 2, 3, *(row["order_number"] for row in rows), 7]
 
 
+def test_a_far_off_row_changes_no_other_id_and_uses_up_none(spark, tmp_path):
+    def ids(name, *stage_ids):
+        rows = (staged(number, order_number=n) for n, number in enumerate(stage_ids))
+        table = SalesTable.create(spark, tmp_path / name)
+        return tuples(staged_loads.append_ignore_conflicts(table, offer(spark, *rows)), "id")
+
+    assert ids("near", 10, 12, 17) == [(1,), (3,), (8,)]
+    assert ids("far", 10, 12, 17, 2**62) == [(1,), (3,), (8,), (9,)]
+
+
 def test_the_id_job_stamps_all_rows_alike(spark, data_dirs):
     added = staged_loads.run_assign_surrogate_id(spark, data_dirs["odd"]).sort("stage_id").collect()
     ids = [row.id for row in added]
@@ -169,13 +180,26 @@ def test_merging_keeps_ids_and_can_be_repeated(spark, table):
     assert tuples(table.read()) == after
 
 
-def test_merging_rewrites_only_the_months_with_resent_lines(spark, monthly):
+def test_merging_rewrites_only_the_months_with_changed_lines(spark, monthly):
     before = set(monthly.read().inputFiles())
-    staged_loads.upsert_corrections(monthly, offer(spark, staged(2, order_date=FEBRUARY)))
+    resent, corrected = staged(1, order_date=JANUARY), staged(2, order_date=FEBRUARY, quantity=9)
+    staged_loads.upsert_corrections(monthly, offer(spark, resent, corrected))
     (replaced,) = before - set(monthly.read().inputFiles())
     assert "2023-02-01" in replaced
 
 
+def test_by_default_a_correction_rewrites_one_block_and_a_resend_none(spark, tmp_path):
+    orders = [n << ORDER_BLOCK_BITS for n in range(1, 6)]
+    table = SalesTable.from_rows(frame(spark, "raw_sales", map(sale, orders)), tmp_path)
+    before = set(table.read().inputFiles())
+    staged_loads.upsert_corrections(table, offer(spark, *map(staged, orders)))
+    assert set(table.read().inputFiles()) == before
+    staged_loads.upsert_corrections(table, offer(spark, staged(orders[2], quantity=9)))
+    (replaced,) = before - set(table.read().inputFiles())
+    assert "order_block=3/" in replaced
+    assert [row.quantity for row in table.read().sort("id").collect()] == [2, 2, 9, 2, 2]
+
+
 def test_a_rolled_back_batch_leaves_no_row_and_blocks_no_key(spark, monthly):
     offered = offer(
         spark,
@@ -200,7 +224,7 @@ def test_ingest_keeps_everything_that_it_does_not_load(spark, monthly, tmp_path,
     write_csv(tmp_path / "in/c.csv", "something else")
     summary = ingest.ingest_csv(spark, str(tmp_path / "in"), monthly.store.location, LOAD_TIME)
     assert tuples(summary) == [(5, 3, 2, 5, JANUARY, date(2023, 3, 15), 50, 1, 1)]
-    assert "1 file(s) lack columns" in caplog.text
+    assert "1 file(s) weren't loaded" in caplog.text
     new_rows = monthly.read().where("id > 3").sort("id").select("order_number", "created_at")
     assert new_rows.collect() == [(8, LOAD_TIME), (7, LOAD_TIME)]
 
@@ -219,6 +243,65 @@ def test_ingest_keeps_everything_that_it_does_not_load(spark, monthly, tmp_path,
     assert tuples(again, "rows_inserted", "total_records") == [(0, 5)]
 
 
+def test_repeating_loads_adds_nothing_anywhere(spark, table, tmp_path):
+    write_csv(tmp_path / "in/b.csv", HEADER, csv_line(8), csv_line(8), csv_line(9, sales="x"), '"')
+
+    def load():
+        ingest.ingest_csv(spark, str(tmp_path / "in"), table.store.location)
+        log = staged_loads.load_batches(table, offer(spark, staged(5, quantity=0), staged(6)))
+        assert tuples(log, "outcome", "rows_invalid") == [("rolled_back", 1)]
+        latest = table.store.snapshot()
+        return {name: latest.folders(name) for name in set(latest.names()) - {"batch_log"}}
+
+    folders = load()
+    assert len(folders) == 6 and all(folders.values())
+    assert load() == folders
+    # A file with an earlier name shifts every row id.
+    write_csv(tmp_path / "in/a.csv", HEADER, csv_line(1))
+    assert [name for name, own in load().items() if own != folders[name]] == [ingest.FILE_LOG]
+
+
+def test_every_file_is_logged_and_rebuilding_keeps_the_declaration(spark, tmp_path):
+    for name in ("good.csv", "_july.csv", ".x.csv", "_old/kept.csv"):
+        write_csv(tmp_path / "in" / name, HEADER, csv_line(1))
+    write_csv(tmp_path / "in/empty.csv")
+    write_csv(tmp_path / "in/marked.csv", f"\xef\xbb\xbf{HEADER}", csv_line(2))
+    rules = [*SALES_RULES, Rule("allowed", "status", "status <> 'Lost'")]
+    table = SalesTable.create(spark, tmp_path / "t", by_month=True, rules=rules)
+    ingest.rebuild_from_csv(spark, str(tmp_path / "in"), table.store.location, str(tmp_path / "r"))
+    assert tuples(table.store.read(ingest.FILE_LOG), "file_name", "loadable", "reason") == [
+        (".x.csv", False, "hidden_name"),
+        ("_july.csv", False, "hidden_name"),
+        ("_old/kept.csv", False, "hidden_name"),
+        ("empty.csv", False, "empty_file"),
+        ("good.csv", True, None),
+        ("marked.csv", False, "missing_columns"),
+    ]
+    assert ["sales_month=2023-03-01" in file for file in table.read().inputFiles()] == [True]
+    assert table.change().rules == rules
+
+
+def test_lenient_dates_and_line_breaks_are_loaded_only_on_request(spark, tmp_path):
+    dates = ["2003-02-24 1:30 PM", "2/24/2003 1:30 PM", '"February 24, 2003"', "now"]
+    lines = [csv_line(number, orderdate=text) for number, text in enumerate(dates)]
+    lines += [csv_line(4, orderdate="24 Feb 2003", sales="x"), csv_line(5, country='"Vel\ndoria"')]
+    write_csv(tmp_path / "in/a.csv", HEADER, *lines)
+    table = SalesTable.create(spark, tmp_path / "t")
+    load = partial(ingest.ingest_csv, spark, str(tmp_path / "in"), table.store.location)
+    assert tuples(load(), "rows_inserted") == [(0,)]
+    load(lenient_dates=True, multi_line=True)
+    assert tuples(table.read(), "order_date", "country") == [
+        *[(date(2003, 2, 24), "Veldoria")] * 3,
+        (date(2023, 3, 15), "Vel\ndoria"),
+    ]
+    guessed = table.store.read(ingest.GUESSED_DATES).dropna(subset="reading")
+    assert tuples(guessed, "line_no", "orderdate") == [
+        (number, text.strip('"')) for number, text in enumerate(dates[:3], start=2)
+    ]
+    rejected = table.store.read(ingest.REJECTED_RECORDS).where("reject_reason = 'bad_number'")
+    assert tuples(rejected, "orderdate") == [("24 Feb 2003",)]
+
+
 def test_increments_take_each_delivery_once_however_late(spark, monthly):
     july, august = datetime(2024, 7, 9), datetime(2024, 8, 9)
     first = [record(5, received_at=august), record(1, received_at=august)]
