@@ -1,7 +1,7 @@
 """Structured Streaming jobs that load order lines, and keep reports current, as files arrive.
 
 No row is ever too late to count, so there are no watermarks, and what a job must remember grows
-with its keys. It is therefore kept on disk: in RocksDB where a streaming aggregate can express it,
-and otherwise in a Parquet table that each trigger appends to. Each micro-batch is committed to a
-store together with its number, which makes every job exactly-once across restarts.
+with its keys. It is therefore kept on disk, in RocksDB, where a trigger looks up just the keys that
+arrive. Each micro-batch is committed to a store together with its number, which makes every job
+exactly-once across restarts.
 """

@@ -1,22 +1,31 @@
 """Gathering arriving lines into deliveries: an order's rows with no long pause between them."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.joins import lookup, narrow_to
+from orderloom.operators.dedup import keep_last
 from orderloom.operators.validation import valid_rows
 from orderloom.schema import KEY
 from orderloom.sources.datasets import read_staged
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.runner import remember, replay, start_job
+from orderloom.streaming.runner import merge_small_folders, replay, start_job
+from orderloom.streaming.state import LINE_BITS, with_line_state
 
-_ARRIVALS = "arrivals"
-_REVISIONS = "delivery_revisions"
-_SLOT = ["order_number", "slot"]
+REVISIONS = "delivery_revisions"
+
+# Times travel through the state as microseconds since this one.
+_EPOCH, _TICK = "TIMESTAMP_NTZ '0001-01-01'", "INTERVAL '0.000001' SECOND"
+_STRAND = ["order_number", "line_range"]
+_SPANS = """
+    order_number long, line_range long,
+    spans array<struct<started: long, ended: long, open_until: long, rows: long, lines: array<int>>>
+"""
 
 
 def start_order_assembly(
@@ -27,60 +36,76 @@ def start_order_assembly(
 ) -> StreamingQuery:
     """Keep the ``deliveries`` of each order current; a pause of more than ``gap`` starts a new one.
 
-    A late row counts at its ``staged_at`` and can join two deliveries, so each trigger works out
-    the orders that it touches anew. A ``session_window`` would need a watermark to do less than
-    everything each time, and would gather a delivery's line numbers in one task.
+    A late row counts at its ``staged_at`` and can join two deliveries, so the state keeps them all,
+    and each trigger writes a new revision of the orders that it touches. A ``session_window`` would
+    need a watermark to do less than everything each time.
     """
-    rows = valid_rows(staged).dropna(subset="staged_at").select(*KEY, "staged_at")
-    interval = F.expr(f"INTERVAL {gap.total_seconds():f} SECONDS")
-    apply = partial(_reassemble, gap=interval)
-    return start_job("order_assembly", rows, output.begin, apply, every)
+    ticks = gap // timedelta(microseconds=1)
+    rows = valid_rows(staged).dropna(subset="staged_at")
+    time = f"(staged_at - {_EPOCH}) div {_TICK}"
+    rows = rows.selectExpr(*KEY, f"{time} AS started", f"{time} AS ended", "1L AS rows")
+    revised = with_line_state(rows, partial(_slots, gap=ticks), partial(_revise, gap=ticks), _SPANS)
+    return start_job("order_assembly", revised, output.begin, _store_revisions, every)
 
 
 def deliveries(output: Store) -> DataFrame:
-    """The deliveries so far, open ones included: their time span, rows and distinct lines."""
-    latest = F.max("revision").over(Window.partitionBy("order_number"))
-    return (
-        output.read(_REVISIONS)
-        .withColumn("latest", latest)
-        .where("revision = latest")
-        .drop("revision", "latest")
-    )
-
+    """The deliveries so far, open ones included: their time span, rows and distinct lines.
 
-def _reassemble(change: Transaction, rows: DataFrame, gap: Column) -> None:
-    """Record the rows, and append a new revision of the deliveries of their orders."""
-    # No pause fits inside a slot as long as the gap, so only an order's slots are put in order.
-    elapsed = F.expr("staged_at - TIMESTAMP_NTZ '0001-01-01'")
-    slot = F.call_function("div", elapsed, gap).alias("slot")
-    arrived = rows.groupBy(*KEY, slot).agg(
-        F.min("staged_at").alias("started_at"),
-        F.max("staged_at").alias("ended_at"),
-        F.count("*").alias("total_rows"),
-    )
-    arrived = remember(change, _ARRIVALS, arrived)
-    arrivals = narrow_to(change.read(_ARRIVALS), arrived, ["order_number"])
-    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    in_order = Window.partitionBy("order_number").orderBy("slot")
-    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
-    slots = (
-        arrivals.groupBy(*_SLOT)
-        .agg(*span)
-        .join(arrived.select("order_number").distinct(), "order_number", "left_semi")
-        .withColumn("opens", pause > gap)
-        .select(*_SLOT, F.count_if("opens").over(in_order).alias("delivery"))
-    )
-    revised = (
-        lookup(arrivals, slots, _SLOT)
+    The state follows each range of an order's line numbers by itself, so that no entry grows with
+    a huge order. Nearly every order has one range. Here the spans of the others are united.
+    """
+    in_order = Window.partitionBy("order_number").orderBy("started", "line_range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    span = [F.min("started").alias("started"), F.max("ended").alias("ended")]
+    lines = F.size(F.array_distinct(F.flatten(F.collect_list("lines"))))
+    return (
+        _latest(output.read(REVISIONS))
+        .select(*_STRAND, F.inline("spans"))
+        .withColumn("opens", F.col("started") > F.max("open_until").over(earlier))
+        .withColumn("delivery", F.count_if("opens").over(in_order))
+        .groupBy(*_STRAND, "delivery")
+        .agg(*span, F.sum("rows").alias("rows"), lines.alias("lines"))
         .groupBy("order_number", "delivery")
-        .agg(
-            *span,
-            F.sum("total_rows").alias("total_rows"),
-            F.count_distinct("order_line_number").alias("distinct_lines"),
-            F.lit(change.version).alias("revision"),
+        .agg(*span, F.sum("rows").alias("total_rows"), F.sum("lines").alias("distinct_lines"))
+        .selectExpr(
+            "order_number",
+            *(f"{_EPOCH} + {end} * {_TICK} AS {end}_at" for end in ("started", "ended")),
+            "total_rows",
+            "distinct_lines",
         )
     )
-    remember(change, _REVISIONS, revised.drop("delivery"))
+
+
+def _slots(rows: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """No pause fits inside a slot as long as the gap, so a line's rows in one slot count as one."""
+    slots = rows.assign(slot=rows["started"] // max(gap, 1)).groupby([*KEY, "slot"])
+    return slots.agg({"started": "min", "ended": "max", "rows": "sum"}).reset_index(KEY)
+
+
+def _revise(spans_of: dict, slots: Iterator[tuple], gap: int) -> Iterator[tuple]:
+    touched = {}
+    for order, line, started, ended, rows in slots:
+        spans_of.setdefault(order, []).append([started, ended, rows, {line}])
+        touched[order] = line >> LINE_BITS
+    for order, line_range in touched.items():
+        spans = []
+        for started, ended, rows, lines in sorted(spans_of[order], key=lambda span: span[0]):
+            if spans and started - (last := spans[-1])[1] <= gap:
+                last[1:3] = max(last[1], ended), last[2] + rows
+                last[3].update(lines)
+            else:
+                spans.append([started, ended, rows, lines])
+        spans_of[order] = spans
+        yield order, line_range, [(a, b, b + gap, rows, list(lines)) for a, b, rows, lines in spans]
+
+
+def _store_revisions(change: Transaction, revised: DataFrame) -> None:
+    change.append(REVISIONS, revised.withColumn("revision", F.lit(change.version).cast("long")))
+    merge_small_folders(change, REVISIONS, prune=_latest)
+
+
+def _latest(revisions: DataFrame) -> DataFrame:
+    return keep_last(revisions, _STRAND, ["revision"])
 
 
 def run_stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams of text records: loading them, and watching their quality."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.money import percentage
 from orderloom.operators.cleaning import judge_records, rule_counts
 from orderloom.plans.ingest import load_records
-from orderloom.schema import BUSINESS_COLUMNS, FIELDS
+from orderloom.schema import BUSINESS_COLUMNS, FIELDS, SALES
 from orderloom.sources.datasets import read_extract
-from orderloom.sources.sales_table import SalesTable, scratch_copy
+from orderloom.sources.sales_table import SalesChange, SalesTable, scratch_copy
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.runner import replay, start_job
+from orderloom.streaming.runner import folders_to_merge, merge_small_folders, replay, start_job
 
 REJECT_RATES = "reject_rates"
 
@@ -19,10 +21,19 @@ REJECT_RATES = "reject_rates"
 def start_ingest(records: DataFrame, table: SalesTable, every: str | None = None) -> StreamingQuery:
     """Clean arriving records and add each order line once, keeping the rejects with reasons.
 
-    The table itself is the memory of which keys have come, so the query holds no state.
+    The table itself is the memory of which keys have come, so the query holds no state and other
+    loads may run between its triggers. A trigger reads the keys of the blocks that it touches.
     """
     table.change().require_table()
-    return start_job("ingest", records, table.change, load_records, every)
+    return start_job("ingest", records, partial(table.change, fresh=True), _load_increment, every)
+
+
+def _load_increment(change: SalesChange, records: DataFrame) -> None:
+    load_records(change, records)
+    change.rewrite([own for part in change.partitions() for own in folders_to_merge(change, part)])
+    for name in change.names():
+        if name != SALES:
+            merge_small_folders(change, name)
 
 
 def start_reject_rates(

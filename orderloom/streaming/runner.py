@@ -1,10 +1,11 @@
 """Reading an inbox as a stream, committing each micro-batch once, and replaying a table."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,37 @@ from orderloom.session import run_together, scratch_folder
 from orderloom.sources import filesystem
 from orderloom.sources.store import Transaction
 
-# A table that gains a folder with each trigger is rewritten as one when it has this many.
-MOST_FOLDERS = 256
+# When a table or partition has gained this many folders, the smaller half are merged.
+MOST_FOLDERS = 32
 # Short row groups let many tasks share an increment that only a few tasks wrote.
 _ROW_GROUP = 50_000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What queries start with, unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A trigger then saves the entries that it changed, not a copy of the store's files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses chains of stateful steps because a watermark could drop rows between them.
+    # These jobs have no watermark.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+_STARTING = Lock()
 
 Change = TypeVar("Change", bound=Transaction)
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that arrive under a folder, as a stream. No file is too old to be read."""
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int | None = 64 << 30
+) -> DataFrame:
+    """The Parquet files that arrive under a folder, as a stream. No file is too old to be read.
+
+    A backlog is taken oldest file first, about ``max_bytes`` in each trigger.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -63,33 +81,31 @@ def start_job(
         change.properties[progress]["batch"] = batch_id
         change.commit()
 
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", setup.path(setup.properties[progress]["checkpoint"]))
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(commit_batch)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", setup.path(setup.properties[progress]["checkpoint"]))
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(commit_batch)
+            .start()
+        )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+def folders_to_merge(change: Transaction, folders: Sequence[str]) -> list[str]:
+    """The smaller half of the folders once there are too many, so a row is rarely written again."""
+    if len(folders) < MOST_FOLDERS:
+        return []
+    by_size = sorted(folders, key=lambda own: filesystem.usage(change.spark, change.path(own))[1])
+    return by_size[: len(folders) - MOST_FOLDERS // 2 + 1]
 
 
-def remember(change: Transaction, name: str, rows: DataFrame) -> DataFrame:
-    """Append a trigger's rows to a table, merging its small files now and then."""
-    if name in change and len(change.folders(name)) >= MOST_FOLDERS:
-        change.append(name, change.take_out(name))
-    return change.append(name, rows)
+def merge_small_folders(
+    change: Transaction, name: str, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Bound the folders of a table that each trigger appends to; ``prune`` drops obsolete rows."""
+    if small := folders_to_merge(change, change.folders(name)):
+        change.append(name, prune(change.read(name, small)))
+        change.retire(name, small)
 
 
 def replay(
@@ -118,4 +134,18 @@ def replay(
     run_together(spark, *(partial(write, folder, *ends) for folder, ends in zip(folders, ranges)))
     for folder in folders:
         filesystem.reveal(spark, folder)
-        start(read_inbox(spark, inbox, rows.schema)).awaitTermination()
+        # The files of one increment are in no order, so a trigger has to take all of them.
+        start(read_inbox(spark, inbox, rows.schema, max_bytes=None)).awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -1,69 +1,77 @@
 """Lines and revenue by current status, while corrections move lines between statuses."""
 
+from collections.abc import Iterator
+from decimal import Decimal
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.money import sum_or_zero
-from orderloom.operators.joins import matching_rows, union_all
+from orderloom.functions.money import cents, sum_or_zero
 from orderloom.operators.validation import valid_rows
 from orderloom.schema import KEY
 from orderloom.sources.datasets import read_sales, read_staged
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.runner import remember, replay, start_job
+from orderloom.streaming.runner import read_inbox, replay, start_job
+from orderloom.streaming.state import with_line_state
 
 STATUS_TOTALS = "status_totals"
-_CORRECTIONS = "corrections"
+_STORED_VERSIONS = "stored_versions"
+_MOVES = "status string, total_lines long, total_units long, cents long"
 
 
 def start_status_totals(
     staged: DataFrame, sales: DataFrame, output: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``status_totals`` current, starting from ``sales``, which must not change meanwhile.
+    """Keep ``status_totals`` current, starting from ``sales`` as they are at the first start.
 
     A line's current version is its valid staged row with the highest ``stage_id``, in whatever
-    order they arrive. Each trigger adds the versions that win and takes back those they replace.
+    order they arrive. The stored lines enter the state once, as versions that lose to all others.
+    Each trigger adds the versions that win and takes back those they replace.
     """
-    stored = _versions(sales.withColumn("stage_id", F.lit(None).cast("bigint")))
-    if STATUS_TOTALS not in output.snapshot():
-        output.publish(STATUS_TOTALS, _summed(_contributions(stored, "version", 1)))
-    apply = partial(_apply_corrections, stored=stored)
-    return start_job(STATUS_TOTALS, _versions(valid_rows(staged)), output.begin, apply, every)
-
-
-def _apply_corrections(change: Transaction, offered: DataFrame, stored: DataFrame) -> None:
-    corrections = change.read_or_empty(_CORRECTIONS, like=offered)
-    history = stored.union(corrections.select(stored.columns))
-    replaceable = matching_rows(history, offered, KEY).withColumnRenamed("version", "replaced")
-    winners = (
-        union_all(offered, replaceable)
-        .groupBy(*KEY)
-        .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
-        .where("replaced IS NULL OR version > replaced")
-    )
-    winners = remember(change, _CORRECTIONS, winners)
-    totals = union_all(
-        change.read(STATUS_TOTALS),
-        _contributions(winners, "version", 1),
-        _contributions(winners.dropna(subset="replaced"), "replaced", -1),
-    )
-    change.replace(STATUS_TOTALS, _summed(totals))
+    if _STORED_VERSIONS not in output.snapshot():
+        stored = sales.withColumn("stage_id", F.lit(None).cast("bigint"))
+        output.publish(_STORED_VERSIONS, _versions(stored))
+    offered, start = _versions(valid_rows(staged)), output.snapshot()
+    (folder,) = start.folders(_STORED_VERSIONS)
+    versions = offered.union(read_inbox(output.spark, start.path(folder), offered.schema, None))
+    moves = with_line_state(versions, _latest_versions, _replace_versions, _MOVES)
+    return start_job(STATUS_TOTALS, moves, output.begin, _add_moves, every)
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    """Versions compare by ``stage_id``; the stored one has none and is the least."""
-    return rows.selectExpr(*KEY, "struct(stage_id, status, quantity, total_amount) AS version")
+    return rows.select(
+        *KEY,
+        F.isnotnull("stage_id").alias("is_staged"),
+        F.zeroifnull("stage_id").alias("stage_id"),
+        "status",
+        F.zeroifnull("quantity").alias("units"),
+        F.zeroifnull(cents("total_amount")).alias("cents"),
+    )
 
 
-def _contributions(rows: DataFrame, version: str, sign: int) -> DataFrame:
-    return rows.selectExpr(
-        f"{version}.status",
-        f"{sign}L AS total_lines",
-        f"{sign}L * {version}.quantity AS total_units",
-        f"{sign} * {version}.total_amount AS total_revenue",
-    )
+def _latest_versions(versions: pd.DataFrame) -> pd.DataFrame:
+    return versions.sort_values(["is_staged", "stage_id"]).drop_duplicates(KEY, keep="last")
+
+
+def _replace_versions(current: dict, versions: Iterator[tuple]) -> Iterator[tuple]:
+    for order, line, is_staged, stage_id, status, units, amount in versions:
+        rank, replaced = (is_staged, stage_id), current.get((order, line))
+        if replaced:
+            old_rank, old_status, old_units, old_amount = replaced
+            if rank <= old_rank:
+                continue
+            yield old_status, -1, -old_units, -old_amount
+        current[order, line] = rank, status, units, amount
+        yield status, 1, units, amount
+
+
+def _add_moves(change: Transaction, moves: DataFrame) -> None:
+    moves = moves.withColumn("total_revenue", F.col("cents") * Decimal("0.01")).drop("cents")
+    totals = change.read_or_empty(STATUS_TOTALS, like=moves)
+    change.replace(STATUS_TOTALS, _summed(totals.unionByName(moves)))
 
 
 def _summed(contributions: DataFrame) -> DataFrame:

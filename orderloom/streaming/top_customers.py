@@ -1,25 +1,32 @@
 """A live list of the best customers in the arriving staged rows."""
 
+from collections.abc import Iterator
+from decimal import Decimal
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.money import ratio, sum_amount
-from orderloom.operators.dedup import keep_first
+from orderloom.functions.money import MONEY, cents, ratio
+from orderloom.operators.dedup import keep_last
 from orderloom.operators.groups import top_k
-from orderloom.operators.joins import join_groups, narrow_to, union_all
+from orderloom.operators.joins import union_all
 from orderloom.operators.validation import valid_rows
 from orderloom.plans.reports import CUSTOMER
 from orderloom.schema import KEY
 from orderloom.sources.datasets import read_staged
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.runner import remember, replay, start_job
+from orderloom.streaming.runner import replay, start_job
+from orderloom.streaming.state import with_line_state
 
 TOP_CUSTOMERS = "top_customers"
-_COUNTED_LINES = "counted_lines"
-_CUSTOMER_GAINS = "customer_gains"
+_FIGURES = ["units", "lines_with_units", "cents", "lines_with_cents"]
+_GAINS = """
+    order_number long, customer_name string, country string, first_line long,
+    units long, lines_with_units long, cents long, lines_with_cents long
+"""
 
 
 def start_top_customers(
@@ -27,58 +34,66 @@ def start_top_customers(
 ) -> StreamingQuery:
     """Keep ``top_customers`` current, counting each order line once, by its first valid row.
 
-    What each customer gains in each trigger is kept, so one that enters the list late has its
-    full figures. Revenue never falls, so only the listed and the gaining customers are ranked.
+    The state holds the lines and orders counted so far, and every customer's totals, so one that
+    enters the list late has its full figures. Revenue never falls, so only the listed and the
+    gaining customers are ranked.
     """
-    lines = valid_rows(staged).select(*KEY, *CUSTOMER, "quantity", "total_amount", "stage_id")
-    return start_job(TOP_CUSTOMERS, lines, output.begin, partial(_count_lines, k=k), every)
-
-
-def _count_lines(change: Transaction, lines: DataFrame, k: int) -> None:
-    earlier = narrow_to(change.read_or_empty(_COUNTED_LINES, like=lines), lines, ["order_number"])
-    new_lines = keep_first(lines, KEY, ["stage_id"]).join(earlier, KEY, "left_anti")
-    new_lines = remember(change, _COUNTED_LINES, new_lines)
-    gains = remember(change, _CUSTOMER_GAINS, _gains(new_lines, earlier))
-
-    contenders = union_all(gains, change.read_or_empty(TOP_CUSTOMERS, like=gains))
-    # A hash only narrows down which customers are totalled, so a collision changes nothing.
-    hashed = {"customer": F.xxhash64(*CUSTOMER)}
-    history = change.read(_CUSTOMER_GAINS).withColumns(hashed)
-    totals = _totals(narrow_to(history, contenders.withColumns(hashed), ["customer"]))
-    change.replace(TOP_CUSTOMERS, top_k(totals, "total_revenue", CUSTOMER, k))
-
-
-def _gains(new_lines: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What the new lines add to each customer; an order with ``earlier`` lines isn't new."""
-    order = [*CUSTOMER, "order_number"]
-    new_orders = join_groups(
-        new_lines.select(order).distinct(), earlier.select(order).distinct(), order, "left_anti"
+    lines = valid_rows(staged).select(
+        *KEY,
+        "stage_id",
+        *CUSTOMER,
+        F.zeroifnull("quantity").alias("units"),
+        F.isnotnull("quantity").cast("int").alias("lines_with_units"),
+        F.zeroifnull(cents("total_amount")).alias("cents"),
+        F.isnotnull("total_amount").cast("int").alias("lines_with_cents"),
     )
-    return (
-        union_all(new_lines, new_orders.withColumn("new_order", F.lit(True)))
+    revenue, is_gain = (F.col("cents") * Decimal("0.01")).cast(MONEY), F.isnotnull("first_line")
+    totals = (
+        with_line_state(lines, _first_rows, _count_new_lines, _GAINS)
+        # Each gain also announces its order, without a line. Only the first such row gets through.
+        .withColumn("first_line", F.explode(F.array("first_line", F.lit(None))))
+        .dropDuplicates(["order_number", *CUSTOMER, "first_line"])
         .groupBy(*CUSTOMER)
         .agg(
-            F.count("new_order").alias("orders"),
-            F.sum("quantity").alias("units"),
-            sum_amount("total_amount").alias("revenue"),
-            F.count("total_amount").alias("amounts"),
+            F.count_if(~is_gain).alias("orders"),
+            *(F.sum(F.when(is_gain, F.col(name))).alias(name) for name in _FIGURES),
         )
-    )
-
-
-def _totals(gains: DataFrame) -> DataFrame:
-    revenue = sum_amount("revenue")
-    return (
-        gains.groupBy(*CUSTOMER)
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            F.sum("units").alias("total_units_purchased"),
+        .where("lines_with_cents > 0")
+        .select(
+            *CUSTOMER,
+            F.col("orders").alias("total_orders"),
+            F.expr("IF(lines_with_units > 0, units, NULL) AS total_units_purchased"),
             revenue.alias("total_revenue"),
-            ratio(revenue, F.sum("amounts")).alias("avg_order_line_value"),
-            ratio(revenue, F.sum("orders")).alias("avg_order_value"),
+            ratio(revenue, "lines_with_cents").alias("avg_order_line_value"),
+            ratio(revenue, "orders").alias("avg_order_value"),
         )
-        .dropna(subset="total_revenue")
     )
+    return start_job(TOP_CUSTOMERS, totals, output.begin, partial(_rank, k=k), every, "update")
+
+
+def _first_rows(lines: pd.DataFrame) -> pd.DataFrame:
+    return lines.sort_values("stage_id").drop_duplicates(KEY)
+
+
+def _count_new_lines(counted: dict, lines: Iterator[tuple]) -> Iterator[tuple]:
+    """What the lines that are new add to each order and customer."""
+    firsts, gains = {}, {}
+    for order, line, stage_id, *row in lines:
+        if (order, line) not in counted and stage_id <= firsts.get((order, line), [stage_id])[0]:
+            firsts[order, line] = stage_id, *row
+    counted.update(dict.fromkeys(firsts))
+    for (order, line), (_, name, country, *figures) in firsts.items():
+        gains.setdefault((order, name, country), []).append((line, *figures))
+    for order, new_lines in gains.items():
+        numbers, *figures = zip(*new_lines)
+        yield *order, min(numbers), *map(sum, figures)
+
+
+def _rank(change: Transaction, gaining: DataFrame, k: int) -> None:
+    listed = change.read_or_empty(TOP_CUSTOMERS, like=gaining).withColumn("is_new", F.lit(False))
+    contenders = union_all(listed, gaining.withColumn("is_new", F.lit(True)))
+    latest = keep_last(contenders, CUSTOMER, ["is_new"]).drop("is_new")
+    change.replace(TOP_CUSTOMERS, top_k(latest, "total_revenue", CUSTOMER, k))
 
 
 def run_stream_top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.plans.ingest import REJECTED_RECORDS
-from orderloom.sources.sales_table import SalesTable
-from orderloom.sources.store import Store, Transaction
+from orderloom.sources.sales_table import ORDER_BLOCK_BITS, SalesTable
+from orderloom.sources.store import Snapshot, Store, Transaction
 from orderloom.streaming import runner
 from orderloom.streaming.monthly_trend import MONTHLY_TREND, start_monthly_trend
-from orderloom.streaming.order_assembly import deliveries, start_order_assembly
+from orderloom.streaming.order_assembly import REVISIONS, deliveries, start_order_assembly
 from orderloom.streaming.records import REJECT_RATES, start_ingest, start_reject_rates
 from orderloom.streaming.status_totals import STATUS_TOTALS, start_status_totals
 from orderloom.streaming.top_customers import TOP_CUSTOMERS, start_top_customers
@@ -85,20 +85,18 @@ def test_a_late_record_counts_on_its_own_day(output, deliver):
     assert tuples(rates, "total_rows", "invalid_percentage") == [(1, 0), (2, 50)]
 
 
-def test_a_customer_that_enters_the_list_late_has_its_full_totals(output, deliver, monkeypatch):
-    monkeypatch.setattr(runner, "MOST_FOLDERS", 2)
+def test_a_customer_that_enters_the_list_late_has_its_full_totals(output, deliver):
     send = partial(deliver, partial(start_top_customers, output=output, k=2), "staged_sales")
     amounts = {"A": 50, "B": 40, None: 30}
     send([staged(amount, customer_name=c, total_amount=amount) for c, amount in amounts.items()])
-    send([staged(60, order_number=40, customer_name="B", total_amount=999)])
+    send([staged(60, order_number=40, customer_name="B", total_amount=999)], crash="after")
     assert tuples(output.read(TOP_CUSTOMERS), "total_revenue") == [(40,), (50,)]
-    send([staged(70, order_number=30, order_line_number=2, customer_name=None, total_amount=12)])
+    far_line = staged(70, order_number=30, order_line_number=10**6, total_amount=12)
+    send([far_line | {"customer_name": None}], crash="before")
     assert tuples(output.read(TOP_CUSTOMERS)) == [
         ("A", "Veldoria", 1, 2, 50, 50, 50),
         (None, "Veldoria", 1, 4, 42, 21, 42),
     ]
-    latest = output.snapshot()
-    assert max(len(latest.folders(name)) for name in latest.names()) == 2
 
 
 def test_an_older_correction_does_not_undo_a_newer_one(spark, output, deliver):
@@ -126,6 +124,62 @@ def test_a_late_row_joins_two_deliveries(output, deliver):
     assert deliveries(output).count() == 2
 
 
+def test_the_line_ranges_of_a_huge_order_make_one_delivery(output, deliver):
+    times = {minutes: datetime(2024, 7, 1) + timedelta(minutes=minutes) for minutes in range(200)}
+    numbers = {0: 1, 25: 10**6, 50: 1, 55: -(10**6), 120: 10**6}
+    rows = [
+        staged(minutes, order_number=1, order_line_number=number, staged_at=times[minutes])
+        for minutes, number in numbers.items()
+    ]
+    deliver(partial(start_order_assembly, output=output), "staged_sales", rows)
+    assert tuples(deliveries(output)) == [
+        (1, times[0], times[55], 4, 3),
+        (1, times[120], times[120], 1, 1),
+    ]
+
+
+@pytest.mark.parametrize("job", ["ingest", "status_totals", "top_customers", "order_assembly"])
+def test_a_trigger_reads_no_more_as_the_history_grows(spark, output, deliver, monkeypatch, job):
+    starts = {
+        "ingest": partial(start_ingest, table=SalesTable.create(spark, output.location)),
+        "status_totals": partial(
+            start_status_totals, sales=frame(spark, "raw_sales", []), output=output
+        ),
+        "top_customers": partial(start_top_customers, output=output),
+        "order_assembly": partial(start_order_assembly, output=output),
+    }
+    table, row = ("extract_rows", record) if job == "ingest" else ("staged_sales", staged)
+    read, opened, rows_read = Snapshot.read, [], []
+    monkeypatch.setattr(Snapshot, "read", lambda *args: opened.append(read(*args)) or opened[-1])
+    for trigger in range(4):
+        # New orders, and the very first one again, so that the offered keys span all stored ones.
+        orders = [0, *range(trigger << ORDER_BLOCK_BITS, (trigger << ORDER_BLOCK_BITS) + 20)]
+        opened.clear()
+        deliver(starts[job], table, map(row, set(orders)))
+        rows_read.append(sum(rows.count() for rows in opened))
+    assert rows_read[1] == rows_read[2] == rows_read[3] <= 20
+
+
+def test_folders_stay_few_and_old_revisions_go(output, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "MOST_FOLDERS", 2)
+    for number in range(3):
+        row = staged(number, order_number=1, order_line_number=number)
+        deliver(partial(start_order_assembly, output=output), "staged_sales", [row])
+    assert len(output.snapshot().folders(REVISIONS)) == output.read(REVISIONS).count() == 1
+    assert tuples(deliveries(output), "total_rows", "distinct_lines") == [(3, 3)]
+
+
+def test_the_ingest_merges_its_small_folders(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "MOST_FOLDERS", 2)
+    table = SalesTable.create(spark, tmp_path / "table")
+    for number in (10, 20, 30):
+        rows = [record(number), record(number + 1, sales="x")]
+        deliver(partial(start_ingest, table=table), "extract_rows", rows)
+    latest = table.store.snapshot()
+    assert max(len(latest.folders(name)) for name in latest.names()) == 1
+    assert table.read().count() == latest.read(REJECTED_RECORDS).count() == 3
+
+
 def test_pauses_do_not_depend_on_the_time_zone(spark, output, deliver):
     times = [datetime(2024, 3, 31, 1, 50), datetime(2024, 3, 31, 2, 10)]
     rows = [staged(n, order_number=1, staged_at=time) for n, time in enumerate(times)]
