@@ -40,12 +40,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataDirs(dict):
+    """Data folders by name. Those that aren't listed lie under ``TEST_DATA_DIR``."""
+
+    def __missing__(self, scale):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", False)
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Data folders by name: the generated ones, one of odd rows, and one of empty tables."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{scale: str(root / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
-        "odd": write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables()),
-        "empty": write_data_dir(tmp_path_factory.mktemp("empty")),
-    }
+    """The generated data folders, one of odd rows, and one of empty tables."""
+    return DataDirs(
+        odd=write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        empty=write_data_dir(tmp_path_factory.mktemp("empty")),
+    )

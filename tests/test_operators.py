@@ -192,3 +192,20 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = connected_components(table_of(spark, a=a, b=b))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert [nodes for (nodes,) in tuples(groups, "nodes")] == components_of(links)
+
+
+def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark):
+    rows = spark.range(90_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS payload"
+    )
+    as_if_huge = {
+        **AS_IF_LARGE,
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with settings(spark, as_if_huge):
+        joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
+        found = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    hot_rows = found[found.key == 0].task.value_counts()
+    assert hot_rows.sum() == 30_000 and hot_rows.max() < 5000
