@@ -31,14 +31,15 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """For each bucket of hashed words and word pairs, ``log P(trusted) - log P(raw)``.
 
-    Both multinomials are counted over every text. The raw counts are scaled to the trusted total
-    before ``smoothing`` is added to both, so that a rare bucket favours neither side. If either
-    corpus has no words, all ratios are zero.
+    Both multinomials are counted over every text. Each raw count leaves one occurrence out, since
+    the texts to be judged are among the raw ones and their rare words must not count against them.
+    The counts are then scaled to the trusted total, and ``smoothing`` is added to both sides. If
+    either corpus has no words, all ratios are zero.
     """
     target, background = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
     if not target.any() or not background.any():
         return np.zeros(buckets)
-    expected = background * (target.sum() / background.sum())
+    expected = np.maximum(background - 1, 0) * (target.sum() / background.sum())
     return np.log(target + smoothing) - np.log(expected + smoothing)
 
 
