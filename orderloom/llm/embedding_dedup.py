@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import links
 from orderloom.llm.multi_index import MultiIndex, unit_rows
-from orderloom.llm.tables import Keep, store, workspace
+from orderloom.llm.tables import store, workspace
 from orderloom.llm.tasks import Batches, lists_of, prepare_workers
+from orderloom.session import Keep
 
 # The grid is sized for this many vectors of the commonest label in a cell.
 CELL_VECTORS = 64

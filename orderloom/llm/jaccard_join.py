@@ -25,10 +25,11 @@ from orderloom.llm import links
 from orderloom.llm.arrays import changes, offsets_of, ranges
 from orderloom.llm.repeats import repeated_entries
 from orderloom.llm.signature_tree import SignatureTree, common_bits, shared_bitmaps
-from orderloom.llm.tables import Keep, having_key, lacking_key, marking_key, store, workspace
+from orderloom.llm.tables import having_key, lacking_key, marking_key, store, workspace
 from orderloom.llm.tasks import Batches, lists_of, map_blocks
 from orderloom.llm.words import Words, run_hashes
 from orderloom.operators.joins import lookup
+from orderloom.session import Keep
 
 # A part of a block holds about this many sets at most, or this many shingles.
 PART_SETS = 512

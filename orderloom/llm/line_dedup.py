@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.tables import (
     IDENTITY,
-    Keep,
     apply_decisions,
     having_key,
     identified,
@@ -28,7 +27,7 @@ from orderloom.llm.tables import (
     workspace,
 )
 from orderloom.operators.joins import lookup
-from orderloom.session import shuffle_partitions
+from orderloom.session import Keep, shuffle_partitions
 
 # Variants are hashed in blocks of this many characters, so that each costs one block, not a line.
 _BLOCK = 16

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.tables import Keep
 from orderloom.llm.tasks import Batches, prepare_workers
 from orderloom.operators.joins import broadcast_if_few, lookup
 from orderloom.operators.linking import connected_components
+from orderloom.session import Keep
 
 FINGERPRINT = ["hash", "second_hash"]
 LINK_SUMMARY = "node long, root long, n_links long"

@@ -32,18 +32,11 @@ from orderloom.llm.passages import (
     verify_runs,
 )
 from orderloom.llm.repeats import repeated_entries
-from orderloom.llm.tables import (
-    IDENTITY,
-    Keep,
-    apply_decisions,
-    identified,
-    store,
-    texts_of,
-    workspace,
-)
+from orderloom.llm.tables import IDENTITY, apply_decisions, identified, store, texts_of, workspace
 from orderloom.llm.tasks import Batches, blobs_of, lists_of, map_blocks, per_text, struct_of
 from orderloom.llm.words import Words, bytes_of
 from orderloom.operators.joins import lookup
+from orderloom.session import Keep
 
 # About the most shingles that are held against one copy of a source.
 PART_SHINGLES = 200_000
@@ -184,8 +177,9 @@ def _verify_bundle(
     starts = ranges(offsets[:-1], np.diff(run_offsets))
 
     runs, first, last = verify_runs(shingles, starts, source, rule)
-    ends = last + rule.shingle_words
-    leaders, span_starts, span_ends = merge_intervals(first, ends, owners[runs])
+    spans = np.stack(merge_intervals(first, last + rule.shingle_words, owners[runs]))
+    # Trimmed to the words that the source has, a span may turn out too short to be a passage.
+    leaders, span_starts, span_ends = spans[:, spans[2] - spans[1] >= rule.min_words]
     unsettled[runs[last - first == rule.width - 1]] = False
 
     found = np.concatenate((runs[leaders], np.flatnonzero(unsettled)))

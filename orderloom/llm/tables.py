@@ -7,12 +7,12 @@ an id are never mixed up.
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.session import materialize, temporary_table
+from orderloom.session import Keep, materialize, temporary_tables
 
 IDENTITY = ["doc", "version"]
 # The most 64-bit keys that are broadcast to spare a table a shuffle: about 150 MB when hashed.
@@ -24,8 +24,6 @@ _ROW_OVERHEAD = 64
 _PACKED = f"_{uuid.uuid4().hex}"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space, where they stay until the application ends."""
@@ -36,11 +34,11 @@ def store(rows: DataFrame) -> DataFrame:
 @contextmanager
 def workspace() -> Iterator[Keep]:
     """Give a function like ``store``, whose tables are removed when the block ends."""
-    with ExitStack() as tables:
+    with temporary_tables() as write:
 
         def keep(rows: DataFrame) -> DataFrame:
             with _freeing_shuffles(rows.sparkSession):
-                return tables.enter_context(temporary_table(rows))
+                return write(rows)
 
         yield keep
 

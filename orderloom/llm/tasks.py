@@ -1,20 +1,14 @@
 """Running NumPy and Arrow code inside Spark's tasks, on blocks of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.session import scratch_folder
-from orderloom.sources import filesystem
+from orderloom.session import ship_library
 
 # Text that is worked on at once. The arrays derived from it take up to a hundred times as much.
 BLOCK_BYTES = 1 << 19
@@ -28,7 +22,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, and keep batches small unless a size is set."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
-    _ship_library(spark.sparkContext)
+    ship_library(spark)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Batches:
@@ -79,19 +73,3 @@ def blobs_of(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     buffers = [None, bounds, pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-@lru_cache(maxsize=1)
-def _ship_library(context: SparkContext) -> None:
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It was imported from an archive, which spark-submit has distributed already.
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
-        for source in package.rglob("*.py"):
-            sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
-    path = f"{scratch_folder(spark)}/{package.name}-sources.zip"
-    filesystem.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
