@@ -105,14 +105,14 @@ class Transaction(Snapshot):
         with filesystem.folder_unless_empty(self.spark, self.path(name)) as write:
             folders = [f"{name}/{write}"]
             written = write_parquet(rows, self.path(folders[0]), partition_by)
+            for _ in partition_by:
+                folders = [
+                    f"{folder}/{part}"
+                    for folder in folders
+                    for part in filesystem.subfolders(self.spark, self.path(folder))
+                ]
         if name not in self:
             self.create(name, rows.schema)
-        for _ in partition_by:
-            folders = [
-                f"{folder}/{part}"
-                for folder in folders
-                for part in filesystem.subfolders(self.spark, self.path(folder))
-            ]
         self._table(name)["folders"].extend(folders)
         return written
 
