@@ -23,8 +23,8 @@ from orderloom.llm.bpe_automaton import TokenAutomaton
 from orderloom.llm.tasks import lists_of, per_text, prepare_workers
 from orderloom.llm.words import bytes_of
 
-# Each distinct word of a block is encoded once, so larger blocks save work.
-ENCODING_BLOCK_BYTES = 8 << 20
+# Each distinct word of a block is encoded once, so larger blocks save work, but take more memory.
+ENCODING_BLOCK_BYTES = 2 << 20
 
 # Byte-level BPE writes these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
