@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.llm import queries
+from orderloom.llm.__main__ import main
 from tests.llm.support import by_id
 from tests.support import assert_same_table
 
@@ -62,3 +63,9 @@ def test_held_out_languages_are_right(spark, folder):
     held_out = [number for number in documents if zlib.crc32(str(number).encode()) % 4 == 2]
     assert sorted(number for number, row in found.items() if row.held_out) == sorted(held_out)
     assert np.mean([found[n].lang_pred == documents[n]["lang"] for n in held_out]) >= 0.98
+
+
+def test_the_command_line_writes_a_job_s_result(spark, folder, tmp_path):
+    main(["embedding_dedup", folder, str(tmp_path / "result")])
+    written, given = map(pq.read_table, (tmp_path / "result", f"{folder}/embeddings.parquet"))
+    assert sorted(written["vec_id"].to_pylist()) == sorted(given["vec_id"].to_pylist())
