@@ -14,7 +14,7 @@ from orderloom.llm.packing import pack_documents
 from orderloom.llm.quality_classifier import classify_quality, fit_quality_classifier
 from orderloom.llm.queries import default_tokenizer, read_documents, with_checksums
 from orderloom.llm.secret_scan import redact_secrets, starter_classifier
-from orderloom.llm.tables import store
+from orderloom.llm.tables import store, workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet in ``spark.checkpoint.dir``."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, packing = (stage for _, stage in STAGES)
+    with workspace() as keep:
+        for stage in cleaning:
+            docs = keep(stage(spark, docs, sf_dir))
+        return store(packing(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
