@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from orderloom.llm.arrays import changes, coverage, offsets_of
+from orderloom.llm.arrays import changes, coverage, mix, offsets_of
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def merge_intervals(
 
 def run_fingerprints(shingles: np.ndarray, width: int) -> np.ndarray:
     """A hash of the multiset of shingles of each run."""
-    totals = np.append(np.uint64(0), np.cumsum(shingles))
+    totals = np.append(np.uint64(0), np.cumsum(mix(shingles)))
     return (totals[width:] - totals[:-width]).view(np.int64)
 
 

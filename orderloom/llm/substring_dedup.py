@@ -18,12 +18,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import mix, offsets_of, owners_of, ranges, sums
 from orderloom.llm.compact_windows import compact_windows
-from orderloom.llm.links import with_parts
+from orderloom.llm.links import each_part
 from orderloom.llm.passages import (
     PassageRule,
     join_intervals,
@@ -35,11 +35,11 @@ from orderloom.llm.repeats import repeated_entries
 from orderloom.llm.tables import IDENTITY, apply_decisions, identified, store, texts_of, workspace
 from orderloom.llm.tasks import Batches, blobs_of, lists_of, map_blocks, per_text, struct_of
 from orderloom.llm.words import Words, bytes_of
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import broadcast_if_few, lookup
 from orderloom.session import Keep
 
 # About the most shingles that are held against one copy of a source.
-PART_SHINGLES = 200_000
+PART_SHINGLES = 50_000
 
 _WINDOW = np.dtype(
     [("key", "i8"), ("doc", "i8"), ("version", "i8"), ("first", "i4"), ("last", "i4")]
@@ -109,14 +109,21 @@ def _findings(
     documents: DataFrame, stretches: DataFrame, rule: PassageRule, keep: Keep
 ) -> DataFrame:
     """Verified spans of words, and unverified unanimous runs with their fingerprint as ``key``."""
-    bundles = (
-        with_parts(stretches, IDENTITY, keep, parts=F.col("size") / PART_SHINGLES)
-        .withColumn("part", F.pmod(F.xxhash64("target", "start"), "parts"))
+    parts = F.ceil(F.sum("size") / PART_SHINGLES).alias("parts")
+    wanted = keep(stretches.groupBy(*IDENTITY).agg(parts))
+    popular = wanted.where("parts > 1")
+    popular = broadcast_if_few(popular, popular.count())
+
+    def with_part(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.join(popular, IDENTITY, "left").fillna(1, ["parts"]).withColumn("part", part)
+
+    sources = (
+        with_part(stretches, F.pmod(F.xxhash64("target", "start"), "parts"))
         .repartition(*IDENTITY, "part")
         .groupBy(*IDENTITY, "part")
         .agg(F.collect_list(F.struct("target", "start", "shingles", "unanimous")).alias("bundle"))
+        .join(with_part(texts_of(documents, wanted), each_part("parts")), [*IDENTITY, "part"])
     )
-    sources = lookup(bundles, texts_of(documents, stretches), IDENTITY)
     return map_blocks(sources, partial(_verify, rule=rule), _FINDINGS)
 
 
@@ -128,9 +135,15 @@ def _windows(block: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
     return np.asarray(np.rec.fromarrays([keys, *identities, first, last], _WINDOW))
 
 
+def _short_shingles(block: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of 32 bits, which are enough to compare a passage with one document."""
+    shingles, offsets = Words(block["text"]).ngrams(rule.shingle_words)
+    return shingles.astype(np.uint32), offsets
+
+
 def _propose(blocks: Batches, rule: PassageRule) -> Batches:
     for block in blocks:
-        shingles, offsets = Words(block["text"]).ngrams(rule.shingle_words)
+        shingles, offsets = _short_shingles(block, rule)
         windows = block["windows"].flatten()
         rows = owners_of(offsets_of(block["windows"].value_lengths().to_numpy()))
         first, last = (windows.field(end).to_numpy() + offsets[rows] for end in ("first", "last"))
@@ -155,7 +168,7 @@ def _propose(blocks: Batches, rule: PassageRule) -> Batches:
 
 def _verify(blocks: Batches, rule: PassageRule) -> Batches:
     for block in blocks:
-        shingles, offsets = Words(block["text"]).ngrams(rule.shingle_words)
+        shingles, offsets = _short_shingles(block, rule)
         sources = np.split(shingles, offsets[1:-1])
         found = [
             _verify_bundle(bundle.values, source, rule)
@@ -171,7 +184,7 @@ def _verify_bundle(
     stretches: pa.StructArray, source: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, ...]:
     data, offsets = bytes_of(stretches.field("shingles"))
-    shingles, offsets = data.view(np.uint64), offsets // 8
+    shingles, offsets = data.view(source.dtype), offsets // source.itemsize
     unsettled, run_offsets = bytes_of(stretches.field("unanimous"))
     unsettled, owners = unsettled.astype(bool), owners_of(run_offsets)
     starts = ranges(offsets[:-1], np.diff(run_offsets))
