@@ -5,9 +5,7 @@ nodes and prune nothing, so Spark first deals the sets into blocks, without losi
 
 1. Similar sets share many of their least hashes. Documents that don't are done.
 2. Equal sets collapse into one node.
-3. Similar sets share one of their rarest shingles. Each such shingle names a block, after one of
-   the nodes that have it, so that near copies meet in a few blocks and boilerplate opens none.
-4. Large blocks are cut into parts. Each pair of parts is joined by descending their two trees.
+3. The nodes go to blocks by their rarest shingles, and the trees join each block: ``set_blocks``.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -21,39 +19,36 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm import links
+from orderloom.llm import links, set_blocks
 from orderloom.llm.arrays import changes, offsets_of, ranges
 from orderloom.llm.repeats import repeated_entries
-from orderloom.llm.signature_tree import SignatureTree, common_bits, shared_bitmaps
 from orderloom.llm.tables import having_key, lacking_key, marking_key, store, workspace
 from orderloom.llm.tasks import Batches, lists_of, map_blocks
 from orderloom.llm.words import Words, run_hashes
 from orderloom.operators.joins import lookup
-from orderloom.session import Keep
-
-# A part of a block holds about this many sets at most, or this many shingles.
-PART_SETS = 512
-PART_SHINGLES = 500_000
 
 _PROBE = np.dtype([("key", "i8"), ("owner", "i8"), ("needed", "i4")])
 # How much of a set, in percent, is probed beyond the shingles that a similar set may lack.
 _EVIDENCE_PERCENT = 12
 
 
-def jaccard_join(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def jaccard_join(
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, count_links: bool = False
+) -> DataFrame:
     """Link documents whose shingle sets have ``100 * intersection >= min_percent * union``.
 
     A set holds the distinct runs of ``shingle_words`` words, with A-Z in lower case. A text with
     fewer words has one shingle. A null or blank text has none and links with nothing. Every row is
     a document, also if its id is null or repeated. No other column is carried along. For each row
-    the result has ``doc_id``, ``n_shingles``, ``component_id`` (the least non-null id that links
-    lead to, its own included) and ``n_links`` (the other rows that it is linked with directly).
+    the result has ``doc_id``, ``n_shingles`` and ``component_id``: the least non-null id that links
+    lead to, its own included.
 
-    Time is quadratic only in the number of different texts that are close to one another, and
-    that work is spread over tasks.
+    ``count_links`` adds ``n_links``, the other rows that a row is linked with directly. That takes
+    time quadratic in the number of different texts in a group, though spread over tasks.
     """
-    grouped = _grouped(documents, shingle_words, min_percent)
-    return grouped.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    grouped = _grouped(documents, shingle_words, min_percent, count_links)
+    result = grouped.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -64,7 +59,7 @@ def drop_near_duplicates(
     The row with the least ``doc_id`` stays, with null ids last. Ties are settled by a hash of the
     text, then by one of the whole row, so of repeated rows one stays.
     """
-    linked = _grouped(documents, shingle_words, min_percent).where("n_links > 0")
+    linked = _grouped(documents, shingle_words, min_percent).dropna(subset="component")
     owners = linked.groupBy("component", "id", "owner").count()
     rank = F.struct(F.isnull("id"), "id", "owner")
     firsts = owners.groupBy("component").agg(F.min_by("owner", rank).alias("first"))
@@ -99,7 +94,9 @@ def _owner() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("owner")
 
 
-def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _grouped(
+    documents: DataFrame, shingle_words: int, percent: int, count_links: bool = False
+) -> DataFrame:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and min_percent must be from 1 to 100")
     texts = documents.select(
@@ -114,7 +111,8 @@ def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
         )
         sets = keep(sets.select("*", *links.fingerprint("shingles")))
         nodes = keep(links.distinct_nodes(sets, "size", "shingles"))
-        summaries = keep(_join_blocks(keep(_with_blocks(nodes, percent)), percent, keep))
+        join = set_blocks.count_links if count_links else set_blocks.connect
+        summaries = join(keep(set_blocks.with_blocks(nodes, percent)), percent, keep)
         return store(links.with_groups(sets.drop("shingles"), nodes, summaries, keep))
 
 
@@ -158,69 +156,3 @@ def _describe_sets(blocks: Batches, shingle_words: int) -> Batches:
         wanted = pc.if_else(block["suspect"], lists_of(shingles, offsets), None)
         described = block.select(["id", "owner"]).append_column("size", np.diff(offsets))
         yield described.append_column("shingles", wanted)
-
-
-def _with_blocks(nodes: DataFrame, percent: int) -> DataFrame:
-    """Each node that can have links, with the ``shingles`` that others have too and its ``blocks``.
-
-    With shingles ordered by rarity, similar sets share one of the first ``size - overlap + 1``
-    (Chaudhuri, Ganti and Kaushik, 2006). Those that no other node has come first and lead nowhere.
-    """
-    postings = nodes.select("node", F.explode("shingles").alias("shingle"))
-    shared = (
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("block"))
-        .where("holders > 1")
-    )
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle", "block")))
-    prefix = F.size("ranked") - F.expr(f"(size * {percent} + 99) div 100") + 1
-    return (
-        lookup(postings, shared, ["shingle"])
-        .repartition("node")
-        .groupBy("node")
-        .agg(by_rarity.alias("ranked"))
-        .join(nodes.select("node", "size", "copies"), "node")
-        .where(prefix > 0)
-        .select(
-            "node",
-            "size",
-            "copies",
-            F.col("ranked.shingle").alias("shingles"),
-            F.array_distinct(F.slice("ranked.block", 1, prefix.cast("int"))).alias("blocks"),
-        )
-    )
-
-
-def _join_blocks(members: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    def join_parts(key: tuple, sets: pa.Table) -> pa.Table:
-        return _join_parts(sets, *(value.as_py() for value in key), percent)
-
-    load = F.greatest(F.lit(1 / PART_SETS), F.least(F.col("size") / PART_SHINGLES, F.lit(1)))
-    in_blocks = members.withColumn("block", F.explode("blocks"))
-    return (
-        links.with_parts(in_blocks, ["block"], keep, parts=load)
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("other", links.each_part("parts"))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .groupBy("block", "low", "high")
-        .applyInArrow(join_parts, links.LINK_SUMMARY)
-    )
-
-
-def _join_parts(sets: pa.Table, block: int, low: int, high: int, percent: int) -> pa.Table:
-    bitmaps = shared_bitmaps(*_unpacked(sets["shingles"]))
-    sizes, parts = sets["size"].to_numpy(), sets["part"].to_numpy()
-    trees = {
-        part: SignatureTree(bitmaps, sizes, np.flatnonzero(parts == part)) for part in {low, high}
-    }
-    a, b = trees[low].join(trees[high], percent)
-    # A pair that meets in several blocks counts in the first of them.
-    blocks, offsets = _unpacked(sets["blocks"])
-    earlier = blocks < block
-    met = shared_bitmaps(blocks[earlier], offsets_of(earlier)[offsets])
-    first = common_bits(met, a, met, b) == 0
-    return links.summarize_links(sets, a[first], b[first])
-
-
-def _unpacked(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())

@@ -68,20 +68,24 @@ def summarize_links(nodes: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
     return pa.table({"node": numbers[linked], "root": numbers[roots], "n_links": counts})
 
 
+def components_of(summaries: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``component``, named after one of its nodes."""
+    prepare_workers(summaries.sparkSession)
+    return connected_components(
+        summaries.selectExpr("node AS a", "root AS b"),
+        FEW_LINKS,
+        lambda few: few.coalesce(1).mapInArrow(_finish_components, "node long, component long"),
+    )
+
+
 def with_groups(items: DataFrame, nodes: DataFrame, summaries: DataFrame, keep: Keep) -> DataFrame:
     """Add each item's ``n_links``, its ``component`` if it has links, and ``component_id``.
 
     That is the least id that its links lead to, its own included.
     """
-    prepare_workers(items.sparkSession)
-    components = connected_components(
-        summaries.selectExpr("node AS a", "root AS b"),
-        FEW_LINKS,
-        lambda few: few.coalesce(1).mapInArrow(_finish_components, "node long, component long"),
-    )
     counts = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = keep(
-        nodes.join(counts.join(components, "node"), "node", "left")
+        nodes.join(counts.join(components_of(summaries), "node"), "node", "left")
         .select(
             *FINGERPRINT,
             "least_id",

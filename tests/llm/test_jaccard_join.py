@@ -5,9 +5,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
-from orderloom.llm import jaccard_join as module
-from orderloom.llm import links, signature_tree, tables
+from orderloom.llm import links, set_blocks, signature_tree, tables
 from orderloom.llm.arrays import offsets_of
 from orderloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from orderloom.llm.signature_tree import SignatureTree, shared_bitmaps
@@ -40,9 +40,10 @@ def test_a_tree_finds_all_pairs_and_prunes_most_others(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("size", "percent", "large"), [(4, 85, False), (5, 80, True), (1, 50, False), (2, 100, False)]
+    ("size", "percent", "large", "counted"),
+    [(4, 85, False, True), (5, 80, True, True), (1, 75, True, False), (2, 100, False, False)],
 )
-def test_links_and_groups_match_brute_force(spark, monkeypatch, size, percent, large):
+def test_links_and_groups_match_brute_force(spark, monkeypatch, size, percent, large, counted):
     random = Random(percent)
     footer = words(random, 12)
     texts = [words(random, count) + footer for count in (1, 2, 30, 60, 60, 90, 200)]
@@ -54,20 +55,42 @@ def test_links_and_groups_match_brute_force(spark, monkeypatch, size, percent, l
         texts.append(copy)
     if large:
         monkeypatch.setattr(tables, "BROADCAST_KEYS", 0)
-        monkeypatch.setattr(module, "PART_SETS", 4)
+        monkeypatch.setattr(set_blocks, "PART_SETS", 4)
         monkeypatch.setattr(links, "FEW_LINKS", 10)
     with settings(spark, AS_IF_LARGE if large else {}):
-        found = by_id(jaccard_join(corpus(spark, map(" ".join, texts)), size, percent))
+        found = by_id(jaccard_join(corpus(spark, map(" ".join, texts)), size, percent, counted))
     lowered = [[word.encode().lower() for word in text] for text in texts]
     sets = [
         {tuple(text[at : at + size]) for at in range(max(len(text) - size + 1, bool(text)))}
         for text in lowered
     ]
-    expected = groups_of(len(sets), lambda a, b: similar(sets[a], sets[b], percent))
-    assert [(found[n].n_links, found[n].component_id) for n in range(len(sets))] == expected
+    counts, components = zip(*groups_of(len(sets), lambda a, b: similar(sets[a], sets[b], percent)))
+    assert tuple(found[n].component_id for n in range(len(sets))) == components
+    assert not counted or tuple(found[n].n_links for n in range(len(sets))) == counts
     assert [found[n].n_shingles for n in range(len(sets))] == [len(own) for own in sets]
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    random, base, sent = Random(7), [f"w{number}" for number in range(100)], []
+    texts = [base]
+    for _ in range(600):
+        edits = random.sample(range(100), random.randint(1, 3))
+        texts.append([random.choice("ab") if at in edits else w for at, w in enumerate(base)])
+    apply = GroupedData.applyInArrow
+
+    def counting(groups, function, schema):
+        if schema == links.LINK_SUMMARY:
+            sent.extend(row["count"] for row in groups.count().collect())
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    monkeypatch.setattr(set_blocks, "PART_SETS", 4)
+    documents = corpus(spark, map(" ".join, texts))
+    connected, few = tuples(jaccard_join(documents)), sum(sent)
+    assert connected == tuples(jaccard_join(documents, count_links=True).drop("n_links"))
+    assert few < (sum(sent) - few) / 5
+
+
 def test_odd_rows_have_defined_results(spark):
     long = [f"w{number}" for number in range(60_000)]
     rows = [
@@ -75,7 +98,7 @@ def test_odd_rows_have_defined_results(spark):
         *[(2, None), (3, ""), (4, " \n"), (5, " ".join(long)), (6, " ".join(long[100:]))],
     ]
     ids, texts = zip(*rows)
-    assert tuples(jaccard_join(corpus(spark, texts, ids))) == [
+    assert tuples(jaccard_join(corpus(spark, texts, ids), count_links=True)) == [
         *[(1, 1, 1, 0), (1, 1, 1, 2), (1, 1, 1, 2), (2, 0, 2, 0), (3, 0, 3, 0), (4, 0, 4, 0)],
         *[(5, 59_996, 5, 1), (6, 59_896, 5, 1), (None, 1, 1, 2), (None, 1, None, 0)],
     ]
