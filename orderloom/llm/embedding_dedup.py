@@ -20,12 +20,14 @@ from orderloom.llm.tables import store, workspace
 from orderloom.llm.tasks import Batches, lists_of, prepare_workers
 from orderloom.session import Keep
 
-# The grid is sized for this many vectors of the commonest label in a cell.
-CELL_VECTORS = 64
+# The grid is sized for this many vectors of the commonest label in a cell. Comparing a visitor with
+# them costs about as much as sending it there.
+CELL_VECTORS = 384
 # A task compares about this many residents of a cell at most, with this many visitors.
 PART_RESIDENTS = 512
-PART_VISITORS = 2048
+PART_VISITORS = 4096
 
+_FEWEST_CENTROIDS = 4
 _SAMPLE_PER_CENTROID = 8
 _CHUNK_VECTORS = 2048
 _PLANTED_NEIGHBOURS = 2000
@@ -102,7 +104,8 @@ def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _fit_index(nodes: DataFrame, sample: pa.Table) -> MultiIndex:
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    size = min(math.ceil(math.sqrt(largest / CELL_VECTORS)), len(sample) // _SAMPLE_PER_CENTROID)
+    wanted = max(math.ceil(math.sqrt(largest / CELL_VECTORS)), _FEWEST_CENTROIDS)
+    size = min(wanted, len(sample) // _SAMPLE_PER_CENTROID)
     vectors = _unit_vectors(sample["vector"]) if len(sample) else np.ones((1, 2))
     return MultiIndex.fit(vectors, max(size, 1))
 
