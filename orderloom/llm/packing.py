@@ -18,8 +18,11 @@ from orderloom.llm.arrays import offsets_of, owners_of, ranges
 from orderloom.llm.bpe import ENCODING_BLOCK_BYTES, Tokenizer, shared_tokenizer
 from orderloom.llm.tables import text_bytes
 from orderloom.llm.tasks import Batches, blobs_of, map_blocks
+from orderloom.session import shuffle_partitions
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_ORDER = ("doc_id", "piece", "token_ids")
+_POOLS_PER_TASK = 64
 
 
 def pack_documents(
@@ -27,7 +30,7 @@ def pack_documents(
     tokenizer: Tokenizer,
     capacity: int = 2048,
     end_id: int = 0,
-    pool_bytes: int = 16 << 20,
+    pool_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Tokenize the documents and place them in few sequences of at most ``capacity`` tokens.
 
@@ -39,21 +42,25 @@ def pack_documents(
     - ``token_ids``, as little-endian unsigned 32-bit integers;
     - ``sequence_id``, and the piece's ``offset`` in that sequence, without gaps from 0.
 
-    The one shuffle deals the pieces out in turn to pools of about ``pool_bytes`` of text, so no id
-    or source can overload a task. Packing the pools separately leaves one part-filled sequence in
-    each, of a few thousand. Pieces of equal length are placed in order of id.
+    The one shuffle deals the pieces out to tasks in turn, so each gets the same mix of lengths and
+    no id or source can overload one. A task packs ``pool_bytes`` of ids at a time, and adds each
+    pool's emptiest sequence to the next. Pieces of equal length are placed in order of id.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     shared = shared_tokenizer(documents.sparkSession.sparkContext, tokenizer)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     cut = partial(_cut_into_pieces, tokenizer=shared, capacity=capacity, end_id=end_id)
+    # Ids take up to about twice the bytes of their text.
+    pools = 1 + 2 * text_bytes(texts) // pool_bytes
+    tasks = max(min(pools, shuffle_partitions(documents.sparkSession)), pools // _POOLS_PER_TASK)
+    pack = partial(_pack_pools, capacity=capacity, pool_bytes=pool_bytes)
     return (
         map_blocks(texts, cut, _PIECES, ENCODING_BLOCK_BYTES)
-        .repartition(1 + text_bytes(texts) // pool_bytes)
-        .mapInArrow(
-            partial(_pack_pool, capacity=capacity), f"{_PIECES}, sequence_id long, offset long"
-        )
+        .repartition(tasks)
+        # In a fixed order, a task that is run again makes the same sequences.
+        .sortWithinPartitions(F.xxhash64("doc_id", "piece"), *_ORDER)
+        .mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
     )
 
 
@@ -156,18 +163,28 @@ def _cut_into_pieces(blocks: Batches, tokenizer: Broadcast, capacity: int, end_i
         )
 
 
-def _pack_pool(batches: Batches, capacity: int) -> Batches:
-    if not (batches := list(batches)):
-        return
-    pool = pa.Table.from_batches(batches)
-    keys = [(name, "ascending") for name in ("doc_id", "piece", "token_ids")]
-    order = pc.sort_indices(pool, keys).to_numpy()
-    lengths = pool["length"].to_numpy()
-    bins = best_two_fit(lengths[order].tolist(), capacity)
-    placed, firsts = order[np.concatenate(bins)], offsets_of([len(items) for items in bins])
-    numbers, before = owners_of(firsts), offsets_of(lengths[placed])
+def _pack_pools(batches: Batches, capacity: int, pool_bytes: int) -> Batches:
+    pool, next_id = [], TaskContext.get().partitionId() << 32
+    for batch in batches:
+        if sum(waiting.nbytes for waiting in pool) >= pool_bytes:
+            placed = _placed(pa.Table.from_batches(pool), capacity, next_id)
+            next_id = pc.max(placed["sequence_id"]).as_py()
+            emptiest = pc.equal(placed["sequence_id"], next_id)
+            pool = placed.filter(emptiest).select(batch.column_names).to_batches()
+            yield from placed.filter(pc.invert(emptiest)).to_batches()
+        pool.append(batch)
+    if pool:
+        yield from _placed(pa.Table.from_batches(pool), capacity, next_id).to_batches()
+
+
+def _placed(pool: pa.Table, capacity: int, first_id: int) -> pa.Table:
+    """The pieces with their places, in sequences numbered from the fullest to the emptiest."""
+    order = pc.sort_indices(pool, [(name, "ascending") for name in _ORDER]).to_numpy()
+    lengths = pool["length"].to_numpy()[order]
+    bins = sorted(best_two_fit(lengths.tolist(), capacity), key=lambda items: -lengths[items].sum())
+    items, firsts = np.concatenate(bins), offsets_of([len(own) for own in bins])
+    numbers, before = owners_of(firsts), offsets_of(lengths[items])
     sequence_ids, offsets = np.empty((2, len(pool)), np.int64)
-    sequence_ids[placed] = TaskContext.get().partitionId() << 32 | numbers
-    offsets[placed] = before[:-1] - before[firsts[numbers]]
-    pool = pool.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-    yield from pool.to_batches()
+    sequence_ids[order[items]] = first_id + numbers
+    offsets[order[items]] = before[:-1] - before[firsts[numbers]]
+    return pool.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from orderloom.llm.packing import assemble_sequences, best_two_fit, pack_documents
+from orderloom.llm.tables import store
 from tests.llm.support import by_id, corpus, prose
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def sizes_in_bins(lengths, capacity):
@@ -37,17 +38,17 @@ def test_sequences_give_back_every_document(spark, tokenizer, library):
     random = Random(3)
     texts = [None, "", "a " * 63, "a " * 64, prose(random, 20_000)]
     texts += [prose(random, random.randint(10, 90)) for _ in range(60)]
-    pieces = pack_documents(corpus(spark, texts), tokenizer, capacity=64, pool_bytes=50_000).cache()
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "3000"}):
+        pieces = store(pack_documents(corpus(spark, texts), tokenizer, 64, pool_bytes=5000))
     sequences = by_id(assemble_sequences(pieces), "sequence_id")
     tokens = {number: np.frombuffer(row.token_ids, "<u4") for number, row in sequences.items()}
     restored = [[] for _ in texts]
     for piece in pieces.sort("doc_id", "piece").collect():
         assert piece.start == len(restored[piece.doc_id]) == 64 * piece.piece
         restored[piece.doc_id].extend(tokens[piece.sequence_id][piece.offset :][: piece.length])
-    pieces.unpersist()
     assert restored == [[*library.encode(text or "").ids, 0] for text in texts]
     assert max(map(len, tokens.values())) == 64
-    assert sum(map(len, tokens.values())) == sum(map(len, restored))
+    assert sum(map(len, tokens.values())) == sum(map(len, restored)) > 0.99 * 64 * len(tokens)
 
 
 def test_repeated_rows_and_null_ids_are_packed_too(spark, tokenizer):
