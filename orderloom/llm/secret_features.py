@@ -33,8 +33,8 @@ DEMO_PATH_WORDS = ("test", "tests", "example", "examples", "docs", "readme", "fi
 # Each group is one kind of candidate. The syntax is common to Python and Arrow.
 CANDIDATES = "|".join(
     (
-        r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]+"
-        r"-----END [A-Z ]{0,20}PRIVATE KEY-----)",
+        r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:-?[^-])+"
+        r"-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----)",
         r"://[^\s:/@]{1,100}:(?P<url_password>[^\s/@]{4,200})@",
         rf"(?i:{'|'.join(SECRET_WORDS)})[\"']?[ \t]{{0,8}}(?:=>|:=|[:=])[ \t]{{0,8}}[\"']?"
         r"(?P<assignment>[^\s\"',;]{6,})",

@@ -49,7 +49,7 @@ def test_held_out_findings_are_classified_right(classifier):
 
 def test_credentials_go_and_look_alikes_stay(spark, classifier):
     random = Random(18)
-    key_body = "\n".join(drawn(random, MIXED, 64) for _ in range(4))
+    key_body = "Proc-Type: 4,ENCRYPTED\n\n" + "\n".join(drawn(random, MIXED, 64) for _ in range(4))
     secrets = [
         ("é {} after", "AKIA" + drawn(random, string.ascii_uppercase, 16)),
         ('so token = "{}" and', drawn(random, HEX, 40)),
