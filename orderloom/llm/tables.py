@@ -8,6 +8,7 @@ an id are never mixed up.
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ _ROW_OVERHEAD = 64
 # A column name that no input has.
 _PACKED = f"_{uuid.uuid4().hex}"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = Lock()
+_SETTINGS_BEFORE: list[str] = []
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -112,9 +115,12 @@ def _identity() -> list[Column]:
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files as it ends, since the table no longer needs them."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, True)
+    with _SETTING_LOCK:
+        _SETTINGS_BEFORE.append(spark.conf.get(_CLEANUP_SETTING))
+        spark.conf.set(_CLEANUP_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+        # Of several threads, the last to finish restores what the first one found.
+        with _SETTING_LOCK:
+            spark.conf.set(_CLEANUP_SETTING, _SETTINGS_BEFORE.pop())
