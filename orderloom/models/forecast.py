@@ -47,6 +47,7 @@ def sales_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     weights = {
         number: [SHARE_DECAY**-number, *own] for number, own in projection_weights(totals).items()
     }
+    # One row per calendar month is always small enough to broadcast.
     calendar = sales.sparkSession.createDataFrame(weights.items(), "month int, w array<double>")
     steps = range(HORIZON_MONTHS + 1)
 

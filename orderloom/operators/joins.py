@@ -10,8 +10,8 @@ from orderloom.operators.measures import Extent, extents
 
 # The most offered keys that are broadcast to spare the stored ones a shuffle: about 30 MB.
 BROADCAST_KEY_LIMIT = 500_000
-# The most short rows that are broadcast to spare a whole input a shuffle: at most about 400 MB.
-BROADCAST_ROW_LIMIT = 1_000_000
+# The most short rows that are broadcast to spare a whole input a shuffle: at most about 100 MB.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType
 from orderloom.functions.dates import sales_month
 from orderloom.functions.money import percentage, sum_amount, sum_or_zero
 from orderloom.functions.text import is_known, known
-from orderloom.operators.joins import lookup, union_all
+from orderloom.operators.joins import lookup, matching_rows, union_all
 from orderloom.operators.sequences import nearest_donor
 from orderloom.schema import DEFAULTS
 from orderloom.session import materialize
@@ -110,34 +110,37 @@ def quality_suite(sales: DataFrame, expectations: dict[str, str] = EXPECTATIONS)
 
 
 def inconsistent_orders(sales: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on date, known customer or known country, or skip a number."""
-    variants = sales.select(
-        "order_number",
-        "order_date",
-        known("customer_name").alias("customer_name"),
-        known("country").alias("country"),
-    ).distinct()
-    disagreements = variants.groupBy("order_number").agg(
-        F.count_distinct("order_date").alias("order_dates"),
-        F.count_distinct("customer_name").alias("customers"),
-        F.count_distinct("country").alias("countries"),
-    )
+    """Orders whose lines disagree on date, known customer or known country, or skip a number.
+
+    Least and greatest values tell which orders those are. Only theirs are counted distinctly.
+    """
+    values = {
+        "order_dates": F.col("order_date"),
+        "customers": known("customer_name"),
+        "countries": known("country"),
+    }
     # Line numbers are shuffled as bits, 64 to a word, which makes most orders a single row.
     words = sales.groupBy("order_number", F.shiftright("order_line_number", 6)).agg(
         F.count("*").alias("lines"),
         F.max("order_line_number").alias("last_line"),
         F.expr("bit_or(IF(order_line_number > 0, 1L << (order_line_number % 64), 0)) AS present"),
+        *(F.min(value).alias(f"least_{name}") for name, value in values.items()),
+        *(F.max(value).alias(f"greatest_{name}") for name, value in values.items()),
     )
-    numbering = words.groupBy("order_number").agg(
+    disagrees = " OR ".join(f"min(least_{name}) < max(greatest_{name})" for name in values)
+    orders = words.groupBy("order_number").agg(
         F.sum("lines").alias("line_count"),
         F.expr("greatest(max(last_line), 0) - sum(bit_count(present)) AS missing_lines"),
+        F.expr(disagrees).alias("disagrees"),
     )
-    return (
-        numbering.join(disagreements, "order_number")
-        .where("greatest(order_dates, customers, countries) > 1 OR missing_lines > 0")
-        .select(
-            "order_number", "line_count", "order_dates", "customers", "countries", "missing_lines"
-        )
+    suspects = materialize(orders.where("disagrees OR missing_lines > 0"))
+    disagreements = (
+        matching_rows(sales, suspects, ["order_number"])
+        .groupBy("order_number")
+        .agg(*(F.count_distinct(value).alias(name) for name, value in values.items()))
+    )
+    return suspects.join(disagreements, "order_number").select(
+        "order_number", "line_count", *values, "missing_lines"
     )
 
 
