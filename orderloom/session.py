@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One load generates more than the default 100 classes, and a stream repeats them each trigger.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond the default of 32 folders, Spark starts a job just to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of each column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

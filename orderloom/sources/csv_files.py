@@ -82,7 +82,7 @@ def read_csv_folder(
         layouts = keep(_layouts(lines, _file_name(path), _lost_mark()))
         lines, parts = _with_layouts(lines, layouts)
         parsed = _parse(_joined_at_breaks(lines) if multi_line else lines)
-        others = parsed.drop(*FIELDS).columns
+        others = [name for name in parsed.columns if name not in FIELDS]
         parsed, starts, unread = run_together(
             spark,
             lambda: keep(convert(parsed, others)),
@@ -158,6 +158,7 @@ def _file_name(path: Column) -> Column:
     return F.when(path.rlike(_FOLDER_OF_PARTS), unescaped).otherwise(path)
 
 
+@built_once
 def _lost_mark() -> Column:
     """Aggregate: whether Spark's reader dropped a byte order mark from the start of a part.
 
@@ -192,9 +193,7 @@ def _layouts(lines: DataFrame, file_name: Column, lost_mark: Column) -> DataFram
     )
     parts = Window.partitionBy("file_name").orderBy(F.length("part"), "part")
     whole_file = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    names = F.transform(_split(_decode(F.coalesce("header.raw", F.lit("")))), _unquote)
-    needed = F.lit(HEADER_NAMES)
-    columns = F.transform(needed, lambda name: F.array_position("names", name).cast("int") - 1)
+    names, columns, missing = _header_steps()
     return (
         lines.groupBy("part")
         .agg(
@@ -219,12 +218,20 @@ def _layouts(lines: DataFrame, file_name: Column, lost_mark: Column) -> DataFram
             F.col("header.place").alias("header_place"),
             F.size("names").alias("width"),
             columns.alias("columns"),
-            F.array_join(F.array_except(needed, "names"), ",").alias("missing_columns"),
+            missing.alias("missing_columns"),
         )
         .withColumn("loadable", F.col("missing_columns") == "")
     )
 
 
+@built_once
+def _header_steps() -> tuple[Column, Column, Column]:
+    names = F.transform(_split(_decode(F.coalesce("header.raw", F.lit("")))), _unquote)
+    needed = F.lit(HEADER_NAMES)
+    columns = F.transform(needed, lambda name: F.array_position("names", name).cast("int") - 1)
+    return names, columns, F.array_join(F.array_except(needed, "names"), ",")
+
+
 def _with_layouts(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, int]:
     """The lines with the layouts of their parts, and the number of parts."""
     parts, line_count = layouts.agg(F.count("*"), F.zeroifnull(F.sum("part_lines"))).first()
@@ -261,15 +268,11 @@ def _parse(lines: DataFrame) -> DataFrame:
 
     All of these are null in a file that can't be loaded.
     """
-    line = F.col("line")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    reason = F.when(line.contains('"') & (quotes % 2 == 1), "unbalanced_quotes").when(
-        F.array_size("fields") > F.col("width"), "too_many_fields"
-    )
+    line, fields, results = _parsing_steps()
     return (
-        lines.withColumn("line", F.when(F.col("loadable"), _decode(F.col("raw"))))
-        .withColumn("fields", _split(line))
-        .withColumns({"reason": reason, **_needed_fields()})
+        lines.withColumn("line", line)
+        .withColumn("fields", fields)
+        .withColumns(results)
         .selectExpr(
             "file_name",
             "part_no",
@@ -286,11 +289,18 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 
 @built_once
-def _needed_fields() -> dict[str, Column]:
-    return {
+def _parsing_steps() -> tuple[Column, Column, dict[str, Column]]:
+    line = F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    reason = F.when(line.contains('"') & (quotes % 2 == 1), "unbalanced_quotes").when(
+        F.array_size("fields") > F.col("width"), "too_many_fields"
+    )
+    needed = {
         field: replace_missing(_unquote(F.get("fields", F.col("columns")[index])), None)
         for index, field in enumerate(FIELDS)
     }
+    decoded = F.when(F.col("loadable"), _decode(F.col("raw")))
+    return decoded, _split(line), {"reason": reason, **needed}
 
 
 def _file_starts(layouts: DataFrame) -> DataFrame:

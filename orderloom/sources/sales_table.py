@@ -26,8 +26,8 @@ from orderloom.sources.store import Snapshot, Store, Transaction
 
 # Sorting a month's rows by these lets Parquet's statistics serve lookups, as indexes would.
 LOOKUP_COLUMNS = ["product_line", "country", "status", "order_date"]
-# A block spans 2^20 order numbers. Block numbers wrap around, which bounds the folders of a load.
-ORDER_BLOCK_BITS = 20
+# A block spans 2^22 order numbers. Block numbers wrap around, which bounds the folders of a load.
+ORDER_BLOCK_BITS = 22
 ORDER_BLOCKS = 4096
 
 
@@ -251,8 +251,9 @@ class SalesChange(Transaction):
         Returns all of ``rows``, from disk. A line of a file is the same line under any ``row_id``,
         since that depends on the other files in its folder.
         """
-        content = rows.drop("row_id", "kept_row_id") if "line_no" in rows.columns else rows
-        digest = F.md5(F.to_json(F.struct(*(rows[f"`{column}`"] for column in content.columns))))
+        shifting = ("row_id", "kept_row_id") if "line_no" in rows.columns else ()
+        content = ", ".join(f"`{column}`" for column in rows.columns if column not in shifting)
+        digest = F.expr(f"md5(to_json(struct({content})))")
         stamped = rows.withColumns({"loaded_at": self.loaded_at, "row_digest": digest})
         self.add_columns(name, stamped.schema)
 
