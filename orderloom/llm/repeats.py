@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderloom.llm.arrays import changes, offsets_of, repeated
+from orderloom.llm.arrays import changes, mix, offsets_of, repeated
 from orderloom.llm.tables import text_bytes
 from orderloom.llm.tasks import Batches, blobs_of, map_blocks
 from orderloom.session import shuffle_partitions
@@ -68,7 +68,7 @@ def _packed(entries: np.ndarray, buckets: int) -> Batches:
     known = np.zeros(len(keys), bool)
     known[by_key[later]] = known[by_key[later - 1]] = True
     destinations = keys % buckets
-    destinations[by_key[later]] = by_key[later] % buckets
+    destinations[by_key[later]] = mix(keys[by_key[later]], later) % buckets
     for flag in (False, True):
         own = np.flatnonzero(known == flag)
         own = own[np.argsort(destinations[own], kind="stable")]
