@@ -27,7 +27,7 @@ _MEASURES = """
 
 
 def fit_log_ratios(
-    trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 17, smoothing: float = 2.0
+    trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 17, smoothing: float = 8.0
 ) -> np.ndarray:
     """For each bucket of hashed words and word pairs, ``log P(trusted) - log P(raw)``.
 
