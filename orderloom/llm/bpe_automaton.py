@@ -11,11 +11,14 @@ Exactly one accepted path spells any given word, and its labels are the word's t
 
 Two facts keep the tables small. All arcs with one label lead to the same state. And the arcs that
 a gadget removes, ``right`` and all that later merges build on its right, are a range of labels if
-labels are numbered depth first along left parts. So a state is a short list of missing ranges.
+labels are numbered depth first along left parts. So a gadget changes only a few bits of a state.
 """
 
-from collections import defaultdict
+from array import array
+from collections import deque
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 
@@ -28,7 +31,8 @@ class TokenAutomaton:
     """Symbols are the labels below ``n_symbols``; ``merges[i]`` makes label ``n_symbols + i``."""
 
     def __init__(self, n_symbols: int, merges: Sequence[tuple[int, int]]):
-        spellings = [(symbol,) for symbol in range(n_symbols)]
+        # A spelling has one character per symbol.
+        spellings = [chr(symbol) for symbol in range(n_symbols)]
         for left, right in merges:
             spellings.append(spellings[left] + spellings[right])
         self._lengths = np.array([len(spelling) for spelling in spellings], np.int32)
@@ -73,51 +77,49 @@ class TokenAutomaton:
 
 
 class _Arcs:
-    """The transition table: for each state, one bit per label, in shared rows of 256 bits."""
+    """The transition table: for each state, one bit per missing arc, in shared rows of 256 bits."""
 
     def __init__(self, n_symbols: int, merges: Sequence[tuple[int, int]]):
         self._column, ends = _depth_first_columns(n_symbols, merges)
-        target = [0] * n_symbols
-        # Each state's missing arcs, as the bits of an integer. State 0 is the start.
-        missing, unreachable = [0], 0
-
-        def later_family(label: int) -> int:
-            return (1 << ends[label]) - (1 << int(self._column[label]))
-
+        # State 0 is the start. It is also the target of _NONE, the label before the first.
+        self._target = target = np.zeros(len(ends) + 1, np.int32)
+        width = (len(ends) + 255) // 256
+        row_of, rows, number_of = array("i", [0] * width), [0], {0: 0}
+
+        def copy_of(state: int) -> int:
+            row_of.extend(row_of[state * width : (state + 1) * width])
+            return len(row_of) // width - 1
+
+        def remove_arcs(state: int, start: int, end: int) -> None:
+            for place in range(start >> 8, (end + 255) >> 8):
+                low, high = max(start - 256 * place, 0), min(end - 256 * place, 256)
+                row = rows[row_of[state * width + place]] | (1 << high) - (1 << low)
+                if number_of.setdefault(row, len(rows)) == len(rows):
+                    rows.append(row)
+                row_of[state * width + place] = number_of[row]
+
+        self._reachable = np.ones(len(ends), bool)
         for merged, (left, right) in enumerate(merges, n_symbols):
-            after_left = missing[target[left]]
-            if (after_left | unreachable) >> int(self._column[right]) & 1:
-                unreachable |= later_family(merged)
-            target.append(_own_copy(missing, target[right]))
-            if not target[left]:
-                target[left] = len(missing)
-                missing.append(0)
-            missing[target[left]] = after_left | later_family(right)
+            column = int(self._column[right])
+            missing = rows[row_of[target[left] * width + (column >> 8)]] >> (column & 255) & 1
+            if missing or not self._reachable[column]:
+                self._reachable[self._column[merged] : ends[merged]] = False
+            # Each label owns its target, which later gadgets may change, unless that is the start.
+            target[merged] = target[right] and copy_of(target[right])
+            target[left] = target[left] or copy_of(0)
+            remove_arcs(target[left], column, ends[right])
             ends[left] = int(self._column[merged])
 
-        # The entry at _NONE, before any label, is the start state.
-        self._target = np.array([*target, 0], np.int32)
-        width = (len(target) + 255) // 256
-        rows: dict[bytes, int] = {}
-        self._row_of = np.empty((len(missing), width), np.int32)
-        for state, bits in enumerate(missing):
-            parts = np.frombuffer((bits | unreachable).to_bytes(32 * width, "little"), "V32")
-            self._row_of[state] = [rows.setdefault(part, len(rows)) for part in parts.tolist()]
-        self._rows = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, 32)
+        self._row_of = np.array(row_of, np.min_scalar_type(len(rows))).reshape(-1, width)
+        packed = b"".join(row.to_bytes(32, "little") for row in rows)
+        self._rows = np.frombuffer(packed, np.uint8).reshape(-1, 32)
 
     def exist(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Whether the state that each of ``previous`` leads to has an arc for its label."""
         columns = self._column[labels]
         rows = self._row_of[self._target[previous], columns >> 8]
-        return self._rows[rows, columns >> 3 & 31] >> (columns & 7) & 1 == 0
-
-
-def _own_copy(missing: list[int], state: int) -> int:
-    """A state like ``state`` that later gadgets may change. The start is shared until then."""
-    if not state:
-        return state
-    missing.append(missing[state])
-    return len(missing) - 1
+        missing = self._rows[rows, columns >> 3 & 31] >> (columns & 7) & 1
+        return self._reachable[columns] & (missing == 0)
 
 
 def _depth_first_columns(
@@ -145,33 +147,31 @@ class _Endings:
     ``longest[node]`` is the longest of them, and ``shorter[label]`` the next after ``label``.
     """
 
-    def __init__(self, spellings: list[tuple[int, ...]], n_symbols: int):
+    def __init__(self, spellings: list[str], n_symbols: int):
         label_of = {spelling: label for label, spelling in enumerate(spellings)}
-        prefixes = {spelling[:end] for spelling in spellings for end in range(len(spelling) + 1)}
-        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
-        children = defaultdict(dict)
-        for node, prefix in enumerate(prefixes[1:], 1):
-            children[prefix[:-1]][prefix[-1]] = node
-
-        # A node moves like its fallback but for its children, so they share rows of 32 symbols.
-        rows = [[0] * 32]
-        row_of = [[0] * ((n_symbols + 31) // 32)] * len(prefixes)
-        fallbacks, longest = [0] * len(prefixes), [_NONE] * len(prefixes)
-        self.shorter = np.full(len(spellings), _NONE, np.int32)
-        for node, prefix in enumerate(prefixes):
-            fallback = fallbacks[node]
-            longest[node] = label_of.get(prefix, longest[fallback])
+        # A node moves like its fallback but for its children, so they share rows of 16 symbols.
+        width = (n_symbols + 15) // 16
+        rows, row_of = array("i", [0] * 16), array("i", [0] * width)
+        longest, self.shorter = array("i", [_NONE]), np.full(len(spellings), _NONE, np.int32)
+        # Breadth first: each node's prefix, its fallback, and the spellings that go on from it.
+        waiting, node = deque([("", 0, sorted(spellings))]), 0
+        while waiting:
+            prefix, fallback, longer = waiting.popleft()
+            if node:
+                row_of.extend(row_of[fallback * width : (fallback + 1) * width])
+                longest.append(label_of.get(prefix, longest[fallback]))
             if prefix in label_of:
-                self.shorter[label_of[prefix]] = longest[fallback]
-            own = row_of[node] = list(row_of[fallback])
-            for symbol, child in children[prefix].items():
-                moves = list(rows[own[symbol >> 5]])
-                fallbacks[child], moves[symbol & 31] = moves[symbol & 31], child
-                own[symbol >> 5] = len(rows)
-                rows.append(moves)
-        self.longest = np.array(longest, np.int32)
-        self._row_of, self._rows = np.array(row_of, np.int32), np.array(rows, np.int32)
+                self.shorter[label_of[prefix]], longer = longest[fallback], longer[1:]
+            for character, below in groupby(longer, itemgetter(len(prefix))):
+                place, column = node * width + (ord(character) >> 4), ord(character) & 15
+                moves = rows[16 * row_of[place] : 16 * row_of[place] + 16]
+                waiting.append((prefix + character, moves[column], list(below)))
+                moves[column], row_of[place] = node + len(waiting), len(rows) // 16
+                rows.extend(moves)
+            node += 1
+        self.longest = np.asarray(longest)
+        self._row_of, self._rows = np.reshape(row_of, (-1, width)), np.reshape(rows, (-1, 16))
 
     def advance(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The nodes after one more symbol."""
-        return self._rows[self._row_of[nodes, symbols >> 5], symbols & 31]
+        return self._rows[self._row_of[nodes, symbols >> 4], symbols & 15]

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import mix, offsets_of, owners_of, ranges
+from orderloom.llm.arrays import mix
 from orderloom.llm.tables import with_fields
-from orderloom.llm.tasks import Batches, lists_of, map_blocks, per_text, struct_of
+from orderloom.llm.tasks import Batches, blobs_of, lists_of, map_blocks, per_text, struct_of
 from orderloom.llm.weak_labels import (
     CAPITALS,
     LABELLERS,
@@ -66,7 +66,7 @@ def fit_quality_classifier(
     draw = F.xxhash64("text") / 2.0**64 + 0.5
     drawn = texts.withColumn("draw", draw).where(draw <= max_examples / max(int(counts.sum()), 1))
     describe = partial(_examples, labellers=labellers, buckets=buckets)
-    schema = "draw double, votes array<tinyint>, features array<int>, shares array<float>"
+    schema = "draw double, votes array<tinyint>, entries binary"
     examples = (
         map_blocks(drawn, describe, schema)
         .dropDuplicates(["draw"])
@@ -115,32 +115,32 @@ def _examples(blocks: Batches, labellers: tuple[Labeller, ...], buckets: int) ->
         cells, counts = np.unique(cells, return_counts=True)
         owners, features = np.divmod(cells, buckets)
         shares = counts / (words.counts[owners] + _LENGTH_PRIOR)
+        entries = np.asarray(np.rec.fromarrays([features, shares], _entry_type(buckets)))
         offsets = np.searchsorted(owners, np.arange(len(block) + 1))
-        yield pa.record_batch(
-            {
-                "draw": block["draw"],
-                "votes": _votes(block["text"], labellers),
-                "features": lists_of(features.astype(np.int32), offsets),
-                "shares": lists_of(shares.astype(np.float32), offsets),
-            }
-        )
+        columns = [block["draw"], _votes(block["text"], labellers), blobs_of(entries, offsets)]
+        yield pa.record_batch(columns, ["draw", "votes", "entries"])
+
+
+def _entry_type(buckets: int) -> np.dtype:
+    """One feature of a training example, as a rule in four bytes."""
+    return np.dtype([("feature", np.min_scalar_type(buckets - 1)), ("share", np.float16)])
 
 
 def _fit_scorer(
     examples: pa.Table, labels: np.ndarray, buckets: int, steps: int = 1500, batch_size: int = 64
 ) -> tuple[np.ndarray, float]:
     """Minimise cross-entropy against the soft labels, by gradient descent with momentum."""
-    features, shares = _flat(examples["features"]), _flat(examples["shares"])
-    sizes = pc.list_value_length(examples["features"]).to_numpy()
-    starts = offsets_of(sizes)
+    sparse = [np.frombuffer(own.as_buffer(), _entry_type(buckets)) for own in examples["entries"]]
     # The last coefficient is the bias. Its feature is 1, far above any share, so it moves slowly.
     coefficients, velocity = np.zeros(buckets + 1), np.zeros(buckets + 1)
     rates = np.append(np.full(buckets, 4.0), 0.5)
     random = np.random.default_rng(0)
     for step in range(steps if len(labels) else 0):
         batch = random.integers(len(labels), size=batch_size)
-        cells, rows = ranges(starts[batch], sizes[batch]), owners_of(offsets_of(sizes[batch]))
-        columns, values = features[cells], shares[cells]
+        chosen = [sparse[number] for number in batch]
+        rows = np.repeat(np.arange(batch_size), [len(own) for own in chosen])
+        columns = np.concatenate([own["feature"] for own in chosen], dtype=np.int64)
+        values = np.concatenate([own["share"] for own in chosen], dtype=np.float64)
         margins = np.bincount(rows, coefficients[columns] * values, batch_size) + coefficients[-1]
         errors = (_logistic(margins) - labels[batch]) / batch_size
         gradient = np.append(np.bincount(columns, errors[rows] * values, buckets), errors.sum())
