@@ -93,13 +93,16 @@ def _stretches(
     documents: DataFrame, windows: DataFrame, rule: PassageRule, keep: Keep
 ) -> DataFrame:
     """Candidate stretches of ``target`` documents, each under the identity of its source."""
+    # Enough windows overlap somewhere if that many have opened before another one closes.
+    opening = F.slice(F.sort_array("windows.first"), rule.min_votes, F.size("windows"))
+    overlaps = F.zip_with(opening, F.sort_array("windows.last"), lambda first, last: first <= last)
     matched = keep(
         _with_source(windows)
         .select(*IDENTITY, F.struct("first", "last", "source.*").alias("window"))
         .repartition(*IDENTITY)
         .groupBy(*IDENTITY)
         .agg(F.collect_list("window").alias("windows"))
-        .where(F.size("windows") >= rule.min_votes)
+        .where(F.array_contains(overlaps, True))
     )
     targets = matched.join(texts_of(documents, matched), IDENTITY)
     return map_blocks(targets, partial(_propose, rule=rule), _STRETCHES)
