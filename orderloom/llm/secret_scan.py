@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.llm.forest import Forest, fit_forest
 from orderloom.llm.secret_examples import FINDINGS_SCHEMA, starter_findings
@@ -15,7 +16,7 @@ from orderloom.llm.secret_features import CANDIDATES, Candidate, Describer, find
 from orderloom.llm.tables import with_fields
 from orderloom.llm.tasks import Batches, map_blocks, per_text, struct_of
 
-_COUNTING_BLOCK_BYTES = 8 << 20
+_COUNTING_BLOCK_BYTES = 2 << 20
 _SECRET = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "probability": pa.float64()}
 )
@@ -74,8 +75,10 @@ def fit_secret_classifier(
 def starter_classifier(documents: DataFrame) -> SecretClassifier:
     """A classifier from the corpus's own dictionary and the library's generated findings."""
     dictionary = corpus_dictionary(documents)
-    findings = documents.sparkSession.createDataFrame(starter_findings(dictionary), FINDINGS_SCHEMA)
-    return fit_secret_classifier(findings, dictionary)
+    # Unlike a list, an Arrow table reaches Spark without a further set of Python workers.
+    columns = [list(column) for column in zip(*starter_findings(dictionary))]
+    findings = pa.table(columns, StructType.fromDDL(FINDINGS_SCHEMA).names)
+    return fit_secret_classifier(documents.sparkSession.createDataFrame(findings), dictionary)
 
 
 def list_candidates(documents: DataFrame, path: str | None = "source") -> DataFrame:
