@@ -7,7 +7,7 @@ with empty fields. So the files are read as splittable text, in three steps:
 2. Join each line to its file's layout and split it into fields.
 3. Number the lines, from how many each file split has, and drop headers and blank lines.
 
-No task needs a whole file, and no line is sorted into place, unless fields may hold line breaks.
+No task needs a whole file. Lines are sorted, within their splits, only if fields may hold breaks.
 
 A very large file can be delivered in parts, as a subfolder ``file_name=<its escaped name>``. The
 parts are read as one, with the header only at the start, ordered by name and shorter names first.
@@ -29,6 +29,7 @@ from orderloom.operators.skew import spread_if_few
 from orderloom.schema import FIELDS
 from orderloom.session import Keep, built_once, materialize, run_together
 from orderloom.sources import filesystem
+from orderloom.sources.csv_wrapping import INSIDE_QUOTES, join_wrapped_lines
 
 HEADER_NAMES = [field.upper() for field in FIELDS]
 
@@ -37,9 +38,7 @@ _LINE_SCHEMA = "value string"
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _FOLDER_OF_PARTS = "^file_name=([^/]*?)~?/"
 _IS_FILLED = r"ltrim(raw) NOT IN ('', '\r')"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*)'
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_COMMA_AND_FIELD = rf',((?:"{INSIDE_QUOTES})?+[^,]*)'
 
 
 class CsvReadError(OSError):
@@ -69,8 +68,8 @@ def read_csv_folder(
 ) -> CsvDelivery:
     """Read a CSV file, or all under a folder. Files that lack a needed column give no records.
 
-    With ``multi_line``, a quoted field of a record may hold line breaks. One task then sorts each
-    file, and a quote that is never closed takes the following lines with it.
+    With ``multi_line``, a quoted field of a record may hold line breaks, which are kept. That
+    costs a shuffle and a copy of the lines. From a quote that is never closed, lines count singly.
 
     The lines are stored once, by ``keep``. Before that, ``convert(lines, others)`` may turn their
     twelve fields into other columns, row by row, as long as it keeps the columns ``others``.
@@ -80,8 +79,10 @@ def read_csv_folder(
     try:
         lines, path = _text_lines(spark, folder), _path_below(spark, folder)
         layouts = keep(_layouts(lines, _file_name(path), _lost_mark()))
+        if multi_line:
+            lines = join_wrapped_lines(lines, layouts, keep)
         lines, parts = _with_layouts(lines, layouts)
-        parsed = _parse(_joined_at_breaks(lines) if multi_line else lines)
+        parsed = _parse(lines)
         others = [name for name in parsed.columns if name not in FIELDS]
         parsed, starts, unread = run_together(
             spark,
@@ -239,30 +240,6 @@ def _with_layouts(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, int]
     return lines.join(broadcast_if_few(layouts, parts), "part"), parts
 
 
-def _joined_at_breaks(lines: DataFrame) -> DataFrame:
-    """Move each line that begins inside quotes up to its record's first, and leave it blank.
-
-    A line either settles whether it ends inside quotes, or keeps the state before it, or flips
-    that. So the state is the last settled one, flipped as often as there were flips since.
-    """
-    order = ["part_no", "split", "place"]
-    file = Window.partitionBy("file_name").orderBy(*order)
-    record = Window.partitionBy("file_name", "record").orderBy(*order)
-    whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
-    settled = F.last(F.when(opens == stays, opens.cast("int") + flips), ignorenulls=True).over(file)
-    joined = F.array_join(F.collect_list("raw").over(whole_record), "\n")
-    return (
-        lines.withColumn("opens", F.col("raw").rlike(_ENDS_IN_QUOTES))
-        .withColumn("stays", F.concat(F.lit('"'), "raw").rlike(_ENDS_IN_QUOTES))
-        .withColumn("flips", F.count_if(opens & ~stays).over(file))
-        .withColumn("closed", (F.zeroifnull(settled) + flips) % 2 == 0)
-        .withColumn("begins", F.lag("closed", default=True).over(file))
-        .withColumn("record", F.count_if("begins").over(file))
-        .withColumn("raw", F.when(F.col("begins"), joined).otherwise(""))
-    )
-
-
 def _parse(lines: DataFrame) -> DataFrame:
     """Each line's needed fields and, if it is malformed, its text and the ``reason``.
 
@@ -325,7 +302,7 @@ def _number_lines(parsed: DataFrame, starts: DataFrame, keep: Keep) -> DataFrame
     shifts = keep(
         parsed.groupBy(*split)
         .agg(
-            F.count("*").alias("lines"),
+            (F.max("place") - F.min("place") + 1).alias("lines"),
             F.min("place").alias("first_place"),
             F.min(F.when(F.col("is_filled"), F.col("place"))).alias("first_filled"),
         )
@@ -373,7 +350,7 @@ def _split(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """A field without its enclosing quotes and with doubled ones halved; others are unchanged."""
-    inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1)
-    after = F.regexp_replace(field, rf'\A"{_INSIDE_QUOTES}"?', "")
+    inside = F.regexp_extract(field, rf'\A"({INSIDE_QUOTES})', 1)
+    after = F.regexp_replace(field, rf'\A"{INSIDE_QUOTES}"?', "")
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), unquoted).otherwise(field)

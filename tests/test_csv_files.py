@@ -135,6 +135,22 @@ def test_line_breaks_in_quotes_are_read_on_request(spark, tmp_path):
     assert tuples(delivery.malformed, "line_no") == [(2,)]
 
 
+def test_a_record_may_span_many_splits_and_an_unclosed_quote_spoils_one_line(spark, tmp_path):
+    long_name = "\r\n".join(["word", "", 'a ""b"",'] * 100)
+    wrapped = csv_line(1, customername=f'"{long_name}"')
+    later = [csv_line(number) for number in range(3, 20)]
+    write_csv(tmp_path / "a.csv", HEADER, wrapped, csv_line(2, country='"Vel'), *later)
+    write_csv(tmp_path / "b.csv", HEADER, csv_line(20, country='"Vel\ndoria"'))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200", **AS_IF_LARGE}):
+        delivery = read_csv_folder(spark, str(tmp_path), multi_line=True)
+    assert tuples(delivery.records, "row_id", "ordernumber", "customername", "country") == [
+        (2, "1", long_name.replace('""', '"'), "Veldoria"),
+        *((300 + number, str(number), "Acme", "Veldoria") for number in range(3, 20)),
+        (321, "20", "Acme", "Vel\ndoria"),
+    ]
+    assert tuples(delivery.malformed, "line_no", "reason") == [(302, "unbalanced_quotes")]
+
+
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
     assert tuples(read_csv_folder(spark, str(tmp_path)).records, *FIELDS) == []
 
