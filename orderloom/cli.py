@@ -10,9 +10,12 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.dates import guess_date, lenient_date
 from orderloom.jobs import all_jobs
 from orderloom.operators.cleaning import with_guessed_dates
 from orderloom.plans import audits, feeds, ingest, layout, marts, publishing, reports, staged_loads
+from orderloom.plans.drift import feed_drift
+from orderloom.plans.star_schema import BrokenStarError, load_star, read_star
 from orderloom.schema import SALES, MissingColumnsError
 from orderloom.session import build_session
 from orderloom.sources.csv_files import read_csv_folder
@@ -28,6 +31,10 @@ STAGED_LOADS = {
     "batches": staged_loads.load_batches,
 }
 MARTS = {marts.ORDERS: marts.build_order_mart, marts.CUSTOMERS: marts.build_customer_mart}
+DATE_OPTIONS = {
+    "--lenient-dates": (lenient_date, "also read dates such as 'February 4, 2003' or 04.02.2003"),
+    "--guess-dates": (guess_date, "guess at any date-like text, day serials included"),
+}
 OUTPUT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -38,6 +45,14 @@ OUTPUT_OPTIONS = {
     },
     "json": {"ignoreNullFields": False},
 }
+# The failures that are told in a message, without a traceback.
+USER_ERRORS = (
+    OSError,
+    MissingColumnsError,
+    ConcurrentChangeError,
+    BrokenStarError,
+    AnalysisException,
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -57,20 +72,22 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the records of CSV files that each cleaning rule would remove; nothing is loaded."""
     records = read_csv_folder(spark, args.csv, args.multi_line).records
-    return feeds.cleaning_summary(with_guessed_dates(records) if args.lenient_dates else records)
+    if args.other_dates:
+        records = with_guessed_dates(records, args.other_dates)
+    return feeds.cleaning_summary(records)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean CSV files, add their new order lines to the table, and show its statistics."""
     return ingest.ingest_csv(
-        spark, args.csv, args.table, lenient_dates=args.lenient_dates, multi_line=args.multi_line
+        spark, args.csv, args.table, other_dates=args.other_dates, multi_line=args.multi_line
     )
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Recreate the table, load CSV files into it, and publish the reports."""
     return ingest.rebuild_from_csv(
-        spark, args.csv, args.table, args.reports, args.lenient_dates, args.multi_line
+        spark, args.csv, args.table, args.reports, args.other_dates, args.multi_line
     )
 
 
@@ -90,6 +107,19 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return MARTS[args.name](SalesTable(spark, args.table).read(), Store(spark, args.reports))
 
 
+def _star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the table as a star schema, or add the lines that an earlier one lacks."""
+    star = Store(spark, args.star)
+    load_star(star, SalesTable(spark, args.table).read())
+    return read_star(star.snapshot())
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Measure how far text records in Parquet files differ from the table; nothing is loaded."""
+    report = feed_drift(spark.read.parquet(args.records), SalesTable(spark, args.table).read())
+    return report.orderBy("received_month", "column_name")
+
+
 def _load_staged(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load typed rows from Parquet files."""
     return STAGED_LOADS[args.mode](SalesTable(spark, args.table), spark.read.parquet(args.staged))
@@ -189,10 +219,16 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (check, *cleaning):
         sub.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes")
     for sub in cleaning:
-        sub.add_argument("--lenient-dates", action="store_true", help="guess dates in other forms")
+        dates = sub.add_mutually_exclusive_group()
+        for option, (reader, purpose) in DATE_OPTIONS.items():
+            dates.add_argument(
+                option, dest="other_dates", action="store_const", const=reader, help=purpose
+            )
     add("publish", _publish, "table", "reports")
     add("refresh", _refresh, "table", "reports")
     add("mart", _mart, "table", "reports").add_argument("name", choices=MARTS)
+    add("star", _star, "table", "star")
+    add("drift", _drift, "records", "table")
     add("load-staged", _load_staged, "staged", "table").add_argument(
         "--mode", choices=STAGED_LOADS, default="append"
     )
@@ -240,7 +276,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.write.save(args.output, args.format, **OUTPUT_OPTIONS[args.format])
         else:
             result.show(args.rows, truncate=False)
-    except (OSError, MissingColumnsError, ConcurrentChangeError, AnalysisException) as error:
+    except USER_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,6 +4,7 @@ Each way to write a date is a pattern for the whole text. So nothing depends on
 the session's time zone, and a bare number is never mistaken for a year.
 """
 
+from collections.abc import Callable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ _MONTH_NAME = rf"((?i:{'|'.join(MONTH_NAMES)}))"
 _CLOCK = r" (?:[01]?\d|2[0-3]):[0-5]\d"
 _SECONDS = r":[0-5]\d"
 
+# Reads a text that ``parse_date`` can't: a struct of its ``date`` and the ``reading``, or null.
+DateReader = Callable[[Column], Column]
+
 
 class DateForm(NamedTuple):
     """A way to write a date.
@@ -45,6 +49,25 @@ NUMERIC_FORMS = [
 SHORT_YEAR_FORM = DateForm(rf"{_MONTH}/{_DAY}/(\d\d)", "mdy", century="20")
 MONTH_NAME_FORM = DateForm(rf"{_MONTH_NAME} {_DAY}, {_YEAR}", "mdy")
 
+_FULL_MONTH = (
+    "(?=(?i:january|february|march|april|may|june"
+    "|july|august|september|october|november|december) )"
+    rf"{_MONTH_NAME}[A-Za-z]*+"
+)
+_WEEKDAY = "(?i:monday|tuesday|wednesday|thursday|friday|saturday|sunday)"
+_HALF_DAY_CLOCK = r" (?:0?[1-9]|1[0-2]):[0-5]\d (?i:am|pm)"
+
+# Further forms that spell out a whole date, which a load reads on request.
+LENIENT_FORMS = {
+    "iso_with_minutes": DateForm(rf"{_YEAR}-{_MONTH}-{_DAY}{_CLOCK}", "ymd"),
+    "twelve_hour_clock": DateForm(rf"{_MONTH}/{_DAY}/{_YEAR}{_HALF_DAY_CLOCK}", "mdy"),
+    "full_month_name": DateForm(rf"{_FULL_MONTH} {_DAY}, {_YEAR}", "mdy"),
+    "weekday_first": DateForm(rf"{_WEEKDAY}, {_DAY} {_FULL_MONTH} {_YEAR}", "dmy"),
+    "dashed_month_name": DateForm(rf"{_DAY}-{_MONTH_NAME}-{_YEAR}", "dmy"),
+    "dotted_month_first": DateForm(rf"{_MONTH}\.{_DAY}\.{_YEAR}", "mdy"),
+    "dotted_day_first": DateForm(rf"{_DAY}\.{_MONTH}\.{_YEAR}", "dmy"),
+}
+
 _GAP = r"[\s,./_-]++"
 _ORDINAL_DAY = rf"{_DAY}(?i:st|nd|rd|th)?"
 _SPELLED_MONTH = rf"(?<![A-Za-z]){_MONTH_NAME}(?i:uary|ruary|ch|il|e|y|ust|tember|t|ober|ember)?"
@@ -89,6 +112,14 @@ def parse_day_first(text: Column) -> Column:
     return _read(text, *(form for form in NUMERIC_FORMS if form.groups == "dmy"))
 
 
+def lenient_date(text: Column) -> Column:
+    """The first real ``date`` under the ``LENIENT_FORMS``, in a struct with its ``reading``.
+
+    Times and weekdays are dropped. Every other text gives null, day serials included.
+    """
+    return _first_reading({name: _read(text, form) for name, form in LENIENT_FORMS.items()})
+
+
 def guess_date(text: Column) -> Column:
     """A best-effort reading of any date-like text: a struct of ``date`` and ``reading``, or null.
 
@@ -101,13 +132,7 @@ def guess_date(text: Column) -> Column:
         "day_serial": F.date_add(F.lit("1899-12-30").cast("date"), serial),
         "unix_time": F.date_from_unix_date(F.floor(seconds / 86400).cast("int")),
     }
-    attempts = F.array(
-        *(
-            F.struct(date.alias("date"), F.lit(name).alias("reading"))
-            for name, date in readings.items()
-        )
-    )
-    return F.get(F.filter(attempts, lambda attempt: attempt["date"].isNotNull()), 0)
+    return _first_reading(readings)
 
 
 def month_of(date: Column | str) -> Column:
@@ -125,6 +150,16 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+def _first_reading(readings: Mapping[str, Column]) -> Column:
+    attempts = F.array(
+        *(
+            F.struct(date.alias("date"), F.lit(name).alias("reading"))
+            for name, date in readings.items()
+        )
+    )
+    return F.get(F.filter(attempts, lambda attempt: attempt["date"].isNotNull()), 0)
+
+
 def _read(text: Column, *forms: DateForm) -> Column:
     """The date under the first form that fits; the forms must write years and months alike.
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import guess_date, parse_date
+from orderloom.functions.dates import DateReader, parse_date
 from orderloom.functions.numbers import is_negative, parse_amount, parse_integer
 from orderloom.functions.text import is_longer, is_missing, replace_missing
 from orderloom.operators.dedup import keep_first, later_copies
@@ -62,13 +62,13 @@ def optional_text_columns() -> dict[str, Column]:
     }
 
 
-def with_guessed_dates(records: DataFrame) -> DataFrame:
-    """Rewrite in ISO form each ``orderdate`` that is in no accepted form but can be guessed.
+def with_guessed_dates(records: DataFrame, reader: DateReader) -> DataFrame:
+    """Rewrite in ISO form each ``orderdate`` that is in no accepted form but that ``reader`` reads.
 
     ``guessed`` then holds the text as delivered and the name of its ``reading``; else it is null.
     """
     text, guess = F.col("orderdate"), F.col("guessed")
-    attempt = F.when(parse_date(text).isNull(), guess_date(text))
+    attempt = F.when(parse_date(text).isNull(), reader(text))
     return records.withColumn("guessed", F.explode(F.array(attempt))).withColumns(
         {
             "orderdate": F.coalesce(guess["date"].cast("string"), text),

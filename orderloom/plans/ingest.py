@@ -5,6 +5,7 @@ none of them, and running it again is all the recovery that is needed.
 """
 
 import logging
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_of, sales_month
+from orderloom.functions.dates import DateReader, month_of, sales_month
 from orderloom.functions.money import sum_amount
 from orderloom.operators.cleaning import (
     as_order_lines,
@@ -66,8 +67,13 @@ class LoadCounts(NamedTuple):
     rows_inserted: int
 
 
+class _Load(NamedTuple):
+    counts: LoadCounts
+    added: DataFrame
+
+
 def load_records(
-    change: SalesChange, records: DataFrame, lenient_dates: bool = False
+    change: SalesChange, records: DataFrame, other_dates: DateReader | None = None
 ) -> LoadCounts:
     """Clean the records, insert the lines that the table lacks, and set the rejects aside.
 
@@ -75,12 +81,49 @@ def load_records(
     to ``duplicate_lines`` as order lines, ready to be merged in if they prove to be corrections.
     Both carry a ``reject_reason``. The records are read and parsed only once.
 
-    With ``lenient_dates``, a date in no accepted form is guessed where possible, and
-    ``guessed_dates`` records how each such text of a valid record was read.
+    A date in no accepted form is left to ``other_dates``, such as ``lenient_date`` or the bolder
+    ``guess_date``, and ``guessed_dates`` records how each such text of a valid record was read.
     """
-    origin = [name for name in _ORIGIN if name in records.columns]
-    with temporary_table(_judged_lines(records, origin, lenient_dates)) as lines:
-        return _load_lines(change, lines)
+    with temporary_table(_judged_lines(records, _origin(records), other_dates)) as lines:
+        return _load_lines(change, lines).counts
+
+
+def append_records(
+    table: SalesTable,
+    records: DataFrame,
+    loaded_at: datetime | None = None,
+    other_dates: DateReader | None = None,
+) -> DataFrame:
+    """Commit one ``load_records``, and return the added lines as stored, with how they were dated.
+
+    Each has its record's ``row_id``, the ``date_text`` as delivered, and ``date_guessed``: whether
+    it took ``other_dates`` to read that text.
+    """
+    require_columns(records, FIELDS)
+    dated = records.withColumn("date_text", F.col("orderdate"))
+    judged = _judged_lines(dated, [*_origin(records), "date_text"], other_dates)
+    guessed = F.isnotnull("guessed") if other_dates else F.lit(False)
+    with table.change(loaded_at) as change:
+        change.require_table()
+        with temporary_table(judged.withColumn("date_guessed", guessed)) as lines:
+            return _load_lines(change, lines, ["date_text", "date_guessed"]).added
+
+
+def append_csv(
+    table: SalesTable,
+    csv_folder: str,
+    loaded_at: datetime | None = None,
+    other_dates: DateReader | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Like ``ingest_csv``, but return the added lines as stored, each with where it came from.
+
+    That is its ``file_name``, and the ``line_no`` at which its record begins.
+    """
+    with table.change(loaded_at) as change:
+        change.require_table()
+        trace = ["file_name", "line_no"]
+        return _load_csv(change, csv_folder, other_dates, multi_line, trace).added
 
 
 def ingest_csv(
@@ -88,7 +131,7 @@ def ingest_csv(
     csv_folder: str,
     table_location: str,
     loaded_at: datetime | None = None,
-    lenient_dates: bool = False,
+    other_dates: DateReader | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
     """Load a folder of CSV files, and return one row: the load's counts and the table's profile.
@@ -100,7 +143,7 @@ def ingest_csv(
     table = SalesTable(spark, table_location)
     with table.change(loaded_at) as change:
         change.require_table()
-        counts = _load_csv(change, csv_folder, lenient_dates, multi_line)
+        counts = _load_csv(change, csv_folder, other_dates, multi_line).counts
     profile = table_profile(change.read(SALES)).drop("countries", "covered_months")
     return profile.select(*as_columns(**counts._asdict()), "*")
 
@@ -110,7 +153,7 @@ def rebuild_from_csv(
     csv_folder: str,
     table_location: str,
     report_folder: str,
-    lenient_dates: bool = False,
+    other_dates: DateReader | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
     """Drop and recreate the table, load the CSV files, and publish the standard reports.
@@ -119,49 +162,61 @@ def rebuild_from_csv(
     """
     with SalesTable(spark, table_location).change() as change:
         change.clear()
-        _load_csv(change, csv_folder, lenient_dates, multi_line)
+        _load_csv(change, csv_folder, other_dates, multi_line)
     return publish_reports(spark, table_location, report_folder)
 
 
 def _load_csv(
-    change: SalesChange, folder: str, lenient_dates: bool, multi_line: bool
-) -> LoadCounts:
+    change: SalesChange,
+    folder: str,
+    other_dates: DateReader | None,
+    multi_line: bool,
+    trace: Sequence[str] = (),
+) -> _Load:
     """Lines are split and judged in one pass, into the only intermediate copy of the delivery."""
-    judge = partial(_judged_lines, lenient_dates=lenient_dates)
+    judge = partial(_judged_lines, other_dates=other_dates)
     with temporary_tables() as keep:
         delivery = read_csv_folder(change.spark, folder, multi_line, judge, keep)
-        counts, _, files_left_out = run_together(
+        load, _, files_left_out = run_together(
             change.spark,
-            lambda: _load_lines(change, delivery.records),
+            lambda: _load_lines(change, delivery.records, trace),
             lambda: change.set_aside(MALFORMED_LINES, delivery.malformed),
             lambda: change.set_aside(FILE_LOG, delivery.files).where("NOT loadable").count(),
         )
     if files_left_out:
         log.warning("%d file(s) weren't loaded; see %s", files_left_out, FILE_LOG)
-    return counts
+    return load
 
 
-def _judged_lines(records: DataFrame, carry: list[str], lenient_dates: bool) -> DataFrame:
+def _origin(rows: DataFrame) -> list[str]:
+    return [name for name in _ORIGIN if name in rows.columns]
+
+
+def _judged_lines(
+    records: DataFrame, carry: list[str], other_dates: DateReader | None
+) -> DataFrame:
     """Records as order lines with the columns ``carry``; an invalid one is kept in ``rejected``."""
     require_columns(records, FIELDS)
     delivered = (f"`{name}`" for name in records.drop(*carry).columns)
     original = F.struct(*delivered, "reject_reason", "failed_column")
-    if lenient_dates:
-        records, carry = with_guessed_dates(records), [*carry, "guessed"]
+    if other_dates:
+        records, carry = with_guessed_dates(records, other_dates), [*carry, "guessed"]
         original = original.withField("orderdate", F.coalesce("guessed.orderdate", "orderdate"))
     rejected = F.when(F.isnotnull("reject_reason"), original)
     judged = judge_records(records).withColumn("rejected", rejected)
     return as_order_lines(judged, [*carry, "rejected"])
 
 
-def _load_lines(change: SalesChange, lines: DataFrame) -> LoadCounts:
-    origin = [name for name in _ORIGIN if name in lines.columns]
+def _load_lines(change: SalesChange, lines: DataFrame, trace: Sequence[str] = ()) -> _Load:
+    """Load judged lines. The columns ``trace`` are stored with those that are added."""
+    origin = _origin(lines)
     is_valid = F.isnull("rejected.reject_reason")
     valid = lines.where(is_valid).select(*BUSINESS_COLUMNS, *origin)
     rejected = lines.where(~is_valid).select(*origin, "rejected.*")
-    inserted, duplicates, invalid, read = run_together(
+    offered = lines.where(is_valid).select(*BUSINESS_COLUMNS, "row_id", *trace)
+    added, duplicates, invalid, read = run_together(
         change.spark,
-        lambda: change.insert_new(valid.select(*BUSINESS_COLUMNS, "row_id"), ["row_id"]).count(),
+        lambda: change.insert_new(offered, ["row_id"]),
         lambda: change.set_aside(DUPLICATE_LINES, duplicate_lines(valid)).count(),
         lambda: change.set_aside(REJECTED_RECORDS, rejected).count(),
         lambda: lines.count(),
@@ -169,9 +224,9 @@ def _load_lines(change: SalesChange, lines: DataFrame) -> LoadCounts:
     if "guessed" in lines.columns:
         guessed = lines.where(is_valid & F.isnotnull("guessed"))
         change.set_aside(GUESSED_DATES, guessed.select(*origin, *KEY, "guessed.*", "order_date"))
-    counts = LoadCounts(read, read - invalid - duplicates, inserted)
+    counts = LoadCounts(read, read - invalid - duplicates, added.count())
     log.info("%s: %d records read, %d clean, %d new", change.location, *counts)
-    return counts
+    return _Load(counts, added)
 
 
 def load_increments(table: SalesTable, records: DataFrame) -> DataFrame:

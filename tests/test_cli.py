@@ -82,3 +82,23 @@ def test_mistakes_end_with_a_message(run, tmp_path, capsys):
 def test_all_jobs_are_listed(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())
+
+
+def test_a_star_schema_and_a_drift_report(run, tmp_path):
+    data = write_data_dir(
+        tmp_path / "data", raw_sales=[sale(1)], extract_rows=[record(2, status="Returned")]
+    )
+    table = tmp_path / "table"
+    run("create", table, "--from-parquet", f"{data}/raw_sales.parquet")
+    assert [row["date_key"] for row in run("star", table, tmp_path / "star")] == ["20230315"]
+    drift = run("drift", f"{data}/extract_rows.parquet", table)
+    assert [row["column_name"] for row in drift if row["distance"] != "0.0"] == ["status"]
+
+
+def test_each_date_option_reads_more(run, tmp_path):
+    texts = ["2/4/2003", "04-Feb-2003", "37656"]
+    lines = (csv_line(number, orderdate=text) for number, text in enumerate(texts))
+    write_csv(tmp_path / "sales.csv", HEADER, *lines)
+    options = [[], ["--lenient-dates"], ["--guess-dates"]]
+    previews = [run("preview", tmp_path / "sales.csv", *option)[0] for option in options]
+    assert [preview["final_rows"] for preview in previews] == ["1", "2", "3"]

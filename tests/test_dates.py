@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderloom.functions.dates import guess_date, parse_date, parse_day_first
+from orderloom.functions.dates import guess_date, lenient_date, parse_date, parse_day_first
 from orderloom.plans.feeds import recover_dates
 from tests.support import evaluate, frame, record, settings, tuples
 
@@ -97,3 +97,23 @@ def test_only_unread_dates_are_recovered(spark):
         (3, "March 2003", date(2003, 3, 1), "month_name_only"),
         (4, "soon", None, None),
     ]
+
+
+def test_lenient_forms_are_read_with_their_reading(spark):
+    fourth = date(2003, 2, 4)
+    expected = {
+        "2003-02-04 10:30": (fourth, "iso_with_minutes"),
+        "2/4/2003 1:30 PM": (fourth, "twelve_hour_clock"),
+        " FEBRUARY 4, 2003 ": (fourth, "full_month_name"),
+        "Tuesday, 4 February 2003": (fourth, "weekday_first"),
+        "04-Feb-2003": (fourth, "dashed_month_name"),
+        "04.02.2003": (date(2003, 4, 2), "dotted_month_first"),
+        "24.02.2003": (DAY, "dotted_day_first"),
+    }
+    assert dict(zip(expected, evaluate(spark, lenient_date, list(expected)))) == expected
+
+
+def test_lenient_reading_leaves_all_other_texts(spark):
+    impossible = ["February 30, 2003", "31.04.2003", "2003-02-04 24:00", "2/4/2003 13:30 PM"]
+    others = [None, "", "37656", "2003", "February 2003", "Febtember 4, 2003", "on 04-Feb-2003"]
+    assert set(evaluate(spark, lenient_date, impossible + others)) == {None}

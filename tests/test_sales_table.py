@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import guess_date, lenient_date
 from orderloom.plans import ingest, publishing, reports, staged_loads
 from orderloom.plans.audits import table_changes
 from orderloom.plans.layout import partition_by_month, run_create_sales_table, run_describe_table
@@ -289,7 +290,7 @@ def test_lenient_dates_and_line_breaks_are_loaded_only_on_request(spark, tmp_pat
     table = SalesTable.create(spark, tmp_path / "t")
     load = partial(ingest.ingest_csv, spark, str(tmp_path / "in"), table.store.location)
     assert tuples(load(), "rows_inserted") == [(0,)]
-    load(lenient_dates=True, multi_line=True)
+    load(other_dates=guess_date, multi_line=True)
     assert tuples(table.read(), "order_date", "country") == [
         *[(date(2003, 2, 24), "Veldoria")] * 3,
         (date(2023, 3, 15), "Vel\ndoria"),
@@ -302,6 +303,34 @@ def test_lenient_dates_and_line_breaks_are_loaded_only_on_request(spark, tmp_pat
     assert tuples(rejected, "orderdate") == [("24 Feb 2003",)]
 
 
+def test_added_records_tell_how_they_were_dated(spark, tmp_path):
+    texts = ["2/4/2003", " 04-Feb-2003 ", "37656", "February 30, 2003"]
+    records = [record(number, orderdate=text) for number, text in enumerate(texts)]
+    table = SalesTable.create(spark, tmp_path)
+    load = partial(ingest.append_records, table, frame(spark, "extract_rows", records))
+    dating = ["row_id", "order_date", "date_text", "date_guessed"]
+    assert tuples(load(), *dating) == [(0, date(2003, 2, 4), texts[0], False)]
+    added = load(other_dates=lenient_date)
+    assert tuples(added, *dating) == [(1, date(2003, 2, 4), texts[1], True)]
+    assert load(other_dates=lenient_date).isEmpty()
+    guessed = table.store.read(ingest.GUESSED_DATES)
+    assert tuples(guessed, "orderdate", "reading") == [(texts[1], "dashed_month_name")]
+    assert tuples(table.store.read(ingest.REJECTED_RECORDS), "row_id") == [(1,), (2,), (3,)]
+
+
+def test_added_csv_lines_tell_where_they_came_from(spark, tmp_path):
+    write_csv(tmp_path / "in/a.csv", HEADER, csv_line(1, country='"Vel\ndoria"'), csv_line(2))
+    write_csv(tmp_path / "in/b.csv", HEADER, csv_line(2), csv_line(3))
+    table = SalesTable.create(spark, tmp_path / "t")
+    load = partial(ingest.append_csv, table, str(tmp_path / "in"), multi_line=True)
+    assert tuples(load(), "order_number", "file_name", "line_no") == [
+        (1, "a.csv", 2),
+        (2, "a.csv", 4),
+        (3, "b.csv", 3),
+    ]
+    assert load().isEmpty()
+
+
 def test_increments_take_each_delivery_once_however_late(spark, monthly):
     july, august = datetime(2024, 7, 9), datetime(2024, 8, 9)
     first = [record(5, received_at=august), record(1, received_at=august)]
