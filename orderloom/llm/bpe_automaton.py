@@ -25,6 +25,8 @@ import numpy as np
 from orderloom.llm.arrays import offsets_of
 
 _NONE = -1
+# With fewer words than this, a step on arrays costs more than a step for each word.
+_FEWEST_IN_STEP = 16
 
 
 class TokenAutomaton:
@@ -47,16 +49,18 @@ class TokenAutomaton:
     def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The labels of the accepted path of each word ``symbols[offsets[i]:offsets[i + 1]]``.
 
-        All words advance together, one symbol a step. Every prefix of a word has one accepted
-        path too, so of the labels that end at a symbol exactly one has an arc out of the state in
-        which the path before it ended. No step is ever taken back.
+        Every prefix of a word has one accepted path too, so of the labels that end at a symbol
+        exactly one has an arc out of the state in which the path before it ended. No step is ever
+        taken back. Words advance together, one symbol a step, and the few longest finish alone.
         """
         sizes = np.diff(offsets)
-        starts = offsets[:-1][np.argsort(-sizes)]
-        unfinished = len(sizes) - np.cumsum(np.bincount(sizes))
+        longest_first = np.argsort(-sizes)
+        starts, ends = offsets[:-1][longest_first], offsets[1:][longest_first]
+        unfinished = len(sizes) - np.cumsum(np.bincount(sizes, minlength=1))
+        joint_steps = np.count_nonzero(unfinished >= _FEWEST_IN_STEP)
         last_labels = np.empty(len(symbols), np.int32)
         nodes = np.zeros(len(sizes), np.int32)
-        for step, count in enumerate(unfinished[:-1]):
+        for step, count in enumerate(unfinished[:joint_steps]):
             at = starts[:count] + step
             nodes = self._endings.advance(nodes[:count], symbols[at])
             labels = self._endings.longest[nodes]
@@ -66,6 +70,8 @@ class TokenAutomaton:
                 previous = np.where(lengths > step, _NONE, last_labels[at - lengths])
                 blocked = ~self._arcs.exist(previous, labels)
                 at, labels = at[blocked], self._endings.shorter[labels[blocked]]
+        for node, start, end in zip(nodes[: unfinished[joint_steps]], starts, ends):
+            self._finish(symbols[start:end], last_labels[start:end], joint_steps, node)
 
         on_path = np.zeros(len(symbols), bool)
         at, starts = offsets[1:] - 1, offsets[:-1]
@@ -75,6 +81,18 @@ class TokenAutomaton:
             at = at - self._lengths[last_labels[at]]
         return last_labels[on_path], offsets_of(on_path)[offsets]
 
+    def _finish(self, word: np.ndarray, last_labels: np.ndarray, done: int, node: int) -> None:
+        """Fill in the last label of each longer prefix of a word that has had ``done`` steps."""
+        for at, symbol in enumerate(word[done:].tolist(), done):
+            node = self._endings.advance(node, symbol)
+            label = self._endings.longest[node]
+            while True:
+                before = at - self._lengths[label]
+                if self._arcs.exist(last_labels[before] if before >= 0 else _NONE, label):
+                    break
+                label = self._endings.shorter[label]
+            last_labels[at] = label
+
 
 class _Arcs:
     """The transition table: for each state, one bit per missing arc, in shared rows of 256 bits."""

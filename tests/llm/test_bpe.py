@@ -74,6 +74,14 @@ def test_any_text_is_encoded_as_by_the_library(tokenizer, library, texts):
     assert_like_library(texts, tokenizer, library)
 
 
+@pytest.mark.parametrize("n_words", [1, 15, 16, 17, 60])
+def test_words_that_outlast_the_others_are_encoded_as_by_the_library(tokenizer, library, n_words):
+    random = Random(n_words)
+    sizes = [50_000, *(random.randint(1, 300) for _ in range(n_words - 1))]
+    words = ["".join(random.choices("aeinorstu漢é", k=size)) for size in sizes]
+    assert_like_library(words, tokenizer, library)
+
+
 def test_documents_are_encoded_and_decoded_as_by_the_library(spark, tokenizer, library):
     texts = [None, *TRICKY_TEXTS, prose(Random(2), 50_000)]
     found = by_id(decode_tokens(encode_texts(corpus(spark, texts), tokenizer), tokenizer))
