@@ -195,24 +195,28 @@ def _block_hash(block: Column, number: Column) -> Column:
 def _matches(variants: DataFrame, max_edits: int) -> DataFrame:
     """Each line with the earlier lines that one of its variants leads to.
 
-    Deletions at the same gap make one substitution, and the others count singly. So lines with the
-    same variant and gaps match the same others, and only the earliest of them needs to be joined.
+    Deletions at the same gap make one substitution, and the others count singly. Lines meet under
+    each choice of deletions to have in ``common``, and of those with equally many further ones only
+    the earliest is joined. So a row has at most ``max_edits + 1`` partners, even if a long run of
+    one character gives the same variant at every gap.
     """
     # Numbering the deletions within each gap turns the multiset of gaps into a set.
     edits = F.transform(
         "gaps", lambda gap, index: F.array(gap, index - F.array_position("gaps", gap))
     )
-    variants = variants.withColumn("edits", edits)
+    variants = variants.withColumn("common", F.explode(_subset_hashes(edits))).select(
+        "line_id", "place", "key", "gaps", "common.hash", F.expr("size(gaps) - common.size AS own")
+    )
     earliest = (
-        variants.groupBy("key", "edits")
-        .agg(F.min(F.struct("place", "line_id", "gaps", "edits")).alias("other"))
-        .drop("edits")
+        variants.groupBy("key", "hash", "own")
+        .agg(F.min(F.struct("place", "line_id", "gaps")).alias("other"))
+        .drop("own")
     )
     gaps = F.concat("gaps", "other.gaps")
     return (
-        lookup(variants, earliest, ["key"])
+        lookup(variants, earliest, ["key", "hash"])
         .where(F.col("other.place") < F.col("place"))
-        .where(F.size(F.array_union("edits", "other.edits")) <= max_edits)
+        .where(F.col("own") + F.size("other.gaps") <= max_edits)
         .select(
             "line_id",
             F.col("other.line_id").alias("other_id"),
@@ -224,6 +228,19 @@ def _matches(variants: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _subset_hashes(members: Column) -> Column:
+    """The ``hash`` and ``size`` of each subset of a sorted array."""
+
+    def doubled(subsets: Column, member: Column) -> Column:
+        def extended(subset: Column) -> Column:
+            longer = F.xxhash64(subset["hash"], member).alias("hash")
+            return F.struct(longer, (subset["size"] + 1).alias("size"))
+
+        return F.concat(subsets, F.transform(subsets, extended))
+
+    return F.aggregate(members, F.expr("array(struct(0L AS hash, 0 AS size))"), doubled)
+
+
 def _verified(matches: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``line_id`` of true matches: equal outside the edited span, and close enough inside."""
     others = lines.selectExpr("line_id AS other_id", "line AS other")

@@ -81,6 +81,21 @@ def test_odd_rows_have_defined_results(spark):
     ]
 
 
+def test_long_runs_of_one_character_make_no_pairs_of_their_gaps(spark):
+    rule = "=" * 50_000
+    texts = [rule * 2, rule * 2 + "=", f"{rule}-{rule}", f"{rule}+-+{rule}"]
+    found = by_id(dedup_lines(corpus(spark, texts)))
+    assert [found[number].n_removed_lines for number in range(4)] == [0, 1, 1, 0]
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_lines_made_of_runs_go_as_by_brute_force(spark, max_edits):
+    random = Random(7)
+    texts = ["".join(letter * random.randint(0, 5) for letter in "abacab") for _ in range(250)]
+    found = by_id(dedup_lines(corpus(spark, texts), max_edits, min_chars=4))
+    assert [found[n].text for n in range(len(texts))] == list(brute_force(texts, max_edits, 4))
+
+
 def test_the_bound_must_be_below_the_shortest_line(spark):
     with pytest.raises(ValueError, match="max_edits"):
         dedup_lines(corpus(spark, []), max_edits=3, min_chars=3)
