@@ -59,12 +59,13 @@ class _Maker:
                 return named, self._password()
             case 8:
                 return f"https://{self._pick(self._words)}:", self._drawn(_ALPHANUMERIC, 8, 24)
-        body = "\n".join(self._drawn(_ALPHANUMERIC, 64, 64) for _ in range(self._between(1, 6)))
-        return "", f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"
+        body = self._encoded_block(["MIIEvQIBAD", "MHcCAQEE"])
+        marked = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"
+        return "", self._pick([marked, body])
 
     def _harmless(self) -> tuple[str, str]:
         as_secret, as_code = self._named(SECRET_WORDS), self._named(HARMLESS_WORDS)
-        match self._between(0, 9):
+        match self._between(0, 10):
             case 0 | 1:
                 digest, unique = self._drawn(_HEX, 16, 64), uuid.UUID(self._drawn(_HEX, 32, 32))
                 return self._pick(["", as_code]), self._pick([digest, digest, str(unique)])
@@ -76,6 +77,9 @@ class _Maker:
                 return self._pick(["", "", as_code]), self._identifier()
             case 7:
                 return as_secret, self._phrase(1, 3, self._pick(["", "_", "."]))
+            case 8:
+                # A certificate or a public key.
+                return "", self._encoded_block(["MIIFazCCA1", "MIICIjANBg"])
         return self._pick([as_secret] * 4 + ["https://user:"]), self._dummy()
 
     def _service_key(self) -> str:
@@ -86,6 +90,10 @@ class _Maker:
         parts = 3 if prefix == "eyJ" else 1
         return prefix + ".".join(self._drawn(_ALPHANUMERIC, 20, 50) for _ in range(parts))
 
+    def _encoded_block(self, openings: list[str]) -> str:
+        encoded = self._pick(openings) + self._drawn(_ALPHANUMERIC + "+/", 54, 400)
+        return "\n".join(encoded[at : at + 64] for at in range(0, len(encoded), 64))
+
     def _password(self) -> str:
         memorable = self._phrase(1, 2, "").title() + self._drawn(string.digits, 2, 4)
         drawn = self._drawn(_ALPHANUMERIC, 2, 2) + self._drawn(_ALPHANUMERIC + "!#%&*", 6, 18)

@@ -13,6 +13,9 @@ KEY_PREFIXES = (
     "AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "hf_", "npm_", "sk-",
     "sk_live_", "rk_live_", "xoxb-", "xoxp-", "eyJ", "-----BEGIN",
 )
+# How the Base64 of a private key begins: RSA, elliptic curves (three forms), Ed25519 and OpenSSH.
+# A key is known by this if its marker lines are gone, as they are after line deduplication.
+KEY_OPENINGS = r"MII[\w+/]{3}IBA[AD]|MHcCAQEE|MIGkAgEB|MIGHAgEA|MC4CAQAw|b3BlbnNzaC1rZXktdjE"
 # Words that announce a secret, words that announce a harmless code, and words of dummy values.
 SECRET_WORDS = (
     "password", "passwd", "pwd", "passphrase", "secret", "token", "key", "apikey", "credential",
@@ -35,6 +38,8 @@ CANDIDATES = "|".join(
     (
         r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:-?[^-])+"
         r"-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----)",
+        rf"(?P<encoded_block>(?:{KEY_OPENINGS}|MII)[\w+/]{{32,}}(?:\r?\n[\w+/]{{60,}})*"
+        r"(?:={1,2}|\r?\n[\w+/]+={0,2}\r?(?m:$))?)",
         r"://[^\s:/@]{1,100}:(?P<url_password>[^\s/@]{4,200})@",
         rf"(?i:{'|'.join(SECRET_WORDS)})[\"']?[ \t]{{0,8}}(?:=>|:=|[:=])[ \t]{{0,8}}[\"']?"
         r"(?P<assignment>[^\s\"',;]{6,})",
@@ -44,6 +49,7 @@ CANDIDATES = "|".join(
 CONTEXT_CHARS = 60
 
 _PATTERN = re.compile(CANDIDATES, re.ASCII)
+_KEY_OPENING = re.compile(KEY_OPENINGS, re.ASCII)
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[^\W\d_][^\W\d_A-Z]*")
 _CLASSES = (str.islower, str.isupper, str.isdigit, lambda character: True)
 _LONGEST_WORD = 16
@@ -86,7 +92,7 @@ class Describer:
             len(value),
             -sum(n * math.log2(n / len(value)) for n in counts.values()) / len(value),
             sum(counts[digit] for digit in string.hexdigits) / len(value),
-            value.startswith(KEY_PREFIXES),
+            value.startswith(KEY_PREFIXES) or bool(_KEY_OPENING.match(value)),
             *(classes.count(number) / len(value) for number in range(len(_CLASSES))),
             sum(n for (a, b), n in transitions.items() if a != b) / steps,
             transitions[0, 1] / steps,

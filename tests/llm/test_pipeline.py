@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline takes effect on all that the one before it kept."""
 
+import base64
+import textwrap
 from random import Random
 
 import numpy as np
@@ -38,6 +40,19 @@ def test_each_stage_removes_what_it_is_there_for(spark, library):
     }
 
 
+def test_private_keys_are_redacted_after_line_dedup_has_taken_their_markers(spark):
+    random = Random(22)
+    # Made-up keys: the opening bytes of an RSA key, then noise.
+    keys = [bytes.fromhex("308204a40201000282010100") + random.randbytes(400) for _ in range(3)]
+    bodies = [textwrap.fill(base64.b64encode(key).decode(), 64) for key in keys]
+    frames = [f"{prose(random, 30)}\n{{}}\n{prose(random, 30)}" for _ in keys]
+    armour = "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----"
+    docs = corpus(spark, [frame.format(armour.format(body)) for frame, body in zip(frames, bodies)])
+    docs = store(corpus_pipeline.remove_repeated_lines(spark, docs, "unused"))
+    found = by_id(corpus_pipeline.remove_secrets(spark, docs, "unused"))
+    assert [found[n].text for n in range(3)] == [frame.format("[REDACTED]") for frame in frames]
+
+
 @pytest.mark.parametrize(
     ("stage", "ids"),
     [

@@ -81,6 +81,21 @@ def test_credentials_go_and_look_alikes_stay(spark, classifier):
     assert [row.n_candidates for row in spared] == [1, 1, 1, 1, 1, 2, 0, 0]
 
 
+def test_keys_without_marker_lines_go_and_certificates_stay(spark, classifier):
+    random = Random(23)
+
+    def body(opening, lines, rest=""):
+        first = opening + drawn(random, MIXED, 64 - len(opening))
+        return "\n".join([first, *(drawn(random, MIXED + "+/", 64) for _ in range(lines))]) + rest
+
+    keys = [body("MIIEpAIBAA", 24, "\nAbc="), body("MHcCAQEE", 1, "\nAb3d"), body("MC4CAQAw", 0)]
+    public = [body("MIIDdzCCAl", 12, "\nAb=="), body("MIIBIjANBg", 5, "\nAQAB")]
+    texts = [f"as follows\n{value}\nand so on" for value in keys + public]
+    found = by_id(redact_secrets(corpus(spark, texts), classifier))
+    redacted = ["as follows\n[REDACTED]\nand so on"] * len(keys)
+    assert [found[n].text for n in range(len(texts))] == redacted + texts[len(keys) :]
+
+
 def test_a_team_can_train_on_its_own_labels(spark):
     random = Random(19)
     texts = [f"secret={drawn(random, HEX, 24)}" for _ in range(240)]
