@@ -34,6 +34,11 @@ class PassageRule:
         """The number of shingles in a run."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """How many of a run's shingles its source must have."""
+        return -(-2 * self.width * self.min_percent // (100 + self.min_percent))
+
 
 def join_intervals(
     first: np.ndarray, last: np.ndarray, sources: np.ndarray, min_votes: int
@@ -79,12 +84,8 @@ def verify_runs(
     width, percent = rule.width, rule.min_percent
     known, places = np.unique(source, return_index=True)
     slots = np.searchsorted(known, shingles).clip(max=len(known) - 1)
-    hit = known[slots] == shingles
-    hits, before = np.flatnonzero(hit), offsets_of(hit)
-    counts = before[starts + width] - before[starts]
-    runs = np.flatnonzero(100 * counts >= percent * (2 * width - counts))
+    runs, first, last = _covered_runs(known[slots] == shingles, starts, rule)
     starts = starts[runs]
-    first, last = hits[before[starts]], hits[before[starts + width] - 1]
 
     similar = np.isin(run_fingerprints(shingles, width)[starts], run_fingerprints(source, width))
     aligned = (places[slots[first]] - (first - starts)).clip(0, len(source) - width)
@@ -98,5 +99,42 @@ def verify_runs(
     return runs[similar], first[similar], last[similar]
 
 
+def choose_probes(
+    holders: np.ndarray, cut: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rare shingles of a text, of which a source must have one to add to the words in ``cut``.
+
+    ``holders`` tells how common each shingle is, and is 0 where no earlier document has it. Each
+    run gives up its rarest shingles until a source with all the others would add nothing. Gives
+    their positions, and for each the first run and the end of the runs that could add with it.
+    """
+    hit, uncut = holders > 0, offsets_of(~cut)
+    possible, first, last = _covered_runs(hit, np.arange(len(hit) - rule.width + 1), rule)
+    starts = possible
+    while (adding := uncut[last + rule.shingle_words] > uncut[first]).any():
+        _, opens, closes = merge_intervals(first, last + rule.shingle_words, np.zeros_like(first))
+        adding &= (closes - opens >= rule.min_words)[np.searchsorted(opens, first, "right") - 1]
+        if not adding.any():
+            break
+        left = sliding_window_view(np.where(hit, holders, np.inf), rule.width)
+        for chunk in np.split(starts[adding], range(4096, adding.sum(), 4096)):
+            hit[chunk + left[chunk].argmin(axis=1)] = False
+        runs, first, last = _covered_runs(hit, starts, rule)
+        starts = starts[runs]
+    # The runs that together make one passage of the least length start at most this far apart.
+    probes, reach = np.flatnonzero((holders > 0) & ~hit), 2 * rule.min_words
+    low, high = np.searchsorted(possible, (probes - rule.width - reach, probes + reach))
+    return probes, possible[low], possible[high - 1] + 1
+
+
+def _covered_runs(
+    hit: np.ndarray, starts: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs with enough shingles in ``hit``: index into ``starts``, first hit and last hit."""
+    hits, before = np.flatnonzero(hit), offsets_of(hit)
+    runs = np.flatnonzero(before[starts + rule.width] - before[starts] >= rule.min_shared)
+    return runs, hits[before[starts[runs]]], hits[before[starts[runs] + rule.width] - 1]
+
+
 def _distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)

@@ -7,6 +7,8 @@
 4. Those stretches go to their sources, where the Jaccard similarity of each run is verified.
 5. The source of a window may have just a part of the passage and hide the real origin. So the
    unverified runs on which all functions agree are also compared with each other, by fingerprint.
+6. A run that has enough votes and still keeps a word is held against the other documents with its
+   min-hashes. An exact filter on their shingles leaves out only those that could cut nothing more.
 
 No exact repeat escapes. All its windows occur earlier. If its first occurrence is not in one of
 their sources, then that has the same sources itself, and either both are verified or both reach
@@ -21,18 +23,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import mix, offsets_of, owners_of, ranges, sums
+from orderloom.llm.arrays import changes, coverage, mix, offsets_of, owners_of, ranges, sums
 from orderloom.llm.compact_windows import compact_windows
 from orderloom.llm.links import each_part
 from orderloom.llm.passages import (
     PassageRule,
+    choose_probes,
     join_intervals,
     merge_intervals,
     run_fingerprints,
     verify_runs,
 )
 from orderloom.llm.repeats import repeated_entries
-from orderloom.llm.tables import IDENTITY, apply_decisions, identified, store, texts_of, workspace
+from orderloom.llm.tables import (
+    IDENTITY,
+    apply_decisions,
+    having_key,
+    identified,
+    store,
+    texts_of,
+    workspace,
+)
 from orderloom.llm.tasks import Batches, blobs_of, lists_of, map_blocks, per_text, struct_of
 from orderloom.llm.words import Words, bytes_of
 from orderloom.operators.joins import broadcast_if_few, lookup
@@ -40,14 +51,21 @@ from orderloom.session import Keep
 
 # About the most shingles that are held against one copy of a source.
 PART_SHINGLES = 50_000
+# About how many holders of a shingle the first pass tries, and the factor for each further pass.
+FIRST_HOLDERS, MORE_HOLDERS = 8, 32
 
 _WINDOW = np.dtype(
     [("key", "i8"), ("doc", "i8"), ("version", "i8"), ("first", "i4"), ("last", "i4")]
 )
+_SHINGLE = np.dtype([("key", "i8"), ("doc", "i8"), ("version", "i8"), ("at", "i4")])
 _STRETCHES = """
     doc long, version long, target struct<doc: long, version: long>, start long, size long,
     shingles binary, unanimous binary
 """
+_PROBED = """
+    target struct<doc: long, version: long>, at long, keys array<long>, holders long, start long,
+    size long, shingles binary, unanimous binary
+"""
 _FINDINGS = "doc long, version long, start long, end long, source long, key long"
 _RESULT = """
     text string, n_words long, n_removed_words long,
@@ -70,15 +88,17 @@ def dedup_substrings(documents: DataFrame, rule: PassageRule = PassageRule()) ->
     windows_per_byte = rule.hash_functions * 2 / rule.width / 6
     with workspace() as keep:
         windows = repeated_entries(identified(documents), windows_of, _WINDOW, windows_per_byte)
-        stretches = keep(_stretches(documents, keep(windows), rule, keep))
+        windows = keep(windows)
+        matched = keep(_matched(windows, rule))
+        targets = matched.join(texts_of(documents, matched), IDENTITY)
+        stretches = keep(map_blocks(targets, partial(_propose, rule=rule), _STRETCHES))
         findings = keep(_findings(documents, stretches, rule, keep))
         hidden = _with_source(findings.where("key IS NOT NULL").drop("source"))
-        cuts = store(
-            findings.where("key IS NULL")
-            .unionByName(hidden.withColumn("source", F.col("source.doc")))
-            .groupBy(*IDENTITY)
-            .agg(F.sort_array(F.collect_set(F.struct("start", "source", "end"))).alias("spans"))
-        )
+        hidden = hidden.withColumn("source", F.col("source.doc"))
+        spans = keep(findings.where("key IS NULL").unionByName(hidden))
+        holders = keep(_holders(windows, matched, spans, rule, keep))
+        holders = keep(holders.join(texts_of(documents, holders), IDENTITY))
+        cuts = store(_by_document(_completed(spans, holders, rule, keep)))
     return apply_decisions(documents, cuts, lambda cut: per_text(_cut, _RESULT, spans=cut["spans"]))
 
 
@@ -89,23 +109,90 @@ def _with_source(rows: DataFrame) -> DataFrame:
     return lookup(rows, sources, ["key"]).where(F.col("source") < own)
 
 
-def _stretches(
-    documents: DataFrame, windows: DataFrame, rule: PassageRule, keep: Keep
-) -> DataFrame:
-    """Candidate stretches of ``target`` documents, each under the identity of its source."""
+def _by_document(spans: DataFrame) -> DataFrame:
+    span = F.struct("start", "source", "end")
+    return spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+
+
+def _matched(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """The documents in which a run has enough votes, with their ``windows`` that have a source."""
     # Enough windows overlap somewhere if that many have opened before another one closes.
     opening = F.slice(F.sort_array("windows.first"), rule.min_votes, F.size("windows"))
     overlaps = F.zip_with(opening, F.sort_array("windows.last"), lambda first, last: first <= last)
-    matched = keep(
+    return (
         _with_source(windows)
-        .select(*IDENTITY, F.struct("first", "last", "source.*").alias("window"))
+        .select(*IDENTITY, F.struct("key", "first", "last", "source.*").alias("window"))
         .repartition(*IDENTITY)
         .groupBy(*IDENTITY)
         .agg(F.collect_list("window").alias("windows"))
         .where(F.array_contains(overlaps, True))
     )
-    targets = matched.join(texts_of(documents, matched), IDENTITY)
-    return map_blocks(targets, partial(_propose, rule=rule), _STRETCHES)
+
+
+def _holders(
+    windows: DataFrame, matched: DataFrame, spans: DataFrame, rule: PassageRule, keep: Keep
+) -> DataFrame:
+    """For the first of equal texts, the ``windows`` that share a key with an unsettled run."""
+    keys = matched.join(_by_document(spans), IDENTITY, "left").mapInArrow(
+        partial(_unsettled_keys, rule=rule), "key long"
+    )
+    return (
+        having_key(windows, F.col("key"), keep(keys.distinct()))
+        .repartition(*IDENTITY)
+        .groupBy(*IDENTITY)
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("windows"))
+        .groupBy("version", "windows")
+        .agg(F.min("doc").alias("doc"))
+    )
+
+
+def _completed(spans: DataFrame, holders: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """Add to ``spans`` what the texts in ``holders`` repeat of each other.
+
+    Each pass tries more of a shingle's holders, and a text takes part until it has met them all or
+    has nothing left to lose. So a large group of near copies is settled without making its pairs.
+    """
+    index = keep(_shingle_index(holders, rule, keep))
+    sources = holders.select(F.col("doc").alias("doc_id"), "text")
+    waiting = shared = keep(
+        index.where("turn > 0")
+        .repartition(*IDENTITY)
+        .groupBy(*IDENTITY)
+        .agg(F.collect_list(F.struct("at", "holders")).alias("shared"))
+        .where(F.size("shared") >= rule.min_shared)
+    )
+    limit = FIRST_HOLDERS
+    while not waiting.isEmpty():
+        targets = waiting.join(texts_of(sources, waiting), IDENTITY)
+        targets = targets.join(_by_document(spans), IDENTITY, "left")
+        probed = keep(map_blocks(targets, partial(_probe, rule=rule), _PROBED))
+        if probed.isEmpty():
+            break
+        pairs = keep(
+            probed.select("target", "at", F.explode("keys").alias("key"))
+            .join(index.where(F.col("turn") <= limit).drop("at"), "key")
+            .where(F.struct(*IDENTITY) < F.col("target"))
+            .select(*IDENTITY, "target", "at")
+            .distinct()
+        )
+        stretches = pairs.join(probed, ["target", "at"])
+        spans = spans.unionByName(keep(_findings(sources, stretches, rule, keep)))
+        unfinished = probed.where(F.col("holders") > limit).select("target.*")
+        waiting, limit = keep(shared.join(unfinished, IDENTITY, "left_semi")), limit * MORE_HOLDERS
+    return spans
+
+
+def _shingle_index(holders: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """Each place ``at`` of a shingle that the windows hold more than once: ``holders`` times.
+
+    ``turn`` is 0 in the first document that has it, and spreads the others from 1 to ``holders``.
+    That is done by a hash, because numbering them would sort a hot shingle's places in one task.
+    """
+    places = keep(repeated_entries(holders, partial(_held_shingles, rule=rule), _SHINGLE, 1 / 6))
+    own, share = F.struct(*IDENTITY), F.pmod(F.xxhash64(*IDENTITY), F.lit(2**32)) / 2**32
+    totals = places.groupBy("key").agg(F.min(own).alias("source"), F.count("*").alias("holders"))
+    turn = F.when(F.col("source") < own, F.floor(share * F.col("holders")) + 1).otherwise(0)
+    return lookup(places, totals, ["key"]).withColumn("turn", turn).drop("source")
 
 
 def _findings(
@@ -169,6 +256,75 @@ def _propose(blocks: Batches, rule: PassageRule) -> Batches:
         )
 
 
+def _cut_words(spans: pa.ListScalar, n_words: int) -> np.ndarray:
+    if not spans.is_valid:
+        return np.zeros(n_words, bool)
+    starts, ends = (spans.values.field(name).to_numpy() for name in ("start", "end"))
+    return coverage(starts, ends, n_words) > 0
+
+
+def _unsettled_keys(batches: Batches, rule: PassageRule) -> Batches:
+    """The min-hashes of the runs that have enough votes and a word that no span cuts."""
+    for batch in batches:
+        found = [np.zeros(0, np.int64)]
+        for windows, spans in zip(batch["windows"], batch["spans"]):
+            keys, first, last, *_ = (field.to_numpy() for field in windows.values.flatten())
+            votes = coverage(first, last + 1, last.max() + 1)
+            uncut = offsets_of(~_cut_words(spans, last.max() + rule.min_words))
+            keeps_word = uncut[rule.min_words :] > uncut[: -rule.min_words]
+            unsettled = offsets_of((votes >= rule.min_votes) & keeps_word)
+            found.append(keys[unsettled[last + 1] > unsettled[first]])
+        yield pa.record_batch({"key": np.concatenate(found)})
+
+
+def _held_shingles(block: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
+    shingles, offsets = Words(block["text"]).ngrams(rule.shingle_words)
+    shift = np.repeat(offsets[:-1], block["windows"].value_lengths().to_numpy())
+    first, last = (end.to_numpy() + shift for end in block["windows"].flatten().flatten())
+    held = np.flatnonzero(coverage(first, last + rule.width, len(shingles)))
+    rows = owners_of(offsets)[held]
+    identities = (block[name].to_numpy()[rows] for name in IDENTITY)
+    columns = [shingles[held].view(np.int64), *identities, held - offsets[rows]]
+    return np.asarray(np.rec.fromarrays(columns, _SHINGLE))
+
+
+def _probe(blocks: Batches, rule: PassageRule) -> Batches:
+    """The stretches that could lose more words, each with the ``keys`` that lead to its sources."""
+    for block in blocks:
+        shingles, offsets = Words(block["text"]).ngrams(rule.shingle_words)
+        shift = np.repeat(offsets[:-1], block["shared"].value_lengths().to_numpy())
+        places, counts = (field.to_numpy() for field in block["shared"].flatten().flatten())
+        holders = np.zeros(len(shingles), np.int64)
+        holders[places + shift] = counts
+        found = []
+        for spans, start, end in zip(block["spans"], offsets, offsets[1:]):
+            cut = _cut_words(spans, end - start + rule.shingle_words - 1)
+            found.append(np.stack(choose_probes(holders[start:end], cut, rule)) + start)
+        probes, starts, ends = np.hstack(found)
+        if not len(probes):
+            continue
+        # Neighbouring probes mostly lead to the same sources, so they share one stretch.
+        rows = np.searchsorted(offsets, probes, "right") - 1
+        places = probes - offsets[rows]
+        leaders = np.flatnonzero(changes(rows) | changes(places // (4 * rule.min_words)))
+        rows, starts = rows[leaders], starts[leaders]
+        n_runs = np.maximum.reduceat(ends, leaders) - starts
+        sizes = n_runs + rule.width - 1
+        short = shingles[ranges(starts, sizes)].astype(np.uint32)
+        yield pa.record_batch(
+            {
+                "target": block.select(IDENTITY).take(rows).to_struct_array(),
+                "at": places[leaders],
+                "keys": lists_of(shingles[probes].view(np.int64), np.append(leaders, len(probes))),
+                "holders": np.maximum.reduceat(holders[probes], leaders),
+                "start": starts - offsets[rows],
+                "size": sizes,
+                "shingles": blobs_of(short, offsets_of(sizes)),
+                "unanimous": blobs_of(np.zeros(n_runs.sum(), bool), offsets_of(n_runs)),
+            }
+        )
+
+
 def _verify(blocks: Batches, rule: PassageRule) -> Batches:
     for block in blocks:
         shingles, offsets = _short_shingles(block, rule)

@@ -93,6 +93,31 @@ def test_near_copies_of_a_passage_go_and_lesser_overlaps_stay(spark):
     ]
 
 
+def edited(passage, at, word):
+    return [*passage[:at], word, *passage[at + 1 :]]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_near_copy_goes_though_fragments_of_it_come_before_its_source(spark, monkeypatch, large):
+    passage = fresh("p", 80)
+    fragments = [passage[:42], passage[38:]] * 20
+    variants = [*fragments, passage, edited(passage, 40, "swapped")]
+    texts = [[*fresh(f"a{n}-", 60), *own, *fresh(f"z{n}-", 60)] for n, own in enumerate(variants)]
+    if large:
+        monkeypatch.setattr(tables, "BROADCAST_KEYS", 0)
+    with settings(spark, AS_IF_LARGE if large else {}):
+        found = by_id(dedup_substrings(corpus(spark, map(" ".join, texts))))
+    assert {n: row.passages for n, row in found.items() if row.passages} == {41: [(60, 140, 40)]}
+
+
+def test_a_copy_of_a_copy_goes_though_it_is_far_from_the_original(spark):
+    texts = [fresh("p", 80)]
+    for at in (30, 48, 39):
+        texts.append(edited(texts[-1], at, f"swapped{at}"))
+    found = by_id(dedup_substrings(corpus(spark, map(" ".join, texts))))
+    assert [found[number].n_removed_words for number in range(4)] == [0, 80, 80, 80]
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long = " ".join(fresh("p", 60)), " ".join(words(Random(5), 100_000))
     rows = [
