@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from orderloom.llm.arrays import changes, coverage, mix, offsets_of
+from orderloom.llm.arrays import changes, coverage, mix, offsets_of, ranges
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def verify_runs(
 
     Also gives the positions of the first and last shingle of each that the source has. A run is
     compared with all equal runs of the source, and with the one that lines up with that first
-    shingle. So the verdict depends on nothing but the run and the source.
+    shingle. If neither settles it, it is compared with every run of the source.
     """
     width, percent = rule.width, rule.min_percent
     known, places = np.unique(source, return_index=True)
@@ -96,6 +96,8 @@ def verify_runs(
         other = sliding_window_view(source, width)[aligned[chunk]]
         union = _distinct(np.hstack((own, other)))
         similar[chunk] = 100 * (_distinct(own) + _distinct(other) - union) >= percent * union
+    if not similar.all():
+        similar[~similar] = _similar_anywhere(shingles, starts[~similar], source, rule)
     return runs[similar], first[similar], last[similar]
 
 
@@ -136,5 +138,33 @@ def _covered_runs(
     return runs, hits[before[starts[runs]]], hits[before[starts[runs] + rule.width] - 1]
 
 
+def _similar_anywhere(
+    shingles: np.ndarray, starts: np.ndarray, source: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """Whether each of the runs at ``starts`` is similar to any run of ``source``."""
+    width, n_runs = rule.width, len(source) - rule.width + 1
+    places = np.argsort(source, kind="stable")
+    known = source[places]
+    # A place counts for the runs in which it is the first of its shingle, so each counts once.
+    previous = np.where(changes(known), -1, np.roll(places, 1))
+    opens = np.minimum(np.maximum(previous, places - width) + 1, n_runs)
+    closes = np.minimum(places + 1, n_runs)
+    sizes = coverage(opens, closes, n_runs)
+
+    fingerprints = run_fingerprints(shingles, width)[starts]
+    _, leaders, same = np.unique(fingerprints, return_index=True, return_inverse=True)
+    similar, step = [], max(2**17 // len(source), 1)
+    for at in range(0, len(leaders), step):
+        own = np.sort(sliding_window_view(shingles, width)[starts[leaders[at : at + step]]])
+        distinct = np.insert(own[:, 1:] != own[:, :-1], 0, True, axis=1)
+        low, high = (np.searchsorted(known, own[distinct], side) for side in ("left", "right"))
+        hits, shift = ranges(low, high - low), np.repeat(distinct.nonzero()[0] * n_runs, high - low)
+        shared = coverage(opens[hits] + shift, closes[hits] + shift, len(own) * n_runs)
+        shared = shared.reshape(len(own), n_runs)
+        union = distinct.sum(axis=1, keepdims=True) + sizes - shared
+        similar.append((100 * shared >= rule.min_percent * union).any(axis=1))
+    return np.concatenate(similar)[same]
+
+
 def _distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)

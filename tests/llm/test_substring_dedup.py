@@ -8,7 +8,7 @@ import pytest
 from orderloom.llm import substring_dedup, tables
 from orderloom.llm.arrays import coverage, mix, offsets_of
 from orderloom.llm.compact_windows import compact_windows, wide_nodes
-from orderloom.llm.passages import PassageRule
+from orderloom.llm.passages import PassageRule, verify_runs
 from orderloom.llm.substring_dedup import dedup_substrings
 from tests.llm.support import by_id, corpus, words
 from tests.support import AS_IF_LARGE, settings, tuples
@@ -118,6 +118,24 @@ def test_a_copy_of_a_copy_goes_though_it_is_far_from_the_original(spark):
     assert [found[number].n_removed_words for number in range(4)] == [0, 80, 80, 80]
 
 
+def test_a_near_copy_goes_though_its_source_has_its_opening_twice(spark):
+    passage = fresh("p", 60)
+    texts = [[*passage[:15], *fresh("between", 60), *passage], edited(passage, 30, "swapped")]
+    found = by_id(dedup_substrings(corpus(spark, map(" ".join, texts))))
+    assert [found[number].passages for number in range(2)] == [[], [(0, 60, 0)]]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_runs_are_verified_as_by_trying_every_alignment(seed):
+    random, rule = Random(seed), PassageRule(min_words=8, shingle_words=1, min_percent=70)
+    source = random.choices(range(16), k=60)
+    own = random.choices(source, k=200)
+    runs, others = ([set(t[at : at + 8]) for at in range(len(t) - 7)] for t in (own, source))
+    similar = [any(10 * len(a & b) >= 7 * len(a | b) for b in others) for a in runs]
+    found, _, _ = verify_runs(np.array(own), np.arange(len(runs)), np.array(source), rule)
+    assert found.tolist() == np.flatnonzero(similar).tolist()
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long = " ".join(fresh("p", 60)), " ".join(words(Random(5), 100_000))
     rows = [
