@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, screened
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -30,7 +30,8 @@ def later_copies(rows: DataFrame, keys: Sequence[str], order_by: str, first: str
         .where("copies > 1")
         .drop("copies")
     )
-    return lookup(rows, repeated, keys).where(F.col(order_by) > F.col(first))
+    candidates = screened(rows, repeated, keys, "left_semi")
+    return lookup(candidates, repeated, keys).where(F.col(order_by) > F.col(first))
 
 
 def _keep(

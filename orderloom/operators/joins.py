@@ -12,6 +12,8 @@ from orderloom.operators.measures import Extent, extents
 BROADCAST_KEY_LIMIT = 500_000
 # The most short rows that are broadcast to spare a whole input a shuffle: at most about 100 MB.
 BROADCAST_ROW_LIMIT = 250_000
+# The most 64-bit words in a broadcast bitmap of keys: about 50 MB when hashed.
+SCREEN_WORDS = 1 << 20
 
 
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
@@ -34,6 +36,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def screened(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The rows that may have a key of ``table`` (``left_semi``), or the others (``left_anti``).
+
+    ``rows`` aren't shuffled: they meet a broadcast bitmap of the keys' hashes, whose size is
+    bounded. The more keys there are, the more rows pass for one by chance, so an exact join has to
+    follow. The keys must have the same types on both sides.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(SCREEN_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = table.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
+    is_set = (word == F.col("screen_word")) & (bit.bitwiseAND(F.col("screen_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from orderloom.operators.cleaning import (
     judge_records,
     with_guessed_dates,
 )
+from orderloom.operators.joins import union_all
 from orderloom.operators.measures import as_columns
 from orderloom.operators.skew import spread_if_few
 from orderloom.plans.publishing import publish_reports
@@ -277,13 +278,19 @@ def load_audit(sales: DataFrame, last_old_id: int) -> DataFrame:
 
     No line or id is doubled if the distinct counts equal the rows.
     """
-    return sales.groupBy(sales_month()).agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("id") > last_old_id).alias("new_rows"),
-        F.count_distinct(*KEY).alias("distinct_keys"),
-        F.count_distinct("id").alias("distinct_ids"),
-        sum_amount("total_amount").alias("total_revenue"),
+    months = sales.groupBy(sales_month())
+    # In one aggregate, every key and every id would carry all the other figures through a shuffle.
+    figures = union_all(
+        months.agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(F.col("id") > last_old_id).alias("new_rows"),
+            sum_amount("total_amount").alias("total_revenue"),
+        ),
+        months.agg(F.count_distinct(*KEY).alias("distinct_keys")),
+        months.agg(F.count_distinct("id").alias("distinct_ids")),
     )
+    names = ["total_rows", "new_rows", "distinct_keys", "distinct_ids", "total_revenue"]
+    return figures.groupBy("sales_month").agg(*(F.max(name).alias(name) for name in names))
 
 
 def run_read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_of
 from orderloom.operators.dedup import keep_first, keep_last
 from orderloom.operators.ids import with_ids
-from orderloom.operators.joins import matching_rows, narrow_to
+from orderloom.operators.joins import matching_rows, narrow_to, screened
 from orderloom.operators.measures import Extent, extent_of, extents
 from orderloom.operators.validation import enforce_rules
 from orderloom.schema import DETAIL_COLUMNS, KEY, SALES, SALES_RULES, SALES_SCHEMA, Rule
-from orderloom.session import materialize, scratch_folder, temporary_tables
+from orderloom.session import Keep, materialize, scratch_folder, temporary_tables
 from orderloom.sources.datasets import read_sales, sales_paths
 from orderloom.sources.store import Snapshot, Store, Transaction
 
@@ -29,6 +29,8 @@ LOOKUP_COLUMNS = ["product_line", "country", "status", "order_date"]
 # A block spans 2^22 order numbers. Block numbers wrap around, which bounds the folders of a load.
 ORDER_BLOCK_BITS = 22
 ORDER_BLOCKS = 4096
+# A load of more rows than this compares its keys first, to spare most rows a shuffle.
+LARGE_LOAD_ROWS = 500_000
 
 
 class SalesTable:
@@ -171,10 +173,13 @@ class SalesChange(Transaction):
         key, sequence = self.unique_key, order_by[-1]
         nearby, key_extent, span = self._locate(offered, sequence)
         taken = narrow_to(self.read(SALES, nearby).select(*key), offered, key, key_extent)
-        firsts = keep_first(enforce_rules(offered, self.rules), key, order_by)
-        # The first rows are sorted by key already, and key columns look deceptively small on disk.
-        new = firsts.join(taken.hint("merge"), key, "left_anti")
-        return self.write(self._stamped(new, offered, sequence, span))
+        checked = enforce_rules(offered, self.rules)
+        with temporary_tables() as keep:
+            if key_extent.rows > LARGE_LOAD_ROWS:
+                new = _new_among_many(checked, taken, key, order_by, keep)
+            else:
+                new = _new_rows(checked, taken, key, order_by)
+            return self.write(self._stamped(new, offered, sequence, span))
 
     def merge(self, offered: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Let the last offered row of each key replace the stored one, or insert it.
@@ -265,7 +270,10 @@ class SalesChange(Transaction):
         if self._fresh or not self.folders(name):
             return append(stamped)
         stamped = materialize(stamped)
-        append(stamped.join(self.read(name).select("row_digest"), "row_digest", "left_anti"))
+        unseen = stamped.join(self.read(name).select("row_digest"), "row_digest", "left_anti")
+        # This test reads only digests, so a repeated load doesn't shuffle the rows themselves.
+        if not unseen.isEmpty():
+            append(unseen)
         return stamped
 
     def write(self, sales: DataFrame) -> DataFrame:
@@ -345,6 +353,30 @@ def _declaration(snapshot: Snapshot) -> dict:
     return snapshot.properties[SALES]
 
 
+def _new_rows(
+    offered: DataFrame, taken: DataFrame, key: list[str], order_by: Sequence[str]
+) -> DataFrame:
+    """The first offered row of each key that isn't ``taken``."""
+    # The first rows are sorted by key already, and key columns look deceptively small on disk.
+    return keep_first(offered, key, order_by).join(taken.hint("merge"), key, "left_anti")
+
+
+def _new_among_many(
+    offered: DataFrame, taken: DataFrame, key: list[str], order_by: Sequence[str], keep: Keep
+) -> DataFrame:
+    """Like ``_new_rows``, but shuffle no row whose key is surely taken, or surely its alone."""
+    keys = keep(
+        offered.groupBy(*key)
+        .agg((F.count("*") > 1).alias("repeated"))
+        .join(taken.withColumn("stored", F.lit(True)).hint("merge"), key, "left")
+    )
+    stored, free = keys.where("stored"), keys.where("stored IS NULL")
+    contested = keys.where("repeated OR stored")
+    doubtful = screened(screened(offered, contested, key, "left_semi"), free, key, "left_semi")
+    winners = _new_rows(doubtful, stored.select(*key), key, order_by)
+    return winners.unionByName(screened(offered, contested, key, "left_anti"))
+
+
 def _corrected(stored: DataFrame, corrections: DataFrame, key: list[str]) -> DataFrame:
     """The stored rows with the details of their corrections, if any, and their ``action``."""
     details, correction = F.struct(*DETAIL_COLUMNS), F.col("correction")

@@ -10,11 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import guess_date, lenient_date
+from orderloom.operators import dedup, joins
 from orderloom.plans import ingest, publishing, reports, staged_loads
 from orderloom.plans.audits import table_changes
 from orderloom.plans.layout import partition_by_month, run_create_sales_table, run_describe_table
 from orderloom.schema import SALES_RULES, SALES_SCHEMA, Rule
-from orderloom.sources import filesystem
+from orderloom.sources import filesystem, sales_table
 from orderloom.sources.datasets import read_sales
 from orderloom.sources.sales_table import ORDER_BLOCK_BITS, SalesTable
 from orderloom.sources.store import Store
@@ -160,6 +161,36 @@ def test_a_stopped_load_is_invisible_and_needs_no_cleanup(spark, table):
     assert table.store.read(ingest.REJECTED_RECORDS).count() == 1
 
 
+def test_a_large_load_shuffles_only_the_rows_whose_keys_repeat(spark, monthly, monkeypatch):
+    shuffled = []
+
+    def counting(step):
+        return lambda rows, *more: shuffled.append(rows.count()) or step(rows, *more)
+
+    monkeypatch.setattr(sales_table, "LARGE_LOAD_ROWS", 0)
+    monkeypatch.setattr(sales_table, "keep_first", counting(dedup.keep_first))
+    monkeypatch.setattr(dedup, "lookup", counting(joins.lookup))
+    resent = record(100, ordernumber="7", status="Resent")
+    records = frame(spark, "extract_rows", [*map(record, range(1, 100)), resent])
+    for inserted in (96, 0):
+        with monthly.change() as change:
+            assert ingest.load_records(change, records) == (100, 99, inserted)
+    assert sorted(shuffled) == [0, 2, 2, 2]
+    assert tuples(monthly.read(), "order_number", "status") == [(n, "Open") for n in range(1, 100)]
+    assert tuples(monthly.store.read(ingest.DUPLICATE_LINES), "row_id", "kept_row_id") == [(100, 7)]
+
+
+def test_a_large_load_is_exact_and_checked_though_its_keys_collide(spark, monthly, monkeypatch):
+    monkeypatch.setattr(sales_table, "LARGE_LOAD_ROWS", 0)
+    monkeypatch.setattr(joins, "SCREEN_WORDS", 1)
+    resent = [staged(100 + n, order_number=n, status="Resent") for n in range(1, 40)]
+    with monthly.change() as change:
+        change.insert_new(offer(spark, *resent, *map(staged, range(1, 100))), ["stage_id"])
+    assert tuples(monthly.read(), "order_number", "status") == [(n, "Open") for n in range(1, 100)]
+    with pytest.raises(PySparkException, match="of quantity"), monthly.change() as change:
+        change.insert_new(offer(spark, staged(1, quantity=0)), ["stage_id"])
+
+
 def test_merging_keeps_ids_and_can_be_repeated(spark, table):
     before = tuples(table.read(), "id", "created_at")
     offered = offer(
