@@ -1,7 +1,10 @@
 """What is wrong in the stored table that its declared rules can't catch, and one repair."""
 
+import math
 import operator
+from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +32,14 @@ EXPECTATIONS = {
 # What makes two order lines the same sale.
 LINE_CONTENT = ["order_date", "customer_name", "product_code", "quantity", "total_amount"]
 
+# About the most distinct values that one task of the catalog counts.
+VALUES_PER_TASK = 2_000_000
+
 
 def column_catalog(table: DataFrame) -> DataFrame:
     """For each column: nulls, distinct values, extremes, the most common value, the longest text.
 
-    One scan and one aggregate count the values of all columns. So that they keep their own order,
+    The values of all columns are counted together, exactly. So that they keep their own order,
     each type has a slot of its own, and values become text only at the end.
     """
     types = dict.fromkeys(field.dataType for field in table.schema)
@@ -65,19 +71,53 @@ def column_catalog(table: DataFrame) -> DataFrame:
 
 def _value_counts(table: DataFrame, slots: dict[DataType, str]) -> DataFrame:
     """How often each value comes in each ``column_no``. Null is listed even if it never does."""
-    cells = (
-        f"{number}, " + ", ".join(field.name if field.dataType == t else "NULL" for t in slots)
-        for number, field in enumerate(table.schema)
-    )
-    stacked = table.selectExpr(f"stack({len(table.columns)}, {', '.join(cells)})")
-    names = ["column_no", *slots.values()]
     columns = table.sparkSession.range(len(table.columns), numPartitions=1)
     return union_all(
-        stacked.toDF(*names).groupBy(*names).count(),
+        *(part.groupBy(*part.columns).count() for part in _countable_parts(table, slots)),
         columns.selectExpr("int(id) AS column_no", "0L AS count"),
     )
 
 
+def _countable_parts(table: DataFrame, slots: dict[DataType, str]) -> list[DataFrame]:
+    """All cells, in parts that share no value and give no task too many values to count.
+
+    Where a column has too many to be counted before the shuffle, they are dealt over as many tasks
+    as the table's size calls for. Its frequent values stay behind, as each would crowd one task.
+    """
+    cells, rows = _cells(table, slots, range(len(table.columns))), table.count()
+    diverse = _diverse_columns(table) if rows * len(table.columns) > 2 * VALUES_PER_TASK else []
+    if not diverse:
+        return [cells]
+    dealt, code = _cells(table, slots, diverse), F.xxhash64(*cells.columns)
+    tasks = math.ceil(rows * len(diverse) / VALUES_PER_TASK)
+    (frequent,) = dealt.select(code.alias("code")).freqItems(["code"], max(1 / tasks, 1e-4)).first()
+    is_dealt = F.col("column_no").isin(diverse) & ~code.isin(frequent)
+    return [cells.where(~is_dealt), dealt.where(is_dealt).repartition(tasks, *cells.columns)]
+
+
+def _diverse_columns(table: DataFrame) -> list[int]:
+    """The columns to leave out so that the values of all others would fit into one task."""
+    sizes = table.select(*map(F.approx_count_distinct, table.columns)).first()
+    numbers = sorted(range(len(sizes)), key=sizes.__getitem__)
+    totals = accumulate(sorted(sizes))
+    return [number for number, total in zip(numbers, totals) if total > VALUES_PER_TASK]
+
+
+def _cells(table: DataFrame, slots: dict[DataType, str], numbers: Sequence[int]) -> DataFrame:
+    """A row for each cell of these columns: its ``column_no``, and its value in its type's slot."""
+
+    def cell(number: int) -> str:
+        field = table.schema[number]
+        values = (
+            field.name if t == field.dataType else f"CAST(NULL AS {t.simpleString()})"
+            for t in slots
+        )
+        return ", ".join([str(number), *values])
+
+    stacked = table.selectExpr(f"stack({len(numbers)}, {', '.join(map(cell, numbers))})")
+    return stacked.toDF("column_no", *slots.values())
+
+
 def _as_text(value: Column, data_type: DataType) -> Column:
     if not isinstance(data_type, TimestampNTZType):
         return value.cast("string")
