@@ -4,11 +4,11 @@ A corpus has hundreds of keys per document, nearly all of them unique. As Spark
 cost far more than the text. Here they cross the shuffle packed, one blob per bucket and chunk.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from orderloom.llm.arrays import changes, mix, offsets_of, repeated
 from orderloom.llm.tables import text_bytes
@@ -17,6 +17,8 @@ from orderloom.session import shuffle_partitions
 
 # How many entries a task packs at once, and about how many one bucket gets.
 _CHUNK_ENTRIES = 500_000
+# The most entries of one key that a chunk sends to the key's bucket to be tallied there.
+_TALLIED_ENTRIES = 16
 _SQL_TYPES = {np.dtype("i8"): "long", np.dtype("i4"): "int"}
 
 
@@ -32,22 +34,57 @@ def repeated_entries(
     be repeats and are spread over all buckets, so a key in every document overloads none.
     ``entries_per_byte`` is a rough figure that only sets the number of buckets.
     """
+
+    def sift(bucket: pa.Table) -> pa.Table:
+        entries, known = _unpacked(bucket, entry_type)
+        wanted = known | repeated(entries["key"].copy())
+        return pa.table({name: entries[name][wanted] for name in entry_type.names})
+
+    buckets = _buckets(texts, entries_of, entries_per_byte, together=1)
+    return buckets.applyInArrow(sift, _schema(entry_type))
+
+
+def tallied_entries(
+    texts: DataFrame,
+    entries_of: Callable[[pa.RecordBatch], np.ndarray],
+    entry_type: np.dtype,
+    entries_per_byte: float,
+    owner: Sequence[str],
+) -> DataFrame:
+    """Like ``repeated_entries``, with totals that spare the caller a grouping and a join.
+
+    ``holders`` is the number of entries with the key, and ``source`` the least of their ``owner``
+    fields. Both are null in all entries of a key that is so common that it had to be spread.
+    """
+
+    def tally(bucket: pa.Table) -> pa.Table:
+        return _tallied(*_unpacked(bucket, entry_type), owner)
+
+    totals = f"holders long, source struct<{_schema(entry_type[list(owner)])}>"
+    buckets = _buckets(texts, entries_of, entries_per_byte, _TALLIED_ENTRIES)
+    return buckets.applyInArrow(tally, f"{_schema(entry_type)}, {totals}")
+
+
+def _schema(entry_type: np.dtype) -> str:
+    return ", ".join(f"{name} {_SQL_TYPES[entry_type[name]]}" for name in entry_type.names)
+
+
+def _buckets(
+    texts: DataFrame,
+    entries_of: Callable[[pa.RecordBatch], np.ndarray],
+    entries_per_byte: float,
+    together: int,
+) -> GroupedData:
+    """Packed entries by bucket. A key with more than ``together`` in a chunk is ``known`` there."""
     needed = int(text_bytes(texts) * entries_per_byte / _CHUNK_ENTRIES)
     buckets = max(needed, 3 * shuffle_partitions(texts.sparkSession))
 
     def scatter(blocks: Batches) -> Batches:
         for chunk in _chunks(map(entries_of, blocks)):
-            yield from _packed(chunk, buckets)
-
-    def sift(bucket: pa.Table) -> pa.Table:
-        return _repeats_in(bucket, entry_type)
+            yield from _packed(chunk, buckets, together)
 
-    schema = ", ".join(f"{name} {_SQL_TYPES[entry_type[name]]}" for name in entry_type.names)
-    return (
-        map_blocks(texts, scatter, "bucket long, known boolean, entries binary")
-        .groupBy("bucket")
-        .applyInArrow(sift, schema)
-    )
+    blobs = map_blocks(texts, scatter, "bucket long, known boolean, entries binary")
+    return blobs.groupBy("bucket")
 
 
 def _chunks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
@@ -61,10 +98,12 @@ def _chunks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(gathered)
 
 
-def _packed(entries: np.ndarray, buckets: int) -> Batches:
+def _packed(entries: np.ndarray, buckets: int, together: int) -> Batches:
     keys = entries["key"].copy()
     by_key = np.argsort(keys)
-    later = np.flatnonzero(~changes(keys[by_key]))
+    opens = changes(keys[by_key])
+    sizes = np.diff(np.flatnonzero(opens), append=len(keys))
+    later = np.flatnonzero(~opens & np.repeat(sizes > together, sizes))
     known = np.zeros(len(keys), bool)
     known[by_key[later]] = known[by_key[later - 1]] = True
     destinations = keys % buckets
@@ -77,9 +116,31 @@ def _packed(entries: np.ndarray, buckets: int) -> Batches:
         yield pa.record_batch({"bucket": used, "known": np.full(len(used), flag), "entries": blobs})
 
 
-def _repeats_in(bucket: pa.Table, entry_type: np.dtype) -> pa.Table:
+def _unpacked(bucket: pa.Table, entry_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     blobs = bucket["entries"].to_pylist()
     entries = np.frombuffer(b"".join(blobs), entry_type)
     counts = [len(blob) // entry_type.itemsize for blob in blobs]
-    wanted = np.repeat(bucket["known"].to_numpy(), counts) | repeated(entries["key"].copy())
-    return pa.table({name: entries[name][wanted] for name in entry_type.names})
+    return entries, np.repeat(bucket["known"].to_numpy(), counts)
+
+
+def _tallied(entries: np.ndarray, known: np.ndarray, owner: Sequence[str]) -> pa.Table:
+    keys = entries["key"].copy()
+    by_key = np.argsort(keys)
+    starts = np.flatnonzero(changes(keys[by_key]))
+    sizes, spread = np.diff(starts, append=len(keys)), np.logical_or.reduceat(known[by_key], starts)
+    wanted = spread | (sizes > 1)
+    entries, sizes = entries.take(by_key[np.repeat(wanted, sizes)]), sizes[wanted]
+    starts, spread = offsets_of(sizes)[:-1], np.repeat(spread[wanted], sizes)
+
+    source, is_least = [], np.ones(len(entries), bool)
+    for name in owner:
+        values = np.where(is_least, entries[name], np.iinfo(entries.dtype[name]).max)
+        source.append(np.repeat(np.minimum.reduceat(values, starts), sizes))
+        is_least &= values == source[-1]
+    return pa.table(
+        {
+            **{name: entries[name] for name in entries.dtype.names},
+            "holders": pa.array(np.repeat(sizes, sizes), mask=spread),
+            "source": pa.StructArray.from_arrays(source, list(owner), mask=pa.array(spread)),
+        }
+    )

@@ -34,7 +34,7 @@ from orderloom.llm.passages import (
     run_fingerprints,
     verify_runs,
 )
-from orderloom.llm.repeats import repeated_entries
+from orderloom.llm.repeats import tallied_entries
 from orderloom.llm.tables import (
     IDENTITY,
     apply_decisions,
@@ -46,7 +46,7 @@ from orderloom.llm.tables import (
 )
 from orderloom.llm.tasks import Batches, blobs_of, lists_of, map_blocks, per_text, struct_of
 from orderloom.llm.words import Words, bytes_of
-from orderloom.operators.joins import broadcast_if_few, lookup
+from orderloom.operators.joins import broadcast_if_few, lookup, screened
 from orderloom.session import Keep
 
 # About the most shingles that are held against one copy of a source.
@@ -84,22 +84,38 @@ def dedup_substrings(documents: DataFrame, rule: PassageRule = PassageRule()) ->
     Different texts under one id are ordered by their hash. A source without an id is reported as
     the largest long.
     """
+    with workspace() as keep:
+        spans, holders = _first_search(documents, rule, keep)
+        cuts = store(_by_document(_completed(spans, holders, rule, keep)))
+    return apply_decisions(documents, cuts, lambda cut: per_text(_cut, _RESULT, spans=cut["spans"]))
+
+
+def _first_search(
+    documents: DataFrame, rule: PassageRule, keep_result: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The spans that steps 1 to 5 find, and the holders for step 6. All other tables are freed."""
     windows_of = partial(_windows, rule=rule)
-    windows_per_byte = rule.hash_functions * 2 / rule.width / 6
+    per_byte = rule.hash_functions * 2 / rule.width / 6
     with workspace() as keep:
-        windows = repeated_entries(identified(documents), windows_of, _WINDOW, windows_per_byte)
+        windows = tallied_entries(identified(documents), windows_of, _WINDOW, per_byte, IDENTITY)
         windows = keep(windows)
-        matched = keep(_matched(windows, rule))
+        matched = keep(_matched(windows, rule, keep))
         targets = matched.join(texts_of(documents, matched), IDENTITY)
         stretches = keep(map_blocks(targets, partial(_propose, rule=rule), _STRETCHES))
         findings = keep(_findings(documents, stretches, rule, keep))
         hidden = _with_source(findings.where("key IS NOT NULL").drop("source"))
         hidden = hidden.withColumn("source", F.col("source.doc"))
-        spans = keep(findings.where("key IS NULL").unionByName(hidden))
+        spans = keep_result(findings.where("key IS NULL").unionByName(hidden))
         holders = keep(_holders(windows, matched, spans, rule, keep))
-        holders = keep(holders.join(texts_of(documents, holders), IDENTITY))
-        cuts = store(_by_document(_completed(spans, holders, rule, keep)))
-    return apply_decisions(documents, cuts, lambda cut: per_text(_cut, _RESULT, spans=cut["spans"]))
+        return spans, keep_result(holders.join(texts_of(documents, holders), IDENTITY))
+
+
+def _common(entries: DataFrame, keep: Keep) -> DataFrame:
+    """The entries whose key was too common to be tallied, with its ``holders`` and ``source``."""
+    common = entries.where("holders IS NULL").drop("holders", "source")
+    source = F.min(F.struct(*IDENTITY)).alias("source")
+    totals = keep(common.groupBy("key").agg(F.count("*").alias("holders"), source))
+    return common.join(broadcast_if_few(totals, totals.count()), "key")
 
 
 def _with_source(rows: DataFrame) -> DataFrame:
@@ -114,13 +130,15 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
-def _matched(windows: DataFrame, rule: PassageRule) -> DataFrame:
+def _matched(windows: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """The documents in which a run has enough votes, with their ``windows`` that have a source."""
     # Enough windows overlap somewhere if that many have opened before another one closes.
     opening = F.slice(F.sort_array("windows.first"), rule.min_votes, F.size("windows"))
     overlaps = F.zip_with(opening, F.sort_array("windows.last"), lambda first, last: first <= last)
     return (
-        _with_source(windows)
+        windows.where("holders IS NOT NULL")
+        .unionByName(_common(windows, keep))
+        .where(F.col("source") < F.struct(*IDENTITY))
         .select(*IDENTITY, F.struct("key", "first", "last", "source.*").alias("window"))
         .repartition(*IDENTITY)
         .groupBy(*IDENTITY)
@@ -152,7 +170,7 @@ def _completed(spans: DataFrame, holders: DataFrame, rule: PassageRule, keep: Ke
     Each pass tries more of a shingle's holders, and a text takes part until it has met them all or
     has nothing left to lose. So a large group of near copies is settled without making its pairs.
     """
-    index = keep(_shingle_index(holders, rule, keep))
+    index = _shingle_index(holders, rule, keep)
     sources = holders.select(F.col("doc").alias("doc_id"), "text")
     waiting = shared = keep(
         index.where("turn > 0")
@@ -168,9 +186,10 @@ def _completed(spans: DataFrame, holders: DataFrame, rule: PassageRule, keep: Ke
         probed = keep(map_blocks(targets, partial(_probe, rule=rule), _PROBED))
         if probed.isEmpty():
             break
+        probes = probed.select("target", "at", F.explode("keys").alias("key"))
+        tried = screened(index.where(F.col("turn") <= limit), probes, ["key"], "left_semi")
         pairs = keep(
-            probed.select("target", "at", F.explode("keys").alias("key"))
-            .join(index.where(F.col("turn") <= limit).drop("at"), "key")
+            probes.join(tried.drop("at"), "key")
             .where(F.struct(*IDENTITY) < F.col("target"))
             .select(*IDENTITY, "target", "at")
             .distinct()
@@ -188,11 +207,15 @@ def _shingle_index(holders: DataFrame, rule: PassageRule, keep: Keep) -> DataFra
     ``turn`` is 0 in the first document that has it, and spreads the others from 1 to ``holders``.
     That is done by a hash, because numbering them would sort a hot shingle's places in one task.
     """
-    places = keep(repeated_entries(holders, partial(_held_shingles, rule=rule), _SHINGLE, 1 / 6))
     own, share = F.struct(*IDENTITY), F.pmod(F.xxhash64(*IDENTITY), F.lit(2**32)) / 2**32
-    totals = places.groupBy("key").agg(F.min(own).alias("source"), F.count("*").alias("holders"))
     turn = F.when(F.col("source") < own, F.floor(share * F.col("holders")) + 1).otherwise(0)
-    return lookup(places, totals, ["key"]).withColumn("turn", turn).drop("source")
+
+    def with_turn(places: DataFrame) -> DataFrame:
+        return keep(places.withColumn("turn", turn).drop("source"))
+
+    shingles_of = partial(_held_shingles, rule=rule)
+    places = with_turn(tallied_entries(holders, shingles_of, _SHINGLE, 1 / 6, IDENTITY))
+    return places.where("holders IS NOT NULL").unionByName(with_turn(_common(places, keep)))
 
 
 def _findings(

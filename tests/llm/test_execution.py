@@ -12,7 +12,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from orderloom import session
-from orderloom.llm.repeats import repeated_entries
+from orderloom.llm.repeats import repeated_entries, tallied_entries
 from orderloom.llm.tables import store
 from orderloom.llm.words import Words
 from tests.llm.support import corpus, prose
@@ -74,3 +74,22 @@ def test_a_key_in_every_document_overloads_no_bucket(spark, monkeypatch):
     )
     assert Counter(Counter(tuples(found)).values()) == {6000: 1, 2: 3000}
     assert max(sizes) < 1.5 * np.mean(sizes)
+
+
+def test_keys_are_tallied_in_their_buckets_unless_they_are_hot(spark):
+    entry_type = np.dtype([("key", "i8"), ("doc", "i8"), ("version", "i8")])
+
+    def entries_of(block):
+        fields = [tuple(map(int, text.split())) for text in block["text"].to_pylist()]
+        return np.array(fields, entry_type)
+
+    random = Random(2)
+    keys = [0] * 3000 + random.choices(range(1, 200), k=500)
+    entries = [(key, random.randint(-2, 2), random.randint(-9, 9)) for key in keys]
+    texts = corpus(spark, [" ".join(map(str, entry)) for entry in entries])
+    found = tallied_entries(texts, entries_of, entry_type, 1, ["doc", "version"])
+    holders = Counter(keys)
+    totals = {key: (holders[key], tuple(owner)) for key, *owner in sorted(entries, reverse=True)}
+    totals[0] = (None, None)
+    expected = [(*entry, *totals[entry[0]]) for entry in entries if holders[entry[0]] > 1]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)

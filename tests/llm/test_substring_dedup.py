@@ -1,5 +1,6 @@
 """Substring deduplication cuts every repeated passage, near copies too, and nothing else."""
 
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from orderloom.llm.arrays import coverage, mix, offsets_of
 from orderloom.llm.compact_windows import compact_windows, wide_nodes
 from orderloom.llm.passages import PassageRule, verify_runs
 from orderloom.llm.substring_dedup import dedup_substrings
+from orderloom.session import CHECKPOINT_SETTING
 from tests.llm.support import by_id, corpus, words
 from tests.support import AS_IF_LARGE, settings, tuples
 
@@ -118,6 +120,22 @@ def test_a_copy_of_a_copy_goes_though_it_is_far_from_the_original(spark):
     assert [found[number].n_removed_words for number in range(4)] == [0, 80, 80, 80]
 
 
+def test_only_spans_and_holders_stay_on_disk_for_the_second_search(spark, monkeypatch):
+    scratch, complete = Path(spark.conf.get(CHECKPOINT_SETTING)), substring_dedup._completed
+    before, stored = set(scratch.glob("*/rows")), set()
+
+    def measuring(*arguments):
+        stored.update(scratch.glob("*/rows"))
+        return complete(*arguments)
+
+    monkeypatch.setattr(substring_dedup, "_completed", measuring)
+    # So many copies in one task make the passage's keys hot.
+    texts = [" ".join([f"own{number}", *fresh("p", 60)]) for number in range(40)]
+    found = by_id(dedup_substrings(corpus(spark, texts).coalesce(1)))
+    assert [found[number].passages for number in range(40)] == [[], *[[(1, 61, 0)]] * 39]
+    assert len(stored - before) == 2
+
+
 def test_a_near_copy_goes_though_its_source_has_its_opening_twice(spark):
     passage = fresh("p", 60)
     texts = [[*passage[:15], *fresh("between", 60), *passage], edited(passage, 30, "swapped")]
