@@ -41,6 +41,12 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Group consecutive sequences, so that each group exceeds ``limit`` by one of them at most."""
+    cuts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // limit)).tolist()
+    return list(map(slice, cuts, [*cuts[1:], len(sizes)]))
+
+
 def coverage(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """For each position below ``length``, how many of the half-open intervals hold it."""
     steps = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)

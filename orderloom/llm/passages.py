@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from orderloom.llm.arrays import changes, coverage, mix, offsets_of, ranges
+from orderloom.llm.arrays import changes, coverage, mix, offsets_of, ranges, slices_of
 
 
 @dataclass(frozen=True)
@@ -73,31 +73,52 @@ def run_fingerprints(shingles: np.ndarray, width: int) -> np.ndarray:
 
 
 def verify_runs(
-    shingles: np.ndarray, starts: np.ndarray, source: np.ndarray, rule: PassageRule
+    shingles: np.ndarray,
+    starts: np.ndarray,
+    source: np.ndarray,
+    rule: PassageRule,
+    offsets: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which of the runs at ``starts`` repeat a run of ``source``, as indexes into ``starts``.
 
     Also gives the positions of the first and last shingle of each that the source has. A run is
     compared with all equal runs of the source, and with the one that lines up with that first
     shingle. If neither settles it, it is compared with every run of the source.
+
+    Shingles are hashes of 32 bits. To verify against many sources at once, give the ``offsets`` of
+    ``shingles`` and of ``source``: each part of the one meets only the same part of the other.
     """
     width, percent = rule.width, rule.min_percent
-    known, places = np.unique(source, return_index=True)
-    slots = np.searchsorted(known, shingles).clip(max=len(known) - 1)
-    runs, first, last = _covered_runs(known[slots] == shingles, starts, rule)
+    parts, bounds = offsets or (offsets_of([len(shingles)]), offsets_of([len(source)]))
+    low, high = np.repeat(bounds[:-1], np.diff(parts)), np.repeat(bounds[1:], np.diff(parts))
+    index = np.sort(_placed(source, np.arange(len(source))))
+    slots = np.searchsorted(index, _placed(shingles, low))
+    places = index.take(slots, mode="clip") - _placed(shingles, 0)
+    runs, first, last = _covered_runs((low <= places) & (places < high), starts, rule)
     starts = starts[runs]
+    low, high = low[starts], high[starts]
+
+    # With the start of its source added, a fingerprint matches within that source only.
+    n_runs = np.maximum(np.diff(bounds) - width + 1, 0)
+    known = run_fingerprints(source, width)[ranges(bounds[:-1], n_runs)]
+    known = np.sort(known + np.repeat(bounds[:-1], n_runs))
+    fingerprints = run_fingerprints(shingles, width)[starts] + low
+    similar = known.take(np.searchsorted(known, fingerprints), mode="clip") == fingerprints
 
-    similar = np.isin(run_fingerprints(shingles, width)[starts], run_fingerprints(source, width))
-    aligned = (places[slots[first]] - (first - starts)).clip(0, len(source) - width)
+    aligned = (places[first] - (first - starts)).clip(low, high - width)
     inexact = np.flatnonzero(~similar)
-    for at in range(0, len(inexact), 4096):
-        chunk = inexact[at : at + 4096]
+    _, leaders, same = np.unique(fingerprints[inexact], return_index=True, return_inverse=True)
+    leaders = inexact[leaders]
+    for at in range(0, len(leaders), 4096):
+        chunk = leaders[at : at + 4096]
         own = sliding_window_view(shingles, width)[starts[chunk]]
         other = sliding_window_view(source, width)[aligned[chunk]]
         union = _distinct(np.hstack((own, other)))
         similar[chunk] = 100 * (_distinct(own) + _distinct(other) - union) >= percent * union
-    if not similar.all():
-        similar[~similar] = _similar_anywhere(shingles, starts[~similar], source, rule)
+    if len(left := leaders[~similar[leaders]]):
+        within = low[left], high[left]
+        similar[left] = _similar_anywhere(shingles, starts[left], index, *within, rule)
+    similar[inexact] = similar[leaders[same]]
     return runs[similar], first[similar], last[similar]
 
 
@@ -138,32 +159,48 @@ def _covered_runs(
     return runs, hits[before[starts[runs]]], hits[before[starts[runs] + rule.width] - 1]
 
 
+def _placed(values: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+    """Values and places of 32 bits each as one number, which sorts equal values by place."""
+    return values.astype(np.int64) << 32 | places
+
+
 def _similar_anywhere(
-    shingles: np.ndarray, starts: np.ndarray, source: np.ndarray, rule: PassageRule
+    shingles: np.ndarray,
+    starts: np.ndarray,
+    index: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+    rule: PassageRule,
 ) -> np.ndarray:
-    """Whether each of the runs at ``starts`` is similar to any run of ``source``."""
-    width, n_runs = rule.width, len(source) - rule.width + 1
-    places = np.argsort(source, kind="stable")
-    known = source[places]
+    """Whether each run at ``starts`` is similar to any in ``index`` from ``low`` up to ``high``."""
+    width, percent = rule.width, rule.min_percent
+    places = index & (2**32 - 1)
     # A place counts for the runs in which it is the first of its shingle, so each counts once.
-    previous = np.where(changes(known), -1, np.roll(places, 1))
-    opens = np.minimum(np.maximum(previous, places - width) + 1, n_runs)
-    closes = np.minimum(places + 1, n_runs)
-    sizes = coverage(opens, closes, n_runs)
-
-    fingerprints = run_fingerprints(shingles, width)[starts]
-    _, leaders, same = np.unique(fingerprints, return_index=True, return_inverse=True)
-    similar, step = [], max(2**17 // len(source), 1)
-    for at in range(0, len(leaders), step):
-        own = np.sort(sliding_window_view(shingles, width)[starts[leaders[at : at + step]]])
+    previous = np.where(changes(index >> 32), -1, np.roll(places, 1))
+    opens, closes = np.maximum(previous, places - width) + 1, places + 1
+    sizes = coverage(opens, closes, len(index))
+
+    similar = np.zeros(len(starts), bool)
+    for chunk in slices_of(high - low, 2**17):
+        own = np.sort(sliding_window_view(shingles, width)[starts[chunk]])
         distinct = np.insert(own[:, 1:] != own[:, :-1], 0, True, axis=1)
-        low, high = (np.searchsorted(known, own[distinct], side) for side in ("left", "right"))
-        hits, shift = ranges(low, high - low), np.repeat(distinct.nonzero()[0] * n_runs, high - low)
-        shared = coverage(opens[hits] + shift, closes[hits] + shift, len(own) * n_runs)
-        shared = shared.reshape(len(own), n_runs)
-        union = distinct.sum(axis=1, keepdims=True) + sizes - shared
-        similar.append((100 * shared >= rule.min_percent * union).any(axis=1))
-    return np.concatenate(similar)[same]
+        own, own_sizes, rows = own[distinct], distinct.sum(axis=1), distinct.nonzero()[0]
+        first, end = (np.searchsorted(index, _placed(own, at[chunk][rows])) for at in (low, high))
+        hits, rows = ranges(first, end - first), np.repeat(rows, end - first)
+        limits = low[chunk][rows], high[chunk][rows] - width + 1
+        # Each run gets its own range of positions, so one sort orders the edges of them all.
+        apart = (offsets_of(high[chunk] - low[chunk])[:-1] - low[chunk])[rows]
+        opening, closing = (2 * (at[hits].clip(*limits) + apart) for at in (opens, closes))
+        # The number of shared shingles changes only where a place opens (odd) or closes (even).
+        edges = np.sort(np.append(opening + 1, closing).astype(np.uint32)).astype(np.int64)
+        shared, edges = np.cumsum(2 * (edges & 1) - 1), edges >> 1
+        enough = np.flatnonzero(100 * shared >= np.repeat(percent * own_sizes[rows], 2))
+        lengths = edges[enough + 1] - edges[enough]
+        others = ranges(edges[enough] - apart[enough // 2], lengths)
+        rows, shared = np.repeat(rows[enough // 2], lengths), np.repeat(shared[enough], lengths)
+        union = own_sizes[rows] + sizes[others] - shared
+        similar[chunk][rows[100 * shared >= percent * union]] = True
+    return similar
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:

@@ -108,11 +108,14 @@ def _packed(entries: np.ndarray, buckets: int, together: int) -> Batches:
     known[by_key[later]] = known[by_key[later - 1]] = True
     destinations = keys % buckets
     destinations[by_key[later]] = mix(keys[by_key[later]], later) % buckets
+    # NumPy sorts integers of up to 16 bits in linear time.
+    narrow = destinations.astype(np.min_scalar_type(buckets))
     for flag in (False, True):
         own = np.flatnonzero(known == flag)
-        own = own[np.argsort(destinations[own], kind="stable")]
-        used, counts = np.unique(destinations[own], return_counts=True)
-        blobs = blobs_of(entries.take(own), offsets_of(counts))
+        own = own[np.argsort(narrow[own], kind="stable")]
+        starts = np.flatnonzero(changes(narrow[own]))
+        used = destinations[own[starts]]
+        blobs = blobs_of(entries.take(own), np.append(starts, len(own)))
         yield pa.record_batch({"bucket": used, "known": np.full(len(used), flag), "entries": blobs})
 
 

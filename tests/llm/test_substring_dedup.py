@@ -4,6 +4,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderloom.llm import substring_dedup, tables
@@ -11,6 +12,7 @@ from orderloom.llm.arrays import coverage, mix, offsets_of
 from orderloom.llm.compact_windows import compact_windows, wide_nodes
 from orderloom.llm.passages import PassageRule, verify_runs
 from orderloom.llm.substring_dedup import dedup_substrings
+from orderloom.llm.words import Words
 from orderloom.session import CHECKPOINT_SETTING
 from tests.llm.support import by_id, corpus, words
 from tests.support import AS_IF_LARGE, settings, tuples
@@ -154,6 +156,83 @@ def test_runs_are_verified_as_by_trying_every_alignment(seed):
     assert found.tolist() == np.flatnonzero(similar).tolist()
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_runs_that_are_verified_together_meet_only_their_own_source(seed):
+    random, rule = Random(seed), PassageRule(min_words=8, shingle_words=1, min_percent=70)
+    hashes = [0, 2**31 - 1, 2**31, 2**32 - 1, *random.sample(range(2**32), 12)]
+    bounds = offsets_of([random.randint(8, 30) for _ in range(25)])
+    text = random.choices(hashes, k=bounds[-1])
+    # Each source meets all the text, with the other sources' runs and those across their borders.
+    runs, expected = [text[at : at + 8] for at in range(len(text) - 7)], []
+    for low, high in zip(bounds, bounds[1:]):
+        others = list(map(set, runs[low : high - 7]))
+        for run, own in zip(runs, map(set, runs)):
+            covered = sum(shingle in text[low:high] for shingle in run) >= rule.min_shared
+            expected.append(covered and any(10 * len(own & b) >= 7 * len(own | b) for b in others))
+    sources, parts = np.array(text, np.uint32), offsets_of([len(text)] * 25)
+    starts = (parts[:-1, None] + np.arange(len(runs))).ravel()
+    found, _, _ = verify_runs(np.tile(sources, 25), starts, sources, rule, (parts, bounds))
+    assert found.tolist() == np.flatnonzero(expected).tolist()
+
+
+def test_short_sources_are_verified_together_in_bounded_chunks(monkeypatch):
+    rule, sizes = PassageRule(), []
+
+    def measuring(shingles, *others):
+        sizes.append(len(shingles))
+        return verify_runs(shingles, *others)
+
+    def copied(doc):
+        text = " ".join(fresh(f"p{doc}-", 54))
+        shingles = Words(pa.array([text])).ngrams(5)[0].astype(np.uint32).tobytes()
+        target = {"doc": doc + 100, "version": 0}
+        stretch = {"target": target, "start": 3, "shingles": shingles, "unanimous": bytes(5)}
+        return {"doc": doc, "text": text, "bundle": [stretch]}
+
+    monkeypatch.setattr(substring_dedup, "verify_runs", measuring)
+    block = pa.RecordBatch.from_pylist(list(map(copied, range(2000))))
+    found = pa.Table.from_batches(substring_dedup._verify(iter([block]), rule)).to_pylist()
+    assert [tuple(row.values()) for row in found] == [
+        (doc + 100, 0, 3, 57, doc, None) for doc in range(2000)
+    ]
+    assert len(sizes) == 2 and max(sizes) <= substring_dedup._CHUNK_SHINGLES + 50
+
+
+def test_the_second_search_gets_one_span_for_each_passage(spark, monkeypatch):
+    complete, stored = substring_dedup._completed, []
+
+    def measuring(spans, *others):
+        stored.extend(tuples(spans, "doc", "start", "end", "source"))
+        return complete(spans, *others)
+
+    monkeypatch.setattr(substring_dedup, "_completed", measuring)
+    # The fragments take all min-hashes, so each run of the copy is found by its fingerprint.
+    passage = fresh("p", 80)
+    variants = [*[passage[:42], passage[38:]] * 20, passage, passage]
+    texts = [[*fresh(f"a{n}-", 60), *own, *fresh(f"z{n}-", 60)] for n, own in enumerate(variants)]
+    found = by_id(dedup_substrings(corpus(spark, map(" ".join, texts))))
+    assert {n: row.passages for n, row in found.items() if row.passages} == {41: [(60, 140, 40)]}
+    assert stored == [(41, 60, 140, 40)]
+
+
+def test_a_shingle_that_recurs_in_two_texts_joins_them_once(spark, monkeypatch):
+    index = spark.range(300).selectExpr("7L AS key", "id % 3 AS doc", "0L AS version", "id AS at")
+    probed = spark.range(1).selectExpr(
+        "struct(1L AS doc, 5L AS version) AS target", "9L AS at", "array_repeat(7L, 100) AS keys"
+    )
+    join, joined = type(index).join, []
+
+    def measuring(left, right, *others):
+        rows = join(left, right, *others)
+        if "key" in left.columns and "key" in right.columns:
+            joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(type(index), "join", measuring)
+    assert tuples(substring_dedup._pairs(probed, index)) == [(0, 0, (1, 5), 9), (1, 0, (1, 5), 9)]
+    assert joined == [3]
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long = " ".join(fresh("p", 60)), " ".join(words(Random(5), 100_000))
     rows = [
