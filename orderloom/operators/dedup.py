resume_interrupted_ingest: clean records once for all attempts

Symptom: Every attempt at a load parsed, deduplicated and measured the same records again, and a repeated load reread rows of which none was new.
Evidence: For 1M records and 2.5M stored rows, the event log shows 61,389,162 rows read in 68 scans and 139 stages; the records were parsed three times and grouped for duplicates six times.
Fix: cleaned_once hands load_records all that doesn't depend on the table; each attempt still compares keys and writes by itself. The two joins that find duplicates share one grouping, and a large load without a free key doesn't read its rows again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 1394 s, shuffle 4.56 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.13 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8096 -> 5742 s, shuffle 29.03 -> 22.73 GB, spill 1.02 -> 1.02 GB, read 36.81 -> 24.91 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1565 -> 1489 s, shuffle 4.39 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 4.14 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -24,11 +24,13 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 
 def later_copies(rows: DataFrame, keys: Sequence[str], order_by: str, first: str) -> DataFrame:
     """The rows that ``keep_first`` drops; the column ``first`` has the kept row's ``order_by``."""
+    # Both joins need the same rows and figures of this aggregate, so they share its shuffle.
     repeated = (
-        rows.groupBy(*keys)
-        .agg(F.min(order_by).alias(first), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
+        rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+        .groupBy(*keys)
+        .agg(F.min(order_by).alias(first), F.max(order_by).alias("last_copy"))
+        .where(F.col(first) < F.col("last_copy"))
+        .drop("last_copy")
     )
     candidates = screened(rows, repeated, keys, "left_semi")
     return lookup(candidates, repeated, keys).where(F.col(order_by) > F.col(first))

@@ -12,7 +12,7 @@ from orderloom.operators.measures import Extent, extents
 BROADCAST_KEY_LIMIT = 500_000
 # The most short rows that are broadcast to spare a whole input a shuffle: at most about 100 MB.
 BROADCAST_ROW_LIMIT = 250_000
-# The most 64-bit words in a broadcast bitmap of keys: about 50 MB when hashed.
+# The most 64-bit words in a broadcast bitmap of keys, a power of two: about 50 MB when hashed.
 SCREEN_WORDS = 1 << 20
 
 
@@ -44,7 +44,8 @@ def screened(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -
     follow. The keys must have the same types on both sides.
     """
     code = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(code, 6), F.lit(SCREEN_WORDS))
+    # A remainder counts as nullable, and Spark would hash every key once more to test it.
+    word = F.shiftright(code, 6).bitwiseAND(SCREEN_WORDS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
     bitmap = table.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
     is_set = (word == F.col("screen_word")) & (bit.bitwiseAND(F.col("screen_bits")) != 0)

@@ -5,8 +5,8 @@ none of them, and running it again is all the recovery that is needed.
 """
 
 import logging
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from orderloom.operators.cleaning import (
     with_guessed_dates,
 )
 from orderloom.operators.joins import union_all
-from orderloom.operators.measures import as_columns
+from orderloom.operators.measures import as_columns, count_rows
 from orderloom.operators.skew import spread_if_few
 from orderloom.plans.publishing import publish_reports
 from orderloom.plans.reports import table_profile
@@ -38,7 +38,7 @@ from orderloom.session import (
 from orderloom.sources.csv_archive import restore_to_scratch
 from orderloom.sources.csv_files import check_files, read_csv_folder
 from orderloom.sources.datasets import read_csv_archive, read_extract
-from orderloom.sources.sales_table import SalesChange, SalesTable, scratch_copy
+from orderloom.sources.sales_table import Reach, SalesChange, SalesTable, reach_of, scratch_copy
 from orderloom.sources.store import Store
 
 # The side tables that loads keep beside the sales.
@@ -68,13 +68,36 @@ class LoadCounts(NamedTuple):
     rows_inserted: int
 
 
+class CleanedRecords(NamedTuple):
+    """What cleaning makes of some records, whatever the table holds."""
+
+    offered: DataFrame
+    reach: Reach
+    duplicates: DataFrame
+    rejected: DataFrame
+    guessed_dates: DataFrame | None
+
+
 class _Load(NamedTuple):
     counts: LoadCounts
     added: DataFrame
 
 
+@contextmanager
+def cleaned_once(
+    records: DataFrame, other_dates: DateReader | None = None
+) -> Iterator[CleanedRecords]:
+    """Clean the records for any number of attempts at ``load_records`` within the block."""
+    with temporary_tables() as keep:
+        cleaned = _sort_out(keep(_judged_lines(records, _origin(records), other_dates)))
+        duplicates, rejected = run_together(
+            records.sparkSession, lambda: keep(cleaned.duplicates), lambda: keep(cleaned.rejected)
+        )
+        yield cleaned._replace(duplicates=duplicates, rejected=rejected)
+
+
 def load_records(
-    change: SalesChange, records: DataFrame, other_dates: DateReader | None = None
+    change: SalesChange, records: DataFrame | CleanedRecords, other_dates: DateReader | None = None
 ) -> LoadCounts:
     """Clean the records, insert the lines that the table lacks, and set the rejects aside.
 
@@ -84,9 +107,14 @@ def load_records(
 
     A date in no accepted form is left to ``other_dates``, such as ``lenient_date`` or the bolder
     ``guess_date``, and ``guessed_dates`` records how each such text of a valid record was read.
+
+    A load that may be tried again can take its records from ``cleaned_once``, which then is the
+    one to be given ``other_dates``.
     """
+    if isinstance(records, CleanedRecords):
+        return _load_lines(change, records).counts
     with temporary_table(_judged_lines(records, _origin(records), other_dates)) as lines:
-        return _load_lines(change, lines).counts
+        return _load_lines(change, _sort_out(lines)).counts
 
 
 def append_records(
@@ -107,7 +135,7 @@ def append_records(
     with table.change(loaded_at) as change:
         change.require_table()
         with temporary_table(judged.withColumn("date_guessed", guessed)) as lines:
-            return _load_lines(change, lines, ["date_text", "date_guessed"]).added
+            return _load_lines(change, _sort_out(lines, ["date_text", "date_guessed"])).added
 
 
 def append_csv(
@@ -180,7 +208,7 @@ def _load_csv(
         delivery = read_csv_folder(change.spark, folder, multi_line, judge, keep)
         load, _, files_left_out = run_together(
             change.spark,
-            lambda: _load_lines(change, delivery.records, trace),
+            lambda: _load_lines(change, _sort_out(delivery.records, trace)),
             lambda: change.set_aside(MALFORMED_LINES, delivery.malformed),
             lambda: change.set_aside(FILE_LOG, delivery.files).where("NOT loadable").count(),
         )
@@ -208,24 +236,33 @@ def _judged_lines(
     return as_order_lines(judged, [*carry, "rejected"])
 
 
-def _load_lines(change: SalesChange, lines: DataFrame, trace: Sequence[str] = ()) -> _Load:
-    """Load judged lines. The columns ``trace`` are stored with those that are added."""
+def _sort_out(lines: DataFrame, trace: Sequence[str] = ()) -> CleanedRecords:
+    """Judged lines by where they go. The columns ``trace`` are stored with those that are added."""
     origin = _origin(lines)
     is_valid = F.isnull("rejected.reject_reason")
     valid = lines.where(is_valid).select(*BUSINESS_COLUMNS, *origin)
     rejected = lines.where(~is_valid).select(*origin, "rejected.*")
     offered = lines.where(is_valid).select(*BUSINESS_COLUMNS, "row_id", *trace)
-    added, duplicates, invalid, read = run_together(
-        change.spark,
-        lambda: change.insert_new(offered, ["row_id"]),
-        lambda: change.set_aside(DUPLICATE_LINES, duplicate_lines(valid)).count(),
-        lambda: change.set_aside(REJECTED_RECORDS, rejected).count(),
-        lambda: lines.count(),
-    )
+    guessed_dates = None
     if "guessed" in lines.columns:
         guessed = lines.where(is_valid & F.isnotnull("guessed"))
-        change.set_aside(GUESSED_DATES, guessed.select(*origin, *KEY, "guessed.*", "order_date"))
-    counts = LoadCounts(read, read - invalid - duplicates, added.count())
+        guessed_dates = guessed.select(*origin, *KEY, "guessed.*", "order_date")
+    reach = reach_of(offered, "row_id")
+    return CleanedRecords(offered, reach, duplicate_lines(valid), rejected, guessed_dates)
+
+
+def _load_lines(change: SalesChange, cleaned: CleanedRecords) -> _Load:
+    added, duplicates, rejected = run_together(
+        change.spark,
+        lambda: change.insert_new(cleaned.offered, ["row_id"], cleaned.reach),
+        lambda: change.set_aside(DUPLICATE_LINES, cleaned.duplicates),
+        lambda: change.set_aside(REJECTED_RECORDS, cleaned.rejected),
+    )
+    if cleaned.guessed_dates is not None:
+        change.set_aside(GUESSED_DATES, cleaned.guessed_dates)
+    rows = count_rows(added=added, duplicates=duplicates, rejected=rejected)
+    valid = cleaned.reach.span.rows
+    counts = LoadCounts(valid + rows["rejected"], valid - rows["duplicates"], rows["added"])
     log.info("%s: %d records read, %d clean, %d new", change.location, *counts)
     return _Load(counts, added)
 
@@ -328,10 +365,11 @@ def run_resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFra
     """A recovery drill: stop a load once it has written, run it twice more, and audit the table."""
     table, records = scratch_copy(spark, data_dir), read_extract(spark, data_dir)
     last_old_id = table.last_id()
-    with suppress(InterruptedError), table.change() as change:
-        load_records(change, records)
-        raise InterruptedError("the rows are written, but the load stops before its commit")
-    for _ in range(2):
-        with table.change() as change:
-            load_records(change, records)
+    with cleaned_once(records) as cleaned:
+        with suppress(InterruptedError), table.change() as change:
+            load_records(change, cleaned)
+            raise InterruptedError("the rows are written, but the load stops before its commit")
+        for _ in range(2):
+            with table.change() as change:
+                load_records(change, cleaned)
     return load_audit(table.read(), last_old_id)

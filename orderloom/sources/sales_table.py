@@ -8,7 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from orderloom.operators.joins import matching_rows, narrow_to, screened
 from orderloom.operators.measures import Extent, extent_of, extents
 from orderloom.operators.validation import enforce_rules
 from orderloom.schema import DETAIL_COLUMNS, KEY, SALES, SALES_RULES, SALES_SCHEMA, Rule
-from orderloom.session import Keep, materialize, scratch_folder, temporary_tables
+from orderloom.session import materialize, scratch_folder, temporary_tables
 from orderloom.sources.datasets import read_sales, sales_paths
 from orderloom.sources.store import Snapshot, Store, Transaction
 
@@ -33,6 +33,22 @@ ORDER_BLOCKS = 4096
 LARGE_LOAD_ROWS = 500_000
 
 
+class Reach(NamedTuple):
+    """The order ``blocks`` of some rows, and the extents of their order numbers and sequence."""
+
+    blocks: list[int]
+    orders: Extent
+    span: Extent
+
+
+def reach_of(offered: DataFrame, sequence: str) -> Reach:
+    """What a load has to know about its rows beforehand, found in one pass over them."""
+    blocks, *figures = offered.select(
+        F.collect_set(_order_block()), extent_of("order_number"), extent_of(sequence)
+    ).first()
+    return Reach(blocks, *(Extent(*column) for column in figures))
+
+
 class SalesTable:
     """The sales table at a location. Its ``store`` also holds the rejects and logs of its loads."""
 
@@ -164,19 +180,26 @@ class SalesChange(Transaction):
         else:
             self.reset()
 
-    def insert_new(self, offered: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    def insert_new(
+        self, offered: DataFrame, order_by: Sequence[str], reach: Reach | None = None
+    ) -> DataFrame:
         """Add the first offered row of each key that the table lacks; return those, as written.
 
         A row that breaks a rule fails the load. Of the stored rows only the keys are read.
         Offered columns beyond the table's stay in the files as a record of origin.
+        ``reach`` is that of ``offered``, if the caller knows it already.
         """
         key, sequence = self.unique_key, order_by[-1]
-        nearby, key_extent, span = self._locate(offered, sequence)
-        taken = narrow_to(self.read(SALES, nearby).select(*key), offered, key, key_extent)
+        blocks, key_extent, span = reach or reach_of(offered, sequence)
+        taken = narrow_to(self._stored_keys(self._locate(blocks)), offered, key, key_extent)
         checked = enforce_rules(offered, self.rules)
         with temporary_tables() as keep:
             if key_extent.rows > LARGE_LOAD_ROWS:
-                new = _new_among_many(checked, taken, key, order_by, keep)
+                keys = keep(_offered_keys(checked, taken, key))
+                if keys.where("stored IS NULL").isEmpty():
+                    # As when a load is repeated: no row has to be read again, or numbered.
+                    checked, span = checked.limit(0), Extent(0, None, None)
+                new = _new_among_many(checked, keys, key, order_by)
             else:
                 new = _new_rows(checked, taken, key, order_by)
             return self.write(self._stamped(new, offered, sequence, span))
@@ -193,7 +216,8 @@ class SalesChange(Transaction):
         key, sequence, details = self.unique_key, order_by[-1], F.struct(*DETAIL_COLUMNS)
         with temporary_tables() as keep:
             latest = keep(keep_last(enforce_rules(offered, self.rules), key, order_by))
-            nearby, _, span = self._locate(latest, sequence)
+            blocks, _, span = reach_of(latest, sequence)
+            nearby = self._locate(blocks)
             stored = self.read(SALES, nearby).select(*key, details.alias("stored"), _own_folder())
             resent = keep(
                 matching_rows(stored, latest, key)
@@ -305,14 +329,13 @@ class SalesChange(Transaction):
         numbered = with_ids(rows, offered, sequence, span, after=_declaration(self)["last_id"])
         return numbered.withColumn("created_at", self.loaded_at)
 
-    def _locate(self, offered: DataFrame, sequence: str) -> tuple[list[str], Extent, Extent]:
-        """The folders that may hold an offered key, and the extents of the key and ``sequence``."""
-        blocks, *figures = offered.select(
-            F.collect_set(_order_block()), extent_of("order_number"), extent_of(sequence)
-        ).first()
+    def _locate(self, blocks: Sequence[int]) -> list[str]:
+        """The folders that may hold a key of these order blocks."""
         wanted = {"", *map(str, blocks)}
-        nearby = [own for own in self.folders(SALES) if _folder_block(own) in wanted]
-        return nearby, *(Extent(*column) for column in figures)
+        return [own for own in self.folders(SALES) if _folder_block(own) in wanted]
+
+    def _stored_keys(self, folders: Sequence[str]) -> DataFrame:
+        return self.read(SALES, folders).select(*self.unique_key)
 
     def _folders_named(self, rows: DataFrame) -> list[str]:
         """The folders that the rows' ``folder`` names; attached files count as one folder."""
@@ -361,15 +384,19 @@ def _new_rows(
     return keep_first(offered, key, order_by).join(taken.hint("merge"), key, "left_anti")
 
 
-def _new_among_many(
-    offered: DataFrame, taken: DataFrame, key: list[str], order_by: Sequence[str], keep: Keep
-) -> DataFrame:
-    """Like ``_new_rows``, but shuffle no row whose key is surely taken, or surely its alone."""
-    keys = keep(
+def _offered_keys(offered: DataFrame, taken: DataFrame, key: list[str]) -> DataFrame:
+    """The offered keys, and whether each is ``repeated`` or ``stored`` (else that is null)."""
+    return (
         offered.groupBy(*key)
         .agg((F.count("*") > 1).alias("repeated"))
         .join(taken.withColumn("stored", F.lit(True)).hint("merge"), key, "left")
     )
+
+
+def _new_among_many(
+    offered: DataFrame, keys: DataFrame, key: list[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Like ``_new_rows``, but shuffle no row whose key is surely taken, or surely its alone."""
     stored, free = keys.where("stored"), keys.where("stored IS NULL")
     contested = keys.where("repeated OR stored")
     doubtful = screened(screened(offered, contested, key, "left_semi"), free, key, "left_semi")
