incremental_load: stop rereading whole tables in every monthly run

Symptom: Each monthly run scanned all records, read all stored keys and counted the whole table, so reading grew with the months times the size of both tables.
Evidence: With 1M records and 2.5M stored rows, a run of 122,333 records read 1M records, 2.5M keys and 2.6M rows for its log line; Parquet skips nothing by received_at.
Fix: The runs share one search of the stored keys and one count, both redone if another job's commit outdates them. A run's range of row_id is pushed down to the scan of the records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1473 -> 1269 s, shuffle 4.54 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.95 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 247 -> 235 MB; at 6 GB of input CPU 4664 -> 3811 s, shuffle 16.83 -> 9.68 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 16.67 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 1338 -> 1278 s, shuffle 4.43 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.94 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 348 -> 235 MB.

@@ -20,6 +20,7 @@ from orderloom.operators.cleaning import (
     as_order_lines,
     duplicate_lines,
     judge_records,
+    number_columns,
     with_guessed_dates,
 )
 from orderloom.operators.joins import union_all
@@ -38,7 +39,14 @@ from orderloom.session import (
 from orderloom.sources.csv_archive import restore_to_scratch
 from orderloom.sources.csv_files import check_files, read_csv_folder
 from orderloom.sources.datasets import read_csv_archive, read_extract
-from orderloom.sources.sales_table import Reach, SalesChange, SalesTable, reach_of, scratch_copy
+from orderloom.sources.sales_table import (
+    BacklogChange,
+    Reach,
+    SalesChange,
+    SalesTable,
+    reach_of,
+    scratch_copy,
+)
 from orderloom.sources.store import Store
 
 # The side tables that loads keep beside the sales.
@@ -83,6 +91,14 @@ class _Load(NamedTuple):
     added: DataFrame
 
 
+class _Run(NamedTuple):
+    month: date
+    files: int
+    records: int
+    first_row: int | None
+    last_row: int | None
+
+
 @contextmanager
 def cleaned_once(
     records: DataFrame, other_dates: DateReader | None = None
@@ -273,41 +289,73 @@ def load_increments(table: SalesTable, records: DataFrame) -> DataFrame:
     A delivery is a ``file_name`` with its ``received_at``. Each run commits the deliveries that
     it took together with their rows, so one that turns up late is still loaded, exactly once.
     """
-    deliveries = records.groupBy(*DELIVERY).agg(F.count("*").alias("records"))
+    deliveries = records.groupBy(*DELIVERY).agg(
+        F.count("*").alias("records"),
+        F.min("row_id").alias("first_row"),
+        F.max("row_id").alias("last_row"),
+    )
     loaded = table.store.snapshot().read_or_empty(LOADED_DELIVERIES, like=deliveries)
     pending = materialize(deliveries.join(loaded, DELIVERY, "left_anti"))
-    received = F.col("received_at")
-    months = pending.groupBy(month_of(received.cast("date"))).agg(
-        F.count_distinct("file_name"), F.sum("records")
+    months = pending.groupBy(month_of(F.col("received_at").cast("date"))).agg(
+        F.count_distinct("file_name"), F.sum("records"), F.min("first_row"), F.max("last_row")
     )
-    for month, files, record_count in sorted(months.collect()):
-        in_month = (received >= month) & (received < F.add_months(F.lit(month), 1))
-        taken = pending.where(in_month)
-        new_records = records.where(in_month).join(taken, DELIVERY, "left_semi")
-        new_records = spread_if_few(new_records, record_count, F.shiftright("row_id", 10))
-        with table.change(fresh=True) as change:
-            counts, _ = run_together(
-                table.spark,
-                partial(load_records, change, new_records),
-                partial(change.append, LOADED_DELIVERIES, taken),
-            )
-            _log_run(change, month, files, counts)
+    if due := sorted(_Run(*month) for month in months.collect()):
+        _load_runs(table, records, pending.drop("first_row", "last_row"), due)
     no_runs = table.spark.createDataFrame([], RUN_LOG_SCHEMA)
     runs = table.store.snapshot().read_or_empty(RUN_LOG, like=no_runs)
     return runs.orderBy("total_rows_after", "run_month")
 
 
-def _log_run(change: SalesChange, month: date, files: int, counts: LoadCounts) -> None:
-    run = change.read(SALES).agg(
-        F.lit(month).alias("run_month"),
-        *as_columns(
-            files_read=files,
-            **counts._asdict(),
-            rows_skipped=counts.rows_clean - counts.rows_inserted,
-        ),
-        F.count("*").alias("total_rows_after"),
+def _load_runs(table: SalesTable, records: DataFrame, pending: DataFrame, runs: list[_Run]) -> None:
+    """Commit the runs one by one. The rows stored before them are counted and searched once."""
+    previous, known = BacklogChange(table), None
+    total_rows = previous.read(SALES).count()
+    received = F.col("received_at")
+    with temporary_tables() as keep:
+        # Sharing the search costs a pass over the records, and spares all runs but one their own.
+        if total_rows * (len(runs) - 1) > sum(run.records for run in runs):
+            known = previous.keys_of(_order_numbers(_delivered(records, pending, runs)), keep)
+        for run in runs:
+            in_month = (received >= run.month) & (received < F.add_months(F.lit(run.month), 1))
+            taken = pending.where(in_month)
+            new_records = _delivered(records.where(in_month), taken, [run])
+            new_records = spread_if_few(new_records, run.records, F.shiftright("row_id", 10))
+            with BacklogChange(table, known) as change:
+                if change.version != previous.version:
+                    # Another job has committed in between.
+                    total_rows = change.read(SALES).count()
+                counts, _ = run_together(
+                    table.spark,
+                    partial(load_records, change, new_records),
+                    partial(change.append, LOADED_DELIVERIES, taken),
+                )
+                total_rows += counts.rows_inserted
+                _log_run(change, run, counts, total_rows)
+            previous = change
+
+
+def _delivered(records: DataFrame, deliveries: DataFrame, runs: list[_Run]) -> DataFrame:
+    """The records of the deliveries that these runs take."""
+    # Spark can't skip parts of a Parquet file by a timestamp without time zone, but by row_id.
+    ends = [end for run in runs for end in (run.first_row, run.last_row) if end is not None]
+    nearby = F.col("row_id").between(min(ends, default=None), max(ends, default=None))
+    return records.where(nearby | F.isnull("row_id")).join(deliveries, DELIVERY, "left_semi")
+
+
+def _order_numbers(records: DataFrame) -> DataFrame:
+    require_columns(records, FIELDS)
+    return records.select(number_columns()["order_number"].alias("order_number"))
+
+
+def _log_run(change: SalesChange, run: _Run, counts: LoadCounts, total_rows: int) -> None:
+    figures = as_columns(
+        files_read=run.files,
+        **counts._asdict(),
+        rows_skipped=counts.rows_clean - counts.rows_inserted,
+        total_rows_after=total_rows,
     )
-    change.append(RUN_LOG, run)
+    one_row = change.spark.range(1, numPartitions=1)
+    change.append(RUN_LOG, one_row.select(F.lit(run.month).alias("run_month"), *figures))
 
 
 def load_audit(sales: DataFrame, last_old_id: int) -> DataFrame:

@@ -20,7 +20,7 @@ from orderloom.operators.joins import matching_rows, narrow_to, screened
 from orderloom.operators.measures import Extent, extent_of, extents
 from orderloom.operators.validation import enforce_rules
 from orderloom.schema import DETAIL_COLUMNS, KEY, SALES, SALES_RULES, SALES_SCHEMA, Rule
-from orderloom.session import materialize, scratch_folder, temporary_tables
+from orderloom.session import Keep, materialize, scratch_folder, temporary_tables
 from orderloom.sources.datasets import read_sales, sales_paths
 from orderloom.sources.store import Snapshot, Store, Transaction
 
@@ -349,6 +349,40 @@ class SalesChange(Transaction):
         ]
 
 
+class KnownKeys(NamedTuple):
+    """Of the keys in some ``folders``, at least those that a series of loads may offer again."""
+
+    folders: frozenset[str]
+    keys: DataFrame
+
+
+class BacklogChange(SalesChange):
+    """One of a series of fresh loads, which can share a single pass over the stored keys."""
+
+    def __init__(self, table: SalesTable, known: KnownKeys | None = None):
+        super().__init__(table.store, datetime.now(UTC).replace(tzinfo=None), fresh=True)
+        self.require_table()
+        self._known = known
+
+    def keys_of(self, orders: DataFrame, keep: Keep) -> KnownKeys:
+        """Look up the stored keys for loads that offer no ``order_number`` beyond ``orders``."""
+        orders = keep(orders.distinct())
+        blocks, numbers, _ = reach_of(orders, "order_number")
+        folders = self._locate(blocks)
+        in_range = F.col("order_number").between(numbers.low, numbers.high)
+        nearby = self._stored_keys(folders).where(in_range)
+        keys = keep(screened(nearby, orders, ["order_number"], "left_semi"))
+        return KnownKeys(frozenset(folders), keys)
+
+    def _stored_keys(self, folders: Sequence[str]) -> DataFrame:
+        known = self._known
+        # A folder never changes, but another job may have retired one since the keys were read.
+        if not known or not known.folders.issubset(self.folders(SALES)):
+            return super()._stored_keys(folders)
+        unread = [folder for folder in folders if folder not in known.folders]
+        return known.keys.unionByName(super()._stored_keys(unread))
+
+
 def scratch_copy(spark: SparkSession, data_dir: str) -> SalesTable:
     """A private copy of a data folder's sales table, for jobs that must not change the original."""
     return SalesTable.from_parquet(spark, scratch_folder(spark), *sales_paths(spark, data_dir))

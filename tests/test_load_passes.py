@@ -1,17 +1,19 @@
 """How often loads pass over their input. The damaged records are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators import joins
 from orderloom.operators.dedup import later_copies
 from orderloom.plans import ingest
-from orderloom.schema import BUSINESS_COLUMNS
+from orderloom.schema import BUSINESS_COLUMNS, SALES
 from orderloom.sources import sales_table
 from orderloom.sources.datasets import read_extract
 from orderloom.sources.sales_table import SalesTable, reach_of
+from orderloom.sources.store import Snapshot
 from tests.support import frame, record, sale, table_of, tuples, write_data_dir
 
 ODD_RECORDS = [
@@ -23,6 +25,7 @@ ODD_RECORDS = [
     record(6),
     record(6),
 ]
+JULY, AUGUST, SEPTEMBER = (datetime(2024, month, 1) for month in (7, 8, 9))
 
 
 def metered(rows, column):
@@ -79,3 +82,55 @@ def test_later_copies_are_found_by_one_grouping_and_null_keys_have_none(spark, t
     assert tuples(copies) == [(1, 2, 1)]
     plan = copies._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
     assert plan.count("FileScan") == 2
+
+
+def test_increments_count_and_search_the_stored_rows_once(spark, tmp_path, monkeypatch):
+    sales = frame(spark, "raw_sales", map(sale, [1, 1, 7, 8, 9, 10]))
+    table = SalesTable.from_rows(sales, tmp_path)
+    (folder,) = table.store.snapshot().folders(SALES)
+    reads, read = [], Snapshot.read
+
+    def noting(snapshot, name, folders=None):
+        reads.extend(snapshot.folders(name) if folders is None else folders)
+        return read(snapshot, name, folders)
+
+    monkeypatch.setattr(Snapshot, "read", noting)
+    later = [
+        record(0, ordernumber="7.0", received_at=AUGUST),
+        record(20, ordernumber="2", received_at=AUGUST),
+        record(21, file_name=None, received_at=AUGUST),
+        record(22, row_id=None, sales=None, received_at=SEPTEMBER),
+    ]
+    runs = ingest.load_increments(table, frame(spark, "extract_rows", ODD_RECORDS + later))
+    assert runs.collect() == [
+        (JULY.date(), 1, 7, 4, 2, 2, 8),
+        (AUGUST.date(), 1, 2, 2, 0, 2, 8),
+        (SEPTEMBER.date(), 1, 1, 0, 0, 0, 8),
+    ]
+    assert table.store.read(ingest.LOADED_DELIVERIES).columns == [*ingest.DELIVERY, "records"]
+    assert reads.count(folder) == 2
+
+
+@pytest.mark.parametrize(("cleared", "last_run"), [(False, (0, 2, 7)), (True, (1, 1, 2))])
+def test_increments_see_what_other_jobs_commit_between_them(
+    spark, tmp_path, monkeypatch, cleared, last_run
+):
+    table = SalesTable.from_rows(frame(spark, "raw_sales", map(sale, range(1, 6))), tmp_path / "t")
+    delivered = [record(10), record(20, received_at=AUGUST)]
+    delivered.append(record(21, ordernumber="1", received_at=AUGUST))
+    records = read_extract(spark, write_data_dir(tmp_path / "data", extract_rows=delivered))
+    scans = []
+
+    def before_run(rows, *_):
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        scans.append(scan.metadata().apply("PushedFilters"))
+        if len(scans) == 2:
+            with table.change() as change:
+                if cleared:
+                    change.clear()
+                change.write(frame(spark, "raw_sales", [sale(20)]))
+        return rows
+
+    monkeypatch.setattr(ingest, "spread_if_few", before_run)
+    assert ingest.load_increments(table, records).collect()[-1][-3:] == last_run
+    assert "LessThanOrEqual(row_id,10)" in scans[0] and "GreaterThanOrEqual(row_id,20)" in scans[1]
