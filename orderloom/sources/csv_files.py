@@ -37,8 +37,15 @@ HEADER_NAMES = [field.upper() for field in FIELDS]
 _LINE_SCHEMA = "value string"
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _FOLDER_OF_PARTS = "^file_name=([^/]*?)~?/"
+_SPLIT = ["file_name", "part_no", "split"]
 _IS_FILLED = r"ltrim(raw) NOT IN ('', '\r')"
 _COMMA_AND_FIELD = rf',((?:"{INSIDE_QUOTES})?+[^,]*)'
+# What a file's report counts among the lines after its header.
+_COUNTED = {
+    "records": "is_filled",
+    "malformed": "is_filled AND reason IS NOT NULL",
+    "short": "is_filled AND is_short",
+}
 
 
 class CsvReadError(OSError):
@@ -92,13 +99,15 @@ def read_csv_folder(
         )
     except (Py4JJavaError, PySparkException) as error:
         raise CsvReadError(f"the CSV files at {folder} can't be read: {error}") from error
-    body = _number_lines(parsed, starts, keep).where("is_filled AND line_no > header_line_no")
+    splits = keep(_split_summaries(parsed, starts))
+    body = _number_lines(parsed, splits).where("is_filled AND line_no > header_line_no")
     record = ["row_id", "file_name", "line_no", *parsed.drop(*others).columns]
     reason = F.when(~F.col("loadable"), "missing_columns")
+    report = _file_report(layouts, _file_counts(splits))
     return CsvDelivery(
         records=body.where("loadable AND reason IS NULL").select(record),
         malformed=body.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"),
-        files=union_all(_file_report(layouts, body).withColumn("reason", reason), *unread),
+        files=union_all(report.withColumn("reason", reason), *unread),
     )
 
 
@@ -113,7 +122,8 @@ def check_files(archive: DataFrame) -> DataFrame:
     )
     layouts = materialize(_layouts(lines, F.col("part"), lost_mark=F.lit(False)))
     lines, _ = _with_layouts(lines, layouts)
-    return _file_report(layouts, _parse(lines.where(f"{_IS_FILLED} AND place > header_place")))
+    body = _parse(lines.where(f"{_IS_FILLED} AND place > header_place"))
+    return _file_report(layouts, body.groupBy("file_name").agg(*_line_counts()))
 
 
 def escape_name(file_name: Column) -> Column:
@@ -289,38 +299,52 @@ def _file_starts(layouts: DataFrame) -> DataFrame:
     return through.selectExpr("file_name", "lost_mark", "lines_through - lines AS lines_before")
 
 
-def _number_lines(parsed: DataFrame, starts: DataFrame, keep: Keep) -> DataFrame:
-    """Add each line's ``row_id`` among all, its ``line_no`` in its file, and the header's.
+def _split_summaries(parsed: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each split, in one pass: what it takes to number its lines, and their counts by kind.
 
     The windows see one row for each split of one file.
     """
-    split = ["file_name", "part_no", "split"]
     file = Window.partitionBy("file_name")
-    earlier = file.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = file.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     line_shift = F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")
-    first_line_no = F.expr("IF(lost_mark, 1, first_filled + line_shift)")
-    shifts = keep(
-        parsed.groupBy(*split)
+    first_line_no = F.expr("IF(lost_mark, 1, records_from + line_shift)")
+    firsts = (f"min(IF({test}, place, NULL)) AS {name}_from" for name, test in _COUNTED.items())
+    return (
+        parsed.groupBy(*_SPLIT)
         .agg(
             (F.max("place") - F.min("place") + 1).alias("lines"),
             F.min("place").alias("first_place"),
-            F.min(F.when(F.col("is_filled"), F.col("place"))).alias("first_filled"),
+            *map(F.expr, firsts),
+            *_line_counts(),
         )
         .withColumn("line_shift", line_shift)
         .join(starts, "file_name")
         .withColumn("header_line_no", F.min(first_line_no).over(file))
     )
-    return parsed.join(broadcast_if_few(shifts, shifts.count()), split).selectExpr(
+
+
+def _number_lines(parsed: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add each line's ``row_id`` among all, its ``line_no`` in its file, and the header's."""
+    shifts = splits.select(*_SPLIT, "line_shift", "lines_before", "header_line_no")
+    return parsed.join(broadcast_if_few(shifts, shifts.count()), _SPLIT).selectExpr(
         "*", "place + line_shift + lines_before AS row_id", "place + line_shift AS line_no"
     )
 
 
-def _file_report(layouts: DataFrame, body: DataFrame) -> DataFrame:
-    counts = body.groupBy("file_name").agg(
-        F.count("*").alias("records"),
-        F.count("reason").alias("malformed"),
-        F.count_if("is_short").alias("short"),
+def _line_counts() -> list[Column]:
+    return [F.count_if(F.expr(test)).alias(name) for name, test in _COUNTED.items()]
+
+
+def _file_counts(splits: DataFrame) -> DataFrame:
+    """The splits' counts by file, less the header, which can only be the first line of its kind."""
+    totals = (
+        f"sum({name}) - count_if({name}_from + line_shift <= header_line_no) AS {name}"
+        for name in _COUNTED
     )
+    return splits.groupBy("file_name").agg(*map(F.expr, totals))
+
+
+def _file_report(layouts: DataFrame, counts: DataFrame) -> DataFrame:
     return (
         layouts.where("part_no = 1")
         .join(counts, "file_name", "left")

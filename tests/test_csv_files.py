@@ -81,6 +81,25 @@ def test_damage_is_kept_aside_and_counted(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_are_reported_without_reading_their_lines_again(spark, tmp_path, multi_line):
+    damaged = [csv_line(1), "4,1", "", csv_line(1), csv_line(2) + ",x,y", "4,1"]
+    write_csv(tmp_path / "a.csv", *[" " * 50] * 5, HEADER, *damaged)
+    write_csv(tmp_path / "b.csv", f'{HEADER},5" SIZE', *damaged)
+    write_csv(tmp_path / "c.csv", HEADER)
+    write_csv(tmp_path / "d.csv", "", " ")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        delivery = read_csv_folder(spark, str(tmp_path), multi_line)
+    assert tuples(delivery.files, "file_name", "records", "malformed_records", "short_records") == [
+        ("a.csv", 5, 1, 2),
+        ("b.csv", 5, 1, 4),
+        ("c.csv", 0, 0, 0),
+        ("d.csv", 0, None, None),
+    ]
+    lines = delivery.records._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert set(lines.relation().inputFiles()).isdisjoint(delivery.files.inputFiles())
+
+
 def test_a_single_compressed_file_with_a_very_long_field(spark, tmp_path):
     name = 'x",' * 100_000
     line = csv_line(1, customername='"' + name.replace('"', '""') + '"')
